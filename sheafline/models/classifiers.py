@@ -1,0 +1,89 @@
+"""Logistic regression and a small neural network, trained by MLlib on a feature space.
+
+Only the fitted weights are kept. They apply to raw columns without building MLlib vectors, and can
+be saved together with their preprocessing like every other model here.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sheafline.models.linear import LinearModel
+from sheafline.operators.bounded import task_count
+from sheafline.operators.encoding import FeatureSpace
+from sheafline.operators.matrices import apply_to_points, stable_product
+from sheafline.operators.sampling import SEED
+
+_NETWORK_STEPS = 25
+
+
+@dataclass(frozen=True)
+class LogisticClassifier:
+    """A linear model of the log odds of label 1."""
+
+    log_odds: LinearModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of label 1, and ``predicted``: 1 if that exceeds a half."""
+        return _with_verdict(rows, self.log_odds.prediction())
+
+
+@dataclass(frozen=True)
+class NeuralNet:
+    """One hidden layer of sigmoid units, whose weighted sum is the log odds of label 1."""
+
+    space: FeatureSpace
+    hidden_weights: np.ndarray
+    hidden_biases: np.ndarray
+    output_weights: np.ndarray
+    output_bias: float
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probability`` of label 1, and ``predicted``: 1 if that exceeds a half."""
+
+        def log_odds(points: np.ndarray) -> np.ndarray:
+            inputs = stable_product(self.space.expand(points), self.hidden_weights)
+            hidden = (1 + np.tanh((inputs + self.hidden_biases) / 2)) / 2
+            return stable_product(hidden, self.output_weights) + self.output_bias
+
+        return _with_verdict(rows, apply_to_points(log_odds, self.space.point()))
+
+
+def fit_logistic(rows: DataFrame, key: str, space: FeatureSpace, label: str) -> LogisticClassifier:
+    """Minimise the summed log loss plus half the squared coefficients; the intercept is free."""
+    estimator = LogisticRegression(regParam=1 / max(1, space.row_count), standardization=False, tol=1e-9)
+    model = estimator.fit(_examples(rows, key, space, label))
+    return LogisticClassifier(LinearModel(space, model.coefficients.toArray(), model.intercept))
+
+
+def fit_neural_net(
+    rows: DataFrame, key: str, space: FeatureSpace, label: str, hidden_units: int = 50
+) -> NeuralNet:
+    """Train a network with one hidden layer on the log loss."""
+    estimator = MultilayerPerceptronClassifier(
+        layers=[space.width, hidden_units, 2], maxIter=_NETWORK_STEPS, blockSize=512, seed=SEED
+    )
+    weights = estimator.fit(_examples(rows, key, space, label)).weights.toArray()
+    # MLlib lists each layer's weights input by input, followed by its biases.
+    hidden, output = np.split(weights, [(space.width + 1) * hidden_units])
+    hidden, output = hidden.reshape(-1, hidden_units), np.diff(output.reshape(-1, 2)).ravel()
+    return NeuralNet(space, hidden[:-1], hidden[-1], output[:-1], float(output[-1]))
+
+
+def _examples(rows: DataFrame, key: str, space: FeatureSpace, label: str) -> DataFrame:
+    """Balance the rows while they are narrow, and widen them afterwards."""
+    balanced = rows.repartition(task_count(rows.sparkSession, space.row_count), key)
+    binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return balanced.select(
+        array_to_vector(space.dense()).alias("features"),
+        F.col(label).cast("double").alias("label", metadata=binary),
+    )
+
+
+def _with_verdict(rows: DataFrame, log_odds: Column) -> DataFrame:
+    scored = rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+    return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
