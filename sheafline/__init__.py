@@ -4,5 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
+__version__ = "0.1.0"
+
 # Tasks carry the few library functions they call, so executors need only NumPy and Arrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

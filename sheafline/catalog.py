@@ -9,7 +9,7 @@ from sheafline.plans.dashboard import browser, filtered, overview
 from sheafline.plans.exploration import profiles, shapes
 from sheafline.plans.preparation import features, ingest
 from sheafline.plans.serving import crops, dosage, holdings, routes, what_if
-from sheafline.plans.structure import components, hierarchies, segments, similarity
+from sheafline.plans.structure import components, hierarchies, personas, segments, similarity
 from sheafline.plans.training import baselines, comparison, experiment, high_yield, linear, trees
 from sheafline.streaming import arrivals
 
@@ -42,6 +42,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         filtered.filtered_dashboard,
         filtered.filtered_season_shares,
         filtered.filtered_top_groups,
+        filtered.filtered_yield_histograms,
+        filtered.filtered_scatter_samples,
         filtered.export_filtered_records,
         overview.records_metadata,
         overview.dashboard_summary,
@@ -70,11 +72,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         hierarchies.profile_distances,
         hierarchies.linkage_merges,
         hierarchies.cophenetic_correlations,
+        personas.kmeans_sweep,
+        personas.kmeans_personas,
+        personas.persona_map,
         segments.classify_zones,
         segments.zone_profiles,
         segments.zone_silhouettes,
-        segments.kmeans_sweep,
-        segments.kmeans_personas,
         segments.density_clusters,
         similarity.nearest_records,
         similarity.approx_nearest_records,
@@ -83,6 +86,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         consensus.anomaly_summary,
         detectors.diagnostic_features,
         detectors.isolation_forest_scores,
+        detectors.isolation_score_histograms,
         detectors.local_outlier_factors,
         detectors.robust_distance_outliers,
         detectors.one_class_outliers,

@@ -24,15 +24,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     job, spark = JOBS[options.job], build_session()
     outputs = Outputs(spark, options.output_dir)
-    offered = {"output_dir": outputs.folder, "store_dir": options.store_dir, "rebuild": options.rebuild}
+    offered = {
+        "output_dir": outputs.folder,
+        "store_dir": options.store_dir,
+        "rebuild": options.rebuild,
+    }
     accepted = inspect.signature(job).parameters
-    result = job(spark, options.data_dir, **{name: offered[name] for name in offered.keys() & accepted})
+    result = job(
+        spark, options.data_dir, **{name: offered[name] for name in offered.keys() & accepted}
+    )
     outputs.table("result", result).show()
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sheafline", description=__doc__)
-    parser.add_argument("job", choices=["list", *JOBS], metavar="job", help="a job's name, or 'list'")
+    parser.add_argument(
+        "job", choices=["list", *JOBS], metavar="job", help="a job's name, or 'list'"
+    )
     parser.add_argument("data_dir", nargs="?", help="the folder of the input tables")
     parser.add_argument("--output-dir", help="where to publish; default: a new shared folder")
     parser.add_argument("--store-dir", help="where the clean table and the saved models are kept")

@@ -23,14 +23,20 @@ class ZoneRule(NamedTuple):
     def zone(self, labels: Sequence = ZONES) -> Column:
         """The row's zone, as one of three labels given in the order of ``ZONES``."""
         intensive, balanced, arid = labels
-        return F.when(F.expr(self.intensive), intensive).when(F.expr(self.arid), arid).otherwise(balanced)
+        return (
+            F.when(F.expr(self.intensive), intensive)
+            .when(F.expr(self.arid), arid)
+            .otherwise(balanced)
+        )
 
 
 PERSONA_RULE = ZoneRule(
-    "annual_rainfall >= 1800 AND fertilizer >= 500000", "annual_rainfall < 800 OR fertilizer < 50000"
+    "annual_rainfall >= 1800 AND fertilizer >= 500000",
+    "annual_rainfall < 800 OR fertilizer < 50000",
 )
 SCORING_RULE = ZoneRule(
-    "annual_rainfall >= 1800 AND fertilizer >= 400000", "annual_rainfall < 750 OR fertilizer < 30000"
+    "annual_rainfall >= 1800 AND fertilizer >= 400000",
+    "annual_rainfall < 750 OR fertilizer < 30000",
 )
 ADVISORY_RULE = ZoneRule("annual_rainfall > 1800", "annual_rainfall < 750")
 VIEW_RULE = ZoneRule("crop_yield > 40", "annual_rainfall < 800")
@@ -58,17 +64,37 @@ class Tip(NamedTuple):
 # One tip is given per topic: the first whose condition holds.
 TIPS = {
     "rain_tip": (
-        Tip("Moisture Management", "annual_rainfall < 700", "Rain alone is too little; irrigate or mulch."),
-        Tip("Drainage Advisory", "annual_rainfall > 2200", "Expect standing water; plant on raised beds."),
+        Tip(
+            "Moisture Management",
+            "annual_rainfall < 700",
+            "Rain alone is too little; irrigate or mulch.",
+        ),
+        Tip(
+            "Drainage Advisory",
+            "annual_rainfall > 2200",
+            "Expect standing water; plant on raised beds.",
+        ),
         Tip("Precipitation Balance", "true", "The expected rain needs no special measures."),
     ),
     "nutrient_tip": (
-        Tip("Nutrient Optimization", "fertilizer_per_ha > 250", "Give this large dose in several parts."),
-        Tip("Nutrient Deficiency", "fertilizer_per_ha < 35", "The dose is small; consider feeding more."),
+        Tip(
+            "Nutrient Optimization",
+            "fertilizer_per_ha > 250",
+            "Give this large dose in several parts.",
+        ),
+        Tip(
+            "Nutrient Deficiency",
+            "fertilizer_per_ha < 35",
+            "The dose is small; consider feeding more.",
+        ),
         Tip("Nutrient Efficiency", "true", "The dose per hectare is in the usual range."),
     ),
     "yield_tip": (
-        Tip("Yield Outlook", "predicted_yield > 40", "Arrange storage and transport for a large harvest."),
+        Tip(
+            "Yield Outlook",
+            "predicted_yield > 40",
+            "Arrange storage and transport for a large harvest.",
+        ),
         Tip("Yield Growth", "true", "Improved seed is the likeliest way to a higher yield."),
     ),
 }
@@ -77,20 +103,26 @@ TIPS = {
 def intensities() -> dict[str, Column]:
     """Fertilizer and pesticide per hectare of a return; null if undefined, as for a zero area."""
     return {
-        f"{name}_per_ha": finite_or_null(F.try_divide(name, "area")) for name in ("fertilizer", "pesticide")
+        f"{name}_per_ha": finite_or_null(F.try_divide(name, "area"))
+        for name in ("fertilizer", "pesticide")
     }
 
 
 def root_causes() -> Column:
-    """The list of causes that apply to a return with intensities; a rule on a null does not fire."""
-    return F.array_compact(F.array(*(F.when(F.expr(rule), cause) for cause, rule in ROOT_CAUSES.items())))
+    """The causes that apply to a return with intensities; a rule on a null does not fire."""
+    return F.array_compact(
+        F.array(*(F.when(F.expr(rule), cause) for cause, rule in ROOT_CAUSES.items()))
+    )
 
 
 def choose_tip(topic: str) -> Column:
     """The ``title`` and ``advice`` of the tip that a scored scenario gets on a topic."""
     return F.coalesce(
         *(
-            F.when(F.expr(tip.condition), F.struct(F.lit(tip.title).alias("title"), F.lit(tip.advice).alias("advice")))
+            F.when(
+                F.expr(tip.condition),
+                F.struct(F.lit(tip.title).alias("title"), F.lit(tip.advice).alias("advice")),
+            )
             for tip in TIPS[topic]
         )
     )

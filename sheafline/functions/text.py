@@ -11,13 +11,18 @@ _DECIMAL = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)
 
 
 def strip(text: Column | str) -> Column:
-    """Remove outer Unicode white space; Spark's ``trim`` removes only plain spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    """Remove outer Unicode white space; Spark's ``trim`` removes only plain spaces.
+
+    Those are nearly all there is, so the far slower pattern runs only where trimming leaves doubt.
+    """
+    trimmed = F.trim(text)
+    is_done = _starts_visibly(trimmed) & _starts_visibly(F.substring(trimmed, -1, 1))
+    return F.when(is_done, trimmed).otherwise(F.regexp_replace(text, _OUTER_WHITE_SPACE, ""))
 
 
 def has_text(text: Column) -> Column:
     """True unless the text is empty or all white space; null for null."""
-    return text.rlike(_VISIBLE_CHARACTER)
+    return _starts_visibly(text) | text.rlike(_VISIBLE_CHARACTER)
 
 
 def parse_decimal(text: Column) -> Column:
@@ -35,3 +40,8 @@ def is_valid_pattern(spark: SparkSession, pattern: str) -> bool:
     except IllegalArgumentException:
         return False
     return True
+
+
+def _starts_visibly(text: Column) -> Column:
+    """True only if the first character is printable ASCII; a byte comparison."""
+    return text.between("!", "~")

@@ -50,7 +50,9 @@ class Dendrogram:
             size = weights[first] + weights[second]
             merges.append(Merge(int(numbers[first]), int(numbers[second]), height, int(size)))
 
-            stale = (closest < np.inf) & (closest == np.minimum(distances[first], distances[second]))
+            stale = (closest < np.inf) & (
+                closest == np.minimum(distances[first], distances[second])
+            )
             joined = _distances_to_union(distances, weights, first, second, linkage)
             distances[first] = distances[:, first] = joined
             distances[second] = distances[:, second] = distances[first, first] = np.inf
@@ -80,7 +82,9 @@ class Dendrogram:
             heights[np.ix_(members[merge.left_id], members[merge.right_id])] = merge.height
             members.append(members[merge.left_id] + members[merge.right_id])
         pairs = np.triu_indices(count, 1)
-        both = np.sqrt(squared_distances(self.centres, self.centres)[pairs]), (heights + heights.T)[pairs]
+        both = np.sqrt(squared_distances(self.centres, self.centres)[pairs]), (heights + heights.T)[
+            pairs
+        ]
         if count < 3 or not np.ptp(both, axis=1).all():
             return None
         shares = self.sizes / self.sizes.sum()

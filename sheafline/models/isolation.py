@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheafline.operators.bounded import spread
+from sheafline.operators.bounded import require_rows, spread
 from sheafline.operators.matrices import apply_to_points, slices, to_matrix
 from sheafline.operators.sampling import SEED
 
@@ -33,7 +33,9 @@ class IsolationForest:
 
     def score(self, point: Column | str) -> Column:
         """Between 0 and 1; the higher, the more easily the point is isolated."""
-        return apply_to_points(lambda p: np.concatenate([*map(self._scores, slices(p, 256))]), point)
+        return apply_to_points(
+            lambda p: np.concatenate([*map(self._scores, slices(p, 256))]), point
+        )
 
     def _scores(self, points: np.ndarray) -> np.ndarray:
         tree_starts = np.arange(len(self.cuts)) * self.cuts.shape[1]
@@ -48,6 +50,7 @@ class IsolationForest:
 
 def fit_isolation_forest(points: DataFrame, point_count: int, trees: int) -> IsolationForest:
     """Grow every tree in a task, on its own draw from the rows of ``id`` and ``point``."""
+    require_rows(point_count)
     groups = max(1, point_count // _GROUP_POINTS)
     drawn = (
         points.selectExpr("*", f"explode(sequence(0, {math.ceil(trees / groups) - 1})) AS deal")

@@ -1,8 +1,8 @@
 """A Gaussian-kernel support vector classifier trained on all rows.
 
 The exact kernel matrix has a cell for every pair of rows. The decision function is therefore
-restricted to kernels around a fixed number of landmark rows (the Nystrom method), and its hinge loss
-is minimised over all rows by iteratively reweighted least squares, one pass per step.
+restricted to kernels around a fixed number of landmark rows (the Nystrom method), and its hinge
+loss is minimised over all rows by iteratively reweighted least squares, one pass per step.
 """
 
 from collections.abc import Iterable
@@ -77,7 +77,9 @@ def fit_kernel_svm(
 
         coordinates, previous_loss = np.zeros(len(penalised)), np.inf
         for _ in range(_MAX_STEPS):
-            hinge, slope, curvature = _hinge_bound(blocks, metric, gamma, landmarks, basis @ coordinates)
+            hinge, slope, curvature = _hinge_bound(
+                blocks, metric, gamma, landmarks, basis @ coordinates
+            )
             loss = penalty * hinge + penalised @ coordinates**2 / 2
             gradient = penalty * slope @ basis + penalised * coordinates
             hessian = penalty * basis.T @ curvature @ basis + np.diag(penalised)

@@ -1,8 +1,8 @@
 """k-means for several cluster counts and many starts, sharing the passes over the data.
 
-Ten starts for six cluster counts would be sixty MLlib fits of dozens of passes each. Here the starts
-compete on micro-clusters of all points, and only each count's winner is refined on the points
-themselves, all counts in the same passes.
+Ten starts for six cluster counts would be sixty MLlib fits of dozens of passes each. Here the
+starts compete on micro-clusters of all points, and only each count's winner is refined on the
+points themselves, all counts in the same passes.
 """
 
 from collections.abc import Sequence
@@ -45,7 +45,9 @@ class Clustering(NamedTuple):
     def is_settled(self) -> bool:
         """Whether moving the centres to the means would gain next to nothing."""
         gain = self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1)
-        return gain <= _TOLERANCE * self.inertia or np.allclose(self.means, self.centres, 1e-12, 1e-12)
+        return gain <= _TOLERANCE * self.inertia or np.allclose(
+            self.means, self.centres, 1e-12, 1e-12
+        )
 
 
 @dataclass(frozen=True)
@@ -58,14 +60,16 @@ class CentreModel:
     def cluster(self) -> Column:
         """The position of a row's nearest centre, from its unscaled columns."""
         centres = self.centres
-        nearest = apply_to_points(lambda p: nearest_centres(p, centres), self.scaler.point(), "bigint")
+        nearest = apply_to_points(
+            lambda p: nearest_centres(p, centres), self.scaler.point(), "bigint"
+        )
         return nearest.cast("int")
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The position of each point's nearest centre."""
-    parts = slices(points, max(64, 32_768 // len(centres)))
-    return np.concatenate([squared_distances(part, centres).argmin(axis=1) for part in parts])
+    nearest = [squared_distances(part, centres).argmin(axis=1) for part in slices(points)]
+    return np.concatenate(nearest)
 
 
 def fit_kmeans(blocks: Blocks, cluster_counts: Sequence[int]) -> dict[int, Clustering]:
@@ -77,7 +81,9 @@ def fit_kmeans(blocks: Blocks, cluster_counts: Sequence[int]) -> dict[int, Clust
     for count in sorted(cluster_counts):
         # Extending the last winner is one of the starts, so inertia cannot rise with the count.
         firsts = random.choice(len(points), _STARTS, p=weights / weights.sum())
-        starts = [_seed(points, weights, given, count, random) for given in (best, *points[firsts, None])]
+        starts = [
+            _seed(points, weights, given, count, random) for given in (best, *points[firsts, None])
+        ]
         fits = [_converge(points, weights, centres) for centres in starts]
         moving[count] = best = min(fits, key=lambda fit: fit.inertia).centres
     return _refine(blocks, moving)
@@ -107,14 +113,16 @@ def _refine(blocks: Blocks, moving: dict[int, np.ndarray]) -> dict[int, Clusteri
 def _totals_of_all(blocks: Blocks, clusterings: dict[int, np.ndarray]) -> list[np.ndarray]:
     def stacked_totals(points: np.ndarray) -> np.ndarray:
         ones = np.ones(len(points))
-        return np.vstack([_cluster_totals(points, ones, centres) for centres in clusterings.values()])
+        return np.vstack(
+            [_cluster_totals(points, ones, centres) for centres in clusterings.values()]
+        )
 
     ends = np.cumsum([len(centres) for centres in clusterings.values()])
     return np.split(blocks.total(stacked_totals), ends[:-1])
 
 
 def _cluster_totals(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre: the weight of its points, their squared distances, and their coordinates, summed."""
+    """Per centre, the sums of its points' weights, squared distances and coordinates."""
     squared = squared_distances(points, centres)
     nearest = squared.argmin(axis=1)
     members = (nearest == np.arange(len(centres))[:, None]) * weights

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheafline.operators.bounded import require_rows
 from sheafline.operators.encoding import FeatureSpace
 from sheafline.operators.neighbours.index import NeighbourIndex
 from sheafline.operators.neighbours.nearest import index_first_copies
@@ -20,21 +21,26 @@ class NearestVote:
     voters: int
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``high_votes``, the voters of label 1, and ``predicted``: 1 if they are a majority."""
+        """Add ``high_votes``, the voters of label 1, and ``predicted``: 1 if they prevail."""
         point, _ = self.space.distances()
-        queries = rows.select(F.col(self.key).alias("id"), point.alias("point"), F.lit(0).alias("label"))
-        votes = self.index.nearest(queries, self.voters).select(
+        queries = rows.select(
+            F.col(self.key).alias("id"), point.alias("point"), F.lit(0).alias("label")
+        )
+        votes = self.index.nearest(self.voters, queries).select(
             F.col("id").alias(self.key),
             F.array_size(F.array_remove("neighbours.label", 0)).alias("high_votes"),
         )
         is_majority = 2 * F.col("high_votes") > self.voters
-        return rows.join(votes, self.key).withColumn("predicted", is_majority.cast("int"))
+        return rows.join(votes.hint("merge"), self.key).withColumn(
+            "predicted", is_majority.cast("int")
+        )
 
 
 def fit_nearest_vote(
     rows: DataFrame, key: str, space: FeatureSpace, label: str, voters: int = 5
 ) -> NearestVote:
     """Index the training rows; among equally near ones, those of lower key will vote."""
+    require_rows(space.row_count)
     point, metric = space.distances()
     known = rows.select(F.col(key).alias("id"), point.alias("point"), F.col(label).alias("label"))
     return NearestVote(space, index_first_copies(known, metric, voters), key, voters)

@@ -1,8 +1,8 @@
 """A one-class support vector machine with a Gaussian kernel (Scholkopf et al. 2001).
 
 The dual problem is solved over micro-clusters of all points, each allowed the weight of the points
-it stands for. Micro-clusters are far narrower than the kernel and isolated points keep their own, so
-the boundary is close to that of the exact machine, which would need every pair of points.
+it stands for. Micro-clusters are far narrower than the kernel and isolated points keep their own,
+so the boundary is close to that of the exact machine, which would need every pair of points.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column
 
-from sheafline.operators.matrices import Blocks, apply_to_points, squared_distances, stable_product
+from sheafline.operators.matrices import (
+    Blocks,
+    apply_to_points,
+    slices,
+    squared_distances,
+    stable_product,
+)
 from sheafline.operators.micro_clusters import condense
 
 _MICRO_CLUSTERS = 2_048
@@ -29,10 +35,14 @@ class KernelBoundary:
 
     def score(self, point: Column | str) -> Column:
         """Positive outside the boundary, and the larger the farther outside."""
+        # The kernel's exponent is linear in a point's coordinates, its squared norm and 1.
+        norms = (self.supports**2).sum(axis=1)
+        exponents = -self.gamma * np.vstack([-2 * self.supports.T, np.ones(len(norms)), norms])
 
         def shortfall(points: np.ndarray) -> np.ndarray:
-            kernel = np.exp(-self.gamma * squared_distances(points, self.supports))
-            return self.offset - stable_product(kernel, self.weights)
+            extended = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+            kernels = (np.exp(stable_product(part, exponents)) for part in slices(extended, 32))
+            return self.offset - np.concatenate([stable_product(k, self.weights) for k in kernels])
 
         return apply_to_points(shortfall, point)
 
@@ -40,7 +50,8 @@ class KernelBoundary:
 def fit_kernel_boundary(blocks: Blocks, outside_share: float) -> KernelBoundary:
     """Enclose all but ``outside_share`` (nu) of the points.
 
-    The kernel's gamma is one over the number of axes times the variance of all coordinates together.
+    The kernel's gamma is one over the number of axes times the variance of all coordinates
+    together.
     """
     summary = condense(blocks, _MICRO_CLUSTERS)
     centres, shares = summary["centre"].copy(), summary["weight"] / summary["weight"].sum()
@@ -50,7 +61,9 @@ def fit_kernel_boundary(blocks: Blocks, outside_share: float) -> KernelBoundary:
     kernel = np.exp(-gamma * squared_distances(centres, centres))
     weights = _solve_dual(kernel, shares / outside_share)
     used = weights > 0
-    return KernelBoundary(centres[used], weights[used], gamma, float((kernel[used] @ weights).max()))
+    return KernelBoundary(
+        centres[used], weights[used], gamma, float((kernel[used] @ weights).max())
+    )
 
 
 def _solve_dual(kernel: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -66,7 +79,9 @@ def _solve_dual(kernel: np.ndarray, limits: np.ndarray) -> np.ndarray:
             break
         curvature = np.maximum(2 - 2 * kernel[taker], 1e-12)
         giver = (excess**2 / curvature).argmax()
-        amount = min(excess[giver] / curvature[giver], weights[giver], limits[taker] - weights[taker])
+        amount = min(
+            excess[giver] / curvature[giver], weights[giver], limits[taker] - weights[taker]
+        )
         weights[taker] += amount
         weights[giver] -= amount
         density += amount * (kernel[taker] - kernel[giver])

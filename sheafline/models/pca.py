@@ -2,7 +2,6 @@
 
 import itertools
 import operator
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,7 +30,9 @@ class PrincipalComponents:
         order = np.argsort(-variances, kind="stable")
         components = vectors.T[order]
         leading = components[np.arange(len(order)), np.abs(components).argmax(axis=1)]
-        return cls(scaler, components * np.sign(leading)[:, None], variances[order].clip(0), row_count)
+        return cls(
+            scaler, components * np.sign(leading)[:, None], variances[order].clip(0), row_count
+        )
 
     @property
     def eigenvalues(self) -> np.ndarray:
@@ -53,7 +54,7 @@ class PrincipalComponents:
         return int(np.argmax(np.cumsum(self.variance_ratios) >= share)) + 1
 
     def reconstruction_error(self, kept: int) -> float:
-        """The mean squared error per feature, over the fitted rows, of keeping ``kept`` components."""
+        """The fitted rows' mean squared error per feature if ``kept`` components are kept."""
         return float(self.variances[kept:].sum() / len(self.variances))
 
     def scores(self) -> list[Column]:

@@ -1,8 +1,10 @@
 """A centre and spread that outliers cannot drag: the minimum covariance determinant.
 
-It is found by the concentration steps of Rousseeuw and Van Driessen (1999): refit to the points that
-are closest under the present fit, until the determinant stops falling. Each step is a single pass,
-which sums the points' moments per band of distance; the closest bands then add up to the new fit.
+It is found by the concentration steps of Rousseeuw and Van Driessen (1999): refit to the points
+that are closest under the present fit, until the determinant stops falling. Every block first takes
+such steps on its own points, which leaves few to take on all of them. Each of those is a single
+pass that sums the points' moments per band of distance; the closest bands then add up to the new
+fit.
 """
 
 import math
@@ -57,54 +59,80 @@ class Ellipsoid:
 
     def squared_distances(self, points: np.ndarray) -> np.ndarray:
         """Squared Mahalanobis distances; directions without any spread are ignored."""
-        return (stable_product(points - self.centre, self.whitening) ** 2).sum(axis=1)
+        whitened = stable_product(points - self.centre, self.whitening)
+        return np.einsum("ij,ij->i", whitened, whitened)
 
     def score(self, point: Column | str) -> Column:
         """The squared Mahalanobis distance as a column."""
         return apply_to_points(self.squared_distances, point)
 
 
-def fit_robust_ellipsoid(
-    points: DataFrame, blocks: Blocks, axes: int, support_share: float
-) -> Ellipsoid:
+def fit_robust_ellipsoid(points: DataFrame, blocks: Blocks, support_share: float) -> Ellipsoid:
     """Fit to robustly scaled points, given both as a ``point`` column and as packed blocks.
 
     The fit to the tightest ``support_share`` of them is too narrow for ordinary data, so it only
     selects the plausible points; the result is the mean and covariance of those.
     """
-    tight = _concentrate(blocks, axes, support_share)
+    tight = _concentrate(blocks, support_share)
     median = exact_quantile(points.select(tight.score(F.col("point")).alias("d")), "d", 0.5)
-    usual_median, usual_limit = _CHI_SQUARED[axes]
+    usual_median, usual_limit = _CHI_SQUARED[len(tight.centre)]
     limit = max(median * usual_limit / usual_median, np.finfo(float).tiny)
-    return Ellipsoid.of(_moments_by_band(blocks, tight, np.array([limit]))[0])
+    return Ellipsoid.of(
+        blocks.total(lambda part: _moments(part[tight.squared_distances(part) < limit]))
+    )
 
 
-def _concentrate(blocks: Blocks, axes: int, support_share: float) -> Ellipsoid:
-    fit, cutoff = Ellipsoid(np.zeros(axes), np.eye(axes), math.inf), float(axes)
+def _concentrate(blocks: Blocks, support_share: float) -> Ellipsoid:
+    """Follow two starts, which can end in different local optima, and keep the tighter."""
+    starts = blocks.aggregate(lambda block: _concentrate_block(block, support_share), sum)
+    fits = [Ellipsoid.of(moments) for moments in starts]
+    edges = [len(fit.centre) * _BAND_EDGES for fit in fits]
+
+    def band_moments(block: np.ndarray) -> np.ndarray:
+        return np.stack([_moments_by_band(block, *candidate) for candidate in zip(fits, edges)])
+
     for _ in range(_MAX_STEPS):
-        edges = cutoff * _BAND_EDGES
-        moments = _moments_by_band(blocks, fit, edges)
-        sizes = moments[:, -1, -1]
-        support = max(1, math.floor(support_share * sizes.sum()))
-        taken = np.clip((support - np.cumsum(sizes) + sizes) / np.maximum(sizes, 1), 0, 1)
-        previous, fit = fit, Ellipsoid.of(np.tensordot(taken, moments, axes=1))
-        cutoff = edges[min(np.flatnonzero(taken)[-1], len(edges) - 1)]
-        if previous.log_determinant - fit.log_determinant < _TOLERANCE:
+        before = [fit.log_determinant for fit in fits]
+        for at, moments in enumerate(blocks.aggregate(band_moments, sum)):
+            sizes = moments[:, -1, -1]
+            room = _support(sizes.sum(), support_share) - (np.cumsum(sizes) - sizes)
+            taken = np.clip(room / np.maximum(sizes, 1), 0, 1)
+            fits[at] = Ellipsoid.of(np.tensordot(taken, moments, axes=1))
+            edges[at] = edges[at].take(np.flatnonzero(taken)[-1], mode="clip") * _BAND_EDGES
+        if all(old - fit.log_determinant < _TOLERANCE for old, fit in zip(before, fits)):
             break
-    return fit
+    return min(fits, key=lambda fit: fit.log_determinant)
+
+
+def _concentrate_block(points: np.ndarray, support_share: float) -> np.ndarray:
+    """The moments of a block's tightest points, from a spherical and from a classical start."""
+    axes, support, outcomes = points.shape[1], _support(len(points), support_share), []
+    for fit in (Ellipsoid(np.zeros(axes), np.eye(axes), math.inf), Ellipsoid.of(_moments(points))):
+        for _ in range(_MAX_STEPS):
+            closest = np.argpartition(fit.squared_distances(points), support - 1)[:support]
+            moments = _moments(points.take(closest, axis=0))
+            previous, fit = fit, Ellipsoid.of(moments)
+            if previous.log_determinant - fit.log_determinant < _TOLERANCE:
+                break
+        outcomes.append(moments)
+    return np.stack(outcomes)
+
+
+def _support(count: float, share: float) -> int:
+    return max(1, math.floor(share * count))
 
 
-def _moments_by_band(blocks: Blocks, fit: Ellipsoid, edges: np.ndarray) -> np.ndarray:
-    """For each band between the edges, the summed outer products of its extended points."""
-    side = len(fit.centre) + 1
-    upper = np.triu_indices(side)
+def _moments(points: np.ndarray) -> np.ndarray:
+    extended = np.column_stack([points, np.ones(len(points))])
+    return extended.T @ extended
 
-    def band_sums(points: np.ndarray) -> np.ndarray:
-        bands = np.searchsorted(edges, fit.squared_distances(points), side="right")
-        extended = np.vstack([points.T, np.ones(len(points))])
-        products = (extended[row] * extended[column] for row, column in zip(*upper))
-        return np.column_stack([np.bincount(bands, product, len(edges) + 1) for product in products])
 
-    moments = np.empty((len(edges) + 1, side, side))
-    moments[:, *upper] = moments[:, *upper[::-1]] = blocks.aggregate(band_sums, sum)
+def _moments_by_band(points: np.ndarray, fit: Ellipsoid, edges: np.ndarray) -> np.ndarray:
+    """The moments of the points in each band between the edges of squared distance."""
+    bands = np.searchsorted(edges, fit.squared_distances(points))
+    extended = np.vstack([points.T, np.ones(len(points))])
+    moments = np.empty((len(edges) + 1, len(extended), len(extended)))
+    for row, column in zip(*np.triu_indices(len(extended))):
+        sums = np.bincount(bands, extended[row] * extended[column], len(moments))
+        moments[:, row, column] = moments[:, column, row] = sums
     return moments

@@ -1,7 +1,6 @@
 """A fitted ensemble of regression trees; a single tree is a forest of one."""
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column
@@ -24,7 +23,7 @@ class Forest:
         """Add nodes; of several with one key, the last replaces the others."""
         newest_first = np.concatenate([self.nodes, nodes])[::-1]
         _, first = np.unique(newest_first["key"], return_index=True)
-        return replace(self, nodes=newest_first[first])
+        return replace(self, nodes=newest_first.take(first))
 
     def pruned(self, max_depth: int) -> "Forest":
         """The forest cut off at a depth, which is the one that a lower limit would have grown."""
@@ -34,60 +33,69 @@ class Forest:
         return replace(self, nodes=nodes)
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the squared error that a tree removes, averaged over the trees."""
+        """Each feature's share of the squared error that a tree removes, averaged over trees."""
         splits, names = self.nodes[self.nodes["slot"] != LEAF], self.candidates.feature_names
         trees = tree_numbers(splits["key"])
         shares = splits["gain"] / np.bincount(trees, splits["gain"])[trees]
         totals = np.bincount(self.candidates.slot_features[splits["slot"]], shares, len(names))
         return dict(zip(names, (totals / (totals.sum() or 1.0)).tolist()))
 
-    def prediction(self) -> Column:
-        """The mean of the trees' predictions, from a row's raw columns."""
-        router, means = self.router(), np.ascontiguousarray(self.nodes["mean"])
-
-        def predict(points: np.ndarray) -> np.ndarray:
-            reached = router.leaves(router.candidates.slots(points))
-            return sum(means[tree] for tree in reached) / len(reached)
+    def paths(self, keys: np.ndarray) -> np.ndarray:
+        """For each of the nodes, the turns that lead to it: twice the slot, plus 1 if to the right.
 
-        return apply_to_points(predict, self.candidates.point())
+        Paths are padded with -1 to the same length.
+        """
+        own_keys, turns = self.nodes["key"].copy(), [np.full(len(keys), -1)]
+        while (has_parent := keys >= 2 * FIRST_ROOT).any():
+            splits = self.nodes["slot"][np.searchsorted(own_keys, keys // 2)]
+            turns.append(np.where(has_parent, 2 * splits + keys % 2, -1))
+            keys = keys // 2
+        return np.column_stack(turns).astype(np.int16)
 
-    def router(self) -> "Router":
-        """The part of the forest that tasks need to send rows down the trees."""
-        keys, slots = np.ascontiguousarray(self.nodes["key"]), self.nodes["slot"].copy()
+    def prediction(self) -> Column:
+        """The mean of the trees' predictions, from a row's raw columns."""
+        keys, slots = self.nodes["key"].copy(), self.nodes["slot"].copy()
         left = np.where(slots == LEAF, np.arange(len(keys)), np.searchsorted(keys, 2 * keys))
-        trees = int(np.searchsorted(keys, 2 * FIRST_ROOT))
-        return Router(self.candidates, slots, left.astype(np.int32), trees, int(depths(keys[-1])))
+        predictor = _Predictor(
+            self.candidates,
+            slots,
+            left.astype(np.int32),
+            self.nodes["mean"].copy(),
+            trees=int(np.searchsorted(keys, 2 * FIRST_ROOT)),
+            depth=int(depths(keys[-1])),
+        )
+        return apply_to_points(predictor.predict, self.candidates.point())
 
 
 @dataclass(frozen=True)
-class Router:
-    """Per node its split and the position of its left child; a leaf points at itself."""
+class _Predictor:
+    """What scoring tasks need per node: its split, its left child (itself for a leaf) and mean."""
 
     candidates: SplitCandidates
     slot: np.ndarray
     left: np.ndarray
+    mean: np.ndarray
     trees: int
     depth: int
 
-    @cached_property
-    def _tables(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.slot.astype(np.intp) - LEAF, self.left.astype(np.intp)
-
-    def leaves(self, slots: np.ndarray, trees: np.ndarray | None = None) -> np.ndarray:
-        """For each tree and row, the position of the leaf that the row reaches."""
-        roots = np.arange(self.trees) if trees is None else trees
-        return np.hstack([self._descend(part, roots) for part in slices(slots, 256)], dtype=np.int32)
+    def predict(self, points: np.ndarray) -> np.ndarray:
+        parts = slices(self.candidates.slots(points), 256)
+        reached = np.hstack([self._descend(part) for part in parts])
+        mean = sum(self.mean.take(leaves) for leaves in reached) / self.trees
+        # Rounding alone could carry a mean of means past the extremes.
+        return mean.clip(*self.candidates.target_range)
 
-    def _descend(self, slots: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    def _descend(self, slots: np.ndarray) -> np.ndarray:
         # Answer every possible split once per row; column 0 serves leaves and never goes right.
         columns = self.candidates.slot_columns
+        every_split = np.arange(len(columns), dtype=np.int16)
         answers = np.zeros((len(slots), len(columns) + 1), bool)
-        answers[:, 1:] = self.candidates.goes_right(slots[:, columns], np.arange(len(columns), dtype="i2"))
-        row_starts = np.arange(len(slots)) * answers.shape[1]
-        questions, left = self._tables
-        nodes = np.repeat(roots[:, None], len(slots), axis=1)
+        answers[:, 1:] = self.candidates.goes_right(slots[:, columns], every_split)
+        row_starts = np.arange(len(slots)) * answers.shape[1] - LEAF
+        nodes = np.repeat(np.arange(self.trees)[:, None], len(slots), axis=1)
         for _ in range(self.depth):
-            nodes = left.take(nodes) + answers.take(questions.take(nodes) + row_starts)
+            sides = answers.take(self.slot.take(nodes) + row_starts)
+            np.add(self.left.take(nodes), sides, out=nodes)
         return nodes
 
 

@@ -1,191 +1,147 @@
-"""Growing trees over a DataFrame."""
+"""Growing trees over a DataFrame: large nodes from shuffled histograms, small ones inside tasks."""
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheafline.models.trees.forest import FIRST_ROOT, Forest, depths, tree_numbers
-from sheafline.models.trees.splits import LEAF, NODE, SplitCandidates, leaves
+from sheafline.models.trees.examples import Selector, TreeSettings, to_examples
+from sheafline.models.trees.forest import FIRST_ROOT, Forest
+from sheafline.models.trees.splits import NODE, SplitCandidates, leaves
 from sheafline.operators import bounded
-from sheafline.operators.matrices import PACKED, Blocks, pack, packed_blocks, unpack
-from sheafline.operators.sampling import SEED
+from sheafline.operators.matrices import (
+    PACKED,
+    Blocks,
+    pack,
+    packed_blocks,
+    positions_by_key,
+    unpack,
+)
+from sheafline.sources.storage import materialize
 
-# Chances that a bootstrap resample draws a row at most 0, 1, 2, ... times: Poisson with mean 1.
-_AT_MOST_DRAWS = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """How many trees to grow and when to stop splitting.
-
-    A node stays a leaf if it has under ``min_split_rows`` rows or under ``min_split_share`` of all
-    rows. The share bounds the size of the model, which every scoring task receives, for any amount
-    of data. A lone tree is grown on the rows themselves, several on bootstrap resamples.
-    """
-
-    trees: int
-    max_depth: int
-    min_split_rows: int
-    min_split_share: float
-
-    def may_split(self, nodes: np.ndarray, row_count: int) -> np.ndarray:
-        """Which of the nodes are shallow and large enough to be split."""
-        smallest = max(self.min_split_rows, self.min_split_share * row_count)
-        return (depths(nodes["key"]) < self.max_depth) & (nodes["weight"] >= smallest)
-
-    def draws(self, seeds: np.ndarray, tree: int) -> np.ndarray:
-        """How often each row is in a tree's resample: a hash of both, the same in every pass."""
-        if self.trees == 1:
-            return np.ones(len(seeds))
-        first, second = np.random.default_rng([SEED, tree]).integers(2**64, size=2, dtype="u8") | 1
-        mixed = seeds * first
-        mixed = (mixed ^ (mixed >> 32)) * second
-        return np.searchsorted(_AT_MOST_DRAWS, (mixed >> 32) / 2**32).astype(np.float64)
+_HISTOGRAM = "key bigint, sums binary"
 
 
 def grow_forest(
-    rows: DataFrame, key: str, candidates: SplitCandidates, target: str, settings: TreeSettings
+    rows: DataFrame, key: str, candidates: SplitCandidates, settings: TreeSettings
 ) -> Forest:
     """Grow squared-error trees on the rows that the candidates were fitted on."""
+    point = candidates.point(candidates.target, F.shiftrightunsigned(F.xxhash64(key), 11))
     count = candidates.row_count
-    seed = F.shiftrightunsigned(F.xxhash64(key), 11)
-    with packed_blocks(rows, key, candidates.point(target, seed), count) as blocks:
-        # Until a root has been examined, its weight is taken as the row count and its mean unknown.
-        pending = leaves(FIRST_ROOT + np.arange(settings.trees), count, np.nan)
-        forest, small = Forest(candidates, pending), []
-        while len(pending):
-            is_large = pending["weight"] > bounded.TASK_ROWS
-            small.append(pending[~is_large])
-            if not is_large.any():
-                break
-            nodes = _split_large_nodes(blocks, forest, pending["key"][is_large], settings)
-            forest = forest.with_nodes(nodes)
-            pending = nodes[~np.isin(nodes["key"], pending["key"]) & settings.may_split(nodes, count)]
-        if len(small := np.concatenate(small)):
-            forest = forest.with_nodes(_finish_small_nodes(blocks, forest, small, settings))
-    # A resample of a handful of rows can be empty; such a tree is left out.
-    return replace(forest, nodes=forest.nodes[~np.isnan(forest.nodes["mean"])])
+    with packed_blocks(rows, key, point, count) as blocks:
+        roots = leaves(
+            FIRST_ROOT + np.arange(settings.trees), count, count * candidates.target_mean
+        )
+        forest, small = _split_large_nodes(blocks, Forest(candidates, roots), settings)
+        if not len(small):
+            return forest
+        return forest.with_nodes(_finish_small_nodes(blocks, forest, small, settings))
 
 
 def _split_large_nodes(
+    blocks: Blocks, forest: Forest, settings: TreeSettings
+) -> tuple[Forest, np.ndarray]:
+    """Split, one pass per level, the nodes that exceed a task; return those that still are open.
+
+    Of two siblings only the smaller is counted. The other's histogram is their parent's minus that.
+    """
+    level = counted = forest.nodes
+    small, parents = [], None
+    while True:
+        splittable = level[settings.may_split(level, forest.candidates.row_count)]
+        is_large = splittable["weight"] > bounded.TASK_ROWS
+        small.append(splittable[~is_large])
+        if not is_large.any():
+            return forest, np.concatenate(small)
+        large = splittable["key"][is_large]
+        counted = counted[np.isin(counted["key"] // 2, large // 2)]
+        histograms = _count_nodes(blocks, forest, counted["key"], settings)
+        if parents is not None:
+            histograms = histograms.union(parents.selectExpr("key", "sums", "key AS family"))
+        by_family = histograms.repartition(min(len(large), blocks.partitions), "family")
+        parents = materialize(_choose_splits(by_family, forest.candidates, large))
+        nodes = _collect_nodes(parents)
+        forest, level = forest.with_nodes(nodes), nodes[~np.isin(nodes["key"], large)]
+        siblings = level.reshape(-1, 2)
+        counted = siblings[np.arange(len(siblings)), siblings["weight"].argmin(axis=1)]
+
+
+def _count_nodes(
     blocks: Blocks, forest: Forest, keys: np.ndarray, settings: TreeSettings
-) -> np.ndarray:
-    """One pass that splits a level: each block sends one histogram per node to the node's reducer."""
-    candidates, router, keys = forest.candidates, forest.router(), np.sort(keys)
-    open_keys = np.where(np.isin(forest.nodes["key"], keys), forest.nodes["key"], 0)
-    trees = np.unique(tree_numbers(keys))
+) -> DataFrame:
+    """Every block's histogram of each of the nodes, with the node's parent as ``family``."""
+    candidates, paths = forest.candidates, forest.paths(keys)
 
     def count_block(points: np.ndarray) -> Iterator[pa.RecordBatch]:
-        examples = _examples(points, candidates)
-        for tree, reached in zip(trees, router.leaves(examples["slots"], trees)):
-            found, *sample = _resample(examples, settings.draws(examples["seed"], tree), open_keys[reached])
-            if len(found):
-                sums = candidates.histograms(*sample, len(found)).swapaxes(0, 1)
-                yield pa.record_batch({"key": found, "sums": [node.tobytes() for node in sums]})
-
-    def choose_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        selector = Selector(to_examples(points, candidates), candidates)
+        for resample in selector.resamples(keys, paths, settings):
+            sums = resample.histograms(candidates)
+            if len(filled := np.flatnonzero(sums[0].any(axis=1))):
+                histograms = [sums[:, node].tobytes() for node in filled]
+                yield pa.record_batch({"key": resample.keys[filled], "sums": histograms})
+
+    return blocks.map(count_block, _HISTOGRAM).selectExpr("*", "key DIV 2 AS family")
+
+
+def _choose_splits(
+    by_family: DataFrame, candidates: SplitCandidates, keys: np.ndarray
+) -> DataFrame:
+    """Per node in ``keys``: its summed histogram, and the split node packed with its children."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for batch in batches:
             for key, sums in zip(batch["key"].to_pylist(), batch["sums"].to_pylist()):
-                totals[key] += np.frombuffer(sums).reshape(2, -1)
-        if totals:
-            histograms = np.stack(list(totals.values()), axis=1)
-            yield pack(np.concatenate(candidates.best_splits(np.array(list(totals)), histograms)))
+                totals[key] += np.frombuffer(sums).reshape(2, 1, -1)
+        for key in keys.tolist():
+            if key // 2 in totals and key not in totals:
+                totals[key] = totals[key // 2] - totals[key ^ 1]
+            if key in totals:
+                nodes = candidates.best_splits(np.array([key]), totals[key].copy())
+                yield pack(np.concatenate(nodes), key=key, sums=totals[key].tobytes())
 
-    partial = blocks.map(count_block, "key bigint, sums binary")
-    nodes = partial.repartition(min(len(keys), blocks.partitions), "key").mapInArrow(choose_splits, PACKED)
-    return np.concatenate(list(unpack([nodes.toArrow()])))
+    return by_family.mapInArrow(choose, f"{_HISTOGRAM}, {PACKED}")
 
 
 def _finish_small_nodes(
     blocks: Blocks, forest: Forest, nodes: np.ndarray, settings: TreeSettings
 ) -> np.ndarray:
     """Deal the nodes out to tasks, send each task their rows once, and grow the subtrees there."""
-    candidates, router = forest.candidates, forest.router()
-    keys = forest.nodes["key"]
-    task_of = np.full(len(keys), -1)
-    cores = blocks.frame.sparkSession.sparkContext.defaultParallelism
-    task_of[np.searchsorted(keys, nodes["key"])] = _deal(nodes["weight"], candidates.row_count, cores)
+    candidates, keys = forest.candidates, nodes["key"].copy()
+    paths = forest.paths(keys)
+    shares = [own for _, own in positions_by_key(_deal(blocks, nodes, candidates.row_count))]
 
     def send_rows(points: np.ndarray) -> Iterator[pa.RecordBatch]:
-        examples, wanted = _examples(points, candidates), defaultdict(list)
-        for reached in router.leaves(examples["slots"]):
-            tasks = task_of[reached]
-            order = np.argsort(tasks, kind="stable")
-            for rows in np.split(order, np.flatnonzero(np.diff(tasks[order])) + 1):
-                wanted[int(tasks[rows[0]])].append(rows)
-        wanted.pop(-1, None)
-        for task, rows in wanted.items():
-            yield pack(examples.take(np.flatnonzero(np.bincount(np.concatenate(rows)))), task=task)
+        examples = to_examples(points, candidates)
+        selector = Selector(examples, candidates)
+        for task, own in enumerate(shares):
+            if len(rows := selector.positions(paths[own])):
+                yield pack(examples.take(rows), task=np.int32(task))
 
     def grow_subtrees(parts: pa.Table) -> pa.Table:
-        examples = np.concatenate(list(unpack([parts])))
-        examples = examples.take(np.argsort(examples["seed"]))
-        own_keys = np.where(task_of == parts["task"][0].as_py(), keys, 0)
-        trees, grown = np.unique(tree_numbers(own_keys[own_keys > 0])), [np.empty(0, NODE)]
-        for tree, reached in zip(trees, router.leaves(examples["slots"], trees)):
-            sample = _resample(examples, settings.draws(examples["seed"], tree), own_keys[reached])
-            grown.extend(_grow_levels(*sample, candidates, settings))
-        return pa.table(pack(np.concatenate(grown)))
-
-    dealt = blocks.map(send_rows, f"task bigint, {PACKED}").withColumn("task", F.col("task").cast("int"))
-    tasks = dealt.repartitionById(int(task_of.max()) + 1, "task").groupBy("task")
-    return np.concatenate(list(unpack([tasks.applyInArrow(grow_subtrees, PACKED).toArrow()])))
-
-
-def _deal(weights: np.ndarray, row_count: int, cores: int) -> np.ndarray:
-    """Group nodes into tasks of equal work whose rows fit a task. Nodes may share rows."""
-    weights = weights.astype(np.float64)
-    capacity = weights.sum() / cores
+        examples, own = np.concatenate(list(unpack([parts]))), shares[parts["task"][0].as_py()]
+        # Sums are taken in a fixed order, so the trees do not depend on how the parts arrived.
+        selector = Selector(examples.take(np.argsort(examples["seed"])), candidates)
+        resamples = selector.resamples(keys[own], paths[own], settings)
+        grown = [level for resample in resamples for level in resample.grow(candidates, settings)]
+        return pa.table(pack(np.concatenate([np.empty(0, NODE), *grown])))
+
+    dealt = blocks.map(send_rows, f"task int, {PACKED}").repartitionById(len(shares), "task")
+    return _collect_nodes(dealt.groupBy("task").applyInArrow(grow_subtrees, PACKED))
+
+
+def _deal(blocks: Blocks, nodes: np.ndarray, row_count: int) -> np.ndarray:
+    """Number the nodes by task, so that tasks have equal work and can hold their nodes' rows."""
+    weights = nodes["weight"].astype(np.float64)
+    capacity = weights.sum() / blocks.frame.sparkSession.sparkContext.defaultParallelism
     if row_count > bounded.TASK_ROWS:
         capacity = min(capacity, bounded.TASK_ROWS)
     return (np.cumsum(weights) - weights) // capacity
 
 
-def _grow_levels(
-    keys: np.ndarray,
-    slots: np.ndarray,
-    amounts: np.ndarray,
-    nodes: np.ndarray,
-    candidates: SplitCandidates,
-    settings: TreeSettings,
-) -> Iterator[np.ndarray]:
-    """Split the nodes ``keys`` and their descendants, a level at a time, on rows held in memory."""
-    slot_columns = candidates.slot_columns
-    while len(keys):
-        histograms = candidates.histograms(slots, amounts, nodes, len(keys))
-        parents, children = candidates.best_splits(keys, histograms)
-        yield from (parents, children)
-        is_split, is_open = parents["slot"] != LEAF, settings.may_split(children, candidates.row_count)
-        successors = np.full((len(keys), 2), -1)
-        successors[is_split] = np.where(is_open, np.cumsum(is_open) - 1, -1).reshape(-1, 2)
-        tested = slots.take((slot_columns[parents["slot"]] * len(nodes))[nodes] + np.arange(len(nodes)))
-        nodes = successors.take(2 * nodes + candidates.goes_right(tested, parents["slot"].take(nodes)))
-        rows, keys = np.flatnonzero(nodes >= 0), children["key"][is_open]
-        if len(rows) < len(nodes):
-            slots, amounts, nodes = slots.take(rows, axis=1), amounts.take(rows, axis=1), nodes[rows]
-
-
-def _examples(points: np.ndarray, candidates: SplitCandidates) -> np.ndarray:
-    """Points that end in a target and a seed, as compact records."""
-    slots = candidates.slots(points)
-    layout = [("slots", "i2", slots.shape[1:]), ("target", "f8"), ("seed", "u8")]
-    examples = np.empty(len(points), layout)
-    examples["slots"], examples["target"], examples["seed"] = slots, points[:, -2], points[:, -1]
-    return examples
-
-
-def _resample(
-    examples: np.ndarray, draws: np.ndarray, node_keys: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The drawn examples whose node key is not 0: the distinct keys, and their histogram inputs."""
-    rows = np.flatnonzero((draws > 0) & (node_keys > 0))
-    keys, nodes = np.unique(node_keys[rows], return_inverse=True)
-    drawn, weights = examples.take(rows), draws[rows]
-    return keys, drawn["slots"].T.copy(), np.stack([weights, weights * drawn["target"]]), nodes
+def _collect_nodes(packed: DataFrame) -> np.ndarray:
+    """The settings bound the number of nodes, whatever the number of rows."""
+    return np.concatenate(list(unpack([packed.select("packed").toArrow()])))

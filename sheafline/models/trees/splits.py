@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.operators.encoding import Category, fit_categories
+from sheafline.session import concurrently
 
 _BINS = 64
 
@@ -31,22 +32,35 @@ class SplitCandidates:
     numbers: tuple[str, ...]
     bin_tops: np.ndarray
     categories: tuple[Category, ...]
+    target: str
+    target_mean: float
+    target_range: tuple[float, ...]
     row_count: int
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]
+        cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], target: str
     ) -> "SplitCandidates":
         """Find the bins and levels of complete training rows."""
         shares = ", ".join(f"{step / _BINS}D" for step in range(1, _BINS))
-        tops = [f"approx_percentile(double(`{name}`), array({shares}), 1000)" for name in numbers]
-        count, *tops = rows.selectExpr("count(*)", *tops).collect()[0]
-        return cls(tuple(numbers), np.array(tops), fit_categories(rows, categories), count)
+        sketches = [
+            f"approx_percentile(double(`{name}`), array({shares}), 1000)" for name in numbers
+        ]
+        of_target = [f"{figure}(`{target}`)" for figure in ("count", "avg", "min", "max")]
+        (count, mean, low, high, *tops), levels = concurrently(
+            rows.sparkSession,
+            rows.selectExpr(*of_target, *sketches).first,
+            lambda: fit_categories(rows, categories),
+        )
+        return cls(tuple(numbers), np.array(tops), levels, target, mean, (low, high), count)
 
     @property
     def feature_names(self) -> list[str]:
         """The numeric columns, then ``<column>_<level>`` for every level."""
-        return [*self.numbers, *(f"{c.column}_{level}" for c in self.categories for level in c.levels)]
+        return [
+            *self.numbers,
+            *(f"{c.column}_{level}" for c in self.categories for level in c.levels),
+        ]
 
     @property
     def column_starts(self) -> np.ndarray:
@@ -76,30 +90,18 @@ class SplitCandidates:
         """The slot of each point in each column."""
         starts = self.column_starts[:-1]
         bins = [np.searchsorted(tops, values) for tops, values in zip(self.bin_tops, points.T)]
-        return (np.column_stack([*bins, points[:, len(bins) : len(starts)]]) + starts).astype(np.int16)
+        return (np.column_stack([*bins, points[:, len(bins) : len(starts)]]) + starts).astype(
+            np.int16
+        )
 
     def goes_right(self, row_slots: np.ndarray, split_slots: np.ndarray) -> np.ndarray:
         """Whether rows go right at splits, given their slots in the splits' columns."""
         is_level = split_slots >= len(self.numbers) * _BINS
         return (row_slots > split_slots) | (is_level & (row_slots < split_slots))
 
-    def histograms(
-        self, slots: np.ndarray, amounts: np.ndarray, nodes: np.ndarray, node_count: int
-    ) -> np.ndarray:
-        """Sum the rows' two ``amounts``, weight and weighted target, per node and slot.
-
-        ``slots`` and ``amounts`` have one column per row.
-        """
-        starts = self.column_starts
-        sums = np.empty((2, node_count, starts[-1]))
-        for column_slots, start, stop in zip(slots, starts, starts[1:]):
-            cells = nodes * (stop - start) + (column_slots - np.int16(start))
-            for total, amount in zip(sums, amounts):
-                counted = np.bincount(cells, amount, node_count * (stop - start))
-                total[:, start:stop] = counted.reshape(node_count, -1)
-        return sums
-
-    def best_splits(self, keys: np.ndarray, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def best_splits(
+        self, keys: np.ndarray, histograms: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The nodes with the splits that remove most squared error, and their children as leaves.
 
         Consumes the histograms.

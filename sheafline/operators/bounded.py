@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 # Rows that one task may hold in memory at once. Larger groups are split or salted.
 TASK_ROWS = 250_000
 
+# A table that was measured to be no larger than this may be sent to every executor.
+BROADCAST_BYTES = 32 << 20
+
 # Below this, a share of the rows is not worth a task of its own.
 MIN_TASK_ROWS = 2_000
 
@@ -26,6 +29,12 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(1, math.ceil(row_count / rows_per_task(spark, row_count)))
 
 
+def require_rows(row_count: int) -> None:
+    """Stop with a clear message instead of fitting a model on nothing."""
+    if row_count == 0:
+        raise ValueError("there are no rows to fit a model on")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are small but costly to process, so that they reach every core.
 

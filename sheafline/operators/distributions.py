@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from sheafline.functions.numbers import evenly_spaced
 from sheafline.operators.bounded import local_frame
-from sheafline.operators.joins import salted_join
+from sheafline.operators.joins import Lookup
 from sheafline.operators.quantiles import exact_quantiles, grouped_quantiles
 from sheafline.operators.scaling import column_moments
 
+# A histogram of one single value extends this far on either side of it.
+SINGLE_VALUE_MARGIN = 0.5
+
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 _FENCE_DISTANCE = 1.5
 
@@ -55,15 +58,17 @@ def is_outside_fences(rows: DataFrame, columns: Sequence[str]) -> Column:
 def box_figures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``feature``: its count, quartiles, whiskers, and the number of values beyond them."""
     boxes = [(name, *box) for name, box in quartiles(rows, columns).items()]
-    known = local_frame(rows.sparkSession, boxes, "feature string, q25 double, q50 double, q75 double")
+    known = local_frame(
+        rows.sparkSession, boxes, "feature string, q25 double, q50 double, q75 double"
+    )
     return _summarise_boxes(_values_with(rows, columns, known), "feature", "value")
 
 
 def grouped_box_figures(rows: DataFrame, key: str, column: str) -> DataFrame:
     """The box figures of one column within each group."""
     values = rows.select(key, column)
-    known = grouped_quantiles(values, key, column, _QUARTILES)
-    return _summarise_boxes(salted_join(values, known, [key], spread_by=[column]), key, column)
+    known = Lookup.measured(grouped_quantiles(values, key, column, _QUARTILES))
+    return _summarise_boxes(known.join(values, [key], spread_by=column), key, column)
 
 
 def fence_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -83,28 +88,37 @@ def bin_number(value: Column, low: Column | float, high: Column | float, bins: i
     return F.least(F.floor(bins * (value - low) / (high - low)), F.lit(bins - 1)).cast("int")
 
 
-def bin_range(low: float, high: float) -> tuple[float, float]:
-    """The range to bin values with these extremes in: a single value gets a range of one."""
-    return (low, high) if low < high else (low - 0.5, high + 0.5)
-
-
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
-    """Per ``feature`` and ``bin_no``, empty bins too: the bin's edges, count and density."""
-    ranges = local_frame(
-        rows.sparkSession,
-        [(name, m.count, *bin_range(m.low, m.high)) for name, m in column_moments(rows, columns).items() if m.count],
-        "feature string, total bigint, low double, high double",
+    """The histogram of each column, named in ``feature``."""
+    values = rows.unpivot([], list(columns), "feature", "value")
+    return grouped_histograms(values, "feature", "value", bins)
+
+
+def grouped_histograms(rows: DataFrame, key: str, column: str, bins: int) -> DataFrame:
+    """Per key and ``bin_no`` over the key's own range, empty bins too: edges, count and density."""
+    value, low, high = F.col(column), F.col("low"), F.col("high")
+    margin = F.when(F.min(value) < F.max(value), 0.0).otherwise(SINGLE_VALUE_MARGIN)
+    extent = F.count("*"), F.min(value) - margin, F.max(value) + margin
+    ranges = Lookup.measured(rows.groupBy(key).agg(*extent).toDF(key, "total", "low", "high"))
+    binned = ranges.join(rows.select(key, column), [key], spread_by=column).select(
+        *ranges.table.columns,
+        bin_number(value, low, high, bins).alias("bin_no"),
+        F.lit(1).alias("weight"),
     )
-    bin_no = bin_number(F.col("value"), F.col("low"), F.col("high"), bins).alias("bin_no")
-    counted = _values_with(rows, columns, ranges).groupBy("feature", bin_no).count()
-    every_bin = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no", f"(high - low) / {bins} AS width")
-    return every_bin.join(F.broadcast(counted), ["feature", "bin_no"], "left").selectExpr(
-        "feature",
-        "bin_no",
-        "low + bin_no * width AS bin_low",
-        "low + bin_no * width + width AS bin_high",
-        "zeroifnull(count) AS record_count",
-        "zeroifnull(count) / (total * width) AS density",
+    every_bin = ranges.table.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))), F.lit(0))
+    width = (high - low) / bins
+    return (
+        binned.union(every_bin)
+        .groupBy(*ranges.table.columns, "bin_no")
+        .agg(F.sum("weight").alias("record_count"))
+        .select(
+            key,
+            "bin_no",
+            (low + F.col("bin_no") * width).alias("bin_low"),
+            (low + F.col("bin_no") * width + width).alias("bin_high"),
+            "record_count",
+            (F.col("record_count") / (F.col("total") * width)).alias("density"),
+        )
     )
 
 
@@ -145,7 +159,7 @@ def kernel_densities(rows: DataFrame, columns: Sequence[str], points: int) -> Da
 
 
 def binned_rate(rows: DataFrame, column: str, label: str, bins: int) -> DataFrame:
-    """The mean 0/1 label in each non-empty bin of a column; bins count from 1, closed on the right."""
+    """The mean 0/1 label per non-empty bin of a column; bins count from 1, closed on the right."""
     extremes = column_moments(rows, [column])[column]
     low, width = extremes.low or 0.0, (extremes.high or 0.0) - (extremes.low or 0.0)
     position = F.ceil(bins * (F.col(column) - low) / (width or 1.0))
@@ -157,7 +171,9 @@ def binned_rate(rows: DataFrame, column: str, label: str, bins: int) -> DataFram
 
 def _values_with(rows: DataFrame, columns: Sequence[str], per_feature: DataFrame) -> DataFrame:
     """One ``feature`` and ``value`` per cell, joined to a table that has one row per column."""
-    return rows.unpivot([], list(columns), "feature", "value").join(F.broadcast(per_feature), "feature")
+    return rows.unpivot([], list(columns), "feature", "value").join(
+        F.broadcast(per_feature), "feature"
+    )
 
 
 def _summarise_boxes(values: DataFrame, key: str, column: str) -> DataFrame:

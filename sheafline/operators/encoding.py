@@ -15,6 +15,7 @@ from sheafline.functions.constants import constant_array
 from sheafline.operators.bounded import collect_bounded
 from sheafline.operators.neighbours.metric import Metric
 from sheafline.operators.scaling import Scaler, column_moments
+from sheafline.session import concurrently
 
 # Models hold matrices of this side, and every task receives the level names.
 MAX_LEVELS = 4_096
@@ -118,7 +119,9 @@ class FeatureSpace:
         for category, offset in zip(self.categories, self.indicator_offsets):
             own, code = slice(offset, offset + len(category.levels)), category.code()
             unset, when_set = (
-                constant_array(((bit - self.indicator_centre) / self.indicator_divisor)[own], "double")
+                constant_array(
+                    ((bit - self.indicator_centre) / self.indicator_divisor)[own], "double"
+                )
                 for bit in (0, 1)
             )
             parts += [
@@ -153,15 +156,20 @@ class FeatureSpace:
 
     def unscaled(self) -> "FeatureSpace":
         """The same features in their own units, with 0/1 indicators."""
-        return FeatureSpace.of(Scaler.identity(self.scaler.columns), self.categories, self.row_count)
+        return FeatureSpace.of(
+            Scaler.identity(self.scaler.columns), self.categories, self.row_count
+        )
 
 
 def fit_one_hot_space(
     rows: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()
 ) -> FeatureSpace:
     """Standardised numbers and a 0/1 indicator for every level."""
-    moments = column_moments(rows, numbers)
-    levels = fit_categories(rows, categories) if categories else ()
+    moments, levels = concurrently(
+        rows.sparkSession,
+        lambda: column_moments(rows, numbers),
+        lambda: fit_categories(rows, categories) if categories else (),
+    )
     return FeatureSpace.of(Scaler.standard(moments), levels, moments[numbers[0]].count)
 
 

@@ -8,57 +8,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.operators import bounded
-from sheafline.operators.joins import salted_join
-from sheafline.sources.storage import materialize
+from sheafline.operators.joins import Lookup
+from sheafline.sources.storage import scratch_table
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` on the undirected edges ``(a, b)`` the id of one node of its ``component``.
+def connected_components(edges: DataFrame) -> Lookup:
+    """Give every ``node`` on the materialized edges ``(a, b)`` one node of its ``component`` as id.
 
-    Each step first replaces the edges of every partition by stars, then merges every node with its
-    neighbour of lowest hash. That shrinks any graph, long chains included, by a constant factor, and
-    repeats until the remaining edges fit one task.
+    Each step merges every node with its neighbour of lowest hash. That shrinks any graph, long
+    chains included, by a constant factor, and repeats until the remaining edges fit one task.
     """
-    edges = materialize(_to_stars(edges.select("a", "b").where("a != b")))
+    edges = edges.where("a != b")
     if edges.count() <= bounded.TASK_ROWS:
-        return materialize(_to_stars(edges.coalesce(1)).toDF("node", "component"))
+        return Lookup(
+            edges.coalesce(1).mapInArrow(_solve, "node bigint, component bigint"), is_small=True
+        )
     ends = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
     leader = F.min_by("other", F.xxhash64("other")).alias("component")
-    leaders = materialize(ends.groupBy("node").agg(leader))
+    leaders = Lookup.measured(ends.groupBy("node").agg(leader))
     contracted = relabel(relabel(edges, "a", leaders, spread_by="b"), "b", leaders, spread_by="a")
-    return relabel(leaders, "component", connected_components(contracted.distinct()), "node")
+    of_leaders = connected_components(scratch_table(contracted.distinct()))
+    return Lookup.measured(relabel(leaders.table, "component", of_leaders, spread_by="node"))
 
 
-def relabel(rows: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
+def relabel(rows: DataFrame, column: str, components: Lookup, spread_by: str) -> DataFrame:
     """Replace the nodes in a column by their components; nodes without one stay as they are."""
-    lookup = components.selectExpr(f"node AS {column}", "component AS _component")
-    joined = salted_join(rows, lookup, [column], [spread_by], "left")
+    lookup = components.select(f"node AS {column}", "component AS _component")
+    joined = lookup.join(rows, [column], spread_by, "left")
     return joined.withColumn(column, F.coalesce("_component", column)).select(rows.columns)
 
 
-def _to_stars(edges: DataFrame) -> DataFrame:
-    """Link each node to the lowest node it reaches within a task-sized run of the edges."""
-    run_length = bounded.TASK_ROWS
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = []
-        for batch in batches:
-            run.append(batch)
-            if sum(map(len, run)) > run_length:
-                yield _stars(pa.Table.from_batches(run))
-                run = []
-        if run:
-            yield _stars(pa.Table.from_batches(run))
-
-    return edges.mapInArrow(convert, "a bigint, b bigint")
-
-
-def _stars(edges: pa.Table) -> pa.RecordBatch:
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook every root to its lowest neighbouring root until no edge joins two."""
+    if not (pairs := [[column.to_numpy() for column in batch.columns] for batch in batches]):
+        return
+    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
     root = np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
-    return pa.record_batch({"a": nodes, "b": nodes[root]})
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sheafline.functions.numbers import is_finite
 from sheafline.operators.bounded import task_count
-from sheafline.operators.joins import salted_join
+from sheafline.operators.joins import Lookup
 from sheafline.operators.ordering import ordered_list
 from sheafline.sources.storage import materialize
 
@@ -51,19 +51,25 @@ def _label_nodes(edges: DataFrame, goals: DataFrame, goal_count: int) -> DataFra
     tasks = blocks.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
 
     def by_task(rows: DataFrame):
-        placed = rows.withColumn("task", F.expr(f"int(block * {lanes} + lane)")).drop("block", "lane")
+        placed = rows.withColumn("task", F.expr(f"int(block * {lanes} + lane)")).drop(
+            "block", "lane"
+        )
         return placed.repartitionById(block_count * lanes, "task").groupBy("task")
 
     at_goal = ["goal", "goal AS node", "0D AS cost", "true AS is_new", "0L AS hops", "goal AS next"]
     labels = materialize(goals.selectExpr(*at_goal))
     while not (frontier := labels.where("is_new")).isEmpty():
-        arrivals = frontier.join(entrances, "node").withColumn("lane", F.pmod(F.hash("goal"), lanes))
+        arrivals = frontier.join(entrances, "node").withColumn(
+            "lane", F.pmod(F.hash("goal"), lanes)
+        )
         offers = by_task(arrivals).cogroup(by_task(tasks)).applyInArrow(_relax_block, _LABEL)
         known = labels.withColumn("is_new", F.lit(False))
         # On equal cost the known label wins, then the one of fewer hops: no pointer cycle can form.
         best = F.min(F.struct("cost", "is_new", "hops", "next")).alias("best")
         merged = known.unionByName(offers.withColumn("is_new", F.lit(True)))
-        labels = materialize(merged.groupBy("goal", "node").agg(best).select("goal", "node", "best.*"))
+        labels = materialize(
+            merged.groupBy("goal", "node").agg(best).select("goal", "node", "best.*")
+        )
     return labels
 
 
@@ -74,7 +80,9 @@ def _relax_block(arrivals: pa.Table, edges: pa.Table) -> pa.Table:
     edges = edges.sort_by([("target", "ascending"), ("source", "ascending")])
     ends = [edges["source"].to_numpy(), edges["target"].to_numpy()]
     nodes, (source, target) = np.unique(ends, return_inverse=True)
-    weight, first_edge = edges["weight"].to_numpy(), np.searchsorted(target, np.arange(len(nodes) + 1))
+    weight, first_edge = edges["weight"].to_numpy(), np.searchsorted(
+        target, np.arange(len(nodes) + 1)
+    )
     offers = []
     for goal in np.unique(arrivals["goal"]):
         seeds = arrivals.filter(arrivals["goal"].to_numpy() == goal)
@@ -88,7 +96,11 @@ def _relax_block(arrivals: pa.Table, edges: pa.Table) -> pa.Table:
             better = better[np.lexsort((into[better], offered[better]))]
             changed, cheapest = np.unique(source[into[better]], return_index=True)
             via = target[into[better[cheapest]]]
-            cost[changed], hops[changed], following[changed] = offered[better[cheapest]], hops[via] + 1, via
+            cost[changed], hops[changed], following[changed] = (
+                offered[better[cheapest]],
+                hops[via] + 1,
+                via,
+            )
         at = np.flatnonzero(following >= 0)
         columns = [np.full(len(at), goal), nodes[at], cost[at], hops[at], nodes[following[at]]]
         offers.append(pa.table(columns, names=["goal", "node", "cost", "hops", "next"]))
@@ -101,20 +113,21 @@ def _concatenated_ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
 
 
 def _trace(labels: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Follow the pointers from each start, doubling the stride, so a path of n nodes takes log n steps."""
+    """Follow the pointers from each start, doubling the stride, so n nodes take log n steps."""
+    strides = [
+        Lookup.measured(labels.where("node != goal").selectExpr("goal", "node", "next AS landing"))
+    ]
+    while not strides[-1].table.isEmpty():
+        halfway = strides[-1].table.selectExpr("goal", "node AS origin", "landing AS node")
+        doubled = strides[-1].join(halfway, ["goal", "node"], spread_by="origin")
+        strides.append(Lookup.measured(doubled.selectExpr("goal", "origin AS node", "landing")))
     starts = pairs.withColumn("node", F.col("start")).join(labels, ["goal", "node"])
-    visited = materialize(starts.selectExpr("goal", "node", "start", "cost", "0L AS step"))
-    jumps = labels.where("node != goal").selectExpr("goal", "node", "next AS landing")
-    stride = 1
-    while not (further := materialize(_jump(visited, jumps, "start"))).isEmpty():
-        visited = visited.unionByName(further.withColumn("step", F.col("step") + stride))
-        halfway = jumps.selectExpr("goal", "landing AS node", "node AS origin")
-        jumps = _jump(halfway, jumps, "origin").selectExpr("goal", "origin AS node", "node AS landing")
-        jumps, stride = materialize(jumps), 2 * stride
+    visited = starts.selectExpr("goal", "start", "cost", "node", "0L AS step")
+    # From the longest stride down, every node that is known adds the one a stride further on.
+    for level, jumps in reversed(list(enumerate(strides[:-1]))):
+        both = f"stack(2, node, step, landing, step + {2**level}) AS (node, step)"
+        visited = jumps.join(visited, ["goal", "node"], "start", "left")
+        visited = visited.selectExpr("goal", "start", "cost", both).where("node IS NOT NULL")
+        if not jumps.is_small:
+            visited = materialize(visited)
     return visited.groupBy("start", "goal", "cost").agg(ordered_list("node", "step").alias("path"))
-
-
-def _jump(walkers: DataFrame, jumps: DataFrame, walker: str) -> DataFrame:
-    """Move each walker's ``node`` by one jump. Paths converge near a goal, hence the salt."""
-    moved = salted_join(walkers, jumps, ["goal", "node"], spread_by=[walker])
-    return moved.withColumn("node", F.col("landing")).select(walkers.columns)

@@ -23,10 +23,12 @@ def tag_matches(rows: DataFrame, conditions: Mapping[int, Column], name: str) ->
 def means_by_label(
     rows: DataFrame, dimensions: Sequence[str], value: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``dimension`` and non-null ``label`` in it: the ``record_count`` and the value's ``mean``."""
+    """Per ``dimension`` and non-null ``label``: the ``record_count`` and the value's ``mean``."""
     labelled = rows.unpivot([*within, value], list(dimensions), "dimension", "label")
     groups = labelled.groupBy(*within, "dimension", "label")
-    return groups.agg(F.count("*").alias("record_count"), F.avg(value).alias("mean")).dropna(subset=["label"])
+    return groups.agg(F.count("*").alias("record_count"), F.avg(value).alias("mean")).dropna(
+        subset=["label"]
+    )
 
 
 def cluster_profiles(rows: DataFrame, cluster: str, columns: Sequence[str]) -> DataFrame:
@@ -34,7 +36,9 @@ def cluster_profiles(rows: DataFrame, cluster: str, columns: Sequence[str]) -> D
 
     The windows run over the aggregate, which has one row per cluster and feature.
     """
-    means = rows.groupBy(cluster).agg(F.count("*").alias("record_count"), *(F.avg(c).alias(c) for c in columns))
+    means = rows.groupBy(cluster).agg(
+        F.count("*").alias("record_count"), *(F.avg(c).alias(c) for c in columns)
+    )
     profiles = means.unpivot([cluster, "record_count"], list(columns), "feature", "mean_value")
     across, count, mean = Window.partitionBy("feature"), F.col("record_count"), F.col("mean_value")
     varies = F.min(mean).over(across) < F.max(mean).over(across)
@@ -50,7 +54,7 @@ def cluster_profiles(rows: DataFrame, cluster: str, columns: Sequence[str]) -> D
 
 
 def deviation_profile(rows: DataFrame, is_flagged: Column, columns: Sequence[str]) -> DataFrame:
-    """Per ``feature``: its mean over normal and over flagged rows, and the difference in percent."""
+    """Per ``feature``: its mean over normal and over flagged rows, and their gap in percent."""
     means = [
         F.struct(
             F.lit(name).alias("feature"),

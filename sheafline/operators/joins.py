@@ -1,12 +1,16 @@
-"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
+"""Joining a large table to a lookup table whose size is not known beforehand."""
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType
 
+from sheafline.functions.constants import constant_array
 from sheafline.operators import bounded
+from sheafline.sources.storage import scratch_table
 
 SALT = "_salt"
 
@@ -18,8 +22,41 @@ _MAX_HOT_KEYS = 1_000
 _PROBES_PER_TASK = 250
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table to look keys up in. It is broadcast only if it is known to be small; otherwise both
+    sides are shuffled, with keys that hold many of the facts salted."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def measured(cls, table: DataFrame) -> "Lookup":
+        """Compute the table once and weigh it."""
+        table = scratch_table(table)
+        row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+        size = table.selectExpr(f"zeroifnull(sum({row_bytes}))").collect()[0][0]
+        return cls(table, size <= bounded.BROADCAST_BYTES)
+
+    def select(self, *expressions: str) -> "Lookup":
+        """The lookup with its columns renamed or narrowed."""
+        return Lookup(self.table.selectExpr(*expressions), self.is_small)
+
+    def join(
+        self, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """Add the table's columns to the facts, by an inner or a left join.
+
+        ``spread_by`` is a column that varies among the facts of one key.
+        """
+        if self.is_small:
+            return facts.join(F.broadcast(self.table), list(keys), how)
+        facts, table = salt_hot_keys(facts, self.table, keys, spread_by)
+        return facts.join(table.hint("merge"), [*keys, SALT], how).drop(SALT)
+
+
 def salt_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column to both sides, so that no key and salt has more facts than fit a task.
 
@@ -34,22 +71,21 @@ def salt_hot_keys(
     hot = frequencies.where(F.col("count") > task_size).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     if not hot:
         return facts.withColumn(SALT, F.lit(0)), lookup.withColumn(SALT, F.lit(0))
-    hashes = F.lit([key for key, _ in hot]).cast("array<bigint>")
-    shares = F.lit([math.ceil(count / task_size) for _, count in hot])
+    hashes = constant_array((key for key, _ in hot), "bigint")
+    shares = constant_array((math.ceil(count / task_size) for _, count in hot), "int")
     salts = F.coalesce(F.map_from_arrays(hashes, shares)[key_hash], F.lit(1))
     return (
-        facts.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), salts).cast("int")),
+        facts.withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts).cast("int")),
         lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
-def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """Join many facts per key to a lookup table of any size; ``how`` is inner or left."""
-    facts, lookup = salt_hot_keys(facts, lookup, keys, spread_by)
-    return facts.join(lookup, [*keys, SALT], how).drop(SALT)
+def _bytes(value: str, data_type: DataType) -> str:
+    """SQL for roughly how much memory a value takes."""
+    if isinstance(data_type, StringType):
+        return f"16 + zeroifnull(octet_length({value}))"
+    if isinstance(data_type, ArrayType):
+        texts = isinstance(data_type.elementType, StringType)
+        content = f"octet_length(concat_ws('', {value}))" if texts else "0"
+        return f"16 + 16 * zeroifnull(array_size({value})) + {content}"
+    return "16"

@@ -11,14 +11,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheafline.operators.bounded import task_count
+from sheafline.operators.bounded import require_rows, task_count
 from sheafline.sources.storage import cached
 
 # The schema of rows that each hold one whole NumPy array.
 PACKED = "packed binary"
 
-# Functions see this many rows at a time, so that their wide temporaries stay in the CPU cache.
-_SLICE_ROWS = 2_048
+# Functions see this many rows at a time, which keeps their wide temporaries small.
+_SLICE_ROWS = 1_024
+
+# This many numbers fit the processor's cache.
+_CACHED_NUMBERS = 32_768
 
 # At most this many partial results meet in one place.
 _FAN_IN = 32
@@ -39,7 +42,7 @@ def to_arrow(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
-def pack(array: np.ndarray, **keys: int) -> pa.RecordBatch:
+def pack(array: np.ndarray, **keys: object) -> pa.RecordBatch:
     """One row that holds the array, after any key columns."""
     buffer = io.BytesIO()
     np.save(buffer, array, allow_pickle=False)
@@ -59,25 +62,34 @@ def slices(matrix: np.ndarray, size: int = _SLICE_ROWS) -> Iterator[np.ndarray]:
     return (matrix[start : start + size] for start in range(0, len(matrix), size))
 
 
+def positions_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key, ascending, with the positions where it occurs."""
+    order = np.argsort(keys, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(keys) else []
+    return ((keys[group[0]], group) for group in groups)
+
+
 def stable_product(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """``matrix @ weights`` in which equal rows give equal results, to the last bit.
 
     BLAS may round a row differently depending on where in a batch it stands.
     """
-    return np.einsum("ij,...j->i...", np.ascontiguousarray(matrix), np.ascontiguousarray(weights.T))
+    return np.einsum("ij,j...->i...", np.ascontiguousarray(matrix), np.ascontiguousarray(weights))
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """From every point to each of a few centres, computed so that equal points get equal rows."""
-    squared = np.zeros((len(points), len(centres)))
-    for point_axis, centre_axis in zip(points.T, np.ascontiguousarray(centres.T)):
-        gaps = point_axis[:, None] - centre_axis
-        squared += np.square(gaps, out=gaps)
+    squared, centre_axes = np.zeros((len(points), len(centres))), np.ascontiguousarray(centres.T)
+    size = max(1, _CACHED_NUMBERS // max(1, len(centres)))
+    for part, totals in zip(slices(points, size), slices(squared, size)):
+        for point_axis, centre_axis in zip(part.T, centre_axes):
+            gaps = point_axis[:, None] - centre_axis
+            totals += np.square(gaps, out=gaps)
     return squared
 
 
 def quick_squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """``squared_distances`` by one matrix product, for sums in which the last bits do not matter."""
+    """``squared_distances`` by one matrix product, for uses where the last bits do not matter."""
     point_norms, centre_norms = (np.einsum("ij,ij->i", side, side) for side in (points, centres))
     left = np.column_stack([points, point_norms, np.ones(len(points))])
     right = np.column_stack([-2 * centres, np.ones(len(centres)), centre_norms])
@@ -156,8 +168,7 @@ def packed_blocks(rows: DataFrame, key: str, point: Column, row_count: int) -> I
 
     A block lists its points in key order, so one that is lost is rebuilt exactly as it was.
     """
-    if row_count == 0:
-        raise ValueError("there are no rows to fit a model on")
+    require_rows(row_count)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
@@ -165,6 +176,8 @@ def packed_blocks(rows: DataFrame, key: str, point: Column, row_count: int) -> I
             yield pack(to_matrix(table["point"]))
 
     partitions = task_count(rows.sparkSession, row_count)
-    keyed = rows.select(F.col(key).alias("key"), point.alias("point")).repartition(partitions, "key")
+    keyed = rows.select(F.col(key).alias("key"), point.alias("point")).repartition(
+        partitions, "key"
+    )
     with cached(keyed.mapInArrow(pack_partition, PACKED)) as frame:
         yield Blocks(frame, partitions)

@@ -48,7 +48,7 @@ def condense(blocks: Blocks, size: int, labeller: Labeller = unlabelled) -> np.n
 
 
 def _merge_into(clusters: np.ndarray, size: int) -> np.ndarray:
-    """Start from one part per group of labels, and keep halving the part that is most spread out."""
+    """Start from one part per group of labels, and keep halving the most spread out part."""
     weights, axes = clusters["weight"].copy(), clusters["centre"].T.copy()
     queue, arrival = [], itertools.count()
 
@@ -63,7 +63,9 @@ def _merge_into(clusters: np.ndarray, size: int) -> np.ndarray:
             # A small or tight group deserves resolution too, so groups compete by relative scatter.
             urgency = np.sqrt(weight.sum()) / (scatter or 1.0)
         priority = -urgency * scatter if 0 < is_low.sum() < len(members) else 0.0
-        heapq.heappush(queue, (priority, next(arrival), urgency, members, is_low, origin + shift, scatter))
+        heapq.heappush(
+            queue, (priority, next(arrival), urgency, members, is_low, origin + shift, scatter)
+        )
 
     groups = np.ravel_multi_index(clusters["labels"].T, clusters["labels"].max(axis=0) + 1)
     for group in np.unique(groups):

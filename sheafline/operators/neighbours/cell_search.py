@@ -1,16 +1,15 @@
 """The search that a task runs among the points of one cell."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from sheafline.operators.matrices import slices
+from sheafline.operators.matrices import positions_by_key, slices
 from sheafline.operators.neighbours.cells import CellContents, CellRouter, CellTree, Queries
 from sheafline.operators.neighbours.metric import Metric
 
 # A cell is subdivided into patches, small enough to compare with a query by brute force.
-_PATCH_POINTS = 320
+_PATCH_POINTS = 400
 _QUERIES_AT_ONCE = 8_192
 _MAX_PENDING_MATCHES = 2_000_000
 
@@ -32,16 +31,38 @@ class Matches(NamedTuple):
         """The matches at the given positions."""
         return Matches(*(part[rows] for part in self))
 
+    def ranking(self) -> np.ndarray:
+        """The positions in order of query, distance and point.
+
+        One sort by the query and the leading bits of the distance settles nearly all of them.
+        """
+        rough = self.query << 32 | self.squared_distance.view(np.int64) >> 31
+        order = np.argsort(rough)
+        is_repeat = np.diff(rough[order], prepend=-1, append=-1) == 0
+        tied = order[is_tied := is_repeat[:-1] | is_repeat[1:]]
+        order[is_tied] = tied[
+            np.lexsort((self.point[tied], self.squared_distance[tied], rough[tied]))
+        ]
+        return order
+
 
 class CellSearch:
     """Exact search among points that are given in id order, so that ties go to the lower id."""
 
-    def __init__(self, points: np.ndarray, labels: np.ndarray, metric: Metric):
+    def __init__(self, points: np.ndarray, labels: np.ndarray, metric: Metric, query_count: int):
         self._points, self._labels, self._metric = points, labels, metric
-        tree = CellTree.grow(points, metric, _PATCH_POINTS)
-        self._patches = [members for _, members in _group(tree.locate(points))]
+        # Fine patches do not repay their cost if there are only a few queries.
+        coarseness = max(1.0, len(points) / query_count) ** 0.5
+        tree = CellTree.grow(points, metric, _PATCH_POINTS * coarseness)
+        self._patches = [members for _, members in positions_by_key(tree.locate(points))]
         contents = [
-            (len(at), points[at].min(axis=0), points[at].max(axis=0), labels[at].min(), labels[at].max())
+            (
+                len(at),
+                points[at].min(axis=0),
+                points[at].max(axis=0),
+                labels[at].min(),
+                labels[at].max(),
+            )
             for at in self._patches
         ]
         self._router = CellRouter(tree, CellContents(*map(np.array, zip(*contents))), metric)
@@ -53,7 +74,7 @@ class CellSearch:
         with labels share the smallest radius of their label, as only its closest pair is wanted.
         """
         first_patches = self._router.first_cells(queries, count)
-        for patch, rows in _group(first_patches):
+        for patch, rows in positions_by_key(first_patches):
             if len(self._patches[patch]) >= count:
                 for part in slices(rows):
                     squared, error = self._estimate(queries, part, patch)
@@ -69,7 +90,7 @@ class CellSearch:
     def _search(self, queries: Queries, rows: np.ndarray, count: int) -> Matches:
         visitors, patches = self._router.reached_cells(queries.take(rows))
         pending, pending_size = [], 0
-        for patch, visits in _group(patches):
+        for patch, visits in positions_by_key(patches):
             pending.append(self._within_radius(queries, rows[visitors[visits]], patch))
             pending_size += len(pending[-1].query)
             if pending_size > _MAX_PENDING_MATCHES:
@@ -94,11 +115,12 @@ class CellSearch:
 
 def _keep_nearest(queries: Queries, parts: list[Matches], count: int) -> Matches:
     matches = Matches.concatenate(parts)
-    matches = matches.take(np.lexsort((matches.point, matches.squared_distance, matches.query)))
-    place = np.arange(len(matches.query)) - np.searchsorted(matches.query, matches.query)
-    last = matches.take(place == count - 1)
+    order = matches.ranking()
+    found = np.bincount(matches.query)
+    place = np.arange(len(order)) - np.repeat(np.cumsum(found) - found, found)
+    last = matches.take(order[place == count - 1])
     _narrow(queries, last.query, last.squared_distance)
-    return matches.take(place < count)
+    return matches.take(order[place < count])
 
 
 def _narrow(queries: Queries, rows: np.ndarray, bounds: np.ndarray) -> None:
@@ -111,10 +133,3 @@ def _share_radii(queries: Queries) -> None:
         smallest = np.full(len(labels), np.inf)
         np.minimum.at(smallest, label_of, queries.squared_radii)
         queries.squared_radii[:] = smallest[label_of]
-
-
-def _group(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key, ascending, with the positions where it occurs."""
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct, np.split(order, starts[1:]))

@@ -130,7 +130,9 @@ class CellRouter:
         while len(moving := moving[self._left[nodes[moving]] > 0]):
             left = self._left[nodes[moving]]
             left_gap, right_gap = (
-                np.where(self._fullest_cell[side] >= enough, self._gaps(queries, moving, side), np.inf)
+                np.where(
+                    self._fullest_cell[side] >= enough, self._gaps(queries, moving, side), np.inf
+                )
                 for side in (left, left + 1)
             )
             nodes[moving] = left + (right_gap < left_gap)
@@ -149,7 +151,9 @@ class CellRouter:
             found_nodes.append(nodes[left == 0])
             rows, left = rows[left > 0], left[left > 0]
             rows, nodes = np.concatenate([rows, rows]), np.concatenate([left, left + 1])
-        return np.concatenate(found_rows), np.searchsorted(self._leaves, np.concatenate(found_nodes))
+        return np.concatenate(found_rows), np.searchsorted(
+            self._leaves, np.concatenate(found_nodes)
+        )
 
     def _gaps(self, queries: Queries, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Squared distances to the nodes' boxes; infinite where nothing inside is acceptable."""

@@ -8,12 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from sheafline.operators.bounded import rows_per_task
-from sheafline.operators.joins import SALT, salt_hot_keys
+from sheafline.functions.constants import constant_array
+from sheafline.operators import bounded
 from sheafline.operators.matrices import apply_to_points, to_matrix
-from sheafline.operators.neighbours.cell_search import CellSearch
-from sheafline.operators.neighbours.cells import CellContents, CellRouter, CellTree, Queries
+from sheafline.operators.neighbours.cells import CellContents, CellRouter, CellTree
 from sheafline.operators.neighbours.metric import Metric
+from sheafline.operators.neighbours.visits import FIRST_FINDINGS, FURTHER_FINDINGS, Search
 from sheafline.sources.storage import materialize
 
 # Every task receives the cells' boxes, so their number is bounded; beyond it, cells grow instead.
@@ -23,9 +23,6 @@ _MAX_CELLS = 500_000
 _SAMPLE_PER_CELL = 128
 _CUTS_PER_STEP = 1_024
 
-_VISIT = "id bigint, point array<double>, label bigint, squared_radius double"
-_NEIGHBOURS = "neighbours array<struct<distance: double, id: bigint, label: bigint>>"
-
 
 @dataclass(frozen=True)
 class NeighbourIndex:
@@ -41,13 +38,16 @@ class NeighbourIndex:
 
     @classmethod
     def build(cls, points: DataFrame, metric: Metric) -> "NeighbourIndex":
-        """Partition materialized, non-empty points. Identical points cannot be parted, so thin out
-        large groups of them first; other columns are kept."""
-        if "label" not in points.columns:
-            points = points.withColumn("label", F.lit(0))
+        """Partition materialized points, keeping any other columns.
+
+        Identical points cannot be parted, so large groups of them must be thinned out first.
+        """
         tree = _cut_into_cells(points.select("point"), metric)
-        cell = apply_to_points(tree.locate, "point", "bigint").cast("int")
-        points = materialize(points.withColumns({"cell": cell, "label": F.col("label").cast("bigint")}))
+        label = F.col("label") if "label" in points.columns else F.lit(0)
+        cell = apply_to_points(tree.locate, "point", "bigint")
+        points = materialize(
+            points.withColumns({"cell": cell.cast("int"), "label": label.cast("bigint")})
+        )
         return cls(points, metric, tree, _measure_cells(points, tree, metric))
 
     @property
@@ -65,26 +65,32 @@ class NeighbourIndex:
         points = materialize(points)
         return replace(self, points=points, contents=_measure_cells(points, self.tree, self.metric))
 
-    def nearest(self, queries: DataFrame, count: int, radius: float = math.inf) -> DataFrame:
+    def nearest(
+        self, count: int, queries: DataFrame | None = None, radius: float = math.inf
+    ) -> DataFrame:
         """For each query, its ``count`` nearest points within the radius, ties to the lower id.
 
-        Queries have ``id``, ``point`` and ``label``. The result has their ``id`` and ``label``, and
-        ``neighbours``: a list of (distance, id, label), nearest first.
+        Queries have ``id``, ``point`` and ``label``, and default to the indexed points themselves.
+        The result has their ``id`` and ``label``, and ``neighbours``: a list of (distance, id,
+        label), nearest first.
         """
-        first, second = self._search(queries, count, radius, foreign_only=False)
-        settled = first.where(F.size("further_cells") == 0).select(second.columns)
-        pieces = first.where(F.size("further_cells") > 0).select(second.columns).union(second)
+        first, further = self._run(Search(self.metric, count, radius), queries)
+        settled = first.where(F.size("further_cells") == 0).select(further.columns)
+        pieces = first.where(F.size("further_cells") > 0).select(further.columns).union(further)
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, count)
         return settled.union(pieces.groupBy("id", "label").agg(nearest))
 
     def closest_foreign(self, radius: float = math.inf) -> DataFrame:
         """For each label, the closest pair within the radius that links it to another label.
 
-        The result has ``label``, ``other_label``, ``distance``, ``left_id`` and ``right_id``. Pairs
-        are ranked by distance and then by their ids, so all labels agree on ties.
+        One label, a guess at the commonest, is left out; the others will find it. The result has
+        ``label``, ``other_label``, ``distance``, ``left_id`` and ``right_id``. Pairs are ranked by
+        distance and then by their ids, so all labels agree on ties.
         """
-        first, second = self._search(self.points, 1, radius, foreign_only=True)
-        found = first.select(second.columns).union(second)
+        labels, label_of_cell = np.unique(self.contents.lowest_label, return_inverse=True)
+        commonest = int(labels[np.bincount(label_of_cell, self.contents.size).argmax()])
+        first, further = self._run(Search(self.metric, 1, radius, idle_label=commonest), None)
+        found = first.select(further.columns).union(further)
         pairs = found.select("id", "label", F.explode("neighbours").alias("other"))
         link = F.expr(
             "min(struct(other.distance, least(id, other.id) AS left_id,"
@@ -92,112 +98,55 @@ class NeighbourIndex:
         )
         return pairs.groupBy("label").agg(link.alias("link")).select("label", "link.*")
 
-    def _search(
-        self, queries: DataFrame, count: int, radius: float, foreign_only: bool
-    ) -> tuple[DataFrame, DataFrame]:
-        """The findings in each query's first cell, and those in the cells its radius then reaches."""
+    def _run(self, search: Search, queries: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The findings in each query's first cell, and in the cells its radius then reaches."""
         router = CellRouter(self.tree, self.contents, self.metric)
-        search = _Search(self.metric, count, foreign_only)
-
-        @F.arrow_udf("int")
-        def first_cell(points: pa.Array, labels: pa.Array) -> pa.Array:
-            arriving = Queries(to_matrix(points), None, labels.to_numpy() if foreign_only else None)
-            return pa.array(router.first_cells(arriving, count), pa.int32())
-
-        visits = queries.selectExpr("id", "point", "bigint(label) AS label").withColumns(
-            {"squared_radius": F.lit(radius**2), "cell": first_cell("point", "label")}
-        )
-        first = self._meet(visits).applyInArrow(
-            lambda visitors, residents: search.first_visit(router, visitors, residents),
-            f"{_VISIT}, {_NEIGHBOURS}, further_cells array<int>",
+        may_crowd = queries is not None or self.size > bounded.TASK_ROWS
+        starts_at_home = np.zeros(len(self.contents.size), bool)
+        if queries is None:
+            starts_at_home = search.can_start_in(self.contents)
+            travels = constant_array((~starts_at_home).tolist(), "boolean")[F.col("cell")]
+            queries = self.points.where(
+                search.is_active() & (False if starts_at_home.all() else travels)
+            )
+        visits = queries.withColumn("cell", search.first_cell(router))
+        visits = visits.withColumn("squared_radius", F.lit(search.radius**2))
+        first = self._meet(visits, starts_at_home, may_crowd).applyInArrow(
+            lambda meeting: search.first_visit(meeting, router, starts_at_home), FIRST_FINDINGS
         )
         first = materialize(first)
-        visits = first.withColumn("cell", F.explode("further_cells")).select(visits.columns)
-        second = self._meet(visits).applyInArrow(
-            lambda visitors, residents: search.further_visit(visitors, residents),
-            f"id bigint, label bigint, {_NEIGHBOURS}",
+        visits = first.withColumn("cell", F.explode("further_cells"))
+        further = self._meet(visits, np.zeros_like(starts_at_home), may_crowd).applyInArrow(
+            lambda meeting: search.further_visit(meeting), FURTHER_FINDINGS
         )
-        return first, second
-
-    def _meet(self, visits: DataFrame):
-        """Group visitors with the points of their cell; a crowded cell is served by several tasks."""
-        points = self.points.select(*(F.col(c).alias(c) for c in ("id", "point", "label", "cell")))
-        visits, points = salt_hot_keys(visits, points, ["cell"], spread_by=["id"])
-        return self._by_cell(visits).cogroup(self._by_cell(points))
-
-    def _by_cell(self, rows: DataFrame) -> GroupedData:
-        """Give each cell its own task, which hashing would not."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        placed = rows.withColumn("task", F.col("cell") + F.col(SALT))
-        tasks = max(cores, len(self.contents.size))
-        return placed.repartitionById(tasks, "task").groupBy("task", "cell")
+        return first, further
 
+    def _meet(self, visits: DataFrame, is_needed: np.ndarray, may_crowd: bool) -> GroupedData:
+        """Group the visitors with the points of their cell, one group per task.
 
-@dataclass(frozen=True)
-class _Search:
-    """What the tasks of one search do with the Arrow tables they are handed."""
-
-    metric: Metric
-    count: int
-    foreign_only: bool
-
-    def first_visit(self, router: CellRouter, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        if not len(visitors):
-            return pa.table({})
-        queries, neighbours = self._visit(visitors, residents)
-        rows, cells = router.reached_cells(queries)
-        further = np.flatnonzero(cells != visitors["cell"][0].as_py())
-        further = further[np.argsort(rows[further], kind="stable")]
-        further_cells = _lists(rows[further], pa.array(cells[further], pa.int32()), len(visitors))
-        return (
-            visitors.select(["id", "point", "label"])
-            .append_column("squared_radius", pa.array(queries.squared_radii))
-            .append_column("neighbours", neighbours)
-            .append_column("further_cells", further_cells)
-            .filter(_is_filled(neighbours) | _is_filled(further_cells) | (not self.foreign_only))
-        )
-
-    def further_visit(self, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        if not len(visitors):
-            return pa.table({})
-        _, neighbours = self._visit(visitors, residents)
-        found = visitors.select(["id", "label"]).append_column("neighbours", neighbours)
-        return found.filter(_is_filled(neighbours))
-
-    def _visit(self, visitors: pa.Table, residents: pa.Table) -> tuple[Queries, pa.ListArray]:
-        residents = residents.sort_by("id")
-        ids, labels = residents["id"].to_numpy(), residents["label"].to_numpy()
-        queries = Queries(
-            to_matrix(visitors["point"]),
-            visitors["squared_radius"].to_numpy().copy(),
-            visitors["label"].to_numpy() if self.foreign_only else None,
-        )
-        cell = CellSearch(to_matrix(residents["point"]), labels, self.metric)
-        found = cell.nearest(queries, self.count)
-        entries = pa.StructArray.from_arrays(
-            [np.sqrt(found.squared_distance), ids[found.point], labels[found.point]],
-            ["distance", "id", "label"],
-        )
-        return queries, _lists(found.query, entries, len(visitors))
-
-
-def _lists(owners: np.ndarray, entries: pa.Array, length: int) -> pa.ListArray:
-    """One list per position below ``length``, from entries that are sorted by their owner."""
-    offsets = np.searchsorted(owners, np.arange(length + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, entries)
-
-
-def _is_filled(lists: pa.ListArray) -> np.ndarray:
-    return np.diff(lists.offsets) > 0
+        If a cell may get more visitors than fit a task, they are counted first. A crowded cell's
+        points then go to several tasks, and those of a cell that nobody needs go nowhere.
+        """
+        shares = np.ones(len(is_needed), np.int64)
+        if may_crowd:
+            cells, loads = (c.to_numpy() for c in visits.groupBy("cell").count().toArrow().columns)
+            shares[~is_needed], shares[cells] = 0, -(-loads // bounded.TASK_ROWS)
+        starts = constant_array([0, *np.cumsum(shares).tolist()], "int")
+        start, stop = starts[F.col("cell")], starts[F.col("cell") + 1]
+        shared = ["id", "point", F.col("label").cast("bigint"), "cell"]
+        dealt = (start + F.pmod(F.hash("id"), stop - start)).alias("task")
+        visitors = visits.select(*shared, dealt, "squared_radius")
+        repeated = F.posexplode(F.sequence(start, stop - 1)).alias("copy_no", "task")
+        residents = self.points.where(start < stop).select(*shared, repeated)
+        meetings = residents.unionByName(visitors, allowMissingColumns=True)
+        return meetings.repartitionById(max(1, int(shares.sum())), "task").groupBy("task")
 
 
 def _cut_into_cells(points: DataFrame, metric: Metric) -> CellTree:
     """Refine cells step by step, each from its own sample, so no task sees more than a fixed number
     of points however many cells are needed."""
     total = points.count()
-    if total == 0:
-        raise ValueError("there are no points to search among")
-    target = max(rows_per_task(points.sparkSession, total), total / _MAX_CELLS)
+    target = max(bounded.rows_per_task(points.sparkSession, total), total / _MAX_CELLS)
     tree, cell_size = CellTree.single_cell(), total
     while cell_size > target:
         cell_size = max(target, cell_size / _CUTS_PER_STEP)
@@ -227,6 +176,6 @@ def _measure_cells(points: DataFrame, tree: CellTree, metric: Metric) -> CellCon
     measures = ["count(*)", f"array({low})", f"array({high})", "min(label)", "max(label)"]
     cells, *columns = points.groupBy("cell").agg(*map(F.expr, measures)).toArrow().columns
     contents = CellContents.empty(len(tree.leaves), metric.axes)
-    for values, column in zip(contents, columns):
+    for values, column in zip(contents, columns if len(cells) else []):
         values[cells.to_numpy()] = column.to_numpy() if values.ndim == 1 else to_matrix(column)
     return contents

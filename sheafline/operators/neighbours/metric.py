@@ -47,7 +47,10 @@ class Metric:
     def estimate(self, points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``to_each`` by one matrix product, and a bound on the error in each row."""
         numeric = slice(self.numeric_axes)
-        left, right = points[:, numeric] - others[0, numeric], others[:, numeric] - others[0, numeric]
+        left, right = (
+            points[:, numeric] - others[0, numeric],
+            others[:, numeric] - others[0, numeric],
+        )
         squared = self._add_level_costs(quick_squared_distances(left, right), points, others)
         size = _squared_norms(left) + _squared_norms(right).max()
         for axis, cost in enumerate(self.level_costs, start=self.numeric_axes):
@@ -69,7 +72,9 @@ class Metric:
         for axis, cost in enumerate(self.level_costs, start=self.numeric_axes):
             codes, rows = np.unique(points[:, axis].astype(np.intp), return_inverse=True)
             other_codes = others[:, axis].astype(np.intp)
-            squared += ((cost[codes, None] + cost[other_codes]) * (codes[:, None] != other_codes))[rows]
+            squared += ((cost[codes, None] + cost[other_codes]) * (codes[:, None] != other_codes))[
+                rows
+            ]
         return squared
 
     def _squared(self, gaps: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -5,10 +5,10 @@ neighbour, because ties go to the lower id. Only those are searched; the answer
 follows from theirs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheafline.operators.joins import salted_join
+from sheafline.operators.joins import Lookup
 from sheafline.operators.neighbours.index import NeighbourIndex
 from sheafline.operators.neighbours.metric import Metric
 from sheafline.operators.ordering import top_per_group
@@ -20,23 +20,19 @@ _REACH_FLOOR = 1e-10
 
 def index_first_copies(points: DataFrame, metric: Metric, copies: int) -> NeighbourIndex:
     """Index the ``copies`` lowest ids of every distinct point, numbered in ``copy_no``."""
-    thinned = top_per_group(points, ["point"], ["id"], copies, "copy_no")
+    # Leading with a hash lets the sort compare numbers instead of arrays.
+    thinned = top_per_group(points, [F.xxhash64("point"), "point"], ["id"], copies, "copy_no")
     return NeighbourIndex.build(materialize(thinned), metric)
 
 
 def nearest_others(points: DataFrame, metric: Metric, count: int) -> DataFrame:
     """Each point's ``count`` nearest other points: ``id, place, neighbour_id, distance``."""
     index = index_first_copies(points, metric, count + 1)
-    searched = _without_self(index.nearest(index.points, count + 1), count)
-    first_ids = F.sort_array(F.collect_list("id")).alias("first_ids")
-    crowded = index.points.groupBy("point").agg(first_ids).where(F.size("first_ids") > count)
-    later_copies = (
-        salted_join(points, crowded, ["point"], spread_by=["id"])
-        .where(F.col("id") > F.array_max("first_ids"))
-        .select("id", F.posexplode(F.slice("first_ids", 1, count)).alias("position", "neighbour_id"))
-        .selectExpr("id", "position + 1 AS place", "neighbour_id", "0D AS distance")
-    )
-    return searched.unionByName(later_copies)
+    found = materialize(index.nearest(count + 1).drop("label"))
+    last_kept = index.points.where(F.col("copy_no") > count).join(found.hint("merge"), "id")
+    crowded = Lookup.measured(last_kept.selectExpr("point", "id AS last_id", "neighbours"))
+    later_copies = crowded.join(points, ["point"], spread_by="id").where("id > last_id")
+    return _without_self(found.union(later_copies.select(found.columns)), count)
 
 
 def kth_distances(points: DataFrame, metric: Metric, rank: int) -> DataFrame:
@@ -45,29 +41,35 @@ def kth_distances(points: DataFrame, metric: Metric, rank: int) -> DataFrame:
     With fewer points than that there are no rows.
     """
     index = index_first_copies(points, metric, rank)
-    searched = index.nearest(index.points, rank)
+    searched = index.nearest(rank)
     searched = searched.select("id", F.array_max("neighbours.distance").alias("distance"))
     return _for_all(points, searched, "distance", 0.0).where(F.lit(index.size >= rank))
 
 
 def outlier_factors(points: DataFrame, metric: Metric, count: int) -> DataFrame:
-    """Each point's local ``outlier_factor`` (Breunig et al. 2000) among ``count`` neighbours.
-
-    Geometry limits how many distinct points can share a neighbour, so the joins have no hot keys.
-    """
-    index = index_first_copies(points, metric, count + 1)
-    found = materialize(index.nearest(index.points, count + 1))
+    """Each point's local ``outlier_factor`` (Breunig et al. 2000) among ``count`` neighbours."""
+    found = materialize(index_first_copies(points, metric, count + 1).nearest(count + 1))
     links = _without_self(found, count).drop("place")
-    radii = found.selectExpr("id AS neighbour_id", "array_max(neighbours.distance) AS radius")
-    density = 1 / (F.avg(F.greatest("distance", "radius")) + _REACH_FLOOR)
-    densities = materialize(links.join(radii, "neighbour_id").groupBy("id").agg(density.alias("density")))
-    around = (
-        links.join(densities.withColumnRenamed("id", "neighbour_id"), "neighbour_id")
-        .groupBy("id")
-        .agg(F.avg("density").alias("around"))
+
+    def mean_over_neighbours(known: Lookup, value: Column, name: str) -> DataFrame:
+        joined = known.join(links, ["neighbour_id"], spread_by="id")
+        return joined.groupBy("id").agg(F.avg(value).alias(name))
+
+    radii = found.selectExpr("id AS neighbour_id", "element_at(neighbours, -1).distance AS radius")
+    reaches = mean_over_neighbours(
+        Lookup.measured(radii), F.greatest("distance", "radius"), "reach"
+    )
+    densities = Lookup.measured(
+        reaches.selectExpr("id AS neighbour_id", f"1 / (reach + {_REACH_FLOOR}) AS density")
+    )
+    around = mean_over_neighbours(densities, F.col("density"), "around")
+    factors = densities.select("neighbour_id AS id", "density").join(around, ["id"], spread_by="id")
+    return _for_all(
+        points,
+        factors.selectExpr("id", "around / density AS outlier_factor"),
+        "outlier_factor",
+        1.0,
     )
-    factors = around.join(densities, "id").selectExpr("id", "around / density AS outlier_factor")
-    return _for_all(points, factors, "outlier_factor", 1.0)
 
 
 def _without_self(found: DataFrame, count: int) -> DataFrame:
@@ -79,4 +81,8 @@ def _without_self(found: DataFrame, count: int) -> DataFrame:
 
 def _for_all(points: DataFrame, searched: DataFrame, column: str, among_copies: float) -> DataFrame:
     """Add the copies that were not searched: all their neighbours are copies too."""
-    return points.select("id").join(searched, "id", "left").fillna({column: among_copies})
+    return (
+        points.select("id")
+        .join(searched.hint("merge"), "id", "left")
+        .fillna({column: among_copies})
+    )

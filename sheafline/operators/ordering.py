@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheafline.operators.bounded import local_frame
+from sheafline.functions.constants import constant_array
 from sheafline.sources.storage import materialize
 
 
@@ -17,15 +17,16 @@ def with_running_total(rows: DataFrame, order: Sequence[str], weight: str, name:
     before. The order should be unique, which also keeps the ranges even. Spark reads ``rows``
     twice to choose the ranges, so materialize them first if they are costly.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = sorted(ranges.groupBy("_range").sum(weight).collect())
-    starts = itertools.accumulate((total for _, total in totals), initial=0)
-    offsets = [(number, start) for (number, _), start in zip(totals, starts)]
-    # One row per partition, however many rows the table has.
-    offsets = F.broadcast(local_frame(rows.sparkSession, offsets, "_range int, _offset bigint"))
+    ranges = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    totals = dict(ranges.groupBy("_range").sum(weight).collect())
+    in_order = (totals.get(number, 0) for number in range(max(totals, default=0)))
+    offset = constant_array(itertools.accumulate(in_order, initial=0), "bigint")[F.col("_range")]
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_offset") + F.sum(weight).over(so_far) - F.col(weight)
-    return ranges.join(offsets, "_range").select(*rows.columns, total.alias(name))
+    return ranges.select(
+        *rows.columns, (offset + F.sum(weight).over(so_far) - F.col(weight)).alias(name)
+    )
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
@@ -36,15 +37,15 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str, start: int =
 
 def top_per_group(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[Column | str],
     order: Sequence[Column | str],
     count: int,
     name: str = "place",
 ) -> DataFrame:
     """Keep each group's first ``count`` rows in the order, numbered from 1.
 
-    Spark applies the limit before the shuffle as well, so a huge group sends only ``count`` rows
-    per task.
+    For counts up to a thousand, Spark applies the limit before the shuffle as well, so a huge group
+    sends only ``count`` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count)

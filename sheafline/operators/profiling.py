@@ -3,7 +3,7 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -31,7 +31,10 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     return local_frame(
         rows.sparkSession,
-        [(name, name in numbers, n, total - n, *statistics(name)) for name, n in zip(columns, present)],
+        [
+            (name, name in numbers, n, total - n, *statistics(name))
+            for name, n in zip(columns, present)
+        ],
         "column_name string, is_numeric boolean, present_count bigint, missing_count bigint, "
         "mean double, std double, min_value double, q25 double, q50 double, q75 double, "
         "max_value double",
@@ -41,7 +44,9 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def duplicate_counts(rows: DataFrame) -> DataFrame:
     """One row: how many rows there are, how many differ, and how many repeat another."""
     contents = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    totals = contents.selectExpr("zeroifnull(sum(copies)) AS total_records", "count(*) AS distinct_records")
+    totals = contents.selectExpr(
+        "zeroifnull(sum(copies)) AS total_records", "count(*) AS distinct_records"
+    )
     return totals.selectExpr("*", "total_records - distinct_records AS duplicate_count")
 
 
@@ -50,20 +55,19 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where either side is constant, which Spark's ``corr`` would turn into an error.
     """
-    pairs = ", ".join(
-        f"'{first}', '{second}', double(`{first}`), double(`{second}`)"
-        for first, second in itertools.combinations_with_replacement(columns, 2)
-    )
-    count = len(columns) * (len(columns) + 1) // 2
-    values = rows.selectExpr(f"stack({count}, {pairs}) AS (feature_a, feature_b, a, b)").dropna()
-    pearson = "try_divide(covar_pop(a, b), sqrt(covar_pop(a, a) * covar_pop(b, b)))"
-    upper = values.groupBy("feature_a", "feature_b").agg(
-        F.count("*").alias("pair_count"),
-        F.expr(f"CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN {pearson} END AS correlation"),
-    )
-    both_ways = "explode(array_distinct(array(array(feature_a, feature_b), array(feature_b, feature_a))))"
-    return upper.selectExpr(f"{both_ways} AS pair", "pair_count", "correlation").selectExpr(
-        "pair[0] AS feature_a", "pair[1] AS feature_b", "pair_count", "correlation"
+    pairs = list(itertools.combinations_with_replacement(columns, 2))
+    cells = ", ".join(f"{at}, double(`{a}`), double(`{b}`)" for at, (a, b) in enumerate(pairs))
+    values = rows.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)").dropna()
+    pearson = F.expr("try_divide(covar_pop(a, b), sqrt(covar_pop(a, a) * covar_pop(b, b)))")
+    both_vary = F.expr("min(a) < max(a) AND min(b) < max(b)")
+    upper_half = values.groupBy("pair").agg(F.count("*"), F.when(both_vary, pearson)).collect()
+    matrix = dict.fromkeys(itertools.product(columns, repeat=2), (0, None))
+    for at, *cell in upper_half:
+        matrix[pairs[at]] = matrix[pairs[at][::-1]] = cell
+    return local_frame(
+        rows.sparkSession,
+        [(*pair, *cell) for pair, cell in matrix.items()],
+        "feature_a string, feature_b string, pair_count bigint, correlation double",
     )
 
 
@@ -72,18 +76,23 @@ def estimated_quantiles(
 ) -> DataFrame:
     """Values of each column whose rank is within ``rank_error`` of each percentage, in one pass."""
     shares = [percent / 100 for percent in percents]
-    sketches = [
-        F.struct(
+    # Merging the sketches of many partitions can use up part of the margin.
+    accuracy = round(4 / rank_error)
+
+    def sketch(name: str) -> Column:
+        return F.struct(
             F.lit(name).alias("feature"),
+            F.lit(list(percents)).alias("pct"),
             F.count(name).alias("value_count"),
-            # Merging the sketches of many partitions can use up part of the margin.
-            F.approx_percentile(F.col(name).cast("double"), shares, round(4 / rank_error)).alias("estimate"),
+            F.approx_percentile(F.col(name).cast("double"), shares, accuracy).alias("estimate"),
         )
-        for name in columns
-    ]
-    by_column = rows.agg(F.array(*sketches).alias("all")).select(F.inline("all"), F.lit(list(percents)).alias("pct"))
-    estimates = by_column.select("feature", "value_count", F.inline(F.arrays_zip("pct", "estimate")))
-    return estimates.select("feature", "pct", "value_count", "estimate")
+
+    return (
+        rows.agg(F.array(*map(sketch, columns)).alias("sketches"))
+        .select(F.inline("sketches"))
+        .select("feature", "value_count", F.inline(F.arrays_zip("pct", "estimate")))
+        .select("feature", "pct", "value_count", "estimate")
+    )
 
 
 def estimated_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,9 +1,9 @@
 """Exact order statistics and quantiles, without sorting the data or gathering it anywhere.
 
-Spark's own ``percentile`` merges every distinct value in one task. Here each pass only counts values
-per bucket, which combines on the map side however skewed they are. The counts tell which bucket
-holds a wanted rank, and the next pass subdivides that bucket alone. Millions of values take two
-passes and trillions four, for all columns and ranks together.
+Spark's own ``percentile`` merges every distinct value in one task. Here each pass only counts
+values per bucket, which combines on the map side however skewed they are. The counts tell which
+bucket holds a wanted rank, and the next pass subdivides that bucket alone. Millions of values take
+two passes and trillions four, for all columns and ranks together.
 """
 
 import math
@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheafline.operators.joins import salted_join
+from sheafline.operators.joins import Lookup
 from sheafline.operators.ordering import with_running_total
 from sheafline.sources.storage import materialize
 
@@ -131,7 +131,9 @@ def grouped_quantiles(
         return low + (high - low) * F.max(position % 1)
 
     quantiles = [quantile(p).alias(name) for name, p in probabilities.items()]
-    return salted_join(ranked, groups, [key], spread_by=[column]).groupBy(key).agg(*quantiles)
+    return (
+        Lookup.measured(groups).join(ranked, [key], spread_by=column).groupBy(key).agg(*quantiles)
+    )
 
 
 def _subdivide(rows: DataFrame, spans: Sequence[_Span]) -> DataFrame:
@@ -139,7 +141,11 @@ def _subdivide(rows: DataFrame, spans: Sequence[_Span]) -> DataFrame:
     cases = []
     for span in spans:
         kind = "bigint" if isinstance(span.low, int) else "double"
-        value, low, high = f"{kind}(`{span.column}`)", f"{kind}('{span.low}')", f"{kind}('{span.high}')"
+        value, low, high = (
+            f"{kind}(`{span.column}`)",
+            f"{kind}('{span.low}')",
+            f"{kind}('{span.high}')",
+        )
         bucket = f"floor(({value} - {low}) / ({high} - {low}) * {_SUBDIVISIONS})"
         inside = f"named_struct('value', {value}, 'bucket', {bucket})"
         cases.append(f"CASE WHEN {value} BETWEEN {low} AND {high} THEN {inside} END")

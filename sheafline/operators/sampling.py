@@ -8,14 +8,18 @@ import math
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheafline.operators.ordering import first_rows
+from sheafline.operators.joins import Lookup
+from sheafline.operators.ordering import first_rows, top_per_group
+from sheafline.sources.storage import materialize
 
 SEED = 42
 SPLIT = "split_name"
+TEST_SHARE = Fraction(1, 5)
 
+_DIGEST = "_digest"
 _DIGITS_PER_PASS = 3
 
 
@@ -26,16 +30,42 @@ def shuffle_key(key: str, seed: int = SEED) -> Column:
 
 def exact_sample(rows: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
     """Draw ``size`` rows without replacement; ``place`` is the order of the draw."""
-    return first_rows(rows.withColumn("_draw", shuffle_key(key, seed)), ["_draw"], size).drop("_draw")
+    drawn = first_rows(rows.withColumn(_DIGEST, shuffle_key(key, seed)), [_DIGEST], size)
+    return drawn.drop(_DIGEST)
+
+
+def exact_group_samples(
+    rows: DataFrame, group: str, key: str, size: int, seed: int = SEED
+) -> DataFrame:
+    """Draw ``size`` rows from every group, in the order of ``exact_sample``.
+
+    Counting each group's digests by magnitude first tells which few can make its sample, so a large
+    group is never sorted whole.
+    """
+    leading_digits = F.conv(F.substring(_DIGEST, 1, 15), 16, 10).cast("bigint")
+    drawn = rows.withColumn(_DIGEST, shuffle_key(key, seed))
+    drawn = drawn.withColumn("_magnitude", F.floor(F.log2(leading_digits + 1)))
+    smaller = F.sum("count").over(Window.partitionBy(group).orderBy("_magnitude")) - F.col("count")
+    needed = drawn.groupBy(group, "_magnitude").count().withColumn("is_needed", smaller < size)
+    limits = needed.where("is_needed").groupBy(group).agg(F.max("_magnitude").alias("_limit"))
+    candidates = Lookup.measured(limits).join(drawn, [group], key).where("_magnitude <= _limit")
+    return top_per_group(candidates, [group], [_DIGEST], size).select(*rows.columns, "place")
 
 
 def with_split(
-    rows: DataFrame, key: str, test_share: Fraction = Fraction(1, 5), seed: int = SEED
+    rows: DataFrame, key: str, test_share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split_name``: 'test' for exactly ``ceil(n * test_share)`` rows, else 'train'."""
-    digest = shuffle_key(key, seed)
-    last_test_digest = _digest_at_share(rows.select(digest.alias("digest")), test_share)
-    return rows.withColumn(SPLIT, F.when(digest <= last_test_digest, "test").otherwise("train"))
+    return _split_by_digest(rows.withColumn(_DIGEST, shuffle_key(key, seed)), test_share)
+
+
+def stored_with_split(
+    rows: DataFrame, key: str, test_share: Fraction = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """``with_split`` for rows that will be read many times: they are computed and hashed once."""
+    return _split_by_digest(
+        materialize(rows.withColumn(_DIGEST, shuffle_key(key, seed))), test_share
+    )
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
@@ -48,6 +78,11 @@ def held_out_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(SPLIT) == "test")
 
 
+def _split_by_digest(rows: DataFrame, test_share: Fraction) -> DataFrame:
+    is_test = F.col(_DIGEST) <= _digest_at_share(rows.select(_DIGEST), test_share)
+    return rows.withColumn(SPLIT, F.when(is_test, "test").otherwise("train")).drop(_DIGEST)
+
+
 def _digest_at_share(digests: DataFrame, share: Fraction) -> str:
     """An upper bound for exactly the lowest ``ceil(n * share)`` digests.
 
@@ -56,8 +91,8 @@ def _digest_at_share(digests: DataFrame, share: Fraction) -> str:
     """
     prefix, wanted = "", None
     while True:
-        longer = F.substring("digest", 1, len(prefix) + _DIGITS_PER_PASS).alias("prefix")
-        matching = digests.where(F.col("digest").startswith(prefix)) if prefix else digests
+        longer = F.substring(_DIGEST, 1, len(prefix) + _DIGITS_PER_PASS).alias("prefix")
+        matching = digests.where(F.col(_DIGEST).startswith(prefix)) if prefix else digests
         buckets = matching.groupBy(longer).count().toArrow().sort_by("prefix")
         sizes = buckets["count"].to_numpy()
         if wanted is None:

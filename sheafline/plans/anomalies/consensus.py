@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sheafline.columns import RECORD_ID, VALUES
 from sheafline.functions.agronomy import intensities, root_causes
 from sheafline.functions.constants import constant_array
+from sheafline.functions.numbers import percentage
 from sheafline.operators.bounded import as_dicts, local_frame
 from sheafline.operators.groups import deviation_profile
 from sheafline.plans.anomalies.detectors import Detectors, IsolationScreen, flag_highest
@@ -32,15 +33,19 @@ UNEXPLAINED = "Multivariate Latent Discrepancy"
 _FLAGS = {detector: f"{detector}_flag" for detector in DETECTORS}
 
 
-def anomaly_consensus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def anomaly_consensus(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Let four detectors vote on every return, grade it, and name a cause if two or more agree.
 
-    Publishes the ``confirmed`` returns as CSV, most votes first, saves the ``isolation_screen``, and
-    publishes ``summary.json`` with counts, mean profiles and ten confirmed returns.
+    Publishes the ``confirmed`` returns as CSV, most votes first, saves the ``isolation_screen``,
+    and publishes ``summary.json`` with counts, mean profiles and ten confirmed returns.
     """
     (verdicts, screen), outputs = _vote(spark, data_dir), Outputs(spark, output_dir)
     confirmed = verdicts.where("is_confirmed").orderBy(F.desc("votes"), RECORD_ID)
-    confirmed = confirmed.select(RECORD_ID, *VALUES, "fertilizer_per_ha", "category", "votes", "root_cause")
+    confirmed = confirmed.select(
+        RECORD_ID, *VALUES, "fertilizer_per_ha", "category", "votes", "root_cause"
+    )
     summary, examples, *_ = concurrently(
         spark,
         lambda: _summarise(verdicts),
@@ -49,7 +54,9 @@ def anomaly_consensus(spark: SparkSession, data_dir: str, output_dir: str | None
         lambda: save_model(spark, screen, outputs.path("isolation_screen")),
     )
     outputs.report("summary", {**summary, "examples": examples})
-    return verdicts.select(RECORD_ID, *_FLAGS.values(), "votes", "category", "is_confirmed", "root_cause")
+    return verdicts.select(
+        RECORD_ID, *_FLAGS.values(), "votes", "category", "is_confirmed", "root_cause"
+    )
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,36 +89,49 @@ def _vote(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IsolationScree
             lambda: detectors.boundary_distance(blocks),
         )
     scores = detectors.points.select(
-        "id", forest.score("point").alias("iforest"), elliptic.alias("elliptic"), ocsvm.alias("ocsvm")
+        "id",
+        forest.score("point").alias("iforest"),
+        elliptic.alias("elliptic"),
+        ocsvm.alias("ocsvm"),
+    )
+    flagged, thresholds = flag_highest(
+        scores.join(factors.toDF("id", "lof").hint("merge"), "id"), _FLAGS
     )
-    flagged, thresholds = flag_highest(scores.join(factors.toDF("id", "lof"), "id"), _FLAGS)
     records = tidy_records(spark, data_dir).withColumns(intensities())
-    verdicts = _grade(records.join(flagged.drop(*DETECTORS), RECORD_ID))
+    verdicts = _grade(records.join(flagged.drop(*DETECTORS).hint("merge"), RECORD_ID))
     return materialize(verdicts), IsolationScreen(detectors.scaler, forest, thresholds["iforest"])
 
 
 def _grade(flagged: DataFrame) -> DataFrame:
-    votes, grades = F.col("votes"), constant_array(CATEGORIES_BY_VOTES.values(), "string")
-    cause = F.coalesce(F.nullif(F.array_join(root_causes(), CAUSE_SEPARATOR), F.lit("")), F.lit(UNEXPLAINED))
-    return flagged.withColumn("votes", sum(F.col(flag).cast("int") for flag in _FLAGS.values())).withColumns(
+    votes = sum(F.col(flag).cast("int") for flag in _FLAGS.values())
+    grades = constant_array(CATEGORIES_BY_VOTES.values(), "string")
+    causes = F.nullif(F.array_join(root_causes(), CAUSE_SEPARATOR), F.lit(""))
+    return flagged.withColumns(
         {
+            "votes": votes,
             "category": grades[F.least(votes, F.lit(len(CATEGORIES_BY_VOTES) - 1))],
             "is_confirmed": votes >= CONFIRMING_VOTES,
-            "root_cause": F.when(votes >= CONFIRMING_VOTES, cause),
+            "root_cause": F.when(votes >= CONFIRMING_VOTES, F.coalesce(causes, F.lit(UNEXPLAINED))),
         }
     )
 
 
 def _summarise(verdicts: DataFrame) -> dict:
+    category, is_confirmed = F.col("category"), F.col("is_confirmed")
     flags = [F.count_if(flag).alias(detector) for detector, flag in _FLAGS.items()]
-    grades = [F.count_if(F.col("category") == text).alias(grade) for grade, text in CATEGORIES_BY_VOTES.items()]
+    grades = [F.count_if(category == text).alias(key) for key, text in CATEGORIES_BY_VOTES.items()]
+    confirmed, total = F.count_if(is_confirmed), F.count("*")
+    share = percentage(confirmed, total).alias("pct")
     counts = verdicts.agg(
-        F.count("*").alias("total_evaluated"),
+        total.alias("total_evaluated"),
         F.struct(*flags).alias("flags"),
         F.struct(*grades).alias("grades"),
-        F.expr("struct(count_if(is_confirmed) AS count, 100 * avg(int(is_confirmed)) AS pct) AS confirmed"),
+        F.struct(confirmed.alias("count"), share).alias("confirmed"),
     )
-    profile = as_dicts(deviation_profile(verdicts, F.col("is_confirmed"), PROFILED))
-    titles = {"normal_mean": "normal", "flagged_mean": "confirmed", "deviation_pct": "deviation_pct"}
-    means = {title: {row["feature"]: row[column] for row in profile} for column, title in titles.items()}
+    profile = as_dicts(deviation_profile(verdicts, is_confirmed, PROFILED))
+    means = {
+        "normal": {row["feature"]: row["normal_mean"] for row in profile},
+        "confirmed": {row["feature"]: row["flagged_mean"] for row in profile},
+        "deviation_pct": {row["feature"]: row["deviation_pct"] for row in profile},
+    }
     return {**counts.first().asDict(recursive=True), "means": means}

@@ -13,6 +13,7 @@ from sheafline.models.one_class import fit_kernel_boundary
 from sheafline.models.robust_covariance import fit_robust_ellipsoid
 from sheafline.operators.bounded import spread
 from sheafline.operators.cleaning import missing_count, missing_to_null
+from sheafline.operators.distributions import grouped_histograms
 from sheafline.operators.matrices import Blocks, packed_blocks
 from sheafline.operators.neighbours.metric import Metric
 from sheafline.operators.neighbours.nearest import outlier_factors
@@ -29,6 +30,7 @@ OUTLIER_SHARE = 0.025
 ISOLATION_TREES = 150
 DENSITY_NEIGHBOURS = 25
 ROBUST_SUPPORT = 0.85
+SCORE_BINS = 45
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class IsolationScreen:
     threshold: float
 
     def screen(self, returns: DataFrame) -> DataFrame:
-        """Score raw returns, in a batch or a stream, and count the features that had to be filled."""
+        """Score raw returns, in a batch or a stream, and count their filled features."""
         features = with_diagnostics(returns)
         return features.select(
             RECORD_ID,
@@ -73,7 +75,7 @@ class Detectors:
 
     def robust_distance(self, blocks: Blocks) -> Column:
         """Fit the robust ellipsoid and give its score of ``point``."""
-        return fit_robust_ellipsoid(self.points, blocks, len(DIAGNOSTICS), ROBUST_SUPPORT).score("point")
+        return fit_robust_ellipsoid(self.points, blocks, ROBUST_SUPPORT).score("point")
 
     def boundary_distance(self, blocks: Blocks) -> Column:
         """Fit the one-class boundary and give its score of ``point``."""
@@ -87,13 +89,25 @@ def diagnostic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select(RECORD_ID, *INTENSITIES, *scaler.scaled("_scaled"))
 
 
-def isolation_forest_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def isolation_forest_scores(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Score every return by how easily random cuts isolate it, and save the screen in the store."""
     screen, flagged = _fit_screen(raw_records(spark, data_dir))
     save_model(spark, screen, _screen_path(spark, data_dir, store_dir))
     return flagged
 
 
+def isolation_score_histograms(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Show how the saved screen's scores are distributed below and above its threshold."""
+    screen = saved_screen(spark, data_dir, store_dir)
+    scores = materialize(screen.screen(spread(raw_records(spark, data_dir), RECORD_ID)))
+    histograms = grouped_histograms(scores, "is_outlier", "score", SCORE_BINS)
+    return histograms.withColumn("threshold", F.lit(screen.threshold))
+
+
 def local_outlier_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every return by how much sparser its surroundings are than those of its neighbours."""
     factors = Detectors(raw_records(spark, data_dir)).outlier_factors()
@@ -104,7 +118,9 @@ def robust_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every return by its squared distance from a robust estimate of centre and spread."""
     detectors = Detectors(raw_records(spark, data_dir))
     with detectors.blocks() as blocks:
-        scores = detectors.points.select("id", detectors.robust_distance(blocks).alias("squared_distance"))
+        scores = detectors.points.select(
+            "id", detectors.robust_distance(blocks).alias("squared_distance")
+        )
     return flag_highest(scores, {"squared_distance": "is_outlier"})[0]
 
 
@@ -129,13 +145,18 @@ def flag_highest(scores: DataFrame, flags: dict[str, str]) -> tuple[DataFrame, d
     scores = materialize(scores.withColumnRenamed("id", RECORD_ID))
     quantiles = exact_quantiles(scores, list(flags), [1 - OUTLIER_SHARE])
     thresholds = {score: found[0] for score, found in quantiles.items()}
-    return scores.withColumns({flag: F.col(s) > thresholds[s] for s, flag in flags.items()}), thresholds
+    return (
+        scores.withColumns({flag: F.col(s) > thresholds[s] for s, flag in flags.items()}),
+        thresholds,
+    )
 
 
 def saved_screen(spark: SparkSession, data_dir: str, store_dir: str | None) -> IsolationScreen:
     """Load the store's isolation screen, fitting it on all returns first if it is absent."""
     path = _screen_path(spark, data_dir, store_dir)
-    return load_or_fit(spark, IsolationScreen, path, lambda: _fit_screen(raw_records(spark, data_dir))[0])
+    return load_or_fit(
+        spark, IsolationScreen, path, lambda: _fit_screen(raw_records(spark, data_dir))[0]
+    )
 
 
 def _fit_screen(returns: DataFrame) -> tuple[IsolationScreen, DataFrame]:

@@ -17,7 +17,9 @@ PROFILED = ("area", "annual_rainfall", *INTENSITIES, TARGET)
 
 def root_cause_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the dosage, weather and yield problems of every return that has any."""
-    diagnosed = tidy_records(spark, data_dir).withColumns(intensities()).withColumn("causes", root_causes())
+    diagnosed = (
+        tidy_records(spark, data_dir).withColumns(intensities()).withColumn("causes", root_causes())
+    )
     return diagnosed.where(F.array_size("causes") > 0).select(
         RECORD_ID,
         F.array_join("causes", CAUSE_SEPARATOR).alias("root_cause"),
@@ -28,5 +30,7 @@ def root_cause_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_deviation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the clean returns outside any quartile fence differ on average from the rest."""
     records = clean_records(spark, data_dir)
-    flagged = records.withColumns({"is_flagged": is_outside_fences(records, MEASURES), **intensities()})
+    flagged = records.withColumns(
+        {"is_flagged": is_outside_fences(records, MEASURES), **intensities()}
+    )
     return deviation_profile(flagged, F.col("is_flagged"), PROFILED)

@@ -4,7 +4,6 @@ A page is a range of ranks among a search's matches. Its first and last record a
 statistics, so even a page deep inside billions of matches needs no sort.
 """
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,36 +57,46 @@ def browse_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     Publishes the pages' returns as JSON in ``pages``, and ``rejected_searches.json`` with the
     searches that have an invalid pattern or page.
     """
-    outputs = Outputs(spark, output_dir)
-    problems = {search: search.problem(spark) for search in _searches(spark, data_dir)}
-    searches = [search for search, problem in problems.items() if not problem]
-    rejected = [{"search_id": s.search_id, "reason": problem} for s, problem in problems.items() if problem]
-    outputs.report("rejected_searches", {"searches": rejected})
-
-    records = tidy_records(spark, data_dir)
-    names = F.concat_ws(" ", *(F.coalesce(name, F.lit("")) for name in ("crop", "state", "season")))
-    records = records.withColumns({"gaps": missing_count(records, VALUES), "names": F.lower(names)})
+    searches, rejected = [], []
+    for search in _searches(spark, data_dir):
+        if problem := search.problem(spark):
+            rejected.append({"search_id": search.search_id, "reason": problem})
+        else:
+            searches.append(search)
+    records = _searchable(tidy_records(spark, data_dir))
     located = _locate_pages(records, searches)
-    on_page = {
-        search.search_id: F.col(RECORD_ID).between(min(ids), max(ids)) & search.matches()
-        for search, found in located.items()
-        if (ids := found.at_rank.values())
-    }
-    pages = materialize(tag_matches(records, on_page, "search_id").select("search_id", RECORD_ID, *VALUES))
+    pages, outputs = materialize(_page_records(records, located)), Outputs(spark, output_dir)
     outputs.json_lines("pages", pages)
+    outputs.report("rejected_searches", {"searches": rejected})
 
     totals = local_frame(
         spark,
-        [
-            (s.search_id, s.page_no, s.page_size, found.count, max(1, math.ceil(found.count / s.page_size)))
-            for s, found in located.items()
-        ],
-        "search_id bigint, page_no int, page_size int, total bigint, total_pages bigint",
-    )
+        [(s.search_id, s.page_no, s.page_size, found.count) for s, found in located.items()],
+        "search_id bigint, page_no int, page_size int, total bigint",
+    ).selectExpr("*", "greatest(1, ceil(total / page_size)) AS total_pages")
     listed = totals.join(pages, "search_id", "left").groupBy(*totals.columns)
     return listed.agg(F.sort_array(F.collect_list(RECORD_ID)).alias("record_ids"))
 
 
+def _searchable(records: DataFrame) -> DataFrame:
+    names = (F.coalesce(name, F.lit("")) for name in ("crop", "state", "season"))
+    return records.withColumns(
+        {"gaps": missing_count(records, VALUES), "names": F.lower(F.concat_ws(" ", *names))}
+    )
+
+
+def _page_records(records: DataFrame, located: dict[Search, OrderStatistics]) -> DataFrame:
+    """The returns on each search's page. The pages' id ranges let the scan skip all other data."""
+    on_page, in_any_range = {}, F.lit(False)
+    for search, found in located.items():
+        if ids := found.at_rank.values():
+            in_range = F.col(RECORD_ID).between(min(ids), max(ids))
+            on_page[search.search_id] = in_range & search.matches()
+            in_any_range |= in_range
+    tagged = tag_matches(records.where(in_any_range), on_page, "search_id")
+    return tagged.select("search_id", RECORD_ID, *VALUES)
+
+
 def _searches(spark: SparkSession, data_dir: str) -> list[Search]:
     requests = read_table(spark, data_dir, "record_searches").select(
         "search_id",

@@ -11,13 +11,17 @@ from sheafline.functions.numbers import percentage
 from sheafline.functions.text import is_valid_pattern
 from sheafline.operators.bounded import collect_bounded
 from sheafline.operators.cleaning import missing_count
+from sheafline.operators.distributions import grouped_histograms
 from sheafline.operators.groups import MAX_CONDITIONS, means_by_label, tag_matches
 from sheafline.operators.ordering import top_per_group
+from sheafline.operators.sampling import exact_group_samples
 from sheafline.plans.records import tidy_records
 from sheafline.sources.outputs import Outputs
 from sheafline.sources.tables import read_table
 
 TOP_GROUPS = 10
+YIELD_BINS = 40
+SCATTER_POINTS = 1_500
 
 _ANY_NAME = (None, "All")
 _IGNORE_CASE = "(?iU)"
@@ -48,7 +52,9 @@ def filtered_season_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     def share(column: str) -> Column:
         return percentage(F.col(column), F.sum(column).over(Window.partitionBy("filter_id")))
 
-    return seasons.withColumns({"record_pct": share("record_count"), "area_pct": share("total_area")})
+    return seasons.withColumns(
+        {"record_pct": share("record_count"), "area_pct": share("total_area")}
+    )
 
 
 def filtered_top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +63,33 @@ def filtered_top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     passing = _passing(records, _filters(spark, data_dir))
     means = means_by_label(passing, ["crop", "state"], TARGET, within=["filter_id"])
     best = top_per_group(means, ["filter_id", "dimension"], [F.desc("mean"), "label"], TOP_GROUPS)
-    return best.selectExpr("filter_id", "dimension", "place", "label", "mean AS mean_yield", "record_count")
+    return best.selectExpr(
+        "filter_id", "dimension", "place", "label", "mean AS mean_yield", "record_count"
+    )
+
+
+def filtered_yield_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the 40-bin distribution of yield under each filter, over that filter's own range."""
+    records = tidy_records(spark, data_dir).dropna(subset=[TARGET])
+    passing = _passing(records, _filters(spark, data_dir))
+    return grouped_histograms(passing, "filter_id", TARGET, YIELD_BINS)
+
 
+def filtered_scatter_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw each filter's repeatable sample of 1,500 returns for the rainfall-to-yield scatter plot.
 
-def export_filtered_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    All filters draw in the same order, so a point that is shown stays when a filter is narrowed.
+    """
+    records = tidy_records(spark, data_dir).dropna(subset=["annual_rainfall", TARGET])
+    passing = _passing(records, _filters(spark, data_dir))
+    return exact_group_samples(passing, "filter_id", RECORD_ID, SCATTER_POINTS).select(
+        "filter_id", "place", RECORD_ID, *CATEGORIES, "annual_rainfall", TARGET
+    )
+
+
+def export_filtered_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the returns that pass each filter and whose crop or state matches its search text.
 
     Publishes ``records`` as CSV, one folder per filter, and names the filters that were skipped for
@@ -84,7 +113,9 @@ def export_filtered_records(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _filters(spark: SparkSession, data_dir: str) -> list[Row]:
-    return collect_bounded(read_table(spark, data_dir, "dashboard_filters"), MAX_CONDITIONS, "filters")
+    return collect_bounded(
+        read_table(spark, data_dir, "dashboard_filters"), MAX_CONDITIONS, "filters"
+    )
 
 
 def _passing(records: DataFrame, settings: list[Row]) -> DataFrame:

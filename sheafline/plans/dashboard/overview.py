@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sheafline.columns import CATEGORIES, TARGET, VALUES
 from sheafline.operators.bounded import as_dicts, local_frame
 from sheafline.operators.cleaning import missing_count
-from sheafline.operators.distributions import bin_number, bin_range
+from sheafline.operators.distributions import SINGLE_VALUE_MARGIN, bin_number
 from sheafline.operators.groups import means_by_label
 from sheafline.operators.quantiles import order_statistics, ranks_around
 from sheafline.plans.records import clean_records, tidy_records
@@ -47,7 +47,9 @@ def records_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dashboard_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compute the front page over all returns: key figures, yield histogram, seasons and leaders.
 
     Publishes the figures and the labelled chart series as the one document ``dashboard.json``.
@@ -85,12 +87,17 @@ def _name_charts(records: DataFrame) -> tuple[dict[str, int], dict[str, dict]]:
     names = materialize(means_by_label(records, CATEGORIES, TARGET))
 
     def ranked(dimension: str, value: str) -> DataFrame:
-        own = names.where(F.col("dimension") == dimension).select("label", F.col(value).alias("value"))
+        own = names.where(F.col("dimension") == dimension).select(
+            "label", F.col(value).alias("value")
+        )
         return own.dropna().orderBy(F.desc("value"), "label")
 
     def chart(bars: DataFrame) -> dict[str, list]:
         found = as_dicts(bars)
-        return {"labels": [bar["label"] for bar in found], "values": [bar["value"] for bar in found]}
+        return {
+            "labels": [bar["label"] for bar in found],
+            "values": [bar["value"] for bar in found],
+        }
 
     return dict(names.groupBy("dimension").count().collect()), {
         "seasons": chart(ranked("season", "record_count")),
@@ -101,15 +108,19 @@ def _name_charts(records: DataFrame) -> tuple[dict[str, int], dict[str, dict]]:
 
 def _trimmed_histogram(records: DataFrame) -> tuple[float | None, float | None, dict[str, list]]:
     """The extremes of the yields that are kept, and their chart."""
-    yields = order_statistics(records, [TARGET], lambda _, n: ranks_around(n, [0, YIELD_TRIM]))[TARGET]
+    yields = order_statistics(records, [TARGET], lambda _, n: ranks_around(n, [0, YIELD_TRIM]))[
+        TARGET
+    ]
     if not yields.count:
         return None, None, {"labels": [], "values": [0] * YIELD_BINS}
     low = yields.at_rank[0]
     high = max(value for value in yields.at_rank.values() if value <= yields.quantile(YIELD_TRIM))
-    bin_no = bin_number(F.col(TARGET), *bin_range(low, high), YIELD_BINS)
-    counts = dict(records.where(F.col(TARGET) <= high).groupBy(bin_no).count().collect())
-    if low == high:
-        counts = {YIELD_BINS // 2: sum(counts.values())}
-    edges = np.linspace(*bin_range(low, high), YIELD_BINS + 1)
+    kept, margin = records.where(F.col(TARGET) <= high), 0.0
+    if low < high:
+        bin_no = bin_number(F.col(TARGET), low, high, YIELD_BINS)
+        counts = dict(kept.groupBy(bin_no).count().collect())
+    else:
+        counts, margin = {YIELD_BINS // 2: kept.count()}, SINGLE_VALUE_MARGIN
+    edges = np.linspace(low - margin, high + margin, YIELD_BINS + 1)
     labels = [f"{start:.1f}-{end:.1f}" for start, end in zip(edges, edges[1:])]
     return low, high, {"labels": labels, "values": [counts.get(n, 0) for n in range(YIELD_BINS)]}

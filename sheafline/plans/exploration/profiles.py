@@ -40,7 +40,9 @@ def profile_crop_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the returns whose content, exactly as stored, repeats that of an earlier one."""
     contents = raw_records(spark, data_dir).select(*VALUES, LEAKING)
-    return duplicate_counts(contents.withColumns({name: F.nanvl(name, F.lit(None)) for name in MEASURES}))
+    return duplicate_counts(
+        contents.withColumns({name: F.nanvl(name, F.lit(None)) for name in MEASURES})
+    )
 
 
 def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,9 @@ def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is stripped, so the overview shows how untidy the names are.
     """
     labels = raw_records(spark, data_dir).unpivot([], list(CATEGORIES), "column_name", "label")
-    counts = materialize(labels.groupBy("column_name", "label").agg(F.count("*").alias("record_count")))
+    counts = materialize(
+        labels.groupBy("column_name", "label").agg(F.count("*").alias("record_count"))
+    )
     named, order = counts.dropna().withColumn("rarity", -F.col("record_count")), ["rarity", "label"]
     is_season = F.col("column_name") == "season"
     ranked = top_per_group(named.where(~is_season), ["column_name"], order, TOP_NAMES).union(
@@ -59,7 +63,12 @@ def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("label").alias("distinct_values"), F.sum("record_count").alias("total_records")
     )
     return ranked.join(F.broadcast(per_column), "column_name").selectExpr(
-        "column_name", "int(place) AS place", "label", "record_count", "distinct_values", "total_records"
+        "column_name",
+        "int(place) AS place",
+        "label",
+        "record_count",
+        "distinct_values",
+        "total_records",
     )
 
 

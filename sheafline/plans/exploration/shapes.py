@@ -16,8 +16,7 @@ from sheafline.operators.distributions import (
 from sheafline.operators.groups import means_by_label
 from sheafline.operators.ordering import first_rows, with_position
 from sheafline.operators.profiling import correlations
-from sheafline.operators.quantiles import exact_quantile
-from sheafline.plans.records import clean_records, is_high_yield, tidy_records
+from sheafline.plans.records import clean_records, tidy_records, with_label
 from sheafline.session import concurrently
 from sheafline.sources.outputs import Outputs
 from sheafline.sources.storage import materialize
@@ -57,21 +56,25 @@ def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_yield_rate_by_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the share of returns with at least the median yield changes with rainfall."""
-    records = tidy_records(spark, data_dir).dropna(subset=[TARGET])
-    median = exact_quantile(records, TARGET, 0.5)
-    return rate_by_rainfall(records.withColumn("label", is_high_yield(median)))
+    labelled, _ = with_label(tidy_records(spark, data_dir).dropna(subset=[TARGET]))
+    return rate_by_rainfall(labelled)
 
 
 def rate_by_rainfall(labelled: DataFrame) -> DataFrame:
     """The ``high_rate`` of labelled returns in each non-empty bin of rainfall."""
     known = labelled.dropna(subset=["annual_rainfall"])
-    return binned_rate(known, "annual_rainfall", "label", RAINFALL_BINS).withColumnRenamed("rate", "high_rate")
+    return binned_rate(known, "annual_rainfall", "label", RAINFALL_BINS).withColumnRenamed(
+        "rate", "high_rate"
+    )
 
 
-def explore_crop_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank the seasons and the ten best crops by mean yield, and publish the data behind the charts.
+def explore_crop_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rank the seasons and the ten best crops by mean yield, and publish the chart data.
 
-    Publishes ``histograms``, ``densities``, ``boxes`` and ``correlations`` as CSV, and ``summary.json``.
+    Publishes ``histograms``, ``densities``, ``boxes`` and ``correlations`` as CSV, and
+    ``summary.json``.
     """
     records, outputs = clean_records(spark, data_dir), Outputs(spark, output_dir)
     ranking, total, *_ = concurrently(
@@ -83,10 +86,19 @@ def explore_crop_records(spark: SparkSession, data_dir: str, output_dir: str | N
         lambda: outputs.csv("boxes", box_figures(records, MEASURES)),
         lambda: outputs.csv("correlations", correlations(records, NUMBERS)),
     )
-    top_crops = ranking.where("section = 'top_crop'").orderBy("place").selectExpr("label AS crop", "mean_yield")
+    top_crops = (
+        ranking.where("section = 'top_crop'")
+        .orderBy("place")
+        .selectExpr("label AS crop", "mean_yield")
+    )
     outputs.report(
         "summary",
-        {"total_records": total, "columns": VALUES, "measures": MEASURES, "top_crops": as_dicts(top_crops)},
+        {
+            "total_records": total,
+            "columns": VALUES,
+            "measures": MEASURES,
+            "top_crops": as_dicts(top_crops),
+        },
     )
     return ranking.withColumn("total_records", F.lit(total).cast("bigint"))
 

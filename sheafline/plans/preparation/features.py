@@ -10,12 +10,17 @@ from sheafline.operators.bounded import local_frame, spread
 from sheafline.operators.cleaning import missing_count, missing_to_null
 from sheafline.operators.encoding import FeatureSpace, fit_categories, hot_positions
 from sheafline.operators.quantiles import exact_medians
-from sheafline.operators.sampling import SPLIT, exact_sample, training_rows, with_split
+from sheafline.operators.sampling import (
+    SPLIT,
+    exact_sample,
+    stored_with_split,
+    training_rows,
+    with_split,
+)
 from sheafline.operators.scaling import Moments, Scaler, Scaling, column_moments, fill_gaps
 from sheafline.plans.records import clean_records, raw_records, tidy_records
 from sheafline.session import concurrently
 from sheafline.sources.outputs import Outputs
-from sheafline.sources.storage import materialize
 
 SAMPLE_SIZE = 5_000
 
@@ -26,7 +31,9 @@ def sample_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_to_null(sample, NUMBERS).select(RECORD_ID, "place", *VALUES)
 
 
-def split_train_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def split_train_test(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split all raw returns 70/30 with exact sizes, and publish each side under ``records``."""
     split = with_split(raw_records(spark, data_dir), RECORD_ID, Fraction(3, 10))
     return Outputs(spark, output_dir).table("records", split, [SPLIT]).select(RECORD_ID, SPLIT)
@@ -36,12 +43,16 @@ def impute_training_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the numeric features of both sides of the split with medians of the training side."""
     records = with_split(tidy_records(spark, data_dir), RECORD_ID)
     medians = exact_medians(training_rows(records), NUMERIC_FEATURES)
-    filled = fill_gaps(records.withColumn("gaps", missing_count(records, NUMERIC_FEATURES)), medians)
+    filled = fill_gaps(
+        records.withColumn("gaps", missing_count(records, NUMERIC_FEATURES)), medians
+    )
     filled_count = F.col("gaps") - missing_count(filled, NUMERIC_FEATURES)
     return filled.select(RECORD_ID, SPLIT, *NUMERIC_FEATURES, filled_count.alias("filled_count"))
 
 
-def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def encode_categories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One-hot encode crop, season and state, and publish the ordered ``feature_names``."""
     records = clean_records(spark, data_dir)
     categories = fit_categories(records, CATEGORIES)
@@ -56,12 +67,14 @@ def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def scale_numeric_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scale_numeric_splits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split the clean returns and scale their numeric features two ways, by training statistics.
 
     Publishes ``standardised`` and ``min_max`` with labels, by side, and the check ``scaling.json``.
     """
-    records = materialize(with_split(clean_records(spark, data_dir).drop(*CATEGORIES), RECORD_ID))
+    records = stored_with_split(clean_records(spark, data_dir).drop(*CATEGORIES), RECORD_ID)
     moments = column_moments(training_rows(records), NUMERIC_FEATURES)
     standard, min_max = Scaler.standard(moments), Scaler.min_max(moments)
     outputs = Outputs(spark, output_dir)
@@ -69,13 +82,17 @@ def scale_numeric_splits(spark: SparkSession, data_dir: str, output_dir: str | N
     def publish(name: str, scaler: Scaler) -> None:
         outputs.table(name, records.select(RECORD_ID, SPLIT, *scaler.scaled(), TARGET), [SPLIT])
 
-    concurrently(spark, lambda: publish("standardised", standard), lambda: publish("min_max", min_max))
+    concurrently(
+        spark, lambda: publish("standardised", standard), lambda: publish("min_max", min_max)
+    )
     checks = map(_after_scaling, moments.values(), standard.scalings, min_max.scalings)
     outputs.report("scaling", dict(zip(moments, checks)))
     return records.select(RECORD_ID, SPLIT, *standard.scaled("_z"), *min_max.scaled("_mm"), TARGET)
 
 
-def prepare_model_matrices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_model_matrices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn all raw returns into standardised and min-max feature arrays with the same columns.
 
     Gaps take the overall median; levels and scaling come from the training side alone. Publishes
@@ -98,7 +115,11 @@ def prepare_model_matrices(spark: SparkSession, data_dir: str, output_dir: str |
     min_max = FeatureSpace.of(Scaler.min_max(moments), levels, count)
     _publish_names(spark, outputs, standard.names)
     matrices = spread(split, RECORD_ID).select(
-        RECORD_ID, SPLIT, TARGET, standard.dense().alias("standard"), min_max.dense().alias("minmax")
+        RECORD_ID,
+        SPLIT,
+        TARGET,
+        standard.dense().alias("standard"),
+        min_max.dense().alias("minmax"),
     )
     return outputs.table("matrices", matrices, [SPLIT])
 

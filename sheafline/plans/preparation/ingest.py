@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafline.columns import CATEGORIES, MEASURES, RECORD_ID, VALUES
+from sheafline.columns import CATEGORIES, MEASURES, VALUES
 from sheafline.functions.text import parse_decimal
 from sheafline.operators.cleaning import drop_incomplete, dropped_row_counts
 from sheafline.operators.distributions import fence_report
@@ -38,7 +38,9 @@ def ingest_crop_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _ingest(read_table(spark, data_dir, "crop_csv_lines"), Outputs(spark, output_dir))
 
 
-def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Do as ``ingest_crop_csv``, but straight from a folder of delivered CSV files."""
     return _ingest(read_lines(spark, data_dir), Outputs(spark, output_dir))
 
@@ -46,7 +48,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None
 def load_cleaned_records(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
-    """Give the stored clean table, building it first if it is absent or half written, or on request.
+    """Give the stored clean table, building it if it is absent or half written, or on request.
 
     A build reports its dropped rows in ``cleaning.json``, next to the table.
     """

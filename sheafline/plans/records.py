@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.columns import LEAKING, RECORD_ID, TARGET, VALUES
 from sheafline.operators.cleaning import drop_incomplete, missing_to_null
 from sheafline.operators.quantiles import exact_quantile
-from sheafline.operators.sampling import with_split
+from sheafline.operators.sampling import stored_with_split
 from sheafline.operators.scaling import fit_filled_standard
-from sheafline.session import concurrently
-from sheafline.sources.storage import materialize
 from sheafline.sources.tables import read_table
 
 
@@ -32,27 +30,18 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean returns with their side of the 80/20 split, stored once for the passes of a fit."""
-    return materialize(with_split(clean_records(spark, data_dir), RECORD_ID))
+    return stored_with_split(clean_records(spark, data_dir), RECORD_ID)
 
 
 def labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``split_records`` with ``label``: 1 for a yield of at least the median, else 0."""
-    return materialize(split_and_label(clean_records(spark, data_dir))[0])
+    """``split_records`` with the high-yield ``label``."""
+    return with_label(split_records(spark, data_dir))[0]
 
 
-def split_and_label(records: DataFrame) -> tuple[DataFrame, float | None]:
-    """Add the 80/20 split and the high-yield ``label``; also return the median that defines it."""
-    split, median = concurrently(
-        records.sparkSession,
-        lambda: with_split(records, RECORD_ID),
-        lambda: exact_quantile(records, TARGET, 0.5),
-    )
-    return split.withColumn("label", is_high_yield(median)), median
-
-
-def is_high_yield(median: float | None) -> Column:
-    """1 for a yield of at least the median, else 0."""
-    return (F.col(TARGET) >= median).cast("int")
+def with_label(records: DataFrame) -> tuple[DataFrame, float | None]:
+    """Add ``label``: 1 for a yield of at least the median, else 0. Also returns that median."""
+    median = exact_quantile(records, TARGET, 0.5)
+    return records.withColumn("label", (F.col(TARGET) >= median).cast("int")), median
 
 
 def standardised_points(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from sheafline.functions.numbers import per_unit
 from sheafline.functions.text import strip
 from sheafline.operators.bounded import spread
 from sheafline.operators.cleaning import drop_incomplete
-from sheafline.operators.joins import salted_join
+from sheafline.operators.joins import Lookup
 from sheafline.operators.ordering import ordered_list, top_per_group
 from sheafline.plans.records import raw_records
 from sheafline.plans.serving.scenarios import REPORT_FLOOR, farm_requests, with_quote
@@ -23,7 +23,16 @@ RECOMMENDED_CROPS = 8
 FALLBACK_CROPS = 15
 
 # The crops on offer when there is no history at all.
-STAPLE_CROPS = ("Rice", "Wheat", "Maize", "Cotton(lint)", "Sugarcane", "Bajra", "Groundnut", "Pulses")
+STAPLE_CROPS = (
+    "Rice",
+    "Wheat",
+    "Maize",
+    "Cotton(lint)",
+    "Sugarcane",
+    "Bajra",
+    "Groundnut",
+    "Pulses",
+)
 
 # A crop is water-resilient from this share of the best water efficiency among the candidates.
 RESILIENT_SHARE = 0.85
@@ -39,17 +48,26 @@ def eligible_crops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_crops(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rank each 'recommend' request's eligible crops by predicted yield, and badge the best eight."""
+    """Rank each 'recommend' request's eligible crops by predicted yield; badge the best eight."""
     requests, forest = concurrently(
-        spark, lambda: _with_candidates(spark, data_dir), lambda: serving_forest(spark, data_dir, store_dir)
+        spark,
+        lambda: _with_candidates(spark, data_dir),
+        lambda: serving_forest(spark, data_dir, store_dir),
     )
     trials = spread(requests, "request_id").drop("crop")
-    trials = trials.selectExpr("*", "size(crops) AS candidates").selectExpr("*", "posexplode(crops) AS (position, crop)")
+    trials = trials.selectExpr("*", "size(crops) AS candidates").selectExpr(
+        "*", "posexplode(crops) AS (position, crop)"
+    )
     quoted = with_quote(trials.drop("crops"), forest, REPORT_FLOOR)
-    best = top_per_group(quoted, ["request_id"], [F.desc("predicted_yield"), "position"], RECOMMENDED_CROPS)
-    # Rainfall is the same for all of a request's crops, so its most efficient one is among the best.
+    best = top_per_group(
+        quoted, ["request_id"], [F.desc("predicted_yield"), "position"], RECOMMENDED_CROPS
+    )
+    # Rainfall is the same for all of a request's crops, so its most efficient one is among the
+    # best.
     efficiency = F.round(per_unit(F.col("predicted_yield") * 1000, F.col("annual_rainfall")), 2)
-    is_resilient = efficiency >= RESILIENT_SHARE * F.max(efficiency).over(Window.partitionBy("request_id"))
+    is_resilient = efficiency >= RESILIENT_SHARE * F.max(efficiency).over(
+        Window.partitionBy("request_id")
+    )
     badge = (
         F.when(F.col("place") == 1, "Highest Yielding")
         .when(is_resilient, "Water-Resilient")
@@ -73,7 +91,9 @@ def _with_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = {"state_key": F.lower(strip("state")), "season_key": F.lower(strip("season"))}
     first_id = F.min(RECORD_ID).alias(RECORD_ID)
     # Reduce the returns to their distinct spellings first, so that few names need tidying.
-    spellings = materialize(raw_records(spark, data_dir).groupBy("crop", "state", "season").agg(first_id))
+    spellings = materialize(
+        raw_records(spark, data_dir).groupBy("crop", "state", "season").agg(first_id)
+    )
     history = drop_incomplete(spellings, ["crop"]).withColumns(keys)
 
     def crop_lists(name: str, *by: str) -> DataFrame:
@@ -93,6 +113,10 @@ def _with_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .join(crop_lists("in_season", *keys), list(keys), "left")
         .join(crop_lists("in_state", "state_key"), "state_key", "left")
-        .select(*keys, level.alias("match_level"), F.coalesce("in_season", "in_state", fallback).alias("crops"))
+        .select(
+            *keys,
+            level.alias("match_level"),
+            F.coalesce("in_season", "in_state", fallback).alias("crops"),
+        )
     )
-    return salted_join(requests, candidates, list(keys), spread_by=["request_id"])
+    return Lookup.measured(candidates).join(requests, list(keys), spread_by="request_id")

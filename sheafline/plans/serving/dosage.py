@@ -28,17 +28,19 @@ def optimize_dosage(
 ) -> DataFrame:
     """Trace each 'optimize' request's yield over seven doses and recommend the lowest good one.
 
-    Pesticide follows a fifth of the change in fertilizer. Publishes the ``recommendations`` as JSON,
-    each with its baseline yield, recommended doses, a summary sentence and the curve.
+    Pesticide follows a fifth of the change in fertilizer. Publishes the ``recommendations`` as
+    JSON, each with its baseline yield, recommended doses, a summary sentence and the curve.
     """
     requests = farm_requests(spark, data_dir, "optimize", DOSAGE_DEFAULTS)
     change, predicted = F.col("change_pct"), F.col("predicted_yield")
     multiple = 1 + change / 100
-    trials = requests.withColumn("change_pct", F.explode(F.lit(list(DOSE_CHANGES_PCT)))).withColumns(
-        {
-            "fertilizer": F.greatest(F.col("fertilizer") * multiple, F.lit(0.0)),
-            "pesticide": F.greatest(F.col("pesticide") * (0.8 + 0.2 * multiple), F.lit(0.0)),
-        }
+    trials = (
+        requests.withColumn("change_pct", F.explode(F.lit(list(DOSE_CHANGES_PCT)))).withColumns(
+            {
+                "fertilizer": F.greatest(F.col("fertilizer") * multiple, F.lit(0.0)),
+                "pesticide": F.greatest(F.col("pesticide") * (0.8 + 0.2 * multiple), F.lit(0.0)),
+            }
+        )
     )
     curves = trials.select(
         "request_id",
@@ -53,11 +55,21 @@ def optimize_dosage(
     curves = curves.withColumn("peak", F.max(predicted).over(request)).withColumns(
         {
             "is_peak": change == F.min(F.when(predicted == peak, change)).over(request),
-            "chosen": F.zeroifnull(F.min(F.when(predicted >= NEARLY_BEST * peak, change)).over(request)),
+            "chosen": F.zeroifnull(
+                F.min(F.when(predicted >= NEARLY_BEST * peak, change)).over(request)
+            ),
         }
     )
-    advice = F.when(chosen < 0, "Optimize Dosage").when(chosen > 0, "Nutrient Boost").otherwise("Optimal Dosage")
-    curves = materialize(curves.withColumns({"is_recommended": change == chosen, "advice": advice}).drop(peak, chosen))
+    advice = (
+        F.when(chosen < 0, "Optimize Dosage")
+        .when(chosen > 0, "Nutrient Boost")
+        .otherwise("Optimal Dosage")
+    )
+    curves = materialize(
+        curves.withColumns({"is_recommended": change == chosen, "advice": advice}).drop(
+            peak, chosen
+        )
+    )
     Outputs(spark, output_dir).json_lines("recommendations", _recommendations(curves))
     return curves
 
@@ -65,8 +77,8 @@ def optimize_dosage(
 def _recommendations(curves: DataFrame) -> DataFrame:
     point = F.struct(*(name for name in curves.columns if name not in ("request_id", "advice")))
     sentence = (
-        "format_string('%s: apply %,.0f kg of fertilizer (%+d%%) for a predicted %.2f t/ha.', advice,"
-        " recommended.fertilizer_kg, recommended.change_pct, recommended.predicted_yield)"
+        "format_string('%s: apply %,.0f kg of fertilizer (%+d%%) for a predicted %.2f t/ha.',"
+        " advice, recommended.fertilizer_kg, recommended.change_pct, recommended.predicted_yield)"
     )
     return (
         curves.groupBy("request_id", "advice")

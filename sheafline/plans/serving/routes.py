@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sheafline.operators.graphs.paths import cheapest_paths
-from sheafline.operators.joins import salted_join
+from sheafline.operators.joins import Lookup
 from sheafline.sources.tables import read_table
 
 
@@ -11,7 +11,9 @@ def least_cost_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cheapest path over the road graph, and its cost, for every requested route."""
     roads = read_table(spark, data_dir, "route_edges").toDF("source", "target", "weight")
     routes = read_table(spark, data_dir, "route_requests").toDF("route_id", "start", "goal")
-    found = salted_join(routes, cheapest_paths(roads, routes), ["start", "goal"], ["route_id"], "left")
+    found = Lookup.measured(cheapest_paths(roads, routes)).join(
+        routes, ["start", "goal"], "route_id", "left"
+    )
     return found.selectExpr(
         "route_id",
         "start AS start_node",

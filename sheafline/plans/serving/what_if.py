@@ -30,7 +30,7 @@ _FARM = ("crop", "state", "season", "area")
 
 
 class ResponseCurve(NamedTuple):
-    """A rule of thumb, in SQL, for the ``factor`` on a yield as an input ``x`` goes from low to high."""
+    """A rule of thumb, in SQL, for the ``factor`` on a yield as an input ``x`` varies."""
 
     points: int
     low: str
@@ -39,9 +39,10 @@ class ResponseCurve(NamedTuple):
     applies: str = "true"
 
     def trace(self) -> Column:
-        """An answer's list of ``x``, ``factor`` and ``projected_yield``; null if it does not apply."""
+        """An answer's list of ``x``, ``factor`` and ``projected_yield``; null unless it applies."""
         last = self.points - 1
-        xs = f"transform(sequence(0, {last}), i -> {self.low} + ({self.high} - {self.low}) * i / {last})"
+        x = f"{self.low} + ({self.high} - {self.low}) * i / {last}"
+        xs = f"transform(sequence(0, {last}), i -> {x})"
         projection = f"greatest({LOWEST_PROJECTION}, predicted_yield * ({self.factor}))"
         point = f"named_struct('x', x, 'factor', {self.factor}, 'projected_yield', {projection})"
         return F.expr(f"if({self.applies}, transform({xs}, x -> {point}), NULL)")
@@ -77,7 +78,9 @@ def predict_yield_requests(
 
     Publishes the ``answers`` as JSON, with the inputs, the tips' advice and a rainfall sensitivity.
     """
-    answers = answer(farm_requests(spark, data_dir, "predict"), serving_forest(spark, data_dir, store_dir))
+    answers = answer(
+        farm_requests(spark, data_dir, "predict"), serving_forest(spark, data_dir, store_dir)
+    )
     answers = materialize(answers).withColumns(_doses_per_hectare())
     answers = answers.withColumns({topic: choose_tip(topic) for topic in TIPS})
     figures = ["predicted_yield", "production", "zone_id"]
@@ -90,13 +93,22 @@ def predict_yield_requests(
     )
     Outputs(spark, output_dir).json_lines("answers", documents)
     titled = answers.withColumns({topic: F.col(topic)["title"] for topic in TIPS})
-    return titled.select("request_id", *_FARM, *figures, "rain_tip", "fertilizer_per_ha", "nutrient_tip", "yield_tip")
+    return titled.select(
+        "request_id", *_FARM, *figures, "rain_tip", "fertilizer_per_ha", "nutrient_tip", "yield_tip"
+    )
 
 
-def sensitivity_curves(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def sensitivity_curves(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Draw rainfall and fertilizer response curves around the yield of every 'predict' request."""
-    answers = answer(farm_requests(spark, data_dir, "predict"), serving_forest(spark, data_dir, store_dir))
-    traces = [F.struct(F.lit(name).alias("curve"), c.trace().alias("points")) for name, c in RESPONSE_CURVES.items()]
+    answers = answer(
+        farm_requests(spark, data_dir, "predict"), serving_forest(spark, data_dir, store_dir)
+    )
+    traces = [
+        F.struct(F.lit(name).alias("curve"), c.trace().alias("points"))
+        for name, c in RESPONSE_CURVES.items()
+    ]
     curves = answers.select("request_id", "predicted_yield", F.inline(F.array(*traces)))
     return curves.selectExpr("*", "posexplode(points) AS (point_no, point)").selectExpr(
         "request_id",
@@ -114,10 +126,12 @@ def advisory_reports(
 ) -> DataFrame:
     """Write a report for every 'advisory' request: intensities, yield with its band, and soil zone.
 
-    Reports are stamped with the time of their request, so a rerun gives the same ones. Publishes the
-    ``reports`` as nested JSON, with recommended actions.
+    Reports are stamped with the time of their request, so a rerun gives the same ones. Publishes
+    the ``reports`` as nested JSON, with recommended actions.
     """
-    requests, forest = farm_requests(spark, data_dir, "advisory"), serving_forest(spark, data_dir, store_dir)
+    requests, forest = farm_requests(spark, data_dir, "advisory"), serving_forest(
+        spark, data_dir, store_dir
+    )
     second = F.unix_seconds("received_at")
     in_utc = F.timestamp_add("SECOND", second, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
     reports = with_band(materialize(with_quote(requests, forest, REPORT_FLOOR))).withColumns(
@@ -134,7 +148,9 @@ def advisory_reports(
         *heading,
         F.struct(*INPUTS, *INTENSITIES).alias("farm_parameters"),
         F.struct(*figures).alias("predictions"),
-        F.struct("soil_zone", _recommended_actions().alias("recommended_actions")).alias("advisory"),
+        F.struct("soil_zone", _recommended_actions().alias("recommended_actions")).alias(
+            "advisory"
+        ),
     )
     Outputs(spark, output_dir).json_lines("reports", documents)
     return reports.select(*heading, *_FARM, *INTENSITIES, *figures, "soil_zone")
@@ -142,16 +158,24 @@ def advisory_reports(
 
 def answer(requests: DataFrame, forest: Forest) -> DataFrame:
     """Add yield, harvest and ``zone_id`` to completed requests, in a batch or a stream."""
-    return with_quote(requests, forest, ANSWER_FLOOR).withColumn("zone_id", SCORING_RULE.zone(ZONE_IDS))
+    return with_quote(requests, forest, ANSWER_FLOOR).withColumn(
+        "zone_id", SCORING_RULE.zone(ZONE_IDS)
+    )
 
 
 def _doses_per_hectare() -> dict[str, Column]:
-    return {f"{name}_per_ha": per_unit(F.col(name), F.col("area")) for name in ("fertilizer", "pesticide")}
+    return {
+        f"{name}_per_ha": per_unit(F.col(name), F.col("area"))
+        for name in ("fertilizer", "pesticide")
+    }
 
 
 def _recommended_actions() -> Column:
     return F.array(
         F.format_string("Keep the soil's organic carbon over 0.75%% where %s is grown.", "crop"),
-        F.format_string("Give half of the %.1f kg/ha of fertilizer at sowing and half later.", "fertilizer_per_ha"),
+        F.format_string(
+            "Give half of the %.1f kg/ha of fertilizer at sowing and half later.",
+            "fertilizer_per_ha",
+        ),
         F.lit("While the crop flowers, check the moisture of the soil 30 cm down."),
     )

@@ -5,7 +5,7 @@ from importlib import resources
 
 
 def statement_of(job: Callable) -> str | None:
-    """The ``.sql`` file named after the job, with the shared views in front; None if it has none."""
+    """The ``.sql`` file named after the job, with the shared views in front; None without one."""
     own = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
     return with_record_views(own.read_text("utf-8")) if own.is_file() else None
 

@@ -20,7 +20,9 @@ NOTABLE_LOADING = 0.3
 _NEGLIGIBLE_ERROR = 1e-12
 
 
-def principal_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def principal_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Decompose the five measures: variance shares, loadings, drivers and how many to keep.
 
     Saves the ``model`` with its medians and scaling, and publishes ``summary.json``, which adds the
@@ -32,7 +34,14 @@ def principal_components(spark: SparkSession, data_dir: str, output_dir: str | N
     components = local_frame(
         spark,
         [
-            (number, *share, loadings, *_interpret(loadings), bool(share[0] >= 1 or number == 1), *needed)
+            (
+                number,
+                *share,
+                loadings,
+                *_interpret(loadings),
+                bool(share[0] >= 1 or number == 1),
+                *needed,
+            )
             for number, (share, loadings) in enumerate(zip(shares, model.loadings), start=1)
         ],
         "component int, eigenvalue double, variance_ratio double, cumulative_ratio double, "
@@ -59,7 +68,9 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     records = tidy_records(spark, data_dir)
     first, second, *dropped = _decompose(records)[0].scores()
     residual = sum(score**2 for score in dropped) / len(MEASURES)
-    return records.select(RECORD_ID, first.alias("pc1"), second.alias("pc2"), residual.alias("residual_mse"))
+    return records.select(
+        RECORD_ID, first.alias("pc1"), second.alias("pc2"), residual.alias("residual_mse")
+    )
 
 
 def pca_reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +93,7 @@ def _decompose(records: DataFrame) -> tuple[PrincipalComponents, np.ndarray]:
 
 
 def _interpret(loadings: np.ndarray) -> tuple[str, str | None]:
-    """The measure that drives a component, and the one with the lowest loading if that is notable."""
+    """The measure that drives a component, and the one of lowest loading if that is notable."""
     counterweight = MEASURES[loadings.argmin()] if abs(loadings.min()) > NOTABLE_LOADING else None
     return MEASURES[np.abs(loadings).argmax()], counterweight
 
@@ -92,9 +103,13 @@ def _reconstruction_errors(model: PrincipalComponents) -> dict[int, float]:
     return {kept: 0.0 if error < _NEGLIGIBLE_ERROR else error for kept, error in errors.items()}
 
 
-def _regression_check(model: PrincipalComponents, covariance: np.ndarray) -> dict[str, float | None]:
+def _regression_check(
+    model: PrincipalComponents, covariance: np.ndarray
+) -> dict[str, float | None]:
     """Yield is the last measure; it is the target here and takes no part in the components."""
-    inputs = PrincipalComponents.of(Scaler(model.scaler.scalings[:-1]), covariance[:-1, :-1], model.row_count)
+    inputs = PrincipalComponents.of(
+        Scaler(model.scaler.scalings[:-1]), covariance[:-1, :-1], model.row_count
+    )
     return {
         "r2_all": explained_share(covariance, inputs.components),
         "r2_two_components": explained_share(covariance, inputs.components[:KEPT_COMPONENTS]),

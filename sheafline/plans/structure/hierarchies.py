@@ -20,7 +20,7 @@ from sheafline.operators.ordering import with_position
 from sheafline.operators.scaling import Scaler, fill_gaps, fit_filled_standard, fit_standard
 from sheafline.operators.silhouette import silhouettes
 from sheafline.plans.records import clean_records, standardised_points, tidy_records
-from sheafline.plans.structure.segments import CLUSTER_COUNTS
+from sheafline.plans.structure.personas import CLUSTER_COUNTS
 from sheafline.sources.outputs import Outputs
 from sheafline.sources.storage import materialize
 
@@ -28,16 +28,20 @@ from sheafline.sources.storage import materialize
 WARD_LEAVES = 512
 
 
-def hierarchical_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hierarchical_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build a Ward hierarchy over all returns, cut it at 2 to 7 clusters, and choose the best cut.
 
     The returns are first grouped into micro-clusters, whose exact sizes and means are then merged.
-    Publishes the ``merges`` as CSV, and ``summary.json`` with each linkage's cophenetic correlation,
-    each cut's silhouette and the profile of the best cut.
+    Publishes the ``merges`` as CSV, and ``summary.json`` with each linkage's cophenetic
+    correlation, each cut's silhouette and the profile of the best cut.
     """
     records, outputs = tidy_records(spark, data_dir), Outputs(spark, output_dir)
     scaler = fit_filled_standard(records, NUMERIC_FEATURES)
-    filled = fill_gaps(records.select(RECORD_ID, *NUMERIC_FEATURES), {s.column: s.fill for s in scaler.scalings})
+    filled = fill_gaps(
+        records.select(RECORD_ID, *NUMERIC_FEATURES), {s.column: s.fill for s in scaler.scalings}
+    )
     with packed_blocks(records, RECORD_ID, scaler.point(), records.count()) as blocks:
         model = CentreModel(scaler, condense(blocks, WARD_LEAVES)["centre"].copy())
         placed = materialize(spread(filled, RECORD_ID).withColumn("leaf", model.cluster()))
@@ -47,7 +51,9 @@ def hierarchical_clusters(spark: SparkSession, data_dir: str, output_dir: str |
         cuts[leaves] = np.column_stack([trees["ward"].cut(count) for count in CLUSTER_COUNTS])
         scores = _score_cuts(blocks, model.centres, cuts)
     best = max(CLUSTER_COUNTS, key=lambda count: scores[count] or 0.0)
-    clustered = placed.withColumn("cuts", constant_array((cuts + 1).tolist(), "array<int>")[F.col("leaf")])
+    clustered = placed.withColumn(
+        "cuts", constant_array((cuts + 1).tolist(), "array<int>")[F.col("leaf")]
+    )
     clustered = clustered.withColumns(
         {"best_k": F.lit(best), "cluster_id": F.col("cuts")[CLUSTER_COUNTS.index(best)]}
     )
@@ -55,7 +61,9 @@ def hierarchical_clusters(spark: SparkSession, data_dir: str, output_dir: str |
     outputs.report(
         "summary",
         {
-            "cophenetic_correlations": {name: tree.cophenetic_correlation() for name, tree in trees.items()},
+            "cophenetic_correlations": {
+                name: tree.cophenetic_correlation() for name, tree in trees.items()
+            },
             "silhouettes": scores,
             "best_k": best,
             "profile": as_dicts(cluster_profiles(clustered, "cluster_id", NUMERIC_FEATURES)),
@@ -80,12 +88,16 @@ def profile_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     profiles = _growing_profiles(spark, data_dir)
     listed = constant_array(
-        (profile.asDict() for profile in profiles), "struct<state: string, season: string, point: array<double>>"
+        (profile.asDict() for profile in profiles),
+        "struct<state: string, season: string, point: array<double>>",
     )
     pairs = spark.range(len(profiles)).select(
-        listed[F.col("id")].alias("a"), F.explode(F.slice(listed, F.col("id") + 2, len(profiles))).alias("b")
+        listed[F.col("id")].alias("a"),
+        F.explode(F.slice(listed, F.col("id") + 2, len(profiles))).alias("b"),
+    )
+    squares = (
+        f"pow(a.point[{axis}] - b.point[{axis}], 2)" for axis in range(len(NUMERIC_FEATURES))
     )
-    squares = (f"pow(a.point[{axis}] - b.point[{axis}], 2)" for axis in range(len(NUMERIC_FEATURES)))
     return pairs.selectExpr(
         "a.state AS state_a",
         "a.season AS season_a",
@@ -96,7 +108,7 @@ def profile_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linkage_merges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dendrograms of the growing profiles under ward, complete, average and single linkage."""
+    """Build the growing profiles' dendrograms under ward, complete, average and single linkage."""
     return _merge_table(spark, _profile_dendrograms(spark, data_dir), "int")
 
 
@@ -120,14 +132,21 @@ def _growing_profiles(spark: SparkSession, data_dir: str) -> list[Row]:
 def _profile_dendrograms(spark: SparkSession, data_dir: str) -> dict[str, Dendrogram]:
     points = [profile.point for profile in _growing_profiles(spark, data_dir)]
     points = np.reshape(points, (-1, len(NUMERIC_FEATURES)))
-    return {linkage: Dendrogram.build(points, np.ones(len(points)), linkage) for linkage in LINKAGES}
+    return {
+        linkage: Dendrogram.build(points, np.ones(len(points)), linkage) for linkage in LINKAGES
+    }
 
 
 def _merge_table(spark: SparkSession, trees: dict[str, Dendrogram], count_type: str) -> DataFrame:
     return local_frame(
         spark,
-        [(name, at, *merge) for name, tree in trees.items() for at, merge in enumerate(tree.merges)],
-        f"linkage string, merge_no int, left_id int, right_id int, height double, point_count {count_type}",
+        [
+            (name, at, *merge)
+            for name, tree in trees.items()
+            for at, merge in enumerate(tree.merges)
+        ],
+        "linkage string, merge_no int, left_id int, right_id int, height double, "
+        f"point_count {count_type}",
     )
 
 

@@ -1,35 +1,21 @@
-"""Flat segmentations of the returns: by rules, by k-means and by density."""
+"""Flat segmentations of the returns: by rules and by density."""
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafline.columns import MEASURES, NUMBERS, NUMERIC_FEATURES, RECORD_ID, TARGET
+from sheafline.columns import MEASURES, NUMBERS, NUMERIC_FEATURES, RECORD_ID
 from sheafline.functions.agronomy import ADVISORY_RULE, PERSONA_RULE, SCORING_RULE, VIEW_RULE, ZONES
-from sheafline.functions.constants import constant_array
-from sheafline.models.kmeans import CentreModel, Clustering, fit_kmeans, mean_silhouettes
-from sheafline.operators.bounded import as_dicts, local_frame
+from sheafline.operators.bounded import local_frame
 from sheafline.operators.encoding import fit_one_hot_space
 from sheafline.operators.groups import cluster_profiles
 from sheafline.operators.matrices import packed_blocks
 from sheafline.operators.neighbours.linking import NOISE, dbscan
-from sheafline.operators.neighbours.metric import Metric
-from sheafline.operators.scaling import Scaler
 from sheafline.operators.silhouette import silhouettes
 from sheafline.plans.records import clean_records, standardised_points
 from sheafline.sources.outputs import Outputs
-from sheafline.sources.saved_models import save_model
 from sheafline.sources.storage import materialize
 
-CLUSTER_COUNTS = range(2, 8)
-
-# The names of the three k-means zones, from the highest mean yield to the lowest.
-PERSONAS = (
-    "High-Yield Intensive Agro-Zone",
-    "Rainfed Balanced Agro-Zone",
-    "Arid / Moisture-Deficit Agro-Zone",
-)
-
 DENSITY_RADIUS = 1.0
 DENSITY_MIN_POINTS = 10
 
@@ -60,71 +46,38 @@ def zone_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
         return local_frame(spark, [("all", 0, None)], schema)
     point = space.point(SCORING_RULE.zone(range(len(ZONES))))
     with packed_blocks(records, RECORD_ID, point, space.row_count) as blocks:
-        (scores,) = silhouettes(blocks, lambda block: (block[:, :-1], block[:, -1:].astype(np.int64)))
-    zones = [(ZONES[zone], scores.sizes[zone], scores.mean(zone)) for zone in np.flatnonzero(scores.sizes)]
-    return local_frame(spark, [*zones, ("all", space.row_count, scores.mean())], schema)
-
-
-def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare k-means on the standardised measures for 2 to 7 clusters, by inertia and silhouette."""
-    return _sweep(clean_records(spark, data_dir))[2]
-
-
-def kmeans_personas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Segment the clean returns into three zones by k-means, named by their rank in mean yield.
-
-    Saves the ``model`` and publishes ``summary.json`` with the zones' profiles and the sweep.
-    """
-    records, outputs = clean_records(spark, data_dir), Outputs(spark, output_dir)
-    scaler, fits, sweep = _sweep(records)
-    fit = fits[len(PERSONAS)]
-    means = scaler.unscale(fit.means)
-    by_yield = np.argsort(-means[:, MEASURES.index(TARGET)], kind="stable")
-    model = CentreModel(scaler, fit.centres[by_yield])
-    personas = [
-        {
-            "persona": persona,
-            "record_count": int(fit.sizes[cluster]),
-            "record_pct": 100 * fit.sizes[cluster] / fit.sizes.sum(),
-            "means": dict(zip(MEASURES, means[cluster])),
-        }
-        for persona, cluster in zip(PERSONAS, by_yield)
+        (scores,) = silhouettes(
+            blocks, lambda block: (block[:, :-1], block[:, -1:].astype(np.int64))
+        )
+    zones = [
+        (ZONES[zone], scores.sizes[zone], scores.mean(zone))
+        for zone in np.flatnonzero(scores.sizes)
     ]
-    save_model(spark, model, outputs.path("model"))
-    outputs.report("summary", {"personas": personas, "sweep": as_dicts(sweep.drop("centres"))})
-    return records.select(RECORD_ID, (model.cluster() + 1).alias("cluster_id")).withColumn(
-        "persona", F.element_at(constant_array(PERSONAS, "string"), F.col("cluster_id"))
-    )
+    return local_frame(spark, [*zones, ("all", space.row_count, scores.mean())], schema)
 
 
-def density_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def density_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find dense groups among all returns by DBSCAN, and mark isolated returns as noise (-1).
 
     Publishes ``cluster_sizes`` as CSV, and the parameters and counts in ``summary.json``.
     """
     points = standardised_points(spark, data_dir, NUMERIC_FEATURES)
-    clusters = dbscan(points, Metric(len(NUMERIC_FEATURES)), DENSITY_RADIUS, DENSITY_MIN_POINTS)
-    clusters, outputs = materialize(clusters.withColumnRenamed("id", RECORD_ID)), Outputs(spark, output_dir)
+    clusters = dbscan(points, len(NUMERIC_FEATURES), DENSITY_RADIUS, DENSITY_MIN_POINTS)
+    clusters, outputs = materialize(clusters.withColumnRenamed("id", RECORD_ID)), Outputs(
+        spark, output_dir
+    )
     counts = clusters.selectExpr(
         "max(cluster_id) + 1 AS cluster_count",
         f"count_if(cluster_id = {NOISE}) AS noise_count",
         f"100 * avg(int(cluster_id = {NOISE})) AS noise_pct",
     )
-    outputs.csv("cluster_sizes", clusters.groupBy("cluster_id").agg(F.count("*").alias("record_count")))
+    outputs.csv(
+        "cluster_sizes", clusters.groupBy("cluster_id").agg(F.count("*").alias("record_count"))
+    )
     outputs.report(
-        "summary", {"radius": DENSITY_RADIUS, "min_points": DENSITY_MIN_POINTS, **counts.first().asDict()}
+        "summary",
+        {"radius": DENSITY_RADIUS, "min_points": DENSITY_MIN_POINTS, **counts.first().asDict()},
     )
     return clusters
-
-
-def _sweep(records: DataFrame) -> tuple[Scaler, dict[int, Clustering], DataFrame]:
-    space = fit_one_hot_space(records, MEASURES)
-    with packed_blocks(records, RECORD_ID, space.point(), space.row_count) as blocks:
-        fits = fit_kmeans(blocks, CLUSTER_COUNTS)
-        scores = mean_silhouettes(blocks, fits)
-    table = local_frame(
-        records.sparkSession,
-        [(k, fit.centres.tolist(), fit.inertia, scores[k]) for k, fit in fits.items() if len(fit.centres) == k],
-        "k int, centres array<array<double>>, inertia double, silhouette double",
-    )
-    return space.scaler, fits, table

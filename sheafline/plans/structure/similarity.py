@@ -35,8 +35,10 @@ def approx_nearest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def k_distance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the sorted tenth-neighbour distances; their knee suggests the density clustering radius."""
+    """Give the sorted tenth-neighbour distances; their knee suggests the radius for DBSCAN."""
     points = standardised_points(spark, data_dir, NUMERIC_FEATURES)
-    distances = materialize(kth_distances(points, Metric(len(NUMERIC_FEATURES)), DENSITY_MIN_POINTS))
+    distances = materialize(
+        kth_distances(points, Metric(len(NUMERIC_FEATURES)), DENSITY_MIN_POINTS)
+    )
     curve = with_position(distances, ["distance", "id"], "place", start=1)
     return curve.selectExpr("place", "distance AS k_distance")

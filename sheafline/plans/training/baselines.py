@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sheafline.columns import RECORD_ID, TARGET
 from sheafline.operators.bounded import local_frame
-from sheafline.operators.joins import salted_join
+from sheafline.operators.joins import Lookup
 from sheafline.operators.metrics import class_scores, probability_scores, regression_scores
 from sheafline.operators.sampling import held_out_rows, training_rows
 from sheafline.plans.records import labelled_records, split_records
@@ -18,12 +18,16 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     overall_mean = training_rows(records).agg(F.avg(TARGET)).first()[0]
     guessed = _guess_crop_means(records, TARGET, overall_mean)
     scores = regression_scores(guessed, TARGET, {"baseline": F.col("guess")})
-    return local_frame(spark, scores.values(), "test_rows bigint, r2 double, mse double, rmse double, mae double")
+    return local_frame(
+        spark, scores.values(), "test_rows bigint, r2 double, mse double, rmse double, mae double"
+    )
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the crops' training shares of high yields by accuracy, exact ROC AUC and log loss."""
-    return probability_scores(_guess_high_yield(spark, data_dir)).withColumnRenamed("rows", "test_rows")
+    return probability_scores(_guess_high_yield(spark, data_dir)).withColumnRenamed(
+        "rows", "test_rows"
+    )
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,5 +43,5 @@ def _guess_high_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def _guess_crop_means(records: DataFrame, column: str, unseen: float | None) -> DataFrame:
     """The held-out returns with a ``guess``: the column's training mean for their crop."""
     means = training_rows(records).groupBy("crop").agg(F.avg(column).alias("guess"))
-    guessed = salted_join(held_out_rows(records), means, ["crop"], [RECORD_ID], "left")
+    guessed = Lookup.measured(means).join(held_out_rows(records), ["crop"], RECORD_ID, "left")
     return guessed.withColumn("guess", F.coalesce("guess", F.lit(unseen)))

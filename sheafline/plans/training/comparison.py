@@ -1,4 +1,4 @@
-"""The whole way from raw returns to the serving model, with the alternatives it is measured against."""
+"""From raw returns to the serving model, measured against its alternatives."""
 
 from functools import partial
 
@@ -48,7 +48,9 @@ def train_and_compare_regressors(
     scores, _ = concurrently(
         spark,
         lambda: regression_scores(spread(held_out_rows(records), RECORD_ID), TARGET, predictions),
-        lambda: save_model(spark, fits[CHAMPION][0], serving_forest_path(spark, data_dir, store_dir)),
+        lambda: save_model(
+            spark, fits[CHAMPION][0], serving_forest_path(spark, data_dir, store_dir)
+        ),
     )
     comparison = local_frame(
         spark,

@@ -7,24 +7,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from sheafline.columns import CATEGORIES, NUMBERS, NUMERIC_FEATURES, RECORD_ID, TARGET, VALUES
-from sheafline.models.classifiers import fit_logistic, fit_neural_net
 from sheafline.models.kernel_svm import fit_kernel_svm
 from sheafline.models.kmeans import fit_kmeans, mean_silhouettes
 from sheafline.models.linear import LinearModel, LinearProblem, fit_linear
+from sheafline.models.logistic import fit_logistic
 from sheafline.models.nearest_vote import fit_nearest_vote
+from sheafline.models.neural_net import fit_neural_net
 from sheafline.operators.bounded import local_frame
 from sheafline.operators.encoding import FeatureSpace, fit_standardised_space
 from sheafline.operators.matrices import packed_blocks
 from sheafline.operators.metrics import accuracy, regression_scores
 from sheafline.operators.quantiles import exact_medians
-from sheafline.operators.sampling import held_out_rows, training_rows
+from sheafline.operators.sampling import held_out_rows, stored_with_split, training_rows
 from sheafline.operators.scaling import column_moments, fill_gaps
-from sheafline.plans.records import split_and_label, tidy_records
+from sheafline.plans.records import tidy_records, with_label
 from sheafline.plans.training.linear import LASSO_PENALTY
 from sheafline.plans.training.timing import timed
 from sheafline.session import concurrently
 from sheafline.sources.outputs import Outputs
-from sheafline.sources.storage import materialize
 
 CLUSTERS = 3
 RIDGE_PENALTY = 1.0
@@ -48,19 +48,24 @@ class Trial(NamedTuple):
     run: Callable[[DataFrame, FeatureSpace], Outcome]
 
 
-def scaling_experiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scaling_experiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score seven models on raw and on standardised features, and publish the ``scores`` as CSV.
 
     All returns take part, with gaps filled by medians, and every model trains on the whole training
     side. A model's two runs share the cluster, so their times compare with each other.
     """
     records = tidy_records(spark, data_dir).select(RECORD_ID, *VALUES)
-    records = materialize(split_and_label(fill_gaps(records, exact_medians(records, NUMBERS)))[0])
+    filled = fill_gaps(records, exact_medians(records, NUMBERS))
+    records, _ = with_label(stored_with_split(filled, RECORD_ID))
     standardised = fit_standardised_space(training_rows(records), NUMERIC_FEATURES, CATEGORIES)
     spaces, rows = {False: standardised.unscaled(), True: standardised}, []
     for family, model, task, run in _trials():
         outcomes = concurrently(spark, *(partial(run, records, space) for space in spaces.values()))
-        rows += [(family, model, task, scaled, _METRICS[task], *o) for scaled, o in zip(spaces, outcomes)]
+        rows += [
+            (family, model, task, scaled, _METRICS[task], *o) for scaled, o in zip(spaces, outcomes)
+        ]
     scores = local_frame(
         spark,
         rows,
@@ -73,13 +78,30 @@ def scaling_experiment(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _trials() -> list[Trial]:
     return [
-        Trial("distance", "nearest neighbours", "classification", partial(_classify, fit_nearest_vote)),
+        Trial(
+            "distance",
+            "nearest neighbours",
+            "classification",
+            partial(_classify, fit_nearest_vote),
+        ),
         Trial("distance", "kernel svm", "classification", _classify_by_kernel),
-        Trial("gradient", "logistic regression", "classification", partial(_classify, fit_logistic)),
+        Trial(
+            "gradient", "logistic regression", "classification", partial(_classify, fit_logistic)
+        ),
         Trial("gradient", "neural net", "classification", partial(_classify, fit_neural_net)),
         Trial("distance", "k-means", "clustering", _cluster),
-        Trial("regularised", "ridge", "regression", partial(_regress, lambda p: p.ridge(RIDGE_PENALTY))),
-        Trial("regularised", "lasso", "regression", partial(_regress, lambda p: p.lasso(LASSO_PENALTY))),
+        Trial(
+            "regularised",
+            "ridge",
+            "regression",
+            partial(_regress, lambda p: p.ridge(RIDGE_PENALTY)),
+        ),
+        Trial(
+            "regularised",
+            "lasso",
+            "regression",
+            partial(_regress, lambda p: p.lasso(LASSO_PENALTY)),
+        ),
     ]
 
 
@@ -96,13 +118,17 @@ def _classify_by_kernel(records: DataFrame, space: FeatureSpace) -> Outcome:
 
 
 def _cluster(records: DataFrame, space: FeatureSpace) -> Outcome:
-    with packed_blocks(training_rows(records), RECORD_ID, space.point(), space.row_count) as compact:
+    with packed_blocks(
+        training_rows(records), RECORD_ID, space.point(), space.row_count
+    ) as compact:
         blocks = compact.viewed_through(space.expand)
         fits, seconds = timed(fit_kmeans, blocks, [CLUSTERS])
         return Outcome(mean_silhouettes(blocks, fits)[CLUSTERS], seconds)
 
 
-def _regress(solve: Callable[[LinearProblem], LinearModel], records: DataFrame, space: FeatureSpace) -> Outcome:
+def _regress(
+    solve: Callable[[LinearProblem], LinearModel], records: DataFrame, space: FeatureSpace
+) -> Outcome:
     model, seconds = timed(fit_linear, training_rows(records), RECORD_ID, space, TARGET, solve)
     scores = regression_scores(held_out_rows(records), TARGET, {"model": model.prediction()})
     return Outcome(scores["model"].r2, seconds)

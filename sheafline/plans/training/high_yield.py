@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.columns import CATEGORIES, NUMBERS, NUMERIC_FEATURES, RECORD_ID, TARGET
-from sheafline.models.classifiers import fit_logistic, fit_neural_net
 from sheafline.models.kernel_svm import fit_kernel_svm
+from sheafline.models.logistic import fit_logistic
 from sheafline.models.nearest_vote import fit_nearest_vote
+from sheafline.models.neural_net import fit_neural_net
 from sheafline.operators.bounded import as_dicts
 from sheafline.operators.encoding import FeatureSpace, fit_standardised_space
 from sheafline.operators.metrics import class_scores, probability_scores
-from sheafline.operators.sampling import held_out_rows, training_rows
+from sheafline.operators.sampling import held_out_rows, stored_with_split, training_rows
 from sheafline.operators.scaling import fit_filled_standard
 from sheafline.plans.exploration.shapes import rate_by_rainfall
-from sheafline.plans.records import labelled_records, split_and_label, tidy_records
+from sheafline.plans.records import labelled_records, tidy_records, with_label
 from sheafline.session import concurrently
 from sheafline.sources.outputs import Outputs
 from sheafline.sources.storage import materialize
@@ -23,16 +24,17 @@ from sheafline.sources.storage import materialize
 CLASS_NAMES = ("Standard Yield", "High Yield")
 
 
-def classify_high_yield(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def classify_high_yield(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Classify held-out returns by a logistic regression on their numeric features.
 
     Publishes the training side's ``rate_by_rainfall`` as CSV, and ``validation.json`` with the
     threshold, the training share of high yields, and overall and per-class scores.
     """
     records = tidy_records(spark, data_dir).select(RECORD_ID, *NUMBERS).dropna(subset=[TARGET])
-    records, threshold = split_and_label(records)
-    records, outputs = materialize(records), Outputs(spark, output_dir)
-    training = training_rows(records)
+    records, threshold = with_label(stored_with_split(records, RECORD_ID))
+    training, outputs = training_rows(records), Outputs(spark, output_dir)
     scaler, (count, high_share), _ = concurrently(
         spark,
         lambda: fit_filled_standard(training, NUMERIC_FEATURES),

@@ -8,7 +8,7 @@ from sheafline.operators.bounded import local_frame
 from sheafline.operators.cleaning import drop_incomplete
 from sheafline.operators.encoding import fit_one_hot_space, fit_standardised_space
 from sheafline.operators.metrics import regression_scores
-from sheafline.operators.sampling import held_out_rows, training_rows, with_split
+from sheafline.operators.sampling import held_out_rows, stored_with_split, training_rows
 from sheafline.plans.records import raw_records, split_records
 from sheafline.sources.outputs import Outputs
 from sheafline.sources.saved_models import save_model
@@ -23,7 +23,8 @@ def fit_multilinear_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The fit runs on standardised inputs for accuracy, and is converted back to their own units.
     """
-    records = with_split(drop_incomplete(raw_records(spark, data_dir), MEASURES), RECORD_ID)
+    measures = raw_records(spark, data_dir).select(RECORD_ID, *MEASURES)
+    records = stored_with_split(drop_incomplete(measures, MEASURES), RECORD_ID)
     space = fit_one_hot_space(training_rows(records), FARM_INPUTS)
     with linear_problem(training_rows(records), RECORD_ID, space, TARGET) as problem:
         model = problem.least_squares()
@@ -33,7 +34,15 @@ def fit_multilinear_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     intercept = model.intercept - sum(slopes[s.column] * s.centre for s in scalings)
     sample = intercept + sum(slopes[name] * value for name, value in SAMPLE_FARM.items())
     errors = test.mse, test.rmse, test.mae, test.r2
-    figures = ["intercept", *(f"coef_{name}" for name in slopes), "mse", "rmse", "mae", "r2", "sample_prediction"]
+    figures = [
+        "intercept",
+        *(f"coef_{name}" for name in slopes),
+        "mse",
+        "rmse",
+        "mae",
+        "r2",
+        "sample_prediction",
+    ]
     return local_frame(
         spark,
         [(space.row_count, test.rows, intercept, *slopes.values(), *errors, sample)],
@@ -41,7 +50,9 @@ def fit_multilinear_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_linear_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_linear_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare least squares with ridge regression tuned by leave-one-out error.
 
     Publishes the ``comparison`` as CSV and saves the ``ridge_model`` with its preprocessing.
@@ -64,7 +75,7 @@ def compare_linear_models(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def ridge_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact leave-one-out error of ridge regression for twenty penalties, to choose one."""
+    """Give the exact leave-one-out error of ridge regression for each of twenty penalties."""
     training = training_rows(split_records(spark, data_dir))
     space = fit_one_hot_space(training, NUMERIC_FEATURES, CATEGORIES)
     with linear_problem(training, RECORD_ID, space, TARGET) as problem:
@@ -86,6 +97,9 @@ def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = model.coefficients.tolist()
     return local_frame(
         spark,
-        [(name, weight, model.intercept, weight != 0) for name, weight in zip(space.names, weights)],
+        [
+            (name, weight, model.intercept, weight != 0)
+            for name, weight in zip(space.names, weights)
+        ],
         "feature string, coefficient double, intercept double, is_selected boolean",
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.columns import CATEGORIES, NUMERIC_FEATURES, RECORD_ID, TARGET
+from sheafline.models.trees.examples import TreeSettings
 from sheafline.models.trees.forest import Forest
-from sheafline.models.trees.growth import TreeSettings, grow_forest
+from sheafline.models.trees.growth import grow_forest
 from sheafline.models.trees.splits import SplitCandidates
 from sheafline.operators.bounded import local_frame, spread
 from sheafline.operators.metrics import regression_scores
@@ -46,12 +47,16 @@ def train_yield_forest(
     return predictions
 
 
-def forest_feature_importances(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def forest_feature_importances(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Rank the features by their share of the squared error that the serving forest removes."""
     return _ranked_importances(spark, serving_forest(spark, data_dir, store_dir))
 
 
-def tree_depth_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tree_depth_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compare regression trees of four depths by test error, and keep the best.
 
     A shallower tree is the top of a deeper one, so only the deepest is grown. Publishes the
@@ -74,8 +79,8 @@ def tree_depth_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def fit_trees(training: DataFrame, settings: TreeSettings) -> Forest:
     """Grow trees that predict yield from the numeric features and all category levels."""
-    candidates = SplitCandidates.fit(training, NUMERIC_FEATURES, CATEGORIES)
-    return grow_forest(training, RECORD_ID, candidates, TARGET, settings)
+    candidates = SplitCandidates.fit(training, NUMERIC_FEATURES, CATEGORIES, TARGET)
+    return grow_forest(training, RECORD_ID, candidates, settings)
 
 
 def serving_forest_path(spark: SparkSession, data_dir: str, store_dir: str | None) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.functions.text import strip
-from sheafline.operators.joins import salted_join
+from sheafline.operators.joins import Lookup
 from sheafline.sources.storage import materialize
 
 # A comma, then a field: either quoted, with doubled quotes inside, or running to the next comma.
@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     lines = materialize(lines)
     firsts = lines.where("piece = 0").groupBy("file_id").agg(F.min("arrival").alias("first"))
-    return salted_join(lines, firsts, ["file_id"], spread_by=["arrival"]).selectExpr(
+    return Lookup.measured(firsts).join(lines, ["file_id"], spread_by="arrival").selectExpr(
         "file_id", "if(arrival = first, 1, arrival + 2) AS line_no", "line_text"
     )
 
@@ -43,18 +43,27 @@ def fields_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     A field is null if its file has no header or lacks the name, or if its line has more or fewer
     fields than the header.
     """
-    titles = F.transform(_split(F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK))), lambda f: strip(_unquote(f)))
+    titles = F.transform(
+        _split(F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK))), lambda f: strip(_unquote(f))
+    )
     headers = lines.where("line_no = 1").select("file_id", titles.alias("titles"))
     layouts = headers.select(
         "file_id",
         F.array_size("titles").alias("width"),
-        F.array(*(F.array_position("titles", name).cast("int") - 1 for name in names)).alias("positions"),
+        F.array(*(F.array_position("titles", name).cast("int") - 1 for name in names)).alias(
+            "positions"
+        ),
+    )
+    records = Lookup.measured(layouts).join(
+        lines.where("line_no > 1"), ["file_id"], "line_no", "left"
     )
-    records = salted_join(lines.where("line_no > 1"), layouts, ["file_id"], ["line_no"], "left")
     records = records.withColumn("fields", _split(F.col("line_text")))
     fits = F.array_size("fields") == F.col("width")
     picked = records.select(
-        [F.when(fits, F.get("fields", F.col("positions")[at])).alias(name) for at, name in enumerate(names)]
+        [
+            F.when(fits, F.get("fields", F.col("positions")[at])).alias(name)
+            for at, name in enumerate(names)
+        ]
     )
     return picked.select([_unquote(F.col(name)).alias(name) for name in names])
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheafline import __version__
 from sheafline.sources.storage import fingerprint, shared_folder, write_text
 from sheafline.sources.tables import table_path
 
@@ -65,5 +66,5 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     """
     if store_dir is None:
         state = fingerprint(spark, table_path(data_dir, "crop_records"))
-        store_dir = f"{shared_folder(spark)}/sheafline/stores/{state}"
+        store_dir = f"{shared_folder(spark)}/sheafline/stores/{__version__}-{state}"
     return Outputs(spark, store_dir)

@@ -1,9 +1,9 @@
 """Saving fitted models, with their preprocessing, as Parquet tables.
 
 A model is a dataclass whose fields are arrays, plain values, other such dataclasses or tuples of
-them. Its table holds one row per array or value, named by its path, such as ``space.scaler.centre``.
-Values are stored as JSON and arrays in the ``.npy`` format. Nothing is pickled, so loading a model
-runs no code.
+them. Its table holds one row per array or value, named by its path, such as
+``space.scaler.centre``. Values are stored as JSON and arrays in the ``.npy`` format. Nothing is
+pickled, so loading a model runs no code.
 """
 
 import dataclasses

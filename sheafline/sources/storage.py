@@ -2,6 +2,7 @@
 
 import hashlib
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -33,6 +34,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a new Parquet table in the shared folder, removed at exit.
+
+    It takes longer to write than a checkpoint, but Spark knows its real size. A checkpoint inherits
+    the estimate of its plan, which a loop with a self-join squares at every step.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/sheafline/scratch/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached for the passes made inside the block, and no longer."""
@@ -55,14 +70,6 @@ def is_committed(spark: SparkSession, table: str) -> bool:
     return file_system.exists(marker)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries of a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short name for the present state of a file or folder, from its metadata alone."""
     file_system, location = _locate(spark, path)

@@ -18,7 +18,9 @@ from sheafline.sources.tables import stream_table
 from sheafline.streaming.sinks import append_all, upsert_all
 
 
-def stream_clean_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_clean_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean returns as they arrive and append them to ``clean_records``.
 
     Publishes the number of rows that this run read and dropped in ``cleaning.json``.
@@ -31,7 +33,9 @@ def stream_clean_records(spark: SparkSession, data_dir: str, output_dir: str | N
     return table
 
 
-def stream_yield_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_yield_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the ``totals`` per crop, state and season current as returns arrive."""
     keys = ("crop", "state", "season")
     clean = drop_incomplete(stream_table(spark, data_dir, "crop_records"), VALUES)

@@ -22,7 +22,9 @@ def append_all(stream: DataFrame, outputs: Outputs, name: str) -> tuple[DataFram
 
     The table's commit log hides the files of a batch that did not finish.
     """
-    counts = _drain(stream.writeStream.format("parquet").option("path", outputs.path(name)), outputs, name)
+    counts = _drain(
+        stream.writeStream.format("parquet").option("path", outputs.path(name)), outputs, name
+    )
     return stream.sparkSession.read.schema(stream.schema).parquet(outputs.path(name)), counts
 
 
@@ -30,7 +32,8 @@ def upsert_all(totals: DataFrame, keys: Sequence[str], outputs: Outputs, name: s
     """Merge the changed groups of a streaming aggregate into a Parquet table, and return that.
 
     Parquet cannot be updated in place, so there are two copies, and each batch merges into the one
-    that the batch before did not write. A batch that is repeated after a stop finds its input intact.
+    that the batch before did not write. A batch that is repeated after a stop finds its input
+    intact.
     """
     spark = totals.sparkSession
     copies = [outputs.path(f"{name}/copy_{number}") for number in (0, 1)]
@@ -40,14 +43,20 @@ def upsert_all(totals: DataFrame, keys: Sequence[str], outputs: Outputs, name: s
         with cached(changed):
             merged = changed.withColumn("changed_in_batch", F.lit(batch_id).cast("bigint"))
             if batch_id > 0:
-                stored = changed.sparkSession.read.schema(schema).parquet(copies[(batch_id - 1) % 2])
+                stored = changed.sparkSession.read.schema(schema).parquet(
+                    copies[(batch_id - 1) % 2]
+                )
                 merged = merged.unionByName(stored.join(changed, list(keys), "left_anti"))
             merged.write.parquet(copies[batch_id % 2], mode="overwrite")
 
     _drain(totals.writeStream.outputMode("update").foreachBatch(merge), outputs, name)
-    tables = [spark.read.schema(schema).parquet(copy) for copy in copies if is_committed(spark, copy)]
+    tables = [
+        spark.read.schema(schema).parquet(copy) for copy in copies if is_committed(spark, copy)
+    ]
     if len(tables) > 1:
-        tables.sort(key=lambda table: table.selectExpr("coalesce(max(changed_in_batch), -1)").first())
+        tables.sort(
+            key=lambda table: table.selectExpr("coalesce(max(changed_in_batch), -1)").first()
+        )
     return (tables[-1] if tables else spark.createDataFrame([], schema)).drop("changed_in_batch")
 
 
@@ -60,7 +69,9 @@ def _drain(writer: DataStreamWriter, outputs: Outputs, name: str) -> dict[str, i
         while not is_done:
             is_done = query.awaitTermination(_POLL_SECONDS)
             for progress in query.recentProgress:
-                observed |= {(progress.batchId, key): row for key, row in progress.observedMetrics.items()}
+                observed |= {
+                    (progress.batchId, key): row for key, row in progress.observedMetrics.items()
+                }
     finally:
         query.stop()
     counts = Counter()

@@ -40,3 +40,4 @@ def small_tables() -> str:
 def tiny_tasks(monkeypatch) -> None:
     """Let a task hold so few rows that small inputs are split, salted and merged like huge ones."""
     monkeypatch.setattr(bounded, "TASK_ROWS", 60)
+    monkeypatch.setattr(bounded, "BROADCAST_BYTES", 2_000)

@@ -62,7 +62,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def view(data_dir: str, name: str) -> pd.DataFrame:
@@ -70,6 +70,11 @@ def view(data_dir: str, name: str) -> pd.DataFrame:
     return run_sql(data_dir, with_record_views(f"FROM {name} ORDER BY record_id")).to_pandas()
 
 
+def is_training(records: pd.DataFrame) -> pd.Series:
+    """The training side of the 80/20 split of some rows of a view."""
+    return records["draw"].rank() > math.ceil(len(records) / 5)
+
+
 def collected(result: DataFrame, *order: str) -> pd.DataFrame:
     """A result in pandas, sorted."""
     return result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
@@ -77,12 +82,17 @@ def collected(result: DataFrame, *order: str) -> pd.DataFrame:
 
 def read_csv(folder: Path) -> pd.DataFrame:
     """A published folder of CSV files, in file order."""
-    return pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))), ignore_index=True)
+    parts = map(pd.read_csv, sorted(folder.glob("*.csv")))
+    return pd.concat(filter(len, parts), ignore_index=True)
 
 
 def read_json_lines(folder: Path) -> list[dict]:
     """A published folder of JSON lines."""
-    return [json.loads(line) for file in folder.glob("*.json") for line in file.read_bytes().splitlines()]
+    return [
+        json.loads(line)
+        for file in folder.glob("*.json")
+        for line in file.read_bytes().splitlines()
+    ]
 
 
 def read_report(path: Path) -> dict:

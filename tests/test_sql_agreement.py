@@ -1,14 +1,46 @@
 """Every job that has a SQL statement returns what DuckDB computes from that statement."""
 
+import math
+
 import pytest
 
 from sheafline.catalog import JOBS
 from sheafline.plans.statements import statement_of
-from tests.support import assert_same_rows, run_sql
+from tests.support import NOON, assert_same_rows, harvest, run_sql, write_table
+
+STATED_JOBS = [name for name, job in JOBS.items() if statement_of(job)]
+
+
+@pytest.fixture(scope="module")
+def odd_tables(spark, tmp_path_factory) -> str:
+    """A few made-up returns with every kind of dirt, of which a third are copies of one."""
+    folder = tmp_path_factory.mktemp("odd")
+    oddities = [
+        {"crop": " Oats\t", "area": 0.0, "crop_yield": 0.0},
+        {"crop": "oats", "area": -0.0, "annual_rainfall": 1800.0, "fertilizer": 400_000.0},
+        {"crop": "Pé", "season": "Dry\xa0", "crop_yield": 4_000.0, "pesticide": -1.0},
+        {"crop": "Pé", "state": "Ｓouth", "annual_rainfall": 750.0, "crop_yield": 3.0},
+        {"state": "\U0001f33e", "crop_year": 2001, "production": None, "crop_yield": 3.0},
+        {"crop": "", "crop_yield": 0.05},
+        {"season": " ", "area": math.inf},
+        {"fertilizer": math.nan},
+        {"fertilizer": None},
+        dict.fromkeys(harvest(0).keys() - {"record_id", "reported_at"}),
+    ]
+    rows = [harvest(7 * n - 30, **values) for n, values in enumerate(oddities * 2 + [{}] * 10)]
+    write_table(folder, "crop_records", rows[13:])
+    write_table(folder, "crop_records", rows[:13])
+    filters = [{"filter_id": 1}, {"filter_id": 2, "max_area": 0.0}, {"filter_id": 3, "crop": ""}]
+    write_table(folder, "dashboard_filters", filters)
+    write_table(folder, "record_searches", [{"search_id": 1, "search_text": "^ |PÉ"}])
+    request = {"request_id": 1, "kind": "recommend", "received_at": NOON, "state": "NORTH "}
+    return write_table(folder, "farm_requests", [request] * 2)
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if statement_of(job)])
-def test_job_agrees_with_its_statement(spark, small_tables, name):
-    expected = run_sql(small_tables, statement_of(JOBS[name]))
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_agrees_with_its_statement(spark, request, tables, name):
+    data_dir = request.getfixturevalue(tables)
+    expected = run_sql(data_dir, statement_of(JOBS[name]))
     assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, small_tables).toArrow(), expected)
+    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected)
