@@ -48,7 +48,11 @@ class LinearModel:
 
 
 class LinearProblem:
-    """The training rows of a regression, reduced to their centred cross products."""
+    """The training rows of a regression, reduced to their centred cross products.
+
+    Ridge and lasso accept features in any units. Least squares and leave-one-out errors must tell
+    collinear features from merely small ones, so they need the numeric features standardised.
+    """
 
     def __init__(self, blocks: Blocks, space: FeatureSpace):
         def cross_products(points: np.ndarray) -> np.ndarray:
@@ -68,12 +72,15 @@ class LinearProblem:
 
     def least_squares(self) -> LinearModel:
         """The least-squares fit; among equal fits, the one with the smallest coefficients."""
-        return self.ridge(0.0)
+        along_directions = self._with_target @ self._directions / self._variances
+        return self._model(self._directions @ along_directions)
 
     def ridge(self, alpha: float) -> LinearModel:
         """Minimise the sum of squared errors plus ``alpha`` times that of the coefficients."""
-        along_directions = self._with_target @ self._directions / (self._variances + alpha)
-        return self._model(self._directions @ along_directions)
+        penalised = self._gram + alpha * np.eye(len(self._gram))
+        scale = np.sqrt(penalised.diagonal())
+        balanced = np.linalg.solve(penalised / np.outer(scale, scale), self._with_target / scale)
+        return self._model(balanced / scale)
 
     def leave_one_out_errors(self, alphas: Sequence[float]) -> np.ndarray:
         """The exact leave-one-out mean squared error of ridge for each penalty, in one more pass.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.models.logistic import sigmoid, with_verdict
-from sheafline.operators.bounded import require_rows, task_count
+from sheafline.operators.bounded import balanced, require_rows
 from sheafline.operators.encoding import FeatureSpace
 from sheafline.operators.matrices import apply_to_points, stable_product
 from sheafline.operators.sampling import SEED
@@ -48,7 +48,7 @@ def fit_neural_net(
     """Train the network on the log loss of a 0/1 label."""
     require_rows(space.row_count)
     # Balance the rows while they are narrow, and widen them afterwards.
-    examples = rows.repartition(task_count(rows.sparkSession, space.row_count), key).select(
+    examples = balanced(rows, key, space.row_count).select(
         array_to_vector(space.dense()).alias("features"), F.col(label).cast("double").alias("label")
     )
     estimator = MultilayerPerceptronClassifier(

@@ -61,7 +61,7 @@ def _split_large_nodes(
         histograms = _count_nodes(blocks, forest, counted["key"], settings)
         if parents is not None:
             histograms = histograms.union(parents.selectExpr("key", "sums", "key AS family"))
-        by_family = histograms.repartition(min(len(large), blocks.partitions), "family")
+        by_family = histograms.repartition(min(len(large), blocks.count), "family")
         parents = materialize(_choose_splits(by_family, forest.candidates, large))
         nodes = _collect_nodes(parents)
         forest, level = forest.with_nodes(nodes), nodes[~np.isin(nodes["key"], large)]
@@ -129,8 +129,8 @@ def _finish_small_nodes(
         grown = [level for resample in resamples for level in resample.grow(candidates, settings)]
         return pa.table(pack(np.concatenate([np.empty(0, NODE), *grown])))
 
-    dealt = blocks.map(send_rows, f"task int, {PACKED}").repartitionById(len(shares), "task")
-    return _collect_nodes(dealt.groupBy("task").applyInArrow(grow_subtrees, PACKED))
+    dealt = bounded.grouped_by_task(blocks.map(send_rows, f"task int, {PACKED}"), len(shares))
+    return _collect_nodes(dealt.applyInArrow(grow_subtrees, PACKED))
 
 
 def _deal(blocks: Blocks, nodes: np.ndarray, row_count: int) -> np.ndarray:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,9 @@ BROADCAST_BYTES = 32 << 20
 # Below this, a share of the rows is not worth a task of its own.
 MIN_TASK_ROWS = 2_000
 
+# Beyond this, shuffle blocks get too small; a partition then works through several shares in turn.
+_MAX_PARTITIONS = 50_000
+
 
 def rows_per_task(spark: SparkSession, row_count: int) -> int:
     """A share of the rows that keeps every core busy but never exceeds ``TASK_ROWS``."""
@@ -45,6 +48,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(cores, len(rows.inputFiles())), *keys)
 
 
+def balanced(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Deal rows out evenly by a unique key, unless they already are enough to fill every core."""
+    spark = rows.sparkSession
+    if row_count > TASK_ROWS * spark.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(task_count(spark, row_count), key)
+
+
+def grouped_by_task(rows: DataFrame, tasks: int) -> GroupedData:
+    """Group rows by their ``task`` number. Hashing would put several in one partition by chance."""
+    return rows.repartitionById(min(max(1, tasks), _MAX_PARTITIONS), "task").groupBy("task")
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all rows, refusing rather than truncating if there are more than ``limit``."""
     found = rows.limit(limit + 1).collect()

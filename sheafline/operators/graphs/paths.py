@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.functions.numbers import is_finite
-from sheafline.operators.bounded import task_count
+from sheafline.operators.bounded import grouped_by_task, task_count
 from sheafline.operators.joins import Lookup
+from sheafline.operators.matrices import positions_by_key
 from sheafline.operators.ordering import ordered_list
 from sheafline.sources.storage import materialize
 
 # A task relaxes one block for about this many goals.
 _GOALS_PER_TASK = 16
 
-_LABEL = "goal bigint, node bigint, cost double, hops bigint, next bigint"
+_OFFER = "goal bigint, node bigint, cost double, hops bigint, next bigint"
 
 
 def cheapest_paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -43,68 +44,76 @@ def cheapest_paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
 def _label_nodes(edges: DataFrame, goals: DataFrame, goal_count: int) -> DataFrame:
     """For every goal and node that can reach it: the least cost and the next node on the way."""
     block_count = task_count(edges.sparkSession, edges.count())
-    lanes = max(1, math.ceil(goal_count / _GOALS_PER_TASK))
     cheapest = edges.groupBy("source", "target").agg(F.min("weight").alias("weight"))
     ranged = cheapest.repartitionByRange(block_count, "source", "target")
     blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
-    entrances = materialize(blocks.selectExpr("target AS node", "block").distinct())
-    tasks = blocks.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    entrances = Lookup.measured(blocks.selectExpr("target AS node", "block").distinct())
 
-    def by_task(rows: DataFrame):
-        placed = rows.withColumn("task", F.expr(f"int(block * {lanes} + lane)")).drop(
-            "block", "lane"
-        )
-        return placed.repartitionById(block_count * lanes, "task").groupBy("task")
+    # Goals are dealt into lanes, and a task is one lane of one block.
+    lanes = max(1, math.ceil(goal_count / _GOALS_PER_TASK))
+    first_task = F.col("block") * lanes
+    in_every_lane = blocks.withColumn(
+        "task", F.explode(F.sequence(first_task, first_task + lanes - 1))
+    )
+    edges_by_task = grouped_by_task(in_every_lane, block_count * lanes)
 
     at_goal = ["goal", "goal AS node", "0D AS cost", "true AS is_new", "0L AS hops", "goal AS next"]
     labels = materialize(goals.selectExpr(*at_goal))
     while not (frontier := labels.where("is_new")).isEmpty():
-        arrivals = frontier.join(entrances, "node").withColumn(
-            "lane", F.pmod(F.hash("goal"), lanes)
-        )
-        offers = by_task(arrivals).cogroup(by_task(tasks)).applyInArrow(_relax_block, _LABEL)
-        known = labels.withColumn("is_new", F.lit(False))
-        # On equal cost the known label wins, then the one of fewer hops: no pointer cycle can form.
-        best = F.min(F.struct("cost", "is_new", "hops", "next")).alias("best")
-        merged = known.unionByName(offers.withColumn("is_new", F.lit(True)))
-        labels = materialize(
-            merged.groupBy("goal", "node").agg(best).select("goal", "node", "best.*")
-        )
+        arrivals = entrances.join(frontier, ["node"], spread_by="goal")
+        arrivals = arrivals.withColumn("task", first_task + F.pmod(F.hash("goal"), lanes))
+        meetings = grouped_by_task(arrivals, block_count * lanes).cogroup(edges_by_task)
+        labels = materialize(_accept(meetings.applyInArrow(_relax_block, _OFFER), labels))
     return labels
 
 
+def _accept(offers: DataFrame, labels: DataFrame) -> DataFrame:
+    """On equal cost the known label wins, then the offer of fewer hops, so no cycle can form."""
+    both = labels.withColumn("is_new", F.lit(False)).unionByName(
+        offers.withColumn("is_new", F.lit(True))
+    )
+    best = F.min(F.struct("cost", "is_new", "hops", "next")).alias("best")
+    return both.groupBy("goal", "node").agg(best).select("goal", "node", "best.*")
+
+
 def _relax_block(arrivals: pa.Table, edges: pa.Table) -> pa.Table:
     """Offer every node of a block its cheapest way to one of the nodes that have a new label."""
     if not len(arrivals):
         return pa.table({})
-    edges = edges.sort_by([("target", "ascending"), ("source", "ascending")])
-    ends = [edges["source"].to_numpy(), edges["target"].to_numpy()]
-    nodes, (source, target) = np.unique(ends, return_inverse=True)
-    weight, first_edge = edges["weight"].to_numpy(), np.searchsorted(
-        target, np.arange(len(nodes) + 1)
-    )
-    offers = []
-    for goal in np.unique(arrivals["goal"]):
-        seeds = arrivals.filter(arrivals["goal"].to_numpy() == goal)
+    block, by_goal = _Block(edges), positions_by_key(arrivals["goal"].to_numpy())
+    return pa.concat_tables(block.offers(goal, arrivals.take(rows)) for goal, rows in by_goal)
+
+
+class _Block:
+    """The edges of one block, listed by their target, with nodes numbered from 0."""
+
+    def __init__(self, edges: pa.Table):
+        edges = edges.sort_by([("target", "ascending"), ("source", "ascending")])
+        ends = [edges["source"].to_numpy(), edges["target"].to_numpy()]
+        self._nodes, (self._source, self._target) = np.unique(ends, return_inverse=True)
+        self._weight = edges["weight"].to_numpy()
+        self._first_edge = np.searchsorted(self._target, np.arange(len(self._nodes) + 1))
+
+    def offers(self, goal: int, seeds: pa.Table) -> pa.Table:
+        nodes = self._nodes
         cost, hops, following = (np.full(len(nodes), start) for start in (np.inf, 0, -1))
         changed = np.searchsorted(nodes, seeds["node"].to_numpy())
         cost[changed], hops[changed] = seeds["cost"].to_numpy(), seeds["hops"].to_numpy()
-        while len(changed):
-            into = _concatenated_ranges(first_edge[changed], first_edge[changed + 1])
-            offered = cost[target[into]] + weight[into]
-            better = np.flatnonzero(offered < cost[source[into]])
-            better = better[np.lexsort((into[better], offered[better]))]
-            changed, cheapest = np.unique(source[into[better]], return_index=True)
-            via = target[into[better[cheapest]]]
-            cost[changed], hops[changed], following[changed] = (
-                offered[better[cheapest]],
-                hops[via] + 1,
-                via,
-            )
+        while len(edges := self._best_improvements(cost, changed)):
+            changed, via = self._source[edges], self._target[edges]
+            cost[changed] = cost[via] + self._weight[edges]
+            hops[changed], following[changed] = hops[via] + 1, via
         at = np.flatnonzero(following >= 0)
         columns = [np.full(len(at), goal), nodes[at], cost[at], hops[at], nodes[following[at]]]
-        offers.append(pa.table(columns, names=["goal", "node", "cost", "hops", "next"]))
-    return pa.concat_tables(offers)
+        return pa.table(columns, names=["goal", "node", "cost", "hops", "next"])
+
+    def _best_improvements(self, cost: np.ndarray, changed: np.ndarray) -> np.ndarray:
+        """Among the edges into the changed nodes, the one that lowers each source's cost most."""
+        edges = _concatenated_ranges(self._first_edge[changed], self._first_edge[changed + 1])
+        offered = cost[self._target[edges]] + self._weight[edges]
+        improves = offered < cost[self._source[edges]]
+        edges = edges[improves][np.lexsort((edges[improves], offered[improves]))]
+        return edges[np.unique(self._source[edges], return_index=True)[1]]
 
 
 def _concatenated_ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheafline.operators.bounded import require_rows, task_count
+from sheafline.operators import bounded
 from sheafline.sources.storage import cached
 
 # The schema of rows that each hold one whole NumPy array.
@@ -116,7 +116,7 @@ class Blocks:
     """
 
     frame: DataFrame
-    partitions: int
+    count: int
     view: Callable[[np.ndarray], np.ndarray] = np.asarray
 
     def viewed_through(self, view: Callable[[np.ndarray], np.ndarray]) -> "Blocks":
@@ -147,7 +147,7 @@ class Blocks:
                 yield pack(combine(summaries))
 
         partial = self.map(lambda matrix: [pack(summarise(matrix))], PACKED)
-        remaining = self.partitions
+        remaining = self.count
         while remaining > _FAN_IN:
             remaining = -(-remaining // _FAN_IN)
             partial = partial.repartition(remaining).mapInArrow(combine_partition, PACKED)
@@ -164,20 +164,25 @@ class Blocks:
 
 @contextmanager
 def packed_blocks(rows: DataFrame, key: str, point: Column, row_count: int) -> Iterator[Blocks]:
-    """Spread the rows evenly by their unique key, pack their points and cache them.
+    """Pack the points of ``row_count`` rows with a unique key, and cache them while in use."""
+    bounded.require_rows(row_count)
+    block_rows = bounded.TASK_ROWS
 
-    A block lists its points in key order, so one that is lost is rebuilt exactly as it was.
-    """
-    require_rows(row_count)
+    def pack_in_key_order(run: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        points = to_matrix(pa.Table.from_batches(run).sort_by("key")["point"])
+        return map(pack, np.array_split(points, max(1, len(points) // block_rows)))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            table = pa.Table.from_batches(batches).sort_by("key")
-            yield pack(to_matrix(table["point"]))
-
-    partitions = task_count(rows.sparkSession, row_count)
-    keyed = rows.select(F.col(key).alias("key"), point.alias("point")).repartition(
-        partitions, "key"
-    )
-    with cached(keyed.mapInArrow(pack_partition, PACKED)) as frame:
-        yield Blocks(frame, partitions)
+        run = []
+        for batch in batches:
+            run.append(batch)
+            if sum(map(len, run)) >= block_rows:
+                yield from pack_in_key_order(run)
+                run = []
+        if run:
+            yield from pack_in_key_order(run)
+
+    keyed = rows.select(F.col(key).alias("key"), point.alias("point"))
+    packed = bounded.balanced(keyed, "key", row_count).mapInArrow(pack_partition, PACKED)
+    with cached(packed):
+        yield Blocks(packed, packed.count())

@@ -139,7 +139,7 @@ class NeighbourIndex:
         repeated = F.posexplode(F.sequence(start, stop - 1)).alias("copy_no", "task")
         residents = self.points.where(start < stop).select(*shared, repeated)
         meetings = residents.unionByName(visitors, allowMissingColumns=True)
-        return meetings.repartitionById(max(1, int(shares.sum())), "task").groupBy("task")
+        return bounded.grouped_by_task(meetings, int(shares.sum()))
 
 
 def _cut_into_cells(points: DataFrame, metric: Metric) -> CellTree:

@@ -253,4 +253,5 @@ def test_scaling_helps_the_models_that_measure_distances(spark, tiny_tables, tmp
         and (found["training_seconds"] > 0).all()
     )
     assert (scores[True] > scores[False])[["nearest neighbours", "kernel svm", "neural net"]].all()
+    assert scores[False]["ridge"] == pytest.approx(scores[True]["ridge"], abs=0.1)
     assert len(read_csv(tmp_path / "scores")) == 14
