@@ -82,9 +82,8 @@ class Dendrogram:
             heights[np.ix_(members[merge.left_id], members[merge.right_id])] = merge.height
             members.append(members[merge.left_id] + members[merge.right_id])
         pairs = np.triu_indices(count, 1)
-        both = np.sqrt(squared_distances(self.centres, self.centres)[pairs]), (heights + heights.T)[
-            pairs
-        ]
+        distances = np.sqrt(squared_distances(self.centres, self.centres))
+        both = distances[pairs], (heights + heights.T)[pairs]
         if count < 3 or not np.ptp(both, axis=1).all():
             return None
         shares = self.sizes / self.sizes.sum()

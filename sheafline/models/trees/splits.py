@@ -90,9 +90,8 @@ class SplitCandidates:
         """The slot of each point in each column."""
         starts = self.column_starts[:-1]
         bins = [np.searchsorted(tops, values) for tops, values in zip(self.bin_tops, points.T)]
-        return (np.column_stack([*bins, points[:, len(bins) : len(starts)]]) + starts).astype(
-            np.int16
-        )
+        codes = points[:, len(bins) : len(starts)]
+        return (np.column_stack([*bins, codes]) + starts).astype(np.int16)
 
     def goes_right(self, row_slots: np.ndarray, split_slots: np.ndarray) -> np.ndarray:
         """Whether rows go right at splits, given their slots in the splits' columns."""

@@ -153,6 +153,7 @@ def kernel_densities(rows: DataFrame, columns: Sequence[str], points: int) -> Da
     )
     grid = curves.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
     density = F.zeroifnull("mass") / (F.col("total") * bandwidth * math.sqrt(2 * math.pi))
+    # There is at most one sum per grid point.
     return grid.join(F.broadcast(sums), ["feature", "point_no"], "left").select(
         "feature", "point_no", x.alias("x"), density.alias("density")
     )

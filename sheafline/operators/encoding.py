@@ -161,16 +161,22 @@ class FeatureSpace:
         )
 
 
+def fit_numeric_space(rows: DataFrame, numbers: Sequence[str]) -> FeatureSpace:
+    """Standardised numbers, which must have no gaps."""
+    moments = column_moments(rows, numbers)
+    return FeatureSpace.of(Scaler.standard(moments), (), moments[numbers[0]].count)
+
+
 def fit_one_hot_space(
-    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()
+    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]
 ) -> FeatureSpace:
     """Standardised numbers and a 0/1 indicator for every level."""
-    moments, levels = concurrently(
+    numeric, levels = concurrently(
         rows.sparkSession,
-        lambda: column_moments(rows, numbers),
-        lambda: fit_categories(rows, categories) if categories else (),
+        lambda: fit_numeric_space(rows, numbers),
+        lambda: fit_categories(rows, categories),
     )
-    return FeatureSpace.of(Scaler.standard(moments), levels, moments[numbers[0]].count)
+    return FeatureSpace.of(numeric.scaler, levels, numeric.row_count)
 
 
 def fit_standardised_space(

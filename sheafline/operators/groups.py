@@ -24,10 +24,11 @@ def means_by_label(
     rows: DataFrame, dimensions: Sequence[str], value: str, within: Sequence[str] = ()
 ) -> DataFrame:
     """Per ``dimension`` and non-null ``label``: the ``record_count`` and the value's ``mean``."""
-    labelled = rows.unpivot([*within, value], list(dimensions), "dimension", "label")
-    groups = labelled.groupBy(*within, "dimension", "label")
-    return groups.agg(F.count("*").alias("record_count"), F.avg(value).alias("mean")).dropna(
-        subset=["label"]
+    return (
+        rows.unpivot([*within, value], list(dimensions), "dimension", "label")
+        .dropna(subset=["label"])
+        .groupBy(*within, "dimension", "label")
+        .agg(F.count("*").alias("record_count"), F.avg(value).alias("mean"))
     )
 
 

@@ -102,13 +102,11 @@ class NeighbourIndex:
         """The findings in each query's first cell, and in the cells its radius then reaches."""
         router = CellRouter(self.tree, self.contents, self.metric)
         may_crowd = queries is not None or self.size > bounded.TASK_ROWS
-        starts_at_home = np.zeros(len(self.contents.size), bool)
         if queries is None:
             starts_at_home = search.can_start_in(self.contents)
-            travels = constant_array((~starts_at_home).tolist(), "boolean")[F.col("cell")]
-            queries = self.points.where(
-                search.is_active() & (False if starts_at_home.all() else travels)
-            )
+            queries = self._points_in(~starts_at_home).where(search.is_active())
+        else:
+            starts_at_home = np.zeros(len(self.contents.size), bool)
         visits = queries.withColumn("cell", search.first_cell(router))
         visits = visits.withColumn("squared_radius", F.lit(search.radius**2))
         first = self._meet(visits, starts_at_home, may_crowd).applyInArrow(
@@ -121,6 +119,11 @@ class NeighbourIndex:
         )
         return first, further
 
+    def _points_in(self, is_chosen: np.ndarray) -> DataFrame:
+        """The points of some cells. If those are none, Spark can drop the whole branch."""
+        by_cell = constant_array(is_chosen.tolist(), "boolean")
+        return self.points.where(by_cell[F.col("cell")] if is_chosen.any() else F.lit(False))
+
     def _meet(self, visits: DataFrame, is_needed: np.ndarray, may_crowd: bool) -> GroupedData:
         """Group the visitors with the points of their cell, one group per task.
 
@@ -130,13 +133,14 @@ class NeighbourIndex:
         shares = np.ones(len(is_needed), np.int64)
         if may_crowd:
             cells, loads = (c.to_numpy() for c in visits.groupBy("cell").count().toArrow().columns)
-            shares[~is_needed], shares[cells] = 0, -(-loads // bounded.TASK_ROWS)
+            shares[~is_needed] = 0
+            shares[cells] = np.ceil(loads / bounded.TASK_ROWS)
         starts = constant_array([0, *np.cumsum(shares).tolist()], "int")
         start, stop = starts[F.col("cell")], starts[F.col("cell") + 1]
         shared = ["id", "point", F.col("label").cast("bigint"), "cell"]
         dealt = (start + F.pmod(F.hash("id"), stop - start)).alias("task")
         visitors = visits.select(*shared, dealt, "squared_radius")
-        repeated = F.posexplode(F.sequence(start, stop - 1)).alias("copy_no", "task")
+        repeated = F.posexplode(F.sequence(start, stop - 1)).alias("share_no", "task")
         residents = self.points.where(start < stop).select(*shared, repeated)
         meetings = residents.unionByName(visitors, allowMissingColumns=True)
         return bounded.grouped_by_task(meetings, int(shares.sum()))
@@ -176,6 +180,7 @@ def _measure_cells(points: DataFrame, tree: CellTree, metric: Metric) -> CellCon
     measures = ["count(*)", f"array({low})", f"array({high})", "min(label)", "max(label)"]
     cells, *columns = points.groupBy("cell").agg(*map(F.expr, measures)).toArrow().columns
     contents = CellContents.empty(len(tree.leaves), metric.axes)
-    for values, column in zip(contents, columns if len(cells) else []):
-        values[cells.to_numpy()] = column.to_numpy() if values.ndim == 1 else to_matrix(column)
+    if len(cells):
+        for values, column in zip(contents, columns):
+            values[cells.to_numpy()] = column.to_numpy() if values.ndim == 1 else to_matrix(column)
     return contents

@@ -1,14 +1,14 @@
-"""Clusterings that chain close points together: single linkage and DBSCAN, both exact.
+"""Exact single linkage: chaining points together by their closest pairs.
 
 Listing all close pairs would be quadratic in dense regions. Instead, groups of points repeatedly
-merge with the closest other group (Boruvka's method), which about halves their number each time, at
-worst, and yields one pair per group.
+merge with the closest other group (Boruvka's method). A step yields one pair per group and leaves
+about a quarter of the groups.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.operators.bounded import local_frame
@@ -16,108 +16,23 @@ from sheafline.operators.graphs.components import connected_components, relabel
 from sheafline.operators.joins import Lookup
 from sheafline.operators.neighbours.index import NeighbourIndex
 from sheafline.operators.neighbours.metric import Metric
-from sheafline.operators.neighbours.nearest import index_first_copies
-from sheafline.operators.ordering import with_position
 from sheafline.sources.storage import materialize, scratch_table
 
-NOISE = -1
-
 _LINK = "left_id bigint, right_id bigint, distance double"
 
 
 def minimum_spanning_tree(points: DataFrame, metric: Metric) -> DataFrame:
     """The n - 1 links ``left_id < right_id`` of least total ``distance`` that join all points."""
-    distinct = materialize(
-        points.groupBy("point").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
+    distinct = points.groupBy("point").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = materialize(distinct)
     index = NeighbourIndex.build(distinct.selectExpr("id", "point", "id AS label"), metric)
-    _, links = _merge_closest(index, math.inf)
+    _, links = merge_closest(index, math.inf)
     repeated = Lookup.measured(distinct.where("copies > 1").selectExpr("point", "id AS first_id"))
     copies = repeated.join(points, ["point"], spread_by="id").where("id != first_id")
     return links.union(copies.selectExpr("first_id", "id", "0D"))
 
 
-def dbscan(points: DataFrame, axes: int, radius: float, min_points: int) -> DataFrame:
-    """Give each point its ``cluster_id`` and ``is_core`` (Ester et al. 1996).
-
-    A core point has ``min_points`` points within the radius, itself included. Clusters are numbered
-    from 0 by their lowest core id; a border point takes the lowest number it can, and the rest is
-    ``NOISE``. Counting points in a grid settles the dense regions, so only the others are searched.
-    """
-    half_side = radius / math.sqrt(axes) / 2 * (1 - 1e-9)
-    tiled = points.withColumn(
-        "tile", F.array(*(F.floor(F.col("point")[a] / half_side) for a in range(axes)))
-    )
-    tiles = Lookup.measured(_measure_tiles(tiled, min_points))
-    tiled = tiles.select("tile", "tile_id", "is_dense").join(tiled, ["tile"], "id").drop("tile")
-    index = index_first_copies(
-        tiled.withColumn("label", F.col("tile_id")), Metric(axes), min_points
-    )
-    found = materialize(index.nearest(min_points, index.points.where("NOT is_dense"), radius))
-    # A point that is not core has fewer neighbours than were asked for, so its list is complete.
-    fringe = found.where(F.size("neighbours") < min_points).select("id")
-    near_cores = (
-        found.selectExpr(
-            "id",
-            "label",
-            f"size(neighbours) = {min_points} AS is_core",
-            "explode(neighbours) AS other",
-        )
-        .selectExpr("id", "label", "is_core", "other.id AS other_id", "other.label AS tile_id")
-        .join(fringe.toDF("other_id"), "other_id", "left_anti")
-    )
-    known_links = tiles.table.select("tile_id", F.explode("linked_ids")).union(
-        near_cores.where("is_core").select("label", "tile_id")
-    )
-    groups = connected_components(materialize(known_links.toDF("a", "b")))
-    cores = relabel(index.points.join(fringe, "id", "left_anti"), "label", groups, spread_by="id")
-    clusters = _number_clusters(_merge_closest(index.relabelled(cores), radius)[0])
-
-    borders = clusters.join(near_cores.where("NOT is_core"), ["tile_id"], spread_by="id")
-    borders = borders.select("id", "cluster_id").unionByName(fringe, allowMissingColumns=True)
-    lowest = F.coalesce(F.min("cluster_id"), F.lit(NOISE)).alias("fringe_cluster_id")
-    return (
-        clusters.join(tiled, ["tile_id"], "id", "left")
-        .join(borders.groupBy("id").agg(lowest), "id", "left")
-        .selectExpr(
-            "id",
-            "coalesce(fringe_cluster_id, cluster_id) AS cluster_id",
-            "fringe_cluster_id IS NULL AS is_core",
-        )
-    )
-
-
-def _measure_tiles(tiled: DataFrame, min_points: int) -> DataFrame:
-    """Per occupied tile: its lowest id, whether its points are surely core, and its links.
-
-    Two tiles along every axis form a box with the radius as its diagonal, so all points in a box
-    are neighbours. Each tile lies in two such boxes, from grids that are one tile apart, and the
-    overlap chains the boxes of a dense region together.
-    """
-    boxes = [
-        Window.partitionBy(F.expr(f"transform(tile, t -> (t + {shift}) >> 1)")) for shift in (0, 1)
-    ]
-    tiles = tiled.groupBy("tile").agg(F.min("id").alias("tile_id"), F.count("*").alias("size"))
-    tiles = tiles.withColumn(
-        "is_dense", F.greatest(*(F.sum("size").over(box) for box in boxes)) >= min_points
-    )
-    first_dense = [
-        F.min(F.when(F.col("is_dense"), F.col("tile_id"))).over(box) for box in reversed(boxes)
-    ]
-    return tiles.withColumn("linked_ids", F.when(F.col("is_dense"), F.array(*first_dense)))
-
-
-def _number_clusters(cores: DataFrame) -> Lookup:
-    """The ``cluster_id`` of the core points in each ``tile_id``."""
-    tiles = materialize(cores.groupBy("label", "tile_id").agg(F.min("id").alias("id")))
-    numbers = with_position(
-        tiles.groupBy("label").agg(F.min("id").alias("id")), ["id"], "cluster_id"
-    )
-    numbered = Lookup.measured(numbers.drop("id")).join(tiles, ["label"], spread_by="tile_id")
-    return Lookup.measured(numbered.selectExpr("tile_id", "int(cluster_id) AS cluster_id"))
-
-
-def _merge_closest(index: NeighbourIndex, radius: float) -> tuple[DataFrame, DataFrame]:
+def merge_closest(index: NeighbourIndex, radius: float) -> tuple[DataFrame, DataFrame]:
     """Merge labels until no two are within the radius; return the points and the links used."""
     used = [local_frame(index.points.sparkSession, [], _LINK)]
     while index.has_several_labels:

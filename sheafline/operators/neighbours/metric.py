@@ -72,9 +72,8 @@ class Metric:
         for axis, cost in enumerate(self.level_costs, start=self.numeric_axes):
             codes, rows = np.unique(points[:, axis].astype(np.intp), return_inverse=True)
             other_codes = others[:, axis].astype(np.intp)
-            squared += ((cost[codes, None] + cost[other_codes]) * (codes[:, None] != other_codes))[
-                rows
-            ]
+            by_code = (cost[codes, None] + cost[other_codes]) * (codes[:, None] != other_codes)
+            squared += by_code[rows]
         return squared
 
     def _squared(self, gaps: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -56,20 +56,15 @@ def outlier_factors(points: DataFrame, metric: Metric, count: int) -> DataFrame:
         return joined.groupBy("id").agg(F.avg(value).alias(name))
 
     radii = found.selectExpr("id AS neighbour_id", "element_at(neighbours, -1).distance AS radius")
-    reaches = mean_over_neighbours(
-        Lookup.measured(radii), F.greatest("distance", "radius"), "reach"
-    )
-    densities = Lookup.measured(
-        reaches.selectExpr("id AS neighbour_id", f"1 / (reach + {_REACH_FLOOR}) AS density")
+    reach = F.greatest("distance", "radius")
+    densities = mean_over_neighbours(Lookup.measured(radii), reach, "reach").selectExpr(
+        "id AS neighbour_id", f"1 / (reach + {_REACH_FLOOR}) AS density"
     )
+    densities = Lookup.measured(densities)
     around = mean_over_neighbours(densities, F.col("density"), "around")
-    factors = densities.select("neighbour_id AS id", "density").join(around, ["id"], spread_by="id")
-    return _for_all(
-        points,
-        factors.selectExpr("id", "around / density AS outlier_factor"),
-        "outlier_factor",
-        1.0,
-    )
+    both = densities.select("neighbour_id AS id", "density").join(around, ["id"], spread_by="id")
+    factors = both.selectExpr("id", "around / density AS outlier_factor")
+    return _for_all(points, factors, "outlier_factor", 1.0)
 
 
 def _without_self(found: DataFrame, count: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the tasks of a neighbour search do with the rows that meet in them.
 
-A meeting holds the points of one cell, which have a ``copy_no``, and the queries that visit it,
-which have a ``squared_radius``.
+A meeting holds the points of one cell, and the queries that visit it. Only the latter have a
+``squared_radius``. Only the former have a ``share_no``, which numbers the tasks of a crowded cell.
 """
 
 from dataclasses import dataclass
@@ -70,7 +70,7 @@ class Search:
     ) -> pa.Table:
         """Each query's neighbours in this cell, its radius, and the other cells within that."""
         cell, (visitors, residents) = meeting["cell"][0].as_py(), _sides(meeting)
-        if starts_at_home[cell] and residents["copy_no"][0].as_py() == 0:
+        if starts_at_home[cell] and residents["share_no"][0].as_py() == 0:
             at_home = residents.filter(residents["label"].to_numpy() != self.idle_label)
             visitors = pa.concat_tables([visitors, at_home])
         if not len(visitors):
@@ -118,8 +118,8 @@ class Search:
 
 def _sides(meeting: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The visitors, and the cell's own points in id order."""
-    copy_no = meeting["copy_no"]
-    return meeting.filter(copy_no.is_null()), meeting.filter(copy_no.is_valid()).sort_by("id")
+    share_no = meeting["share_no"]
+    return meeting.filter(share_no.is_null()), meeting.filter(share_no.is_valid()).sort_by("id")
 
 
 def _lists(owners: np.ndarray, entries: pa.Array, length: int) -> pa.ListArray:

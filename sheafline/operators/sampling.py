@@ -5,6 +5,7 @@ row order or task retry, and any SQL engine can reproduce it.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -30,8 +31,10 @@ def shuffle_key(key: str, seed: int = SEED) -> Column:
 
 def exact_sample(rows: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
     """Draw ``size`` rows without replacement; ``place`` is the order of the draw."""
-    drawn = first_rows(rows.withColumn(_DIGEST, shuffle_key(key, seed)), [_DIGEST], size)
-    return drawn.drop(_DIGEST)
+    drawn = rows.withColumn(_DIGEST, shuffle_key(key, seed))
+    # Without this filter, every partition would send ``size`` rows to the one task that sorts.
+    chosen = drawn.where(F.col(_DIGEST) <= _highest_digest(drawn, lambda count: min(count, size)))
+    return first_rows(chosen, [_DIGEST], size).drop(_DIGEST)
 
 
 def exact_group_samples(
@@ -79,12 +82,12 @@ def held_out_rows(rows: DataFrame) -> DataFrame:
 
 
 def _split_by_digest(rows: DataFrame, test_share: Fraction) -> DataFrame:
-    is_test = F.col(_DIGEST) <= _digest_at_share(rows.select(_DIGEST), test_share)
+    is_test = F.col(_DIGEST) <= _highest_digest(rows, lambda count: math.ceil(count * test_share))
     return rows.withColumn(SPLIT, F.when(is_test, "test").otherwise("train")).drop(_DIGEST)
 
 
-def _digest_at_share(digests: DataFrame, share: Fraction) -> str:
-    """An upper bound for exactly the lowest ``ceil(n * share)`` digests.
+def _highest_digest(digests: DataFrame, how_many: Callable[[int], int]) -> str:
+    """An upper bound for exactly the lowest ``how_many(row_count)`` digests.
 
     Each pass counts digests by their next three digits and narrows to the one prefix in which the
     boundary falls, so at most 4,096 counts leave the cluster and nothing is sorted.
@@ -96,7 +99,7 @@ def _digest_at_share(digests: DataFrame, share: Fraction) -> str:
         buckets = matching.groupBy(longer).count().toArrow().sort_by("prefix")
         sizes = buckets["count"].to_numpy()
         if wanted is None:
-            wanted = math.ceil(int(sizes.sum()) * share)
+            wanted = how_many(int(sizes.sum()))
         if wanted == 0:
             return ""
         at = int(np.searchsorted(np.cumsum(sizes), wanted))

@@ -36,9 +36,8 @@ def silhouettes(blocks: Blocks, labeller: Labeller) -> list[Silhouettes]:
     centres, variances = summary["centre"].copy(), summary["scatter"] / summary["weight"]
     label_count = summary["labels"].max() + 1
     # members[c, g, l] is the number of points in micro-cluster c that labelling g gives label l.
-    members = (summary["labels"][:, :, None] == np.arange(label_count)) * summary["weight"][
-        :, None, None
-    ]
+    has_label = summary["labels"][:, :, None] == np.arange(label_count)
+    members = has_label * summary["weight"][:, None, None]
     sizes = members.sum(axis=0)
 
     def silhouette_sums(block: np.ndarray) -> np.ndarray:

@@ -41,7 +41,8 @@ def anomaly_consensus(
     Publishes the ``confirmed`` returns as CSV, most votes first, saves the ``isolation_screen``,
     and publishes ``summary.json`` with counts, mean profiles and ten confirmed returns.
     """
-    (verdicts, screen), outputs = _vote(spark, data_dir), Outputs(spark, output_dir)
+    verdicts, screen = _vote(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     confirmed = verdicts.where("is_confirmed").orderBy(F.desc("votes"), RECORD_ID)
     confirmed = confirmed.select(
         RECORD_ID, *VALUES, "fertilizer_per_ha", "category", "votes", "root_cause"

@@ -65,7 +65,8 @@ def browse_records(spark: SparkSession, data_dir: str, output_dir: str | None =
             searches.append(search)
     records = _searchable(tidy_records(spark, data_dir))
     located = _locate_pages(records, searches)
-    pages, outputs = materialize(_page_records(records, located)), Outputs(spark, output_dir)
+    pages = materialize(_page_records(records, located))
+    outputs = Outputs(spark, output_dir)
     outputs.json_lines("pages", pages)
     outputs.report("rejected_searches", {"searches": rejected})
 

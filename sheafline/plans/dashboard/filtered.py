@@ -39,6 +39,7 @@ def filtered_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         (100 - 100 * F.avg("gaps") / len(VALUES)).alias("completeness_pct"),
     )
     every_filter = read_table(spark, data_dir, "dashboard_filters").select("filter_id")
+    # There is at most one row of figures per filter, and their number has been checked.
     return every_filter.join(F.broadcast(figures), "filter_id", "left").fillna({"record_count": 0})
 
 
@@ -106,7 +107,8 @@ def export_filtered_records(
         else:
             rejected.append({"filter_id": setting.filter_id, "search_text": setting.search_text})
     matches = tag_matches(tidy_records(spark, data_dir), conditions, "filter_id")
-    export, outputs = matches.select("filter_id", RECORD_ID, *VALUES), Outputs(spark, output_dir)
+    export = matches.select("filter_id", RECORD_ID, *VALUES)
+    outputs = Outputs(spark, output_dir)
     outputs.csv("records", export, partition_by=["filter_id"])
     outputs.report("rejected_filters", {"invalid_patterns": rejected})
     return export

@@ -108,9 +108,8 @@ def _name_charts(records: DataFrame) -> tuple[dict[str, int], dict[str, dict]]:
 
 def _trimmed_histogram(records: DataFrame) -> tuple[float | None, float | None, dict[str, list]]:
     """The extremes of the yields that are kept, and their chart."""
-    yields = order_statistics(records, [TARGET], lambda _, n: ranks_around(n, [0, YIELD_TRIM]))[
-        TARGET
-    ]
+    found = order_statistics(records, [TARGET], lambda _, n: ranks_around(n, [0, YIELD_TRIM]))
+    yields = found[TARGET]
     if not yields.count:
         return None, None, {"labels": [], "values": [0] * YIELD_BINS}
     low = yields.at_rank[0]

@@ -59,6 +59,7 @@ def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = top_per_group(named.where(~is_season), ["column_name"], order, TOP_NAMES).union(
         with_position(named.where(is_season), order, "place", start=1)
     )
+    # One row per category column.
     per_column = counts.groupBy("column_name").agg(
         F.count("label").alias("distinct_values"), F.sum("record_count").alias("total_records")
     )

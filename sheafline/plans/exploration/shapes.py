@@ -63,9 +63,8 @@ def high_yield_rate_by_rainfall(spark: SparkSession, data_dir: str) -> DataFrame
 def rate_by_rainfall(labelled: DataFrame) -> DataFrame:
     """The ``high_rate`` of labelled returns in each non-empty bin of rainfall."""
     known = labelled.dropna(subset=["annual_rainfall"])
-    return binned_rate(known, "annual_rainfall", "label", RAINFALL_BINS).withColumnRenamed(
-        "rate", "high_rate"
-    )
+    rates = binned_rate(known, "annual_rainfall", "label", RAINFALL_BINS)
+    return rates.withColumnRenamed("rate", "high_rate")
 
 
 def explore_crop_records(
@@ -76,7 +75,8 @@ def explore_crop_records(
     Publishes ``histograms``, ``densities``, ``boxes`` and ``correlations`` as CSV, and
     ``summary.json``.
     """
-    records, outputs = clean_records(spark, data_dir), Outputs(spark, output_dir)
+    records = clean_records(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     ranking, total, *_ = concurrently(
         spark,
         lambda: _rank_by_yield(records),

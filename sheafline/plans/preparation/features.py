@@ -126,7 +126,7 @@ def prepare_model_matrices(
 
 def _publish_names(spark: SparkSession, outputs: Outputs, names: list[str]) -> None:
     table = local_frame(spark, enumerate(names), "position int, feature string")
-    outputs.csv("feature_names", table.coalesce(1))
+    outputs.small_csv("feature_names", table)
 
 
 def _after_scaling(training: Moments, standard: Scaling, min_max: Scaling) -> dict[str, float]:

@@ -54,23 +54,21 @@ def recommend_crops(spark: SparkSession, data_dir: str, store_dir: str | None =
         lambda: _with_candidates(spark, data_dir),
         lambda: serving_forest(spark, data_dir, store_dir),
     )
-    trials = spread(requests, "request_id").drop("crop")
-    trials = trials.selectExpr("*", "size(crops) AS candidates").selectExpr(
-        "*", "posexplode(crops) AS (position, crop)"
+    trials = (
+        spread(requests, "request_id")
+        .withColumn("candidates", F.size("crops"))
+        .drop("crop")
+        .selectExpr("*", "posexplode(crops) AS (position, crop)")
     )
-    quoted = with_quote(trials.drop("crops"), forest, REPORT_FLOOR)
-    best = top_per_group(
-        quoted, ["request_id"], [F.desc("predicted_yield"), "position"], RECOMMENDED_CROPS
-    )
-    # Rainfall is the same for all of a request's crops, so its most efficient one is among the
-    # best.
+    quoted = with_quote(trials, forest, REPORT_FLOOR)
+    order = [F.desc("predicted_yield"), "position"]
+    best = top_per_group(quoted, ["request_id"], order, RECOMMENDED_CROPS)
+    # All crops of a request get the same rain, so its most efficient one is among the best.
     efficiency = F.round(per_unit(F.col("predicted_yield") * 1000, F.col("annual_rainfall")), 2)
-    is_resilient = efficiency >= RESILIENT_SHARE * F.max(efficiency).over(
-        Window.partitionBy("request_id")
-    )
+    best_efficiency = F.max(efficiency).over(Window.partitionBy("request_id"))
     badge = (
         F.when(F.col("place") == 1, "Highest Yielding")
-        .when(is_resilient, "Water-Resilient")
+        .when(efficiency >= RESILIENT_SHARE * best_efficiency, "Water-Resilient")
         .when(F.col("place") <= 3, "Highly Recommended")
         .otherwise("Viable Option")
     )

@@ -1,6 +1,6 @@
 """Finding the lowest fertilizer dose that is nearly as good as the best."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheafline.operators.ordering import ordered_list
@@ -31,47 +31,46 @@ def optimize_dosage(
     Pesticide follows a fifth of the change in fertilizer. Publishes the ``recommendations`` as
     JSON, each with its baseline yield, recommended doses, a summary sentence and the curve.
     """
-    requests = farm_requests(spark, data_dir, "optimize", DOSAGE_DEFAULTS)
-    change, predicted = F.col("change_pct"), F.col("predicted_yield")
-    multiple = 1 + change / 100
-    trials = (
-        requests.withColumn("change_pct", F.explode(F.lit(list(DOSE_CHANGES_PCT)))).withColumns(
-            {
-                "fertilizer": F.greatest(F.col("fertilizer") * multiple, F.lit(0.0)),
-                "pesticide": F.greatest(F.col("pesticide") * (0.8 + 0.2 * multiple), F.lit(0.0)),
-            }
-        )
-    )
-    curves = trials.select(
+    forest = serving_forest(spark, data_dir, store_dir)
+    curves = _trials(farm_requests(spark, data_dir, "optimize", DOSAGE_DEFAULTS)).select(
         "request_id",
-        change,
+        "change_pct",
         F.col("fertilizer").alias("fertilizer_kg"),
         F.col("pesticide").alias("pesticide_kg"),
-        serving_forest(spark, data_dir, store_dir).prediction().alias("predicted_yield"),
+        forest.prediction().alias("predicted_yield"),
     )
+    curves = materialize(_mark_choices(curves))
+    Outputs(spark, output_dir).json_lines("recommendations", _recommendations(curves))
+    return curves
+
+
+def _trials(requests: DataFrame) -> DataFrame:
+    """Each request once per ``change_pct``, with its doses changed."""
+    multiple = 1 + F.col("change_pct") / 100
+    doses = {
+        "fertilizer": F.greatest(F.col("fertilizer") * multiple, F.lit(0.0)),
+        "pesticide": F.greatest(F.col("pesticide") * (0.8 + 0.2 * multiple), F.lit(0.0)),
+    }
+    changes = F.explode(F.lit(list(DOSE_CHANGES_PCT)))
+    return requests.withColumn("change_pct", changes).withColumns(doses)
+
 
+def _mark_choices(curves: DataFrame) -> DataFrame:
+    """Add ``is_peak``, ``is_recommended`` and ``advice``; a window holds seven rows."""
     request = Window.partitionBy("request_id")
-    peak, chosen = F.col("peak"), F.col("chosen")
-    curves = curves.withColumn("peak", F.max(predicted).over(request)).withColumns(
-        {
-            "is_peak": change == F.min(F.when(predicted == peak, change)).over(request),
-            "chosen": F.zeroifnull(
-                F.min(F.when(predicted >= NEARLY_BEST * peak, change)).over(request)
-            ),
-        }
-    )
-    advice = (
-        F.when(chosen < 0, "Optimize Dosage")
-        .when(chosen > 0, "Nutrient Boost")
-        .otherwise("Optimal Dosage")
-    )
-    curves = materialize(
-        curves.withColumns({"is_recommended": change == chosen, "advice": advice}).drop(
-            peak, chosen
-        )
+    change, predicted, peak = map(F.col, ("change_pct", "predicted_yield", "peak"))
+
+    def lowest_change_reaching(level: Column) -> Column:
+        return F.min(F.when(predicted >= level, change)).over(request)
+
+    chosen = F.zeroifnull(lowest_change_reaching(NEARLY_BEST * peak))
+    advice = F.when(chosen < 0, "Optimize Dosage").when(chosen > 0, "Nutrient Boost")
+    return curves.withColumn("peak", F.max(predicted).over(request)).select(
+        *curves.columns,
+        (change == lowest_change_reaching(peak)).alias("is_peak"),
+        (change == chosen).alias("is_recommended"),
+        advice.otherwise("Optimal Dosage").alias("advice"),
     )
-    Outputs(spark, output_dir).json_lines("recommendations", _recommendations(curves))
-    return curves
 
 
 def _recommendations(curves: DataFrame) -> DataFrame:

@@ -129,9 +129,8 @@ def advisory_reports(
     Reports are stamped with the time of their request, so a rerun gives the same ones. Publishes
     the ``reports`` as nested JSON, with recommended actions.
     """
-    requests, forest = farm_requests(spark, data_dir, "advisory"), serving_forest(
-        spark, data_dir, store_dir
-    )
+    requests = farm_requests(spark, data_dir, "advisory")
+    forest = serving_forest(spark, data_dir, store_dir)
     second = F.unix_seconds("received_at")
     in_utc = F.timestamp_add("SECOND", second, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
     reports = with_band(materialize(with_quote(requests, forest, REPORT_FLOOR))).withColumns(
@@ -144,13 +143,11 @@ def advisory_reports(
     )
     heading = ["request_id", "report_id", "generated_at"]
     figures = ["predicted_yield", *YIELD_BAND, "production"]
-    documents = reports.select(
+    documents = reports.withColumn("recommended_actions", _recommended_actions()).select(
         *heading,
         F.struct(*INPUTS, *INTENSITIES).alias("farm_parameters"),
         F.struct(*figures).alias("predictions"),
-        F.struct("soil_zone", _recommended_actions().alias("recommended_actions")).alias(
-            "advisory"
-        ),
+        F.struct("soil_zone", "recommended_actions").alias("advisory"),
     )
     Outputs(spark, output_dir).json_lines("reports", documents)
     return reports.select(*heading, *_FARM, *INTENSITIES, *figures, "soil_zone")

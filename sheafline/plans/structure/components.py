@@ -29,25 +29,7 @@ def principal_components(
     reconstruction errors and the regression check.
     """
     model, covariance = _decompose(tidy_records(spark, data_dir))
-    needed = [model.needed_for(goal) for goal in VARIANCE_GOALS]
-    shares = zip(model.eigenvalues, model.variance_ratios, np.cumsum(model.variance_ratios))
-    components = local_frame(
-        spark,
-        [
-            (
-                number,
-                *share,
-                loadings,
-                *_interpret(loadings),
-                bool(share[0] >= 1 or number == 1),
-                *needed,
-            )
-            for number, (share, loadings) in enumerate(zip(shares, model.loadings), start=1)
-        ],
-        "component int, eigenvalue double, variance_ratio double, cumulative_ratio double, "
-        "loadings array<double>, driver string, counterweight string, kaiser_keep boolean, "
-        "needed_80 int, needed_90 int, needed_95 int",
-    )
+    components = _describe(spark, model)
     outputs = Outputs(spark, output_dir)
     save_model(spark, model, outputs.path("model"))
     outputs.report(
@@ -92,10 +74,22 @@ def _decompose(records: DataFrame) -> tuple[PrincipalComponents, np.ndarray]:
     return PrincipalComponents.of(scaler, covariance, count), covariance
 
 
-def _interpret(loadings: np.ndarray) -> tuple[str, str | None]:
-    """The measure that drives a component, and the one of lowest loading if that is notable."""
-    counterweight = MEASURES[loadings.argmin()] if abs(loadings.min()) > NOTABLE_LOADING else None
-    return MEASURES[np.abs(loadings).argmax()], counterweight
+def _describe(spark: SparkSession, model: PrincipalComponents) -> DataFrame:
+    needed = [model.needed_for(goal) for goal in VARIANCE_GOALS]
+    ratios, rows = model.variance_ratios, []
+    for at, (eigenvalue, loadings) in enumerate(zip(model.eigenvalues.tolist(), model.loadings)):
+        variance = eigenvalue, ratios[at], ratios[: at + 1].sum()
+        strongest = MEASURES[np.abs(loadings).argmax()]
+        lowest = MEASURES[loadings.argmin()] if abs(loadings.min()) > NOTABLE_LOADING else None
+        kaiser_keep = eigenvalue >= 1 or at == 0
+        rows.append((at + 1, *variance, loadings, strongest, lowest, kaiser_keep, *needed))
+    return local_frame(
+        spark,
+        rows,
+        "component int, eigenvalue double, variance_ratio double, cumulative_ratio double, "
+        "loadings array<double>, driver string, counterweight string, kaiser_keep boolean, "
+        "needed_80 int, needed_90 int, needed_95 int",
+    )
 
 
 def _reconstruction_errors(model: PrincipalComponents) -> dict[int, float]:

@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 from sheafline.columns import NUMERIC_FEATURES, RECORD_ID
 from sheafline.functions.constants import constant_array
 from sheafline.models.hierarchy import LINKAGES, MAX_LEAVES, Dendrogram
-from sheafline.models.kmeans import CentreModel, nearest_centres
-from sheafline.operators.bounded import as_dicts, collect_bounded, local_frame, spread
+from sheafline.models.ward import cut_ward_hierarchy
+from sheafline.operators.bounded import as_dicts, collect_bounded, local_frame
 from sheafline.operators.groups import cluster_profiles
-from sheafline.operators.matrices import Blocks, packed_blocks
-from sheafline.operators.micro_clusters import condense
 from sheafline.operators.neighbours.linking import minimum_spanning_tree
 from sheafline.operators.neighbours.metric import Metric
 from sheafline.operators.ordering import with_position
-from sheafline.operators.scaling import Scaler, fill_gaps, fit_filled_standard, fit_standard
-from sheafline.operators.silhouette import silhouettes
+from sheafline.operators.scaling import fill_gaps, fit_filled_standard, fit_standard
 from sheafline.plans.records import clean_records, standardised_points, tidy_records
 from sheafline.plans.structure.personas import CLUSTER_COUNTS
 from sheafline.sources.outputs import Outputs
 from sheafline.sources.storage import materialize
 
-# The Ward hierarchy of the returns starts from this many micro-clusters.
-WARD_LEAVES = 512
+_MERGE = (
+    "linkage string, merge_no int, left_id int, right_id int, height double, point_count bigint"
+)
 
 
 def hierarchical_clusters(
@@ -37,39 +35,24 @@ def hierarchical_clusters(
     Publishes the ``merges`` as CSV, and ``summary.json`` with each linkage's cophenetic
     correlation, each cut's silhouette and the profile of the best cut.
     """
-    records, outputs = tidy_records(spark, data_dir), Outputs(spark, output_dir)
+    records = tidy_records(spark, data_dir).select(RECORD_ID, *NUMERIC_FEATURES)
     scaler = fit_filled_standard(records, NUMERIC_FEATURES)
-    filled = fill_gaps(
-        records.select(RECORD_ID, *NUMERIC_FEATURES), {s.column: s.fill for s in scaler.scalings}
-    )
-    with packed_blocks(records, RECORD_ID, scaler.point(), records.count()) as blocks:
-        model = CentreModel(scaler, condense(blocks, WARD_LEAVES)["centre"].copy())
-        placed = materialize(spread(filled, RECORD_ID).withColumn("leaf", model.cluster()))
-        leaves, sizes, means = _measure_leaves(placed, scaler)
-        trees = {linkage: Dendrogram.build(means, sizes, linkage) for linkage in LINKAGES}
-        cuts = np.zeros((len(model.centres), len(CLUSTER_COUNTS)), np.int64)
-        cuts[leaves] = np.column_stack([trees["ward"].cut(count) for count in CLUSTER_COUNTS])
-        scores = _score_cuts(blocks, model.centres, cuts)
-    best = max(CLUSTER_COUNTS, key=lambda count: scores[count] or 0.0)
-    clustered = placed.withColumn(
-        "cuts", constant_array((cuts + 1).tolist(), "array<int>")[F.col("leaf")]
-    )
-    clustered = clustered.withColumns(
-        {"best_k": F.lit(best), "cluster_id": F.col("cuts")[CLUSTER_COUNTS.index(best)]}
-    )
-    outputs.csv("merges", _merge_table(spark, {"ward": trees["ward"]}, "bigint").coalesce(1))
-    outputs.report(
-        "summary",
-        {
-            "cophenetic_correlations": {
-                name: tree.cophenetic_correlation() for name, tree in trees.items()
-            },
-            "silhouettes": scores,
-            "best_k": best,
-            "profile": as_dicts(cluster_profiles(clustered, "cluster_id", NUMERIC_FEATURES)),
-        },
-    )
-    return clustered.select(RECORD_ID, "cuts", "best_k", "cluster_id")
+    filled = fill_gaps(records, {scaling.column: scaling.fill for scaling in scaler.scalings})
+    ward = cut_ward_hierarchy(filled, RECORD_ID, scaler, CLUSTER_COUNTS)
+    best = max(CLUSTER_COUNTS, key=lambda count: ward.silhouettes[count] or 0.0)
+    clustered = ward.rows.withColumn("cluster_id", F.col("cuts")[CLUSTER_COUNTS.index(best)])
+
+    trees = _dendrograms(ward.tree.centres, ward.tree.sizes)
+    summary = {
+        "cophenetic_correlations": {name: t.cophenetic_correlation() for name, t in trees.items()},
+        "silhouettes": ward.silhouettes,
+        "best_k": best,
+        "profile": as_dicts(cluster_profiles(clustered, "cluster_id", NUMERIC_FEATURES)),
+    }
+    outputs = Outputs(spark, output_dir)
+    outputs.small_csv("merges", _merge_table(spark, {"ward": ward.tree}))
+    outputs.report("summary", summary)
+    return clustered.select(RECORD_ID, "cuts", F.lit(best).alias("best_k"), "cluster_id")
 
 
 def single_linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +92,8 @@ def profile_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linkage_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the growing profiles' dendrograms under ward, complete, average and single linkage."""
-    return _merge_table(spark, _profile_dendrograms(spark, data_dir), "int")
+    merges = _merge_table(spark, _profile_dendrograms(spark, data_dir))
+    return merges.withColumn("point_count", F.col("point_count").cast("int"))
 
 
 def cophenetic_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,33 +115,17 @@ def _growing_profiles(spark: SparkSession, data_dir: str) -> list[Row]:
 
 def _profile_dendrograms(spark: SparkSession, data_dir: str) -> dict[str, Dendrogram]:
     points = [profile.point for profile in _growing_profiles(spark, data_dir)]
-    points = np.reshape(points, (-1, len(NUMERIC_FEATURES)))
-    return {
-        linkage: Dendrogram.build(points, np.ones(len(points)), linkage) for linkage in LINKAGES
-    }
-
+    return _dendrograms(np.reshape(points, (-1, len(NUMERIC_FEATURES))), np.ones(len(points)))
 
-def _merge_table(spark: SparkSession, trees: dict[str, Dendrogram], count_type: str) -> DataFrame:
-    return local_frame(
-        spark,
-        [
-            (name, at, *merge)
-            for name, tree in trees.items()
-            for at, merge in enumerate(tree.merges)
-        ],
-        "linkage string, merge_no int, left_id int, right_id int, height double, "
-        f"point_count {count_type}",
-    )
 
+def _dendrograms(centres: np.ndarray, sizes: np.ndarray) -> dict[str, Dendrogram]:
+    return {linkage: Dendrogram.build(centres, sizes, linkage) for linkage in LINKAGES}
 
-def _measure_leaves(placed: DataFrame, scaler: Scaler) -> tuple[np.ndarray, ...]:
-    """The leaves in use, their sizes and their means, in order of their lowest record id."""
-    mean = F.array(*map(F.avg, scaler.scaled()))
-    measured = placed.groupBy("leaf").agg(F.count("*"), mean, F.min(RECORD_ID).alias("lowest_id"))
-    *columns, _ = zip(*sorted(measured.collect(), key=lambda leaf: leaf.lowest_id))
-    return tuple(map(np.array, columns))
 
-
-def _score_cuts(blocks: Blocks, centres: np.ndarray, cuts: np.ndarray) -> dict[int, float | None]:
-    scores = silhouettes(blocks, lambda points: (points, cuts[nearest_centres(points, centres)]))
-    return {count: score.mean() for count, score in zip(CLUSTER_COUNTS, scores)}
+def _merge_table(spark: SparkSession, trees: dict[str, Dendrogram]) -> DataFrame:
+    merges = [
+        (linkage, merge_no, *merge)
+        for linkage, tree in trees.items()
+        for merge_no, merge in enumerate(tree.merges)
+    ]
+    return local_frame(spark, merges, _MERGE)

@@ -12,7 +12,7 @@ from sheafline.functions.constants import constant_array
 from sheafline.models.kmeans import CentreModel, Clustering, fit_kmeans, mean_silhouettes
 from sheafline.models.pca import PrincipalComponents, scaled_covariance
 from sheafline.operators.bounded import as_dicts, local_frame
-from sheafline.operators.encoding import fit_one_hot_space
+from sheafline.operators.encoding import fit_numeric_space
 from sheafline.operators.matrices import Blocks, packed_blocks
 from sheafline.operators.scaling import Scaler
 from sheafline.plans.records import clean_records
@@ -40,7 +40,8 @@ def kmeans_personas(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Saves the ``model`` and publishes ``summary.json`` with the zones' profiles and the sweep.
     """
-    records, outputs = clean_records(spark, data_dir), Outputs(spark, output_dir)
+    records = clean_records(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     with _scaled_blocks(records) as (scaler, blocks):
         fits = fit_kmeans(blocks, CLUSTER_COUNTS)
         sweep = _compare(spark, blocks, fits)
@@ -73,7 +74,7 @@ def persona_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @contextmanager
 def _scaled_blocks(records: DataFrame) -> Iterator[tuple[Scaler, Blocks]]:
-    space = fit_one_hot_space(records, MEASURES)
+    space = fit_numeric_space(records, MEASURES)
     with packed_blocks(records, RECORD_ID, space.point(), space.row_count) as blocks:
         yield space.scaler, blocks
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from sheafline.columns import MEASURES, NUMBERS, NUMERIC_FEATURES, RECORD_ID
 from sheafline.functions.agronomy import ADVISORY_RULE, PERSONA_RULE, SCORING_RULE, VIEW_RULE, ZONES
 from sheafline.operators.bounded import local_frame
-from sheafline.operators.encoding import fit_one_hot_space
+from sheafline.operators.encoding import fit_numeric_space
 from sheafline.operators.groups import cluster_profiles
 from sheafline.operators.matrices import packed_blocks
-from sheafline.operators.neighbours.linking import NOISE, dbscan
+from sheafline.operators.neighbours.density import NOISE, dbscan
 from sheafline.operators.silhouette import silhouettes
 from sheafline.plans.records import clean_records, standardised_points
 from sheafline.sources.outputs import Outputs
@@ -41,7 +41,7 @@ def zone_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the scoring zones separate the returns, per zone and for 'all'."""
     schema = "zone_name string, record_count bigint, silhouette double"
     records = clean_records(spark, data_dir)
-    space = fit_one_hot_space(records, MEASURES)
+    space = fit_numeric_space(records, MEASURES)
     if not space.row_count:
         return local_frame(spark, [("all", 0, None)], schema)
     point = space.point(SCORING_RULE.zone(range(len(ZONES))))
@@ -65,9 +65,8 @@ def density_clusters(
     """
     points = standardised_points(spark, data_dir, NUMERIC_FEATURES)
     clusters = dbscan(points, len(NUMERIC_FEATURES), DENSITY_RADIUS, DENSITY_MIN_POINTS)
-    clusters, outputs = materialize(clusters.withColumnRenamed("id", RECORD_ID)), Outputs(
-        spark, output_dir
-    )
+    clusters = materialize(clusters.withColumnRenamed("id", RECORD_ID))
+    outputs = Outputs(spark, output_dir)
     counts = clusters.selectExpr(
         "max(cluster_id) + 1 AS cluster_count",
         f"count_if(cluster_id = {NOISE}) AS noise_count",

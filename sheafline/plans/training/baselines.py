@@ -25,9 +25,8 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the crops' training shares of high yields by accuracy, exact ROC AUC and log loss."""
-    return probability_scores(_guess_high_yield(spark, data_dir)).withColumnRenamed(
-        "rows", "test_rows"
-    )
+    scores = probability_scores(_guess_high_yield(spark, data_dir))
+    return scores.withColumnRenamed("rows", "test_rows")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

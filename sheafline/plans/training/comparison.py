@@ -29,7 +29,8 @@ def train_and_compare_regressors(
     Publishes ``clean_records``, their ``splits``, the ``comparison`` with training seconds, and
     ``summary.json``. The forest is always the champion, and becomes the store's serving model.
     """
-    records, outputs = split_records(spark, data_dir), Outputs(spark, output_dir)
+    records = split_records(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     training = training_rows(records)
     space, *_ = concurrently(
         spark,
@@ -61,7 +62,7 @@ def train_and_compare_regressors(
         "model string, train_rows bigint, test_rows bigint, r2 double, rmse double, mae double, "
         "is_champion boolean, training_seconds double",
     )
-    outputs.csv("comparison", comparison.coalesce(1))
+    outputs.small_csv("comparison", comparison)
     outputs.report(
         "summary",
         {

@@ -39,13 +39,8 @@ class Outcome(NamedTuple):
     training_seconds: float
 
 
-class Trial(NamedTuple):
-    """A model, and how to train and score it on split, labelled records in a feature space."""
-
-    family: str
-    model: str
-    task: str
-    run: Callable[[DataFrame, FeatureSpace], Outcome]
+# Trains and scores one model, given split and labelled returns and a feature space.
+Trial = Callable[[DataFrame, FeatureSpace], Outcome]
 
 
 def scaling_experiment(
@@ -60,49 +55,32 @@ def scaling_experiment(
     filled = fill_gaps(records, exact_medians(records, NUMBERS))
     records, _ = with_label(stored_with_split(filled, RECORD_ID))
     standardised = fit_standardised_space(training_rows(records), NUMERIC_FEATURES, CATEGORIES)
-    spaces, rows = {False: standardised.unscaled(), True: standardised}, []
-    for family, model, task, run in _trials():
-        outcomes = concurrently(spark, *(partial(run, records, space) for space in spaces.values()))
-        rows += [
-            (family, model, task, scaled, _METRICS[task], *o) for scaled, o in zip(spaces, outcomes)
-        ]
+    spaces = {False: standardised.unscaled(), True: standardised}
+    rows = []
+    for (task, model), trial in _trials().items():
+        runs = [partial(trial, records, space) for space in spaces.values()]
+        for is_scaled, outcome in zip(spaces, concurrently(spark, *runs)):
+            rows.append((task, model, is_scaled, _METRICS[task], *outcome))
     scores = local_frame(
         spark,
         rows,
-        "family string, model string, task string, is_scaled boolean, metric string, "
-        "score double, training_seconds double",
+        "task string, model string, is_scaled boolean, metric string, score double, "
+        "training_seconds double",
     )
-    Outputs(spark, output_dir).csv("scores", scores.coalesce(1))
+    Outputs(spark, output_dir).small_csv("scores", scores)
     return scores
 
 
-def _trials() -> list[Trial]:
-    return [
-        Trial(
-            "distance",
-            "nearest neighbours",
-            "classification",
-            partial(_classify, fit_nearest_vote),
-        ),
-        Trial("distance", "kernel svm", "classification", _classify_by_kernel),
-        Trial(
-            "gradient", "logistic regression", "classification", partial(_classify, fit_logistic)
-        ),
-        Trial("gradient", "neural net", "classification", partial(_classify, fit_neural_net)),
-        Trial("distance", "k-means", "clustering", _cluster),
-        Trial(
-            "regularised",
-            "ridge",
-            "regression",
-            partial(_regress, lambda p: p.ridge(RIDGE_PENALTY)),
-        ),
-        Trial(
-            "regularised",
-            "lasso",
-            "regression",
-            partial(_regress, lambda p: p.lasso(LASSO_PENALTY)),
-        ),
-    ]
+def _trials() -> dict[tuple[str, str], Trial]:
+    return {
+        ("classification", "nearest neighbours"): partial(_classify, fit_nearest_vote),
+        ("classification", "kernel svm"): _classify_by_kernel,
+        ("classification", "logistic regression"): partial(_classify, fit_logistic),
+        ("classification", "neural net"): partial(_classify, fit_neural_net),
+        ("clustering", "k-means"): _cluster,
+        ("regression", "ridge"): partial(_regress, lambda problem: problem.ridge(RIDGE_PENALTY)),
+        ("regression", "lasso"): partial(_regress, lambda problem: problem.lasso(LASSO_PENALTY)),
+    }
 
 
 def _classify(fit: Callable, records: DataFrame, space: FeatureSpace) -> Outcome:
@@ -118,9 +96,8 @@ def _classify_by_kernel(records: DataFrame, space: FeatureSpace) -> Outcome:
 
 
 def _cluster(records: DataFrame, space: FeatureSpace) -> Outcome:
-    with packed_blocks(
-        training_rows(records), RECORD_ID, space.point(), space.row_count
-    ) as compact:
+    training = training_rows(records)
+    with packed_blocks(training, RECORD_ID, space.point(), space.row_count) as compact:
         blocks = compact.viewed_through(space.expand)
         fits, seconds = timed(fit_kmeans, blocks, [CLUSTERS])
         return Outcome(mean_silhouettes(blocks, fits)[CLUSTERS], seconds)

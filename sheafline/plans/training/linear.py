@@ -6,7 +6,11 @@ from sheafline.columns import CATEGORIES, FARM_INPUTS, MEASURES, NUMERIC_FEATURE
 from sheafline.models.linear import linear_problem
 from sheafline.operators.bounded import local_frame
 from sheafline.operators.cleaning import drop_incomplete
-from sheafline.operators.encoding import fit_one_hot_space, fit_standardised_space
+from sheafline.operators.encoding import (
+    fit_numeric_space,
+    fit_one_hot_space,
+    fit_standardised_space,
+)
 from sheafline.operators.metrics import regression_scores
 from sheafline.operators.sampling import held_out_rows, stored_with_split, training_rows
 from sheafline.plans.records import raw_records, split_records
@@ -25,7 +29,7 @@ def fit_multilinear_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     measures = raw_records(spark, data_dir).select(RECORD_ID, *MEASURES)
     records = stored_with_split(drop_incomplete(measures, MEASURES), RECORD_ID)
-    space = fit_one_hot_space(training_rows(records), FARM_INPUTS)
+    space = fit_numeric_space(training_rows(records), FARM_INPUTS)
     with linear_problem(training_rows(records), RECORD_ID, space, TARGET) as problem:
         model = problem.least_squares()
     test = regression_scores(held_out_rows(records), TARGET, {"fit": model.prediction()})["fit"]
@@ -33,20 +37,13 @@ def fit_multilinear_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     slopes = {s.column: weight / s.divisor for s, weight in zip(scalings, model.coefficients)}
     intercept = model.intercept - sum(slopes[s.column] * s.centre for s in scalings)
     sample = intercept + sum(slopes[name] * value for name, value in SAMPLE_FARM.items())
-    errors = test.mse, test.rmse, test.mae, test.r2
-    figures = [
-        "intercept",
-        *(f"coef_{name}" for name in slopes),
-        "mse",
-        "rmse",
-        "mae",
-        "r2",
-        "sample_prediction",
-    ]
+    row = (space.row_count, test.rows, intercept, *slopes.values())
     return local_frame(
         spark,
-        [(space.row_count, test.rows, intercept, *slopes.values(), *errors, sample)],
-        "train_rows bigint, test_rows bigint, " + ", ".join(f"{name} double" for name in figures),
+        [(*row, test.mse, test.rmse, test.mae, test.r2, sample)],
+        "train_rows bigint, test_rows bigint, intercept double, coef_area double, "
+        "coef_annual_rainfall double, coef_fertilizer double, coef_pesticide double, "
+        "mse double, rmse double, mae double, r2 double, sample_prediction double",
     )
 
 
@@ -69,7 +66,7 @@ def compare_linear_models(
         "model string, alpha double, r2 double, rmse double, mae double",
     )
     outputs = Outputs(spark, output_dir)
-    outputs.csv("comparison", comparison.coalesce(1))
+    outputs.small_csv("comparison", comparison)
     save_model(spark, ridge, outputs.path("ridge_model"))
     return comparison
 

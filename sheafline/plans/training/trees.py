@@ -31,7 +31,8 @@ def train_yield_forest(
 
     Publishes the test errors in ``scores.json`` and the ``importances`` as CSV, largest first.
     """
-    records, outputs = split_records(spark, data_dir), Outputs(spark, output_dir)
+    records = split_records(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     forest = fit_trees(training_rows(records), YIELD_FOREST)
     predictions = spread(held_out_rows(records), RECORD_ID).select(
         RECORD_ID, TARGET, forest.prediction().alias("predicted_yield")
@@ -40,7 +41,7 @@ def train_yield_forest(
         spark,
         lambda: materialize(predictions),
         lambda: save_model(spark, forest, serving_forest_path(spark, data_dir, store_dir)),
-        lambda: outputs.csv("importances", _ranked_importances(spark, forest).coalesce(1)),
+        lambda: outputs.small_csv("importances", _ranked_importances(spark, forest)),
     )
     scores = regression_scores(predictions, TARGET, {"forest": F.col("predicted_yield")})
     outputs.report("scores", scores["forest"]._asdict())
@@ -62,7 +63,8 @@ def tree_depth_sweep(
     A shallower tree is the top of a deeper one, so only the deepest is grown. Publishes the
     ``comparison`` as CSV and saves the ``best_tree`` with its preprocessing.
     """
-    records, outputs = split_records(spark, data_dir), Outputs(spark, output_dir)
+    records = split_records(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
     deepest = fit_trees(training_rows(records), replace(YIELD_TREE, max_depth=max(SWEPT_DEPTHS)))
     predictions = {depth: deepest.pruned(depth).prediction() for depth in SWEPT_DEPTHS}
     scores = regression_scores(held_out_rows(records), TARGET, predictions)
@@ -72,7 +74,7 @@ def tree_depth_sweep(
         [(depth, s.rows, s.r2, s.rmse, s.mae, depth == best) for depth, s in scores.items()],
         "max_depth int, test_rows bigint, r2 double, rmse double, mae double, is_best boolean",
     )
-    outputs.csv("comparison", comparison.coalesce(1))
+    outputs.small_csv("comparison", comparison)
     save_model(spark, deepest.pruned(best), outputs.path("best_tree"))
     return comparison
 

@@ -15,7 +15,7 @@ from sheafline.sources.storage import materialize
 
 # A comma, then a field: either quoted, with doubled quotes inside, or running to the next comma.
 _FIELD = r',((?:"[^"]*+"?)++[^,]*+|[^,]*+)'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,9 +32,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     lines = materialize(lines)
     firsts = lines.where("piece = 0").groupBy("file_id").agg(F.min("arrival").alias("first"))
-    return Lookup.measured(firsts).join(lines, ["file_id"], spread_by="arrival").selectExpr(
-        "file_id", "if(arrival = first, 1, arrival + 2) AS line_no", "line_text"
-    )
+    lines = Lookup.measured(firsts).join(lines, ["file_id"], spread_by="arrival")
+    line_no = F.when(F.col("arrival") == F.col("first"), 1).otherwise(F.col("arrival") + 2)
+    return lines.select("file_id", line_no.alias("line_no"), "line_text")
 
 
 def fields_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -43,29 +43,23 @@ def fields_by_header(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     A field is null if its file has no header or lacks the name, or if its line has more or fewer
     fields than the header.
     """
-    titles = F.transform(
-        _split(F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK))), lambda f: strip(_unquote(f))
-    )
-    headers = lines.where("line_no = 1").select("file_id", titles.alias("titles"))
-    layouts = headers.select(
-        "file_id",
-        F.array_size("titles").alias("width"),
-        F.array(*(F.array_position("titles", name).cast("int") - 1 for name in names)).alias(
-            "positions"
-        ),
-    )
-    records = Lookup.measured(layouts).join(
-        lines.where("line_no > 1"), ["file_id"], "line_no", "left"
+    layouts = Lookup.measured(_layouts(lines.where("line_no = 1"), names))
+    records = layouts.join(lines.where("line_no > 1"), ["file_id"], spread_by="line_no", how="left")
+    fields = F.when(F.array_size("fields") == F.col("width"), F.col("fields"))
+    picked = [F.get(fields, F.col("positions")[at]).alias(name) for at, name in enumerate(names)]
+    return (
+        records.withColumn("fields", _split(F.col("line_text")))
+        .select(picked)
+        .select([_unquote(F.col(name)).alias(name) for name in names])
     )
-    records = records.withColumn("fields", _split(F.col("line_text")))
-    fits = F.array_size("fields") == F.col("width")
-    picked = records.select(
-        [
-            F.when(fits, F.get("fields", F.col("positions")[at])).alias(name)
-            for at, name in enumerate(names)
-        ]
-    )
-    return picked.select([_unquote(F.col(name)).alias(name) for name in names])
+
+
+def _layouts(headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per file: its number of fields, and the position of each name, or -1 if it lacks it."""
+    fields = _split(F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK)))
+    titled = headers.withColumn("titles", F.transform(fields, lambda field: strip(_unquote(field))))
+    positions = F.array(*(F.array_position("titles", name).cast("int") - 1 for name in names))
+    return titled.select("file_id", F.size("titles").alias("width"), positions.alias("positions"))
 
 
 def _split(line: Column) -> Column:

@@ -48,6 +48,10 @@ class Outputs:
         writer = rows.write.partitionBy(*partition_by).options(**CSV_OPTIONS)
         writer.csv(self.path(name), mode="overwrite")
 
+    def small_csv(self, name: str, summary: DataFrame) -> None:
+        """Write a table of a few computed rows as one CSV file, in their order."""
+        self.csv(name, summary.coalesce(1))
+
     def json_lines(self, name: str, rows: DataFrame) -> None:
         """Write one JSON object per row, with missing values spelled out as null."""
         rows.write.json(self.path(name), mode="overwrite", ignoreNullFields=False)

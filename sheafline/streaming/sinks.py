@@ -43,9 +43,8 @@ def upsert_all(totals: DataFrame, keys: Sequence[str], outputs: Outputs, name: s
         with cached(changed):
             merged = changed.withColumn("changed_in_batch", F.lit(batch_id).cast("bigint"))
             if batch_id > 0:
-                stored = changed.sparkSession.read.schema(schema).parquet(
-                    copies[(batch_id - 1) % 2]
-                )
+                previous = copies[(batch_id - 1) % 2]
+                stored = changed.sparkSession.read.schema(schema).parquet(previous)
                 merged = merged.unionByName(stored.join(changed, list(keys), "left_anti"))
             merged.write.parquet(copies[batch_id % 2], mode="overwrite")
 

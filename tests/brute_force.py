@@ -152,6 +152,4 @@ def with_indicators(
         for column in CATEGORIES
         for level in sorted(records[column][is_training].dropna().unique())[drop_first:]
     }
-    return pd.concat([records[list(NUMERIC_FEATURES)], pd.DataFrame(indicators)], axis=1).astype(
-        float
-    )
+    return records[list(NUMERIC_FEATURES)].join(pd.DataFrame(indicators)).astype(float)

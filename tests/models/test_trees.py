@@ -39,9 +39,8 @@ def candidates(rows):
 
 
 def predictions(rows, forest) -> np.ndarray:
-    return collected(rows.select("id", forest.prediction().alias("guess")), "id")[
-        "guess"
-    ].to_numpy()
+    guesses = rows.select("id", forest.prediction().alias("guess"))
+    return collected(guesses, "id")["guess"].to_numpy()
 
 
 def recursive_fit(members: np.ndarray, splits: list[np.ndarray], depth: int) -> np.ndarray:
@@ -80,9 +79,8 @@ def test_a_forest_is_the_same_from_histograms_as_from_whole_nodes(rows, candidat
 
 
 def test_resamples_are_independent_draws_with_replacement():
-    settings, seeds = replace(TREE, trees=2), np.random.default_rng(11).integers(
-        2**53, size=100_000, dtype="u8"
-    )
+    settings = replace(TREE, trees=2)
+    seeds = np.random.default_rng(11).integers(2**53, size=100_000, dtype="u8")
     first, second = settings.draws(seeds, 0), settings.draws(seeds, 1)
     assert (first.mean(), first.var(), (first == 0).mean()) == pytest.approx(
         (1, 1, 1 / np.e), abs=0.02

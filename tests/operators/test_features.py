@@ -25,7 +25,7 @@ def matrix(rows, column) -> np.ndarray:
 
 
 def test_every_kind_of_missing_value(spark):
-    cells = [("  a \t b\xa0\n", 0.0), (" \t　", 1.0), (None, math.nan), ("b", -math.inf)]
+    cells = [("\u2003 a \t b\xa0\n", 0.0), (" \t\u3000", 1.0), (None, math.nan), ("b", -math.inf)]
     rows, both = local_frame(spark, cells, "name string, x double"), ["name", "x"]
     assert drop_incomplete(rows, both).collect() == [("a \t b", 0.0)]
     assert missing_to_null(rows, both).collect() == [

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from sheafline.operators.neighbours import index
-from sheafline.operators.neighbours.linking import dbscan, minimum_spanning_tree
+from sheafline.operators.neighbours.density import dbscan
+from sheafline.operators.neighbours.linking import minimum_spanning_tree
 from sheafline.operators.neighbours.metric import Metric
 from sheafline.operators.neighbours.nearest import (
     index_first_copies,

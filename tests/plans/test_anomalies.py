@@ -85,9 +85,8 @@ def test_isolation_scores_resemble_another_forest_and_reload(spark, small_tables
     )
     assert (found["is_outlier"] == is_top(found["score"])).all()
     screen = load_model(spark, detectors.IsolationScreen, str(tmp_path / "isolation_screen"))
-    assert collected(screen.screen(raw_records(spark, small_tables)), "record_id")[
-        list(found)
-    ].equals(found)
+    again = collected(screen.screen(raw_records(spark, small_tables)), "record_id")
+    assert again[list(found)].equals(found)
 
 
 def test_score_histograms_cover_each_side_of_the_threshold(spark, tiny_tables, tmp_path):

@@ -17,18 +17,16 @@ from tests.support import (
 
 
 def test_density_curves_are_within_a_thousandth_of_the_exact_peak(spark, small_tables):
-    curves, records = collected(shapes.density_curves(spark, small_tables), "point_no"), view(
-        small_tables, "clean"
-    )
+    curves = collected(shapes.density_curves(spark, small_tables), "point_no")
+    records = view(small_tables, "clean")
     for name in MEASURES:
         curve, values = curves[curves["feature"] == name], records[name].to_numpy()
         grid, width = (
             np.linspace(values.min(), values.max(), 200),
             values.std(ddof=1) * len(values) ** -0.2,
         )
-        exact = np.exp(-(((grid[:, None] - values) / width) ** 2) / 2).mean(axis=1) / (
-            width * np.sqrt(2 * np.pi)
-        )
+        kernels = np.exp(-(((grid[:, None] - values) / width) ** 2) / 2)
+        exact = kernels.mean(axis=1) / (width * np.sqrt(2 * np.pi))
         np.testing.assert_allclose(curve["x"], grid)
         np.testing.assert_allclose(curve["density"], exact, atol=exact.max() / 1_000)
 
@@ -68,9 +66,8 @@ def test_exploration_and_front_page_publish_their_charts(spark, tiny_tables, tmp
         for name in ("histograms", "densities", "boxes", "correlations")
     }
     assert sizes == {"histograms": 150, "densities": 1_000, "boxes": 5, "correlations": 36}
-    assert [crop["crop"] for crop in read_report(tmp_path / "summary.json")["top_crops"]] == list(
-        ranking["label"][-10:]
-    )
+    top_crops = read_report(tmp_path / "summary.json")["top_crops"]
+    assert [crop["crop"] for crop in top_crops] == list(ranking["label"][-10:])
 
     summary = overview.dashboard_summary(spark, tiny_tables, str(tmp_path)).first()
     charts = read_report(tmp_path / "dashboard.json")["charts"]

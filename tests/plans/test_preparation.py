@@ -27,7 +27,7 @@ HEADER = "Crop,Crop_Year,Season,State,Area,Annual_Rainfall,Fertilizer,Pesticide,
 # Made-up deliveries, most of whose lines are corrupted on purpose.
 DELIVERIES = [
     [
-        f"﻿{HEADER}\r",
+        f"\ufeff{HEADER}\r",
         '"Pea, ""split""",2019.0, Wet\xa0,North,1,2,3,-1,1.25e+01\r',
         HEADER,
         "",
@@ -86,7 +86,7 @@ def test_ingestion_agrees_with_the_csv_module(spark, small_tables):
     files = []
     for texts in lines[0].to_pylist():
         header, *rows = (
-            [f.strip() for f in row] for row in csv.reader(t.lstrip("﻿") for t in texts)
+            [f.strip() for f in row] for row in csv.reader(t.lstrip("\ufeff") for t in texts)
         )
         files.append(pd.DataFrame([row for row in rows if len(row) == len(header)], columns=header))
     table = pd.concat(files)[list(ingest.CSV_NAMES.values())].set_axis(

@@ -8,9 +8,11 @@ import json
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from sheafline.plans.serving import crops, dosage, holdings, routes, what_if
+from sheafline.columns import NUMERIC_FEATURES
+from sheafline.plans.serving import crops, dosage, holdings, routes, scenarios, what_if
 from sheafline.streaming import arrivals
 from tests import brute_force
 from tests.support import NOON, collected, harvest, read_csv, read_json_lines, run_sql, write_table
@@ -86,9 +88,8 @@ def test_answers_and_curves_follow_the_response_formulas(spark, given, store, tm
         request(2, "predict", crop="Millet", fertilizer=0.0),
     ]
     folder = given("farm_requests", requests)
-    found = collected(what_if.sensitivity_curves(spark, folder, store), "point_no").groupby(
-        ["request_id", "curve"]
-    )
+    curves = collected(what_if.sensitivity_curves(spark, folder, store), "point_no")
+    found = curves.groupby(["request_id", "curve"])
     assert len(found) == 5
     for curve, x, factor in [
         ("rain_linear", np.linspace(600, 1800, 5), lambda x: 0.7 + 0.3 * x / 1200),
@@ -229,9 +230,31 @@ def test_batch_validation(spark, given):
     assert dict(zip(BODIES, (row[1:] for row in found), strict=True)) == BODIES
 
 
+def plain_verdict(body: str | None) -> tuple[str, int | None, int | None]:
+    try:
+        records = json.loads(body or "").get("records")
+    except json.JSONDecodeError:
+        return "malformed", None, None
+    if not records:
+        return "empty", None, None
+    chosen = [
+        (name, r.get(name.title()) or r.get(name)) for r in records for name in scenarios.INPUTS
+    ]
+    numbers = [value for name, value in chosen if name in NUMERIC_FEATURES and value is not None]
+    if not np.isfinite(pd.to_numeric(numbers, errors="coerce")).all():
+        return "invalid", None, None
+    return "ok", len(records), sum(value is None for _, value in chosen)
+
+
+def test_validation_agrees_with_the_json_module(spark, small_tables):
+    posted = run_sql(small_tables, "FROM batch_requests").to_pylist()
+    found = holdings.validate_batch_requests(spark, small_tables).collect()
+    assert sorted(found) == sorted({(b["batch_id"], *plain_verdict(b["body"])) for b in posted})
+
+
 def test_batches_resolve_aliases_and_are_totalled(spark, given, store, tmp_path):
     plots = [
-        {"Crop": " Cane", "crop": "Oats", "Area": 0, "area": "2.5", "Crop_Year": 2023.9},
+        {"Crop": "\u00a0Cane", "crop": "Oats", "Area": 0, "area": "2.5", "Crop_Year": 2023.9},
         {"Crop": "", "crop": "Millet", "area": 0, "Annual_Rainfall": "749"},
     ]
     folder = given("batch_requests", batches([json.dumps({"records": plots}), "{}", None]))

@@ -39,15 +39,11 @@ def test_components_scores_and_reconstruction(spark, small_tables, tmp_path):
     assert found["needed_90"][0] == 1 + (found["cumulative_ratio"] < 0.9).sum()
 
     missed = [(points - scores[:, :kept] @ axes[:kept]) ** 2 for kept in range(1, 6)]
-    placed = collected(components.pca_scores(spark, small_tables), "record_id").drop(
-        columns="record_id"
-    )
+    placed = collected(components.pca_scores(spark, small_tables), "record_id").iloc[:, 1:]
     np.testing.assert_allclose(
         placed, np.column_stack([scores[:, :2], missed[1].mean(axis=1)]), atol=1e-8
     )
-    errors = collected(components.pca_reconstruction_error(spark, small_tables), "components")[
-        "mse"
-    ]
+    errors = collected(components.pca_reconstruction_error(spark, small_tables), "components").mse
     np.testing.assert_allclose(errors, [squares.mean() for squares in missed], atol=1e-12)
 
     reloaded = (
@@ -64,9 +60,8 @@ def test_regression_check(spark, small_tables):
     expected = [
         1 - np.linalg.lstsq(x, y)[1][0] / len(y) for x in (inputs, inputs @ axes_of(inputs)[:2].T)
     ]
-    assert tuple(components.pca_regression_check(spark, small_tables).first()) == pytest.approx(
-        (len(y), *expected)
-    )
+    found = components.pca_regression_check(spark, small_tables).first()
+    assert tuple(found) == pytest.approx((len(y), *expected))
 
 
 def test_kmeans_sweep_and_zone_silhouettes(spark, small_tables):
@@ -83,9 +78,8 @@ def test_kmeans_sweep_and_zone_silhouettes(spark, small_tables):
         assert inertia <= 1.02 * brute_force.best_inertia(points, k)
         assert silhouette == pytest.approx(brute_force.silhouettes(apart, labels).mean(), abs=0.005)
 
-    zones = collected(segments.classify_zones(spark, small_tables), "record_id")[
-        "scoring_zone"
-    ].to_numpy()
+    classified = collected(segments.classify_zones(spark, small_tables), "record_id")
+    zones = classified["scoring_zone"].to_numpy()
     exact = brute_force.silhouettes(apart, zones)
     for name, count, silhouette in segments.zone_silhouettes(spark, small_tables).collect():
         own = exact if name == "all" else exact[zones == name]

@@ -19,7 +19,7 @@ def odd_tables(spark, tmp_path_factory) -> str:
         {"crop": " Oats\t", "area": 0.0, "crop_yield": 0.0},
         {"crop": "oats", "area": -0.0, "annual_rainfall": 1800.0, "fertilizer": 400_000.0},
         {"crop": "Pé", "season": "Dry\xa0", "crop_yield": 4_000.0, "pesticide": -1.0},
-        {"crop": "Pé", "state": "Ｓouth", "annual_rainfall": 750.0, "crop_yield": 3.0},
+        {"crop": "Pé", "state": "\uff33outh", "annual_rainfall": 750.0, "crop_yield": 3.0},
         {"state": "\U0001f33e", "crop_year": 2001, "production": None, "crop_yield": 3.0},
         {"crop": "", "crop_yield": 0.05},
         {"season": " ", "area": math.inf},
