@@ -30,6 +30,7 @@ class ZoneRule(NamedTuple):
         )
 
 
+# The four rule sets in use: for naming personas, scoring requests, advisories and the zone view.
 PERSONA_RULE = ZoneRule(
     "annual_rainfall >= 1800 AND fertilizer >= 500000",
     "annual_rainfall < 800 OR fertilizer < 50000",
@@ -117,12 +118,9 @@ def root_causes() -> Column:
 
 def choose_tip(topic: str) -> Column:
     """The ``title`` and ``advice`` of the tip that a scored scenario gets on a topic."""
-    return F.coalesce(
-        *(
-            F.when(
-                F.expr(tip.condition),
-                F.struct(F.lit(tip.title).alias("title"), F.lit(tip.advice).alias("advice")),
-            )
-            for tip in TIPS[topic]
-        )
-    )
+
+    def if_it_applies(tip: Tip) -> Column:
+        text = F.struct(F.lit(tip.title).alias("title"), F.lit(tip.advice).alias("advice"))
+        return F.when(F.expr(tip.condition), text)
+
+    return F.coalesce(*map(if_it_applies, TIPS[topic]))

@@ -5,8 +5,9 @@ restricted to kernels around a fixed number of landmark rows (the Nystrom method
 loss is minimised over all rows by iteratively reweighted least squares, one pass per step.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from sheafline.operators.neighbours.metric import Metric
 from sheafline.operators.sampling import SEED
 
 _LANDMARKS = 384
+_RANK_TOLERANCE = 1e-8
 
 # The hinge's corner is rounded over this width, which keeps the weights finite.
 _SMOOTHING = 0.05
@@ -68,29 +70,32 @@ def fit_kernel_svm(
     with packed_blocks(rows, key, signed, space.row_count) as blocks:
         landmarks = blocks.aggregate(lambda block: _draw([block[:, :-1]]), _draw)
         among = np.exp(-gamma * metric.to_each(landmarks, landmarks))
-        # In this basis the squared norm of the function is that of its coordinates, bias aside.
-        variances, directions = np.linalg.eigh(among)
-        real = variances > 1e-8 * variances[-1]
-        basis = np.pad(directions[:, real] / np.sqrt(variances[real]), (0, 1))
-        basis[-1, -1] = 1.0
-        penalised = np.append(np.ones(real.sum()), 0.0)
-
-        coordinates, previous_loss = np.zeros(len(penalised)), np.inf
-        for _ in range(_MAX_STEPS):
-            hinge, slope, curvature = _hinge_bound(
-                blocks, metric, gamma, landmarks, basis @ coordinates
-            )
-            loss = penalty * hinge + penalised @ coordinates**2 / 2
-            gradient = penalty * slope @ basis + penalised * coordinates
-            hessian = penalty * basis.T @ curvature @ basis + np.diag(penalised)
-            coordinates = coordinates - _STEP_STRETCH * np.linalg.solve(hessian, gradient)
-            if previous_loss - loss <= _TOLERANCE * loss:
-                break
-            previous_loss = loss
-    weights = basis @ coordinates
+        weights = _minimise(partial(_hinge_bound, blocks, metric, gamma, landmarks), among, penalty)
     return KernelClassifier(space, gamma, landmarks, weights[:-1], float(weights[-1]))
 
 
+def _minimise(hinge_bound: Callable, among_landmarks: np.ndarray, penalty: float) -> np.ndarray:
+    """The landmarks' weights and the bias with the least hinge loss plus half the squared norm."""
+    # In this basis the squared norm of the function is that of its coordinates, bias aside.
+    variances, directions = np.linalg.eigh(among_landmarks)
+    real = variances > _RANK_TOLERANCE * variances[-1]
+    basis = np.pad(directions[:, real] / np.sqrt(variances[real]), (0, 1))
+    basis[-1, -1] = 1.0
+    penalised = np.append(np.ones(real.sum()), 0.0)
+
+    coordinates, previous_loss = np.zeros(len(penalised)), np.inf
+    for _ in range(_MAX_STEPS):
+        hinge, slope, curvature = hinge_bound(basis @ coordinates)
+        loss = penalty * hinge + penalised @ coordinates**2 / 2
+        gradient = penalty * slope @ basis + penalised * coordinates
+        hessian = penalty * basis.T @ curvature @ basis + np.diag(penalised)
+        coordinates = coordinates - _STEP_STRETCH * np.linalg.solve(hessian, gradient)
+        if previous_loss - loss <= _TOLERANCE * loss:
+            break
+        previous_loss = loss
+    return basis @ coordinates
+
+
 def _draw(parts: Iterable[np.ndarray]) -> np.ndarray:
     distinct = np.unique(np.concatenate(list(parts)), axis=0)
     return np.random.default_rng(SEED).permutation(distinct)[:_LANDMARKS]

@@ -45,9 +45,8 @@ class Clustering(NamedTuple):
     def is_settled(self) -> bool:
         """Whether moving the centres to the means would gain next to nothing."""
         gain = self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1)
-        return gain <= _TOLERANCE * self.inertia or np.allclose(
-            self.means, self.centres, 1e-12, 1e-12
-        )
+        stays_put = np.allclose(self.means, self.centres, rtol=1e-12, atol=1e-12)
+        return stays_put or gain <= _TOLERANCE * self.inertia
 
 
 @dataclass(frozen=True)

@@ -172,9 +172,8 @@ def binned_rate(rows: DataFrame, column: str, label: str, bins: int) -> DataFram
 
 def _values_with(rows: DataFrame, columns: Sequence[str], per_feature: DataFrame) -> DataFrame:
     """One ``feature`` and ``value`` per cell, joined to a table that has one row per column."""
-    return rows.unpivot([], list(columns), "feature", "value").join(
-        F.broadcast(per_feature), "feature"
-    )
+    values = rows.unpivot([], list(columns), "feature", "value")
+    return values.join(F.broadcast(per_feature), "feature")
 
 
 def _summarise_boxes(values: DataFrame, key: str, column: str) -> DataFrame:

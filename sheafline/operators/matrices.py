@@ -1,6 +1,7 @@
 """The bridge between DataFrames and NumPy: applying and summing matrix functions in tasks."""
 
 import io
+import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -141,15 +142,20 @@ class Blocks:
         combine: Callable[[Iterable[np.ndarray]], np.ndarray],
     ) -> np.ndarray:
         """Summarise every block as an array of bounded size, and combine them in a tree."""
+        view = self.view
+
+        def merged(summaries: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            return map(pack, [combine(summaries)] if len(summaries) > 1 else summaries)
+
+        def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return merged([summarise(view(matrix)) for matrix in unpack(batches)])
 
         def combine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if summaries := list(unpack(batches)):
-                yield pack(combine(summaries))
+            return merged(list(unpack(batches)))
 
-        partial = self.map(lambda matrix: [pack(summarise(matrix))], PACKED)
-        remaining = self.count
+        partial, remaining = self.frame.mapInArrow(summarise_partition, PACKED), self.count
         while remaining > _FAN_IN:
-            remaining = -(-remaining // _FAN_IN)
+            remaining = math.ceil(remaining / _FAN_IN)
             partial = partial.repartition(remaining).mapInArrow(combine_partition, PACKED)
         return combine(unpack([partial.toArrow()]))
 

@@ -6,12 +6,12 @@ scatter add up exactly, and a lone extreme point keeps a cluster of its own.
 """
 
 import heapq
-import itertools
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import numpy as np
 
-from sheafline.operators.matrices import Blocks
+from sheafline.operators.matrices import Blocks, positions_by_key
 
 # Maps a block to its points and their whole-number labels, one column per labelling.
 Labeller = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -47,36 +47,43 @@ def condense(blocks: Blocks, size: int, labeller: Labeller = unlabelled) -> np.n
     return blocks.aggregate(condense_block, condense_parts)
 
 
+class _Part(NamedTuple):
+    """Some of the clusters to be merged, and how they would be halved. Parts sort by priority."""
+
+    priority: float
+    first_member: int
+    urgency: float
+    members: np.ndarray
+    is_low: np.ndarray
+    centre: np.ndarray
+    scatter: float
+
+
 def _merge_into(clusters: np.ndarray, size: int) -> np.ndarray:
     """Start from one part per group of labels, and keep halving the most spread out part."""
+    labels, inner_scatter = clusters["labels"], clusters["scatter"]
     weights, axes = clusters["weight"].copy(), clusters["centre"].T.copy()
-    queue, arrival = [], itertools.count()
 
-    def enqueue(members: np.ndarray, urgency: float | None = None) -> None:
+    def measure(members: np.ndarray, urgency: float | None = None) -> _Part:
         weight, origin = weights[members], axes[:, members[0]]
         offsets = axes.take(members, axis=1) - origin[:, None]
         shift = offsets @ weight / weight.sum()
         offsets -= shift[:, None]
-        scatters = offsets**2 @ weight
-        scatter, is_low = scatters.sum(), offsets[scatters.argmax()] <= 0
-        if urgency is None:
-            # A small or tight group deserves resolution too, so groups compete by relative scatter.
-            urgency = np.sqrt(weight.sum()) / (scatter or 1.0)
+        by_axis = offsets**2 @ weight
+        scatter, is_low = by_axis.sum(), offsets[by_axis.argmax()] <= 0
+        # A small or tight group deserves resolution too, so groups compete by relative scatter.
+        urgency = urgency or np.sqrt(weight.sum()) / (scatter or 1.0)
         priority = -urgency * scatter if 0 < is_low.sum() < len(members) else 0.0
-        heapq.heappush(
-            queue, (priority, next(arrival), urgency, members, is_low, origin + shift, scatter)
-        )
-
-    groups = np.ravel_multi_index(clusters["labels"].T, clusters["labels"].max(axis=0) + 1)
-    for group in np.unique(groups):
-        enqueue(np.flatnonzero(groups == group))
-    while len(queue) < size and queue[0][0] < 0:
-        _, _, urgency, members, is_low, *_ = heapq.heappop(queue)
-        enqueue(members[is_low], urgency)
-        enqueue(members[~is_low], urgency)
-    labels, inner = clusters["labels"], clusters["scatter"]
-    merged = [
-        (labels[members[0]], weights[members].sum(), centre, scatter + inner[members].sum())
-        for *_, members, _, centre, scatter in queue
-    ]
-    return np.array(merged, clusters.dtype)
+        return _Part(priority, members[0], urgency, members, is_low, origin + shift, scatter)
+
+    def merge(part: _Part) -> tuple:
+        scatter = part.scatter + inner_scatter[part.members].sum()
+        return labels[part.first_member], weights[part.members].sum(), part.centre, scatter
+
+    groups = np.ravel_multi_index(labels.T, labels.max(axis=0) + 1)
+    queue = sorted(measure(members) for _, members in positions_by_key(groups))
+    while len(queue) < size and queue[0].priority < 0:
+        part = heapq.heappop(queue)
+        for side in (part.is_low, ~part.is_low):
+            heapq.heappush(queue, measure(part.members[side], part.urgency))
+    return np.array([merge(part) for part in queue], clusters.dtype)

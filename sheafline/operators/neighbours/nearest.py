@@ -68,9 +68,13 @@ def outlier_factors(points: DataFrame, metric: Metric, count: int) -> DataFrame:
 
 
 def _without_self(found: DataFrame, count: int) -> DataFrame:
-    others = f"slice(filter(neighbours, other -> other.id != id), 1, {count})"
-    return found.selectExpr("id", f"posexplode({others}) AS (position, other)").selectExpr(
-        "id", "position + 1 AS place", "other.id AS neighbour_id", "other.distance"
+    """One row per neighbour; those that follow the point itself in its list move up a place."""
+    place = "position + if(own_place BETWEEN 1 AND position, 0, 1) AS place"
+    return (
+        found.selectExpr("*", "array_position(neighbours.id, id) AS own_place")
+        .selectExpr("id", "own_place", "posexplode(neighbours) AS (position, other)")
+        .selectExpr("id", place, "other.id AS neighbour_id", "other.distance")
+        .where(f"neighbour_id != id AND place <= {count}")
     )
 
 

@@ -12,6 +12,9 @@ from sheafline.operators.quantiles import exact_quantiles
 from sheafline.operators.scaling import column_moments
 from sheafline.session import concurrently
 
+# Distinct counts use 2 ** 15 registers, for a standard error of 0.6%.
+_SKETCH_BITS = 15
+
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Present and missing counts per column and, for numbers, moments and exact quartiles."""
@@ -97,10 +100,16 @@ def estimated_quantiles(
 
 def estimated_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column its exact count of values and, within about 1%, of different ones, in one pass."""
-    summaries = ", ".join(
-        f"struct('{name}' AS column_name, count(`{name}`) AS present_count, hll_sketch_estimate("
-        f"hll_sketch_agg(xxhash64(`{name}`), 15) FILTER (WHERE `{name}` IS NOT NULL)"
-        ") AS distinct_estimate)"
-        for name in columns
-    )
-    return rows.selectExpr(f"array({summaries}) AS columns").select(F.inline("columns"))
+
+    def summary(name: str) -> Column:
+        hashes = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+        sketch = F.hll_sketch_agg(hashes, _SKETCH_BITS)
+        # A sketch that was never merged estimates by the order of arrival; a merged one does not.
+        estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("present_count"),
+            estimate.alias("distinct_estimate"),
+        )
+
+    return rows.agg(F.array(*map(summary, columns)).alias("columns")).select(F.inline("columns"))

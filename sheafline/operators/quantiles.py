@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheafline.operators.bounded import local_frame
 from sheafline.operators.joins import Lookup
 from sheafline.operators.ordering import with_running_total
 from sheafline.sources.storage import materialize
@@ -25,6 +26,9 @@ from sheafline.sources.storage import materialize
 _MAGNITUDE_BUCKET = "coalesce(floor(signum(value) * (ln(abs(double(value))) + 746) * 64), 0)"
 _SUBDIVISIONS = 16_384
 
+# Up to this many groups are counted like separate columns; more are ranked by a distributed sort.
+_FEW_GROUPS = 32
+
 
 @dataclass
 class OrderStatistics:
@@ -116,9 +120,27 @@ def grouped_quantiles(
 ) -> DataFrame:
     """Exact quantiles of a column per key, for any number of groups of any size.
 
-    The distinct values are ranked across range partitions, so a large group spans many tasks. The
-    result has the key and one column per entry of ``probabilities``.
+    The result has the key and one column per entry of ``probabilities``. Keys and values must
+    not be null.
     """
+    keys = [row[0] for row in rows.select(key).distinct().take(_FEW_GROUPS + 1)]
+    if not 0 < len(keys) <= _FEW_GROUPS:
+        return _quantiles_by_ranking(rows, key, column, probabilities)
+    masked = rows.select([F.when(F.col(key) == own, F.col(column)) for own in keys])
+    masked = masked.toDF(*(f"group_{position}" for position in range(len(keys))))
+    found = exact_quantiles(masked, masked.columns, list(probabilities.values()))
+    types = {key: dict(rows.dtypes)[key], **dict.fromkeys(probabilities, "double")}
+    return local_frame(
+        rows.sparkSession,
+        [(own, *quantiles) for own, quantiles in zip(keys, found.values())],
+        ", ".join(f"`{name}` {kind}" for name, kind in types.items()),
+    )
+
+
+def _quantiles_by_ranking(
+    rows: DataFrame, key: str, column: str, probabilities: dict[str, float]
+) -> DataFrame:
+    """Rank the distinct values across range partitions, so that a large group spans many tasks."""
     counted = rows.groupBy(key, column).agg(F.count("*").alias("copies"))
     ranked = materialize(with_running_total(counted, [key, column], "copies", "before"))
     groups = ranked.groupBy(key).agg(F.min("before").alias("first"), F.sum("copies").alias("size"))

@@ -11,7 +11,7 @@ from sheafline.functions.agronomy import intensities
 from sheafline.models.isolation import IsolationForest, fit_isolation_forest
 from sheafline.models.one_class import fit_kernel_boundary
 from sheafline.models.robust_covariance import fit_robust_ellipsoid
-from sheafline.operators.bounded import spread
+from sheafline.operators.bounded import balanced
 from sheafline.operators.cleaning import missing_count, missing_to_null
 from sheafline.operators.distributions import grouped_histograms
 from sheafline.operators.matrices import Blocks, packed_blocks
@@ -59,7 +59,7 @@ class Detectors:
         self.count = returns.count()
         self.scaler = fit_filled_robust(features, DIAGNOSTICS, self.count)
         points = features.select(F.col(RECORD_ID).alias("id"), self.scaler.point().alias("point"))
-        self.points = materialize(spread(points, "id"))
+        self.points = materialize(balanced(points, "id", self.count))
 
     def blocks(self) -> AbstractContextManager[Blocks]:
         """The points packed for the detectors that make several passes."""
@@ -103,7 +103,8 @@ def isolation_score_histograms(
 ) -> DataFrame:
     """Show how the saved screen's scores are distributed below and above its threshold."""
     screen = saved_screen(spark, data_dir, store_dir)
-    scores = materialize(screen.screen(spread(raw_records(spark, data_dir), RECORD_ID)))
+    returns = raw_records(spark, data_dir)
+    scores = materialize(screen.screen(balanced(returns, RECORD_ID, returns.count())))
     histograms = grouped_histograms(scores, "is_outlier", "score", SCORE_BINS)
     return histograms.withColumn("threshold", F.lit(screen.threshold))
 

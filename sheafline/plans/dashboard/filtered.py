@@ -1,4 +1,4 @@
-"""The dashboard's figures and exports under every saved filter setting, from one scan each."""
+"""The dashboard's figures and exports under all saved filter settings at once."""
 
 import operator
 from functools import reduce
@@ -31,7 +31,8 @@ def filtered_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the key figures and data quality for every filter, even one that passes nothing."""
     records = tidy_records(spark, data_dir)
     records = records.withColumn("gaps", missing_count(records, VALUES))
-    figures = _passing(records, _filters(spark, data_dir)).groupBy("filter_id").agg(
+    passing = _passing(records, _filters(spark, data_dir))
+    figures = passing.groupBy("filter_id").agg(
         F.count("*").alias("record_count"),
         F.avg(TARGET).alias("mean_yield"),
         F.avg("annual_rainfall").alias("mean_rainfall"),
@@ -46,7 +47,8 @@ def filtered_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_season_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each filter's returns and cultivated area by season."""
     records = tidy_records(spark, data_dir).dropna(subset=["season", "area"])
-    seasons = _passing(records, _filters(spark, data_dir)).groupBy("filter_id", "season").agg(
+    passing = _passing(records, _filters(spark, data_dir))
+    seasons = passing.groupBy("filter_id", "season").agg(
         F.count("*").alias("record_count"), F.sum("area").alias("total_area")
     )
 

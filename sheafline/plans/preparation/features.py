@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.columns import CATEGORIES, NUMBERS, NUMERIC_FEATURES, RECORD_ID, TARGET, VALUES
-from sheafline.operators.bounded import local_frame, spread
+from sheafline.operators.bounded import balanced, local_frame
 from sheafline.operators.cleaning import missing_count, missing_to_null
 from sheafline.operators.encoding import FeatureSpace, fit_categories, hot_positions
 from sheafline.operators.quantiles import exact_medians
@@ -114,7 +114,7 @@ def prepare_model_matrices(
     standard = FeatureSpace.of(Scaler.standard(moments), levels, count, standardise_indicators=True)
     min_max = FeatureSpace.of(Scaler.min_max(moments), levels, count)
     _publish_names(spark, outputs, standard.names)
-    matrices = spread(split, RECORD_ID).select(
+    matrices = balanced(split, RECORD_ID, count).select(
         RECORD_ID,
         SPLIT,
         TARGET,

@@ -23,7 +23,7 @@ _NEGLIGIBLE_ERROR = 1e-12
 def principal_components(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Decompose the five measures: variance shares, loadings, drivers and how many to keep.
+    """Decompose the five measures: variance shares, loadings and how many to keep.
 
     Saves the ``model`` with its medians and scaling, and publishes ``summary.json``, which adds the
     reconstruction errors and the regression check.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheafline.columns import CATEGORIES, NUMERIC_FEATURES, RECORD_ID, TARGET
 from sheafline.models.linear import fit_linear
-from sheafline.operators.bounded import as_dicts, local_frame, spread
+from sheafline.operators.bounded import as_dicts, balanced, local_frame
 from sheafline.operators.encoding import fit_one_hot_space
 from sheafline.operators.metrics import regression_scores
 from sheafline.operators.sampling import SPLIT, held_out_rows, training_rows
@@ -46,12 +46,12 @@ def train_and_compare_regressors(
         CHAMPION: timed(fit_trees, training, YIELD_FOREST),
     }
     predictions = {name: model.prediction() for name, (model, _) in fits.items()}
+    held_out = balanced(held_out_rows(records), RECORD_ID, space.row_count)
+    serving_path = serving_forest_path(spark, data_dir, store_dir)
     scores, _ = concurrently(
         spark,
-        lambda: regression_scores(spread(held_out_rows(records), RECORD_ID), TARGET, predictions),
-        lambda: save_model(
-            spark, fits[CHAMPION][0], serving_forest_path(spark, data_dir, store_dir)
-        ),
+        lambda: regression_scores(held_out, TARGET, predictions),
+        lambda: save_model(spark, fits[CHAMPION][0], serving_path),
     )
     comparison = local_frame(
         spark,

@@ -10,7 +10,7 @@ from sheafline.models.trees.examples import TreeSettings
 from sheafline.models.trees.forest import Forest
 from sheafline.models.trees.growth import grow_forest
 from sheafline.models.trees.splits import SplitCandidates
-from sheafline.operators.bounded import local_frame, spread
+from sheafline.operators.bounded import balanced, local_frame
 from sheafline.operators.metrics import regression_scores
 from sheafline.operators.sampling import held_out_rows, training_rows
 from sheafline.plans.records import split_records
@@ -34,7 +34,7 @@ def train_yield_forest(
     records = split_records(spark, data_dir)
     outputs = Outputs(spark, output_dir)
     forest = fit_trees(training_rows(records), YIELD_FOREST)
-    predictions = spread(held_out_rows(records), RECORD_ID).select(
+    predictions = balanced(held_out_rows(records), RECORD_ID, forest.candidates.row_count).select(
         RECORD_ID, TARGET, forest.prediction().alias("predicted_yield")
     )
     predictions, *_ = concurrently(

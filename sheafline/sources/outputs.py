@@ -5,10 +5,10 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from sheafline import __version__
-from sheafline.sources.storage import fingerprint, shared_folder, write_text
+from sheafline.sources.storage import claimed, fingerprint, shared_folder, write_text
 from sheafline.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
@@ -25,14 +25,16 @@ CSV_OPTIONS = {
 class Outputs:
     """The output folder of one run of a job.
 
-    Every output has its own name inside the folder. A rerun replaces the outputs of the same name
-    and touches nothing else. Without a folder, the run gets a new one in the shared folder.
+    Every output has its own name inside the folder. A rerun replaces the earlier output of the same
+    name, and refuses to replace anything else. Without a folder, the run gets a new shared one.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
+        if folder is None:
+            folder = f"{shared_folder(spark)}/sheafline/runs/{uuid.uuid4().hex}"
+            logger.info("outputs go to %s", folder)
         self._spark = spark
-        self.folder = folder or f"{shared_folder(spark)}/sheafline/runs/{uuid.uuid4().hex}"
-        logger.info("outputs go to %s", self.folder)
+        self.folder = folder
 
     def path(self, name: str) -> str:
         """The location of the output of that name."""
@@ -40,13 +42,13 @@ class Outputs:
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, so that it is not computed again."""
-        rows.write.partitionBy(*partition_by).parquet(self.path(name), mode="overwrite")
+        self._replace(name, rows.write.format("parquet").partitionBy(*partition_by))
         return self._spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a folder of UTF-8 CSV files with headers."""
-        writer = rows.write.partitionBy(*partition_by).options(**CSV_OPTIONS)
-        writer.csv(self.path(name), mode="overwrite")
+        writer = rows.write.format("csv").options(**CSV_OPTIONS)
+        self._replace(name, writer.partitionBy(*partition_by))
 
     def small_csv(self, name: str, summary: DataFrame) -> None:
         """Write a table of a few computed rows as one CSV file, in their order."""
@@ -54,12 +56,16 @@ class Outputs:
 
     def json_lines(self, name: str, rows: DataFrame) -> None:
         """Write one JSON object per row, with missing values spelled out as null."""
-        rows.write.json(self.path(name), mode="overwrite", ignoreNullFields=False)
+        self._replace(name, rows.write.format("json").option("ignoreNullFields", False))
 
     def report(self, name: str, content: Mapping) -> None:
         """Write a small nested summary as the single document ``<name>.json``."""
         text = json.dumps(content, indent=2, ensure_ascii=False)
-        write_text(self._spark, self.path(f"{name}.json"), text + "\n")
+        write_text(self._spark, claimed(self._spark, self.path(f"{name}.json")), text + "\n")
+
+    def _replace(self, name: str, writer: DataFrameWriter) -> None:
+        whole = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        whole.save(claimed(self._spark, self.path(name)))
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> Outputs:

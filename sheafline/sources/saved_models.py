@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from sheafline.sources.storage import is_committed
+from sheafline.sources.storage import claimed, is_committed
 
 Model = TypeVar("Model")
 
@@ -28,7 +28,7 @@ def save_model(spark: SparkSession, model: object, path: str) -> None:
     """Write the model to ``path``, replacing the one saved there before."""
     names, values, arrays = zip(*_parameters(model, "model"))
     table = pa.table({"parameter": names, "value": values, "npy": pa.array(arrays, pa.binary())})
-    spark.createDataFrame(table).coalesce(1).write.parquet(path, mode="overwrite")
+    spark.createDataFrame(table).coalesce(1).write.parquet(claimed(spark, path), mode="overwrite")
 
 
 def load_model(spark: SparkSession, kind: type[Model], path: str) -> Model:

@@ -70,6 +70,21 @@ def is_committed(spark: SparkSession, table: str) -> bool:
     return file_system.exists(marker)
 
 
+def claimed(spark: SparkSession, path: str) -> str:
+    """Return the path as one that may be written over: it is free, or holds an earlier output.
+
+    A marker beside the path records that a job published it, so that nothing else is ever replaced.
+    """
+    folder, _, name = path.rstrip("/").rpartition("/")
+    marker = f"{folder or '.'}/.{name}.published"
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(_locate(spark, marker)[1]):
+        if file_system.exists(location):
+            raise FileExistsError(f"{path} was not published by a job and will not be replaced")
+        write_text(spark, marker, "")
+    return path
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short name for the present state of a file or folder, from its metadata alone."""
     file_system, location = _locate(spark, path)

@@ -15,6 +15,7 @@ from sheafline.plans.serving.what_if import answer
 from sheafline.plans.training.trees import serving_forest
 from sheafline.sources.outputs import Outputs
 from sheafline.sources.tables import stream_table
+from sheafline.streaming.retries import first_arrivals
 from sheafline.streaming.sinks import append_all, upsert_all
 
 
@@ -57,7 +58,7 @@ def stream_score_requests(
     state store, as ``build_session`` does, to keep those ids off the heap.
     """
     arriving = stream_table(spark, data_dir, "farm_requests").where(F.col("kind") == "predict")
-    requests = with_defaults(arriving.dropDuplicates(["request_id"]))
+    requests = with_defaults(first_arrivals(arriving, "request_id"))
     answers = answer(requests, serving_forest(spark, data_dir, store_dir)).select(
         "request_id", "received_at", "crop", "area", "predicted_yield", "production", "zone_id"
     )

@@ -1,0 +1,21 @@
+"""Dropping the repeats that retrying clients put into a stream."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Let one row per key through, however long after it a repeat arrives.
+
+    A streaming ``dropDuplicates`` shuffles every row, so a storm of retries would land on one task.
+    Repeats that lie close together are therefore dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sheafline.sources.outputs import Outputs
-from sheafline.sources.storage import cached, is_committed
+from sheafline.sources.storage import cached, claimed, is_committed
 
 _POLL_SECONDS = 5
 
@@ -36,7 +36,7 @@ def upsert_all(totals: DataFrame, keys: Sequence[str], outputs: Outputs, name: s
     intact.
     """
     spark = totals.sparkSession
-    copies = [outputs.path(f"{name}/copy_{number}") for number in (0, 1)]
+    copies = [claimed(spark, outputs.path(f"{name}/copy_{number}")) for number in (0, 1)]
     schema = totals.withColumn("changed_in_batch", F.lit(0).cast("bigint")).schema
 
     def merge(changed: DataFrame, batch_id: int) -> None:

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from sheafline.operators.neighbours import index
+from sheafline.operators.neighbours import cell_search, index
+from sheafline.operators.neighbours.cells import Queries
 from sheafline.operators.neighbours.density import dbscan
 from sheafline.operators.neighbours.linking import minimum_spanning_tree
 from sheafline.operators.neighbours.metric import Metric
@@ -88,6 +89,21 @@ def test_category_codes_are_as_far_apart_as_their_indicators(spark, tiny_tasks):
     np.testing.assert_allclose(found["distance"], distances.ravel())
 
 
+@pytest.mark.parametrize("offset", [0.0, 1e7])
+def test_search_inside_a_cell_in_many_small_steps(monkeypatch, offset):
+    for name, size in (
+        ("_PATCH_POINTS", 9),
+        ("_QUERIES_AT_ONCE", 50),
+        ("_MAX_PENDING_MATCHES", 99),
+    ):
+        monkeypatch.setattr(cell_search, name, size)
+    points = np.round(POINTS * 64) / 64 + offset
+    search = cell_search.CellSearch(points, np.zeros(len(points), int), METRIC, len(points))
+    found = search.nearest(Queries(points, np.full(len(points), np.inf)), 6)
+    expected = np.argsort(brute_force.distances(points, points), axis=1, kind="stable")[:, :6]
+    assert found.point.tolist() == expected.ravel().tolist()
+
+
 def test_cells_stay_small_when_cut_in_several_steps(points, monkeypatch):
     monkeypatch.setattr(index, "_CUTS_PER_STEP", 2)
     sizes = index_first_copies(points, METRIC, 5).contents.size

@@ -50,10 +50,11 @@ def test_order_statistics_keep_large_integers_exact(spark):
     assert (found.count, found.at_rank) == (1_000, {1: 2**62 + 1, 501: 2**62 + 501})
 
 
-def test_grouped_quantiles_with_a_dominant_group(spark, tiny_tasks):
+@pytest.mark.parametrize("groups", [3, 200])
+def test_grouped_quantiles_with_a_dominant_group(spark, tiny_tasks, groups):
     random = np.random.default_rng(6)
     table = pd.DataFrame(
-        {"group": random.zipf(1.6, 600) % 40, "x": random.integers(0, 150, 600) / 4}
+        {"group": random.zipf(1.6, 600) % groups, "x": random.integers(0, 150, 600) / 4}
     )
     found = grouped_quantiles(spark.createDataFrame(table), "group", "x", {"low": 0.25, "mid": 0.5})
     expected = table.groupby("group")["x"].quantile([0.25, 0.5]).unstack()

@@ -13,7 +13,7 @@ from sheafline.operators.joins import SALT, Lookup, salt_hot_keys
 from sheafline.operators.matrices import packed_blocks
 from sheafline.operators.metrics import class_scores, probability_scores, regression_scores
 from sheafline.operators.micro_clusters import condense
-from sheafline.operators.profiling import correlations
+from sheafline.operators.profiling import correlations, estimated_distinct_counts
 from sheafline.operators.silhouette import silhouettes
 from tests import brute_force
 from tests.support import collected, points_frame
@@ -55,6 +55,13 @@ def test_correlations_cover_every_pair_even_where_undefined(spark):
     assert found["x", "flat"] == (9, None) and found["none", "x"] == (0, None)
 
 
+def test_distinct_estimates_ignore_order_repeats_and_partitioning(spark):
+    rows = spark.range(0, 90_000, 1, 1).selectExpr("id", "id % 2000 AS few", "id % 5000 AS more")
+    again = rows.union(rows).repartition(7)
+    once, twice = (estimated_distinct_counts(r, rows.columns).collect() for r in (rows, again))
+    assert [row.distinct_estimate for row in once] == [row.distinct_estimate for row in twice]
+
+
 def test_bins_at_their_edges(spark):
     rows = local_frame(
         spark, [(x, 5.0, 1) for x in (0.0, 1.0, 4.0)], "x double, flat double, label int"

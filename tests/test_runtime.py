@@ -23,6 +23,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_job_does_not_replace_what_no_job_published(spark, tiny_tables, tmp_path):
+    notes = tmp_path / "feature_names" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("kept by hand")
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        JOBS["encode_categories"](spark, tiny_tables, str(tmp_path))
+    assert notes.read_text() == "kept by hand"
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, tiny_tables, tmp_path, capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
