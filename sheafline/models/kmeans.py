@@ -12,7 +12,13 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column
 
-from sheafline.operators.matrices import Blocks, apply_to_points, slices, squared_distances
+from sheafline.operators.matrices import (
+    Blocks,
+    apply_to_points,
+    quick_squared_distances,
+    slices,
+    squared_distances,
+)
 from sheafline.operators.micro_clusters import condense
 from sheafline.operators.sampling import SEED
 from sheafline.operators.scaling import Scaler
@@ -122,10 +128,9 @@ def _totals_of_all(blocks: Blocks, clusterings: dict[int, np.ndarray]) -> list[n
 
 def _cluster_totals(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, the sums of its points' weights, squared distances and coordinates."""
-    squared = squared_distances(points, centres)
-    nearest = squared.argmin(axis=1)
+    nearest = quick_squared_distances(points, centres).argmin(axis=1)
     members = (nearest == np.arange(len(centres))[:, None]) * weights
-    distances = squared[np.arange(len(points)), nearest]
+    distances = ((points - centres[nearest]) ** 2).sum(axis=1)
     return members @ np.column_stack([np.ones(len(points)), distances, points])
 
 

@@ -17,7 +17,7 @@ from sheafline.operators.sampling import (
     training_rows,
     with_split,
 )
-from sheafline.operators.scaling import Moments, Scaler, Scaling, column_moments, fill_gaps
+from sheafline.operators.scaling import Scaler, column_moments, fill_gaps
 from sheafline.plans.records import clean_records, raw_records, tidy_records
 from sheafline.session import concurrently
 from sheafline.sources.outputs import Outputs
@@ -82,12 +82,16 @@ def scale_numeric_splits(
     def publish(name: str, scaler: Scaler) -> None:
         outputs.table(name, records.select(RECORD_ID, SPLIT, *scaler.scaled(), TARGET), [SPLIT])
 
+    scaled = records.select(
+        RECORD_ID, SPLIT, *standard.scaled("_z"), *min_max.scaled("_mm"), TARGET
+    )
     concurrently(
-        spark, lambda: publish("standardised", standard), lambda: publish("min_max", min_max)
+        spark,
+        lambda: publish("standardised", standard),
+        lambda: publish("min_max", min_max),
+        lambda: outputs.report("scaling", _measure_scaling(training_rows(scaled))),
     )
-    checks = map(_after_scaling, moments.values(), standard.scalings, min_max.scalings)
-    outputs.report("scaling", dict(zip(moments, checks)))
-    return records.select(RECORD_ID, SPLIT, *standard.scaled("_z"), *min_max.scaled("_mm"), TARGET)
+    return scaled
 
 
 def prepare_model_matrices(
@@ -129,12 +133,15 @@ def _publish_names(spark: SparkSession, outputs: Outputs, names: list[str]) -> N
     outputs.small_csv("feature_names", table)
 
 
-def _after_scaling(training: Moments, standard: Scaling, min_max: Scaling) -> dict[str, float]:
-    if not training.count:
-        return {}
+def _measure_scaling(scaled: DataFrame) -> dict[str, dict[str, float | None]]:
+    columns = [name + suffix for name in NUMERIC_FEATURES for suffix in ("_z", "_mm")]
+    found = column_moments(scaled, columns)
     return {
-        "standardised_mean": (training.mean - standard.centre) / standard.divisor,
-        "standardised_deviation": training.deviation / standard.divisor,
-        "min_max_minimum": (training.low - min_max.centre) / min_max.divisor,
-        "min_max_maximum": (training.high - min_max.centre) / min_max.divisor,
+        name: {
+            "standardised_mean": found[f"{name}_z"].mean,
+            "standardised_deviation": found[f"{name}_z"].deviation,
+            "min_max_minimum": found[f"{name}_mm"].low,
+            "min_max_maximum": found[f"{name}_mm"].high,
+        }
+        for name in NUMERIC_FEATURES
     }

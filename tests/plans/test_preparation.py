@@ -154,4 +154,5 @@ def test_each_side_of_a_published_split_is_readable_alone(spark, tiny_tables, tm
     assert pd.read_parquet(tmp_path / "records/split_name=test").shape == (300, 12)
     area = pd.read_parquet(tmp_path / "standardised/split_name=train")["area"]
     assert (area.mean(), area.std(ddof=0)) == pytest.approx((0, 1))
-    assert list(read_report(tmp_path / "scaling.json")["area"].values()) == [0, 1, 0, 1]
+    reported = read_report(tmp_path / "scaling.json")["area"]
+    assert list(reported.values()) == pytest.approx([0, 1, 0, 1], abs=1e-12)
