@@ -45,15 +45,13 @@ def classify_high_yield(
     model = fit_logistic(training, RECORD_ID, FeatureSpace.of(scaler, (), count), "label")
     scored = model.transform(held_out_rows(records))
     scored = materialize(scored.select(RECORD_ID, "label", "probability", "predicted"))
-    outputs.report(
-        "validation",
-        {
-            "yield_threshold": threshold,
-            "training_high_share": high_share,
-            **probability_scores(scored).first().asDict(),
-            "classes": as_dicts(class_scores(scored, CLASS_NAMES)),
-        },
+    overall, per_class = concurrently(
+        spark,
+        lambda: probability_scores(scored).first().asDict(),
+        lambda: as_dicts(class_scores(scored, CLASS_NAMES)),
     )
+    labelling = {"yield_threshold": threshold, "training_high_share": high_share}
+    outputs.report("validation", {**labelling, **overall, "classes": per_class})
     return scored
 
 

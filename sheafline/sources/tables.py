@@ -47,7 +47,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
     """Read the files of an input table as they arrive, under its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    # By default, Spark silently skips a new file that is dated a week before the newest one.
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     path = table_path(data_dir, name)
     if is_folder(spark, path):
         return reader.parquet(path)

@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut up, stopped and resumed."""
 
 import math
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -52,6 +53,14 @@ def test_resuming_neither_loses_nor_doubles_a_return(spark, tmp_path, job):
         forget_last_commit(tmp_path / "out")
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_skipped(spark, tmp_path):
+    folder = write_table(tmp_path, "crop_records", [harvest(1)])
+    arrivals.stream_clean_records(spark, folder, folder)
+    write_table(tmp_path, "crop_records", [harvest(2)])
+    os.utime(tmp_path / "crop_records.parquet" / "part-1.parquet", (1, 1))
+    assert arrivals.stream_clean_records(spark, folder, folder).count() == 2
+
+
 def test_each_run_reports_the_rows_it_dropped(spark, tmp_path):
     for delivery in DELIVERIES:
         arrivals.stream_clean_records(
