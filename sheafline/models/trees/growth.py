@@ -32,9 +32,8 @@ def grow_forest(
     point = candidates.point(candidates.target, F.shiftrightunsigned(F.xxhash64(key), 11))
     count = candidates.row_count
     with packed_blocks(rows, key, point, count) as blocks:
-        roots = leaves(
-            FIRST_ROOT + np.arange(settings.trees), count, count * candidates.target_mean
-        )
+        root_keys = FIRST_ROOT + np.arange(settings.trees)
+        roots = leaves(root_keys, count, count * candidates.target_mean)
         forest, small = _split_large_nodes(blocks, Forest(candidates, roots), settings)
         if not len(small):
             return forest

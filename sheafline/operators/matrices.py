@@ -35,14 +35,6 @@ def to_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return points.flatten().to_numpy(zero_copy_only=False).reshape(len(points), -1)
 
 
-def to_arrow(values: np.ndarray) -> pa.Array:
-    """An Arrow column of numbers from a vector, or of arrays from a matrix."""
-    if values.ndim == 1:
-        return pa.array(values)
-    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-    return pa.ListArray.from_arrays(offsets, values.ravel())
-
-
 def pack(array: np.ndarray, **keys: object) -> pa.RecordBatch:
     """One row that holds the array, after any key columns."""
     buffer = io.BytesIO()
@@ -101,10 +93,10 @@ def quick_squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarr
 def apply_to_points(
     function: Callable[[np.ndarray], np.ndarray], point: Column | str, result_type: str = "double"
 ) -> Column:
-    """Evaluate a function from a matrix of points to one value or array per point."""
+    """Evaluate a function from a matrix of points to one number per point."""
 
     def evaluate(points: pa.Array) -> pa.Array:
-        return to_arrow(np.concatenate([function(part) for part in slices(to_matrix(points))]))
+        return pa.array(np.concatenate([function(part) for part in slices(to_matrix(points))]))
 
     return F.arrow_udf(evaluate, result_type)(point)
 

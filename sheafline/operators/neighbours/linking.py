@@ -1,8 +1,8 @@
 """Exact single linkage: chaining points together by their closest pairs.
 
 Listing all close pairs would be quadratic in dense regions. Instead, groups of points repeatedly
-merge with the closest other group (Boruvka's method). A step yields one pair per group and leaves
-about a quarter of the groups.
+merge with the closest other group (Boruvka's method). A step yields one pair per group and
+typically leaves a quarter of the groups.
 """
 
 import math

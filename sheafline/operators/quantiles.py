@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.operators.bounded import local_frame
@@ -146,16 +146,15 @@ def _quantiles_by_ranking(
     groups = ranked.groupBy(key).agg(F.min("before").alias("first"), F.sum("copies").alias("size"))
     rank = F.col("before") - F.col("first")
 
-    def quantile(probability: float):
+    def quantile(probability: float) -> Column:
         position = probability * (F.col("size") - 1)
         low = F.max(F.when(rank <= F.floor(position), F.col(column)))
         high = F.max(F.when(rank <= F.ceil(position), F.col(column)))
         return low + (high - low) * F.max(position % 1)
 
     quantiles = [quantile(p).alias(name) for name, p in probabilities.items()]
-    return (
-        Lookup.measured(groups).join(ranked, [key], spread_by=column).groupBy(key).agg(*quantiles)
-    )
+    with_sizes = Lookup.measured(groups).join(ranked, [key], spread_by=column)
+    return with_sizes.groupBy(key).agg(*quantiles)
 
 
 def _subdivide(rows: DataFrame, spans: Sequence[_Span]) -> DataFrame:

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sheafline.columns import CATEGORIES, NUMERIC_FEATURES, RECORD_ID, TARGET
-from sheafline.models.linear import fit_linear
+from sheafline.models.linear import LinearModel, fit_linear
+from sheafline.models.trees.forest import Forest
 from sheafline.operators.bounded import as_dicts, balanced, local_frame
-from sheafline.operators.encoding import fit_one_hot_space
+from sheafline.operators.encoding import FeatureSpace, fit_one_hot_space
 from sheafline.operators.metrics import regression_scores
 from sheafline.operators.sampling import SPLIT, held_out_rows, training_rows
 from sheafline.plans.records import split_records
@@ -20,6 +21,9 @@ from sheafline.sources.saved_models import save_model
 
 CHAMPION = "forest"
 
+# Each model by name, with its training seconds.
+Fits = dict[str, tuple[LinearModel | Forest, float]]
+
 
 def train_and_compare_regressors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, store_dir: str | None = None
@@ -31,45 +35,52 @@ def train_and_compare_regressors(
     """
     records = split_records(spark, data_dir)
     outputs = Outputs(spark, output_dir)
-    training = training_rows(records)
     space, *_ = concurrently(
         spark,
-        lambda: fit_one_hot_space(training, NUMERIC_FEATURES, CATEGORIES),
+        lambda: fit_one_hot_space(training_rows(records), NUMERIC_FEATURES, CATEGORIES),
         lambda: outputs.table("clean_records", records.drop(SPLIT)),
         lambda: outputs.table("splits", records, [SPLIT]),
     )
+    fits = _fit_all(training_rows(records), space)
+    champion, _ = fits[CHAMPION]
+    comparison, _ = concurrently(
+        spark,
+        lambda: _compare(held_out_rows(records), fits, space.row_count),
+        lambda: save_model(spark, champion, serving_forest_path(spark, data_dir, store_dir)),
+    )
+    models = as_dicts(comparison)
+    summary = {
+        "champion": CHAMPION,
+        "rows": {"train": space.row_count, "test": models[0]["test_rows"]},
+        "training_levels": {c.column: len(c.levels) for c in space.categories},
+        "models": models,
+    }
+    outputs.small_csv("comparison", comparison)
+    outputs.report("summary", summary)
+    return comparison.drop("training_seconds")
+
+
+def _fit_all(training: DataFrame, space: FeatureSpace) -> Fits:
+    """Train the models one after the other, so that their times can be compared."""
     linear = partial(fit_linear, training, RECORD_ID, space, TARGET)
-    fits = {
+    return {
         "ols": timed(linear, lambda problem: problem.least_squares()),
         "ridge": timed(linear, lambda problem: problem.tuned_ridge(RIDGE_PENALTIES)[1]),
         "tree": timed(fit_trees, training, YIELD_TREE),
         CHAMPION: timed(fit_trees, training, YIELD_FOREST),
     }
+
+
+def _compare(held_out: DataFrame, fits: Fits, train_rows: int) -> DataFrame:
     predictions = {name: model.prediction() for name, (model, _) in fits.items()}
-    held_out = balanced(held_out_rows(records), RECORD_ID, space.row_count)
-    serving_path = serving_forest_path(spark, data_dir, store_dir)
-    scores, _ = concurrently(
-        spark,
-        lambda: regression_scores(held_out, TARGET, predictions),
-        lambda: save_model(spark, fits[CHAMPION][0], serving_path),
-    )
-    comparison = local_frame(
-        spark,
-        [
-            (name, space.row_count, s.rows, s.r2, s.rmse, s.mae, name == CHAMPION, fits[name][1])
-            for name, s in scores.items()
-        ],
+    scores = regression_scores(balanced(held_out, RECORD_ID, train_rows), TARGET, predictions)
+    rows = [
+        (name, train_rows, test.rows, test.r2, test.rmse, test.mae, name == CHAMPION, seconds)
+        for (name, test), (_, seconds) in zip(scores.items(), fits.values())
+    ]
+    return local_frame(
+        held_out.sparkSession,
+        rows,
         "model string, train_rows bigint, test_rows bigint, r2 double, rmse double, mae double, "
         "is_champion boolean, training_seconds double",
     )
-    outputs.small_csv("comparison", comparison)
-    outputs.report(
-        "summary",
-        {
-            "champion": CHAMPION,
-            "rows": {"train": space.row_count, "test": scores[CHAMPION].rows},
-            "training_levels": {c.column: len(c.levels) for c in space.categories},
-            "models": as_dicts(comparison),
-        },
-    )
-    return comparison.drop("training_seconds")
