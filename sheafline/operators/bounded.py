@@ -1,9 +1,11 @@
 """Size bounds: how much one task holds, and the checked ways in and out of local memory."""
 
 import math
+import pickle
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -79,3 +81,18 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object of bounded size to every executor once, with the library code it needs."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
+class _WithItsCode:
+    """Unpickles as the value itself. A plain broadcast would only name the value's class."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)

@@ -34,6 +34,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder inside the shared one; it is removed when the session's process exits."""
+    path = f"{shared_folder(spark)}/sheafline/scratch/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a new Parquet table in the shared folder, removed at exit.
 
@@ -41,10 +50,8 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     the estimate of its plan, which a loop with a self-join squares at every step.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/sheafline/scratch/{uuid.uuid4().hex}"
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -70,6 +77,15 @@ def is_committed(spark: SparkSession, table: str) -> bool:
     return file_system.exists(marker)
 
 
+def committed_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folder's tables whose writes finished, in alphabetical order."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(name for name in names if is_committed(spark, f"{folder}/{name}"))
+
+
 def claimed(spark: SparkSession, path: str) -> str:
     """Return the path as one that may be written over: it is free, or holds an earlier output.
 
@@ -109,6 +125,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of one small UTF-8 file, or None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
