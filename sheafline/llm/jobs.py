@@ -1,5 +1,6 @@
 """The corpus operators, each applied to its whole table in a data folder."""
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,9 +8,19 @@ from pyspark.sql import functions as F
 
 from sheafline.llm import secret_scan
 from sheafline.llm.decontamination import find_benchmark_items
+from sheafline.llm.html_extraction.extraction import extract_main_text
 from sheafline.llm.language_id import fit_language_model
 from sheafline.llm.line_dedup import drop_repeated_lines
+from sheafline.llm.near_dedup.classes import near_duplicate_classes
+from sheafline.llm.packing.best_fit import pack
+from sheafline.llm.packing.pieces import token_pieces
+from sheafline.llm.personal_data import patterns
+from sheafline.llm.personal_data.tagging import find_personal_data
 from sheafline.llm.tables import read_table
+from sheafline.llm.vector_search.search import quantized, top_inner_products
+
+SEQUENCE_TOKENS = 2_048
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +30,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", kept_sha256)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of exact and near copies, named by the smallest id in it."""
+    return near_duplicate_classes(_texts(spark, data_dir))
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds benchmark items, which ones, and the fewest edits to one."""
     found = find_benchmark_items(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -53,6 +69,44 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its article without the boilerplate around it."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others of highest integer inner product."""
+    vector = quantized("embedding", scale=1_024).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it holds personal data, with counts and a digest of the pattern kinds."""
+    found = find_personal_data(_texts(spark, data_dir))
+    base = F.filter("spans", lambda span: span["kind"].isin(*patterns.KINDS))
+    return found.select("doc_id", *_span_report(base, patterns.KINDS))
+
+
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per piece of a document, its place in a training sequence."""
+    return packing_plan(_texts(spark, data_dir), tokenizer_dir)
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents into sequences, keeping a checksum of each piece's ids instead of the ids.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
