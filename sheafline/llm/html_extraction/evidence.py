@@ -14,6 +14,9 @@ _OUTSIDE_DENSEST = -2.5
 _NEAR_ARTICLE = -1.0
 _MOSTLY_LINKS = -3.5
 
+# Less text than this beside a first-level heading may be a site's motto.
+_MIN_STORY_CHARS = 200
+
 # Tags, and words of class names, ids and roles, that sites use for what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_NAMES = frozenset(
@@ -98,19 +101,23 @@ def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
 def _container(readable: list[Block], headline: Block | None) -> tuple[Element, bool]:
     """The element that holds the article, and whether the markup declares it as such.
 
-    Prose counts for its parent and by half for its grandparent, and thrice beside the headline.
+    Prose counts for its parent and by half for its grandparent. Prose right beside the headline
+    wins over any amount elsewhere, such as a long thread of comments.
     """
-    scores = Counter()
+    scores, beside_headline = Counter(), 0.0
     for block in readable:
         parent = block.element.parent or block.element
         scores[parent] += _prose(block)
         scores[parent.parent or parent] += _prose(block) / 2
-    if headline is not None:
-        scores[headline.element.parent] *= 3
-        for element in _lineage(headline.element):
-            if element.tag == "article":
-                return element, True
-    densest = max(scores, key=lambda element: scores[element] * (1 + 2 * _is_declared(element)))
+        if headline is not None and block is not headline and parent is headline.element.parent:
+            beside_headline += _prose(block)
+    for element in _lineage(headline and headline.element):
+        if element.tag == "article":
+            return element, True
+    if beside_headline >= _MIN_STORY_CHARS:
+        densest = headline.element.parent
+    else:
+        densest = max(scores, key=lambda element: scores[element] * (1 + 2 * _is_declared(element)))
     declared = list(filter(_is_declared, _lineage(densest)))
     articles = [element for element in declared if element.tag == "article"]
     return (articles or declared or [densest])[0], bool(declared)
