@@ -12,8 +12,8 @@ from sheafline.sources.storage import scratch_table
 
 
 def or_empty(text: Column | str) -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(text, F.lit(""))
+    """The text, with null read as empty, and bytes that are not UTF-8 as replacement characters."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def digest(text: Column | str) -> Column:

@@ -91,14 +91,17 @@ def slices(
 def per_text(
     text: Column, result_type: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]]
 ) -> Column:
-    """A column computed from whole texts. Each task calls ``prepare`` once for its function."""
+    """A column computed from whole texts. Each task calls ``prepare`` once for its function.
+
+    Bytes that are not UTF-8 arrive as replacement characters.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
             yield pa.concat_arrays([compute(part) for part in slices(batch)])
 
-    return F.arrow_udf(apply, result_type)(text)
+    return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text))
 
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

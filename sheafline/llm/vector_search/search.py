@@ -98,7 +98,7 @@ def _search_shard(cell: pa.Table, k: int, width: int, leaf_rows: int) -> pa.Tabl
     found = [np.zeros((4, 0), np.int64)]
     if len(queries) and len(shard):
         tree = KdTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width), leaf_rows)
-        for some in queries.to_batches(_QUERIES_AT_ONCE):
+        for some in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
             ids, variants = some["query_id"].to_numpy(), some["variant"].to_numpy()
             floors = some["floor"].fill_null(LOWEST).to_numpy()
             leaders = Leaders(k, floors, some["floor_id"].fill_null(~LOWEST).to_numpy())
