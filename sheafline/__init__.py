@@ -5,7 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 # Default stores are kept per version, so raise it whenever their layout changes.
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Tasks carry the few library functions they call, so executors need only NumPy and Arrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,13 +4,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sheafline.plans.anomalies import consensus, detectors, screens
+from sheafline.plans.anomalies import audit, consensus, detectors, screens
 from sheafline.plans.dashboard import browser, filtered, overview
-from sheafline.plans.exploration import profiles, shapes
+from sheafline.plans.exploration import profiles, shapes, trends
 from sheafline.plans.preparation import features, ingest
-from sheafline.plans.serving import crops, dosage, holdings, routes, what_if
+from sheafline.plans.serving import crops, dosage, explanations, holdings, routes, what_if
 from sheafline.plans.structure import components, hierarchies, personas, segments, similarity
-from sheafline.plans.training import baselines, comparison, experiment, high_yield, linear, trees
+from sheafline.plans.training import (
+    baselines,
+    comparison,
+    experiment,
+    high_yield,
+    linear,
+    trees,
+    validation,
+)
 from sheafline.streaming import arrivals
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -38,7 +46,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         shapes.box_statistics,
         shapes.high_yield_rate_by_rainfall,
         shapes.explore_crop_records,
+        trends.yearly_trends,
         browser.browse_records,
+        browser.literal_search,
         filtered.filtered_dashboard,
         filtered.filtered_season_shares,
         filtered.filtered_top_groups,
@@ -63,6 +73,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         trees.train_yield_forest,
         trees.forest_feature_importances,
         trees.tree_depth_sweep,
+        validation.cross_validate_forest,
+        validation.permutation_importances,
         components.principal_components,
         components.pca_scores,
         components.pca_reconstruction_error,
@@ -79,11 +91,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         segments.zone_profiles,
         segments.zone_silhouettes,
         segments.density_clusters,
+        segments.density_cluster_map,
         similarity.nearest_records,
         similarity.approx_nearest_records,
         similarity.k_distance_curve,
         consensus.anomaly_consensus,
         consensus.anomaly_summary,
+        audit.flagged_records,
+        audit.detector_rates,
+        audit.anomaly_map,
         detectors.diagnostic_features,
         detectors.isolation_forest_scores,
         detectors.isolation_score_histograms,
@@ -97,11 +113,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         dosage.optimize_dosage,
         holdings.validate_batch_requests,
         holdings.score_batch_requests,
+        holdings.batch_totals,
         holdings.portfolio_totals,
         routes.least_cost_paths,
         what_if.predict_yield_requests,
         what_if.sensitivity_curves,
         what_if.advisory_reports,
+        explanations.coaching_tips,
+        explanations.explain_yield_predictions,
         arrivals.stream_clean_records,
         arrivals.stream_yield_totals,
         arrivals.stream_score_requests,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from sheafline.catalog import JOBS
 from sheafline.session import build_session
-from sheafline.sources.outputs import Outputs
+from sheafline.sources.outputs import HOME_SETTING, Outputs
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -23,6 +23,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     job, spark = JOBS[options.job], build_session()
+    if spark.conf.get(HOME_SETTING, None) is None:
+        # Unlike the shared folder of a local session, the warehouse outlives this process.
+        spark.conf.set(HOME_SETTING, f"{spark.conf.get('spark.sql.warehouse.dir')}/sheafline")
     outputs = Outputs(spark, options.output_dir)
     offered = {
         "output_dir": outputs.folder,
@@ -42,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         "job", choices=["list", *JOBS], metavar="job", help="a job's name, or 'list'"
     )
     parser.add_argument("data_dir", nargs="?", help="the folder of the input tables")
-    parser.add_argument("--output-dir", help="where to publish; default: a new shared folder")
+    parser.add_argument("--output-dir", help="where to publish; default: a new folder")
     parser.add_argument("--store-dir", help="where the clean table and the saved models are kept")
     parser.add_argument("--rebuild", action="store_true", help="rebuild the stored clean table")
     return parser

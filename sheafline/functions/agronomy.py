@@ -1,4 +1,4 @@
-"""The agronomic rules: zones, input intensities, likely causes of odd returns, and coaching tips.
+"""The agronomic rules: zones, input intensities and likely causes of odd returns.
 
 The expressions refer to the columns of a return or scenario by name.
 """
@@ -54,53 +54,6 @@ ROOT_CAUSES = {
 }
 
 
-class Tip(NamedTuple):
-    """A piece of coaching, and the SQL condition under which it is given."""
-
-    title: str
-    condition: str
-    advice: str
-
-
-# One tip is given per topic: the first whose condition holds.
-TIPS = {
-    "rain_tip": (
-        Tip(
-            "Moisture Management",
-            "annual_rainfall < 700",
-            "Rain alone is too little; irrigate or mulch.",
-        ),
-        Tip(
-            "Drainage Advisory",
-            "annual_rainfall > 2200",
-            "Expect standing water; plant on raised beds.",
-        ),
-        Tip("Precipitation Balance", "true", "The expected rain needs no special measures."),
-    ),
-    "nutrient_tip": (
-        Tip(
-            "Nutrient Optimization",
-            "fertilizer_per_ha > 250",
-            "Give this large dose in several parts.",
-        ),
-        Tip(
-            "Nutrient Deficiency",
-            "fertilizer_per_ha < 35",
-            "The dose is small; consider feeding more.",
-        ),
-        Tip("Nutrient Efficiency", "true", "The dose per hectare is in the usual range."),
-    ),
-    "yield_tip": (
-        Tip(
-            "Yield Outlook",
-            "predicted_yield > 40",
-            "Arrange storage and transport for a large harvest.",
-        ),
-        Tip("Yield Growth", "true", "Improved seed is the likeliest way to a higher yield."),
-    ),
-}
-
-
 def intensities() -> dict[str, Column]:
     """Fertilizer and pesticide per hectare of a return; null if undefined, as for a zero area."""
     return {
@@ -114,13 +67,3 @@ def root_causes() -> Column:
     return F.array_compact(
         F.array(*(F.when(F.expr(rule), cause) for cause, rule in ROOT_CAUSES.items()))
     )
-
-
-def choose_tip(topic: str) -> Column:
-    """The ``title`` and ``advice`` of the tip that a scored scenario gets on a topic."""
-
-    def if_it_applies(tip: Tip) -> Column:
-        text = F.struct(F.lit(tip.title).alias("title"), F.lit(tip.advice).alias("advice"))
-        return F.when(F.expr(tip.condition), text)
-
-    return F.coalesce(*map(if_it_applies, TIPS[topic]))

@@ -13,12 +13,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheafline.models.convergence import limited_steps
 from sheafline.operators.encoding import FeatureSpace
 from sheafline.operators.matrices import Blocks, apply_to_points, packed_blocks, stable_product
 from sheafline.operators.neighbours.metric import Metric
 from sheafline.operators.sampling import SEED
 
-_LANDMARKS = 384
 _RANK_TOLERANCE = 1e-8
 
 # The hinge's corner is rounded over this width, which keeps the weights finite.
@@ -59,16 +59,19 @@ def fit_kernel_svm(
     label: str,
     gamma: float | None = None,
     penalty: float = 1.0,
+    landmark_count: int = 384,
 ) -> KernelClassifier:
     """Train on the rows that the space was fitted on. ``label`` is 0 or 1, and ``penalty`` is C.
 
-    ``gamma`` defaults to one over the number of features, which suits standardised ones.
+    ``gamma`` defaults to one over the number of features, which suits standardised ones. A larger
+    ``landmark_count`` follows the exact machine closer, at quadratic cost per row.
     """
     gamma = gamma or 1 / space.width
     point, metric = space.distances()
     signed = F.array_append(point, F.col(label) * 2.0 - 1.0)
     with packed_blocks(rows, key, signed, space.row_count) as blocks:
-        landmarks = blocks.aggregate(lambda block: _draw([block[:, :-1]]), _draw)
+        draw = partial(_draw, count=landmark_count)
+        landmarks = blocks.aggregate(lambda block: draw([block[:, :-1]]), draw)
         among = np.exp(-gamma * metric.to_each(landmarks, landmarks))
         weights = _minimise(partial(_hinge_bound, blocks, metric, gamma, landmarks), among, penalty)
     return KernelClassifier(space, gamma, landmarks, weights[:-1], float(weights[-1]))
@@ -84,7 +87,7 @@ def _minimise(hinge_bound: Callable, among_landmarks: np.ndarray, penalty: float
     penalised = np.append(np.ones(real.sum()), 0.0)
 
     coordinates, previous_loss = np.zeros(len(penalised)), np.inf
-    for _ in range(_MAX_STEPS):
+    for _ in limited_steps(_MAX_STEPS, "the kernel classifier"):
         hinge, slope, curvature = hinge_bound(basis @ coordinates)
         loss = penalty * hinge + penalised @ coordinates**2 / 2
         gradient = penalty * slope @ basis + penalised * coordinates
@@ -96,9 +99,9 @@ def _minimise(hinge_bound: Callable, among_landmarks: np.ndarray, penalty: float
     return basis @ coordinates
 
 
-def _draw(parts: Iterable[np.ndarray]) -> np.ndarray:
+def _draw(parts: Iterable[np.ndarray], count: int) -> np.ndarray:
     distinct = np.unique(np.concatenate(list(parts)), axis=0)
-    return np.random.default_rng(SEED).permutation(distinct)[:_LANDMARKS]
+    return np.random.default_rng(SEED).permutation(distinct)[:count]
 
 
 def _hinge_bound(

@@ -5,13 +5,15 @@ starts compete on micro-clusters of all points, and only each count's winner is
 points themselves, all counts in the same passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
 
+from sheafline.models.convergence import limited_steps
 from sheafline.operators.matrices import (
     Blocks,
     apply_to_points,
@@ -24,7 +26,6 @@ from sheafline.operators.sampling import SEED
 from sheafline.operators.scaling import Scaler
 from sheafline.operators.silhouette import silhouettes
 
-_MICRO_CLUSTERS = 1_024
 _STARTS = 10
 _SEED_TRIALS = 4
 _MAX_STEPS = 300
@@ -77,21 +78,26 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate(nearest)
 
 
-def fit_kmeans(blocks: Blocks, cluster_counts: Sequence[int]) -> dict[int, Clustering]:
-    """Cluster the points for each count; with fewer distinct points there are fewer centres."""
-    summary = condense(blocks, _MICRO_CLUSTERS)
+def fit_kmeans(
+    blocks: Blocks, cluster_counts: Sequence[int], micro_clusters: int = 1_024
+) -> dict[int, Clustering]:
+    """Cluster the points for each count; with fewer distinct points there are fewer centres.
+
+    The starts compete on that many ``micro_clusters``. A centre that loses all its points is seeded
+    anew among them.
+    """
+    summary = condense(blocks, micro_clusters)
     points, weights = summary["centre"].copy(), summary["weight"].copy()
     random = np.random.default_rng(SEED)
+    seed = partial(_seed, points, weights, random=random)
     moving, best = {}, points[:1]
     for count in sorted(cluster_counts):
         # Extending the last winner is one of the starts, so inertia cannot rise with the count.
         firsts = random.choice(len(points), _STARTS, p=weights / weights.sum())
-        starts = [
-            _seed(points, weights, given, count, random) for given in (best, *points[firsts, None])
-        ]
-        fits = [_converge(points, weights, centres) for centres in starts]
+        starts = [seed(given, count) for given in (best, *points[firsts, None])]
+        fits = [_converge(points, weights, centres, seed) for centres in starts]
         moving[count] = best = min(fits, key=lambda fit: fit.inertia).centres
-    return _refine(blocks, moving)
+    return _refine(blocks, moving, seed)
 
 
 def mean_silhouettes(blocks: Blocks, fits: dict[int, Clustering]) -> dict[int, float | None]:
@@ -103,13 +109,16 @@ def mean_silhouettes(blocks: Blocks, fits: dict[int, Clustering]) -> dict[int, f
     return {count: scores.mean() for count, scores in zip(fits, silhouettes(blocks, label))}
 
 
-def _refine(blocks: Blocks, moving: dict[int, np.ndarray]) -> dict[int, Clustering]:
+def _refine(blocks: Blocks, moving: dict[int, np.ndarray], seed: Callable) -> dict[int, Clustering]:
     """Lloyd steps over all points; one pass serves every clustering that is still moving."""
     fits = {}
-    for _ in range(_MAX_STEPS):
-        for (count, centres), totals in zip(moving.items(), _totals_of_all(blocks, moving)):
-            fits[count] = Clustering.of(centres, totals)
-        moving = {count: fit.means for count, fit in fits.items() if not fit.is_settled}
+    for _ in limited_steps(_MAX_STEPS, "k-means"):
+        for (count, centres), totals in zip([*moving.items()], _totals_of_all(blocks, moving)):
+            fit = fits[count] = Clustering.of(centres, totals)
+            if fit.is_settled and len(fit.centres) == len(centres):
+                del moving[count]
+            else:
+                moving[count] = seed(fit.means, len(centres))
         if not moving:
             break
     return fits
@@ -134,12 +143,14 @@ def _cluster_totals(points: np.ndarray, weights: np.ndarray, centres: np.ndarray
     return members @ np.column_stack([np.ones(len(points)), distances, points])
 
 
-def _converge(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> Clustering:
-    for _ in range(_MAX_STEPS):
+def _converge(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, seed: Callable
+) -> Clustering:
+    for _ in limited_steps(_MAX_STEPS, "a start of k-means"):
         fit = Clustering.of(centres, _cluster_totals(points, weights, centres))
-        if fit.is_settled:
+        if fit.is_settled and len(fit.centres) == len(centres):
             break
-        centres = fit.means
+        centres = seed(fit.means, len(centres))
     return fit
 
 
@@ -151,6 +162,8 @@ def _seed(
     random: np.random.Generator,
 ) -> np.ndarray:
     """Extend the centres to ``count`` by greedy k-means++ (Arthur and Vassilvitskii 2007)."""
+    if len(centres) >= count:
+        return centres
     squared = squared_distances(points, centres).min(axis=1)
     while len(centres) < count and (potential := weights @ squared) > 0:
         trials = points[random.choice(len(points), _SEED_TRIALS, p=weights * squared / potential)]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.functions.constants import constant_array
+from sheafline.models.convergence import limited_steps
 from sheafline.operators.encoding import FeatureSpace
 from sheafline.operators.matrices import Blocks, packed_blocks
 
@@ -46,6 +47,10 @@ class LinearModel:
             terms.append(constant_array(by_code, "double")[category.code()])
         return reduce(operator.add, terms)
 
+    def transform(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the prediction as a column."""
+        return rows.withColumn(name, self.prediction())
+
 
 class LinearProblem:
     """The training rows of a regression, reduced to their centred cross products.
@@ -142,7 +147,7 @@ def _solve_lasso(
 ) -> np.ndarray:
     """Coordinate descent picks the signs; a direct solve then skips its slow final approach."""
     weights, variances = np.zeros(len(gram)), gram.diagonal()
-    for _ in range(_MAX_LASSO_SWEEPS):
+    for _ in limited_steps(_MAX_LASSO_SWEEPS, "the lasso"):
         before = weights.copy()
         for at in np.flatnonzero(variances > 0):
             pull = with_target[at] - gram[at] @ weights + variances[at] * weights[at]

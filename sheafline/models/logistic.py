@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheafline.models.convergence import limited_steps
 from sheafline.models.linear import LinearModel
 from sheafline.operators.encoding import FeatureSpace
 from sheafline.operators.matrices import Blocks, packed_blocks
@@ -46,7 +47,7 @@ def fit_logistic(rows: DataFrame, key: str, space: FeatureSpace, label: str) ->
     penalised = np.append(np.ones(space.width), 0.0)
     weights, step, best_loss = np.zeros(len(penalised)), 0.0, np.inf
     with packed_blocks(rows, key, space.point(label), space.row_count) as blocks:
-        for _ in range(_MAX_STEPS):
+        for _ in limited_steps(_MAX_STEPS, "the logistic regression"):
             loss, gradient, hessian = _log_loss(blocks, space, weights)
             loss += penalised @ weights**2 / 2
             if loss > best_loss:

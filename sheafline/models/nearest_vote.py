@@ -18,21 +18,19 @@ class NearestVote:
     space: FeatureSpace
     index: NeighbourIndex
     key: str
+    label: str
     voters: int
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``high_votes``, the voters of label 1, and ``predicted``: 1 if they prevail."""
+        """Each row's key and label, its ``high_votes`` for 1, and ``predicted``: 1 if they prevail."""
         point, _ = self.space.distances()
-        queries = rows.select(
-            F.col(self.key).alias("id"), point.alias("point"), F.lit(0).alias("label")
-        )
-        votes = self.index.nearest(self.voters, queries).select(
+        queries = rows.select(self.key, point, self.label).toDF("id", "point", "label")
+        high_votes = F.array_size(F.array_remove("neighbours.label", 0))
+        return self.index.nearest(self.voters, queries).select(
             F.col("id").alias(self.key),
-            F.array_size(F.array_remove("neighbours.label", 0)).alias("high_votes"),
-        )
-        is_majority = 2 * F.col("high_votes") > self.voters
-        return rows.join(votes.hint("merge"), self.key).withColumn(
-            "predicted", is_majority.cast("int")
+            F.col("label").cast("int").alias(self.label),
+            high_votes.alias("high_votes"),
+            (2 * high_votes > self.voters).cast("int").alias("predicted"),
         )
 
 
@@ -43,4 +41,4 @@ def fit_nearest_vote(
     require_rows(space.row_count)
     point, metric = space.distances()
     known = rows.select(F.col(key).alias("id"), point.alias("point"), F.col(label).alias("label"))
-    return NearestVote(space, index_first_copies(known, metric, voters), key, voters)
+    return NearestVote(space, index_first_copies(known, metric, voters), key, label, voters)

@@ -1,61 +1,122 @@
-"""A neural network with one hidden layer, trained by MLlib on a feature space.
+"""A neural network with one hidden layer, trained until its validation loss stops falling.
 
-Only the fitted weights are kept. They apply to raw columns without building MLlib vectors, and can
-be saved together with their preprocessing like the other models here.
+In each pass, every block runs Adam over its own rows from the same weights, and the results are
+averaged (McDonald et al. 2010). A pass thus makes hundreds of updates, where a full-batch solver
+such as MLlib's makes one.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheafline.models.convergence import limited_steps
 from sheafline.models.logistic import sigmoid, with_verdict
-from sheafline.operators.bounded import balanced, require_rows
 from sheafline.operators.encoding import FeatureSpace
-from sheafline.operators.matrices import apply_to_points, stable_product
+from sheafline.operators.matrices import apply_to_points, packed_blocks, slices, stable_product
 from sheafline.operators.sampling import SEED
 
-_STEPS = 25
+MAX_PASSES = 200
+
+# Training ends after this many passes in a row that improve the validation loss by less than this.
+PATIENCE = 3
+_TOLERANCE = 1e-3
+
+# One row in this many is set aside for validation.
+_VALIDATION_EVERY = 10
+
+_BATCH_ROWS = 128
+_MIN_UPDATES = 100
+_LEARNING_RATE = 0.005
 
 
 @dataclass(frozen=True)
 class NeuralNet:
-    """One hidden layer of sigmoid units, whose weighted sum is the log odds of label 1."""
+    """One hidden layer of rectified units, whose weighted sum is the log odds of label 1.
+
+    ``validation_losses`` are those before the first pass and after each; these are the best weights.
+    """
 
     space: FeatureSpace
-    hidden_weights: np.ndarray
-    hidden_biases: np.ndarray
-    output_weights: np.ndarray
-    output_bias: float
+    weights: np.ndarray
+    validation_losses: np.ndarray
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1, and ``predicted``: 1 if that exceeds a half."""
-
-        def log_odds(points: np.ndarray) -> np.ndarray:
-            inputs = stable_product(self.space.expand(points), self.hidden_weights)
-            hidden = sigmoid(inputs + self.hidden_biases)
-            return stable_product(hidden, self.output_weights) + self.output_bias
-
+        log_odds = partial(_log_odds, self.space, self.weights)
         return with_verdict(rows, apply_to_points(log_odds, self.space.point()))
 
 
 def fit_neural_net(
-    rows: DataFrame, key: str, space: FeatureSpace, label: str, hidden_units: int = 50
+    rows: DataFrame,
+    key: str,
+    space: FeatureSpace,
+    label: str,
+    hidden_units: int = 50,
+    max_passes: int = MAX_PASSES,
 ) -> NeuralNet:
-    """Train the network on the log loss of a 0/1 label."""
-    require_rows(space.row_count)
-    # Balance the rows while they are narrow, and widen them afterwards.
-    examples = balanced(rows, key, space.row_count).select(
-        array_to_vector(space.dense()).alias("features"), F.col(label).cast("double").alias("label")
-    )
-    estimator = MultilayerPerceptronClassifier(
-        layers=[space.width, hidden_units, 2], maxIter=_STEPS, blockSize=512, seed=SEED
-    )
-    weights = estimator.fit(examples).weights.toArray()
-    # MLlib lists each layer's weights input by input, followed by its biases.
-    hidden, output = np.split(weights, [(space.width + 1) * hidden_units])
-    hidden, output = hidden.reshape(-1, hidden_units), np.diff(output.reshape(-1, 2)).ravel()
-    return NeuralNet(space, hidden[:-1], hidden[-1], output[:-1], float(output[-1]))
+    """Train the network on the log loss of a 0/1 label.
+
+    If there are so few rows that none is set aside, the training rows validate.
+    """
+    size = (space.width + 2) * hidden_units + 1
+    limit = math.sqrt(6 / (space.width + hidden_units))
+    best = weights = np.random.default_rng(SEED).uniform(-limit, limit, size)
+    is_aside = (F.pmod(F.hash(key), F.lit(_VALIDATION_EVERY)) == 0).cast("int")
+    losses = []
+    with packed_blocks(rows, key, space.point(is_aside, label), space.row_count) as blocks:
+        for number in limited_steps(max_passes, "the neural net"):
+            sums = blocks.aggregate(partial(_train_block, space, weights, number), sum)
+            (aside, aside_loss, all_loss), trained = sums[:3], sums[3:] / space.row_count
+            losses.append(aside_loss / aside if aside else all_loss / space.row_count)
+            if losses[-1] == min(losses):
+                best = weights
+            if min(losses[:-PATIENCE], default=math.inf) - min(losses) < _TOLERANCE:
+                break
+            weights = trained
+    return NeuralNet(space, best, np.array(losses))
+
+
+def _layers(space: FeatureSpace, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Views of the hidden weights and biases, and of the output's."""
+    by_unit = weights[:-1].reshape(space.width + 2, -1)
+    return by_unit[:-2], by_unit[-2], by_unit[-1], weights[-1:]
+
+
+def _log_odds(space: FeatureSpace, weights: np.ndarray, points: np.ndarray) -> np.ndarray:
+    inner, biases, outer, bias = _layers(space, weights)
+    hidden = np.maximum(0, stable_product(space.expand(points), inner) + biases)
+    return stable_product(hidden, outer) + bias
+
+
+def _train_block(
+    space: FeatureSpace, weights: np.ndarray, number: int, points: np.ndarray
+) -> np.ndarray:
+    """How the weights fare on a block, then the weights after a pass over it, times its size."""
+    is_aside = points[:, -2] == 1
+    loss = 0.0
+    for part in slices(points[is_aside] if is_aside.any() else points):
+        log_odds = _log_odds(space, weights, part)
+        loss += (np.logaddexp(0, log_odds) - part[:, -1] * log_odds).sum()
+    order = np.random.default_rng([SEED, number]).permutation(np.flatnonzero(~is_aside))
+    order = np.resize(order, max(len(order), _MIN_UPDATES * min(len(order), _BATCH_ROWS)))
+    weights, mean, square = weights.copy(), 0.0, 0.0
+    for step, batch in enumerate(slices(order, _BATCH_ROWS), start=1):
+        slope = _gradient(space, weights, points[batch])
+        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
+        rate = _LEARNING_RATE * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        weights -= rate * mean / (np.sqrt(square) + 1e-8)
+    return np.concatenate([[is_aside.sum(), loss * is_aside.any(), loss], weights * len(points)])
+
+
+def _gradient(space: FeatureSpace, weights: np.ndarray, points: np.ndarray) -> np.ndarray:
+    inner, biases, outer, bias = _layers(space, weights)
+    features = space.expand(points)
+    hidden = np.maximum(0, features @ inner + biases)
+    errors = (sigmoid(hidden @ outer + bias) - points[:, -1]) / len(points)
+    blame = errors[:, None] * outer * (hidden > 0)
+    slopes = (features.T @ blame).ravel(), blame.sum(axis=0), errors @ hidden, [errors.sum()]
+    return np.concatenate(slopes)

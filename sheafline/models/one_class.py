@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column
 
+from sheafline.models.convergence import limited_steps
 from sheafline.operators.matrices import (
     Blocks,
     apply_to_points,
@@ -19,7 +20,6 @@ from sheafline.operators.matrices import (
 )
 from sheafline.operators.micro_clusters import condense
 
-_MICRO_CLUSTERS = 2_048
 _TOLERANCE = 1e-7
 _MAX_STEPS = 200_000
 
@@ -47,13 +47,15 @@ class KernelBoundary:
         return apply_to_points(shortfall, point)
 
 
-def fit_kernel_boundary(blocks: Blocks, outside_share: float) -> KernelBoundary:
+def fit_kernel_boundary(
+    blocks: Blocks, outside_share: float, micro_clusters: int = 2_048
+) -> KernelBoundary:
     """Enclose all but ``outside_share`` (nu) of the points.
 
     The kernel's gamma is one over the number of axes times the variance of all coordinates
-    together.
+    together. More ``micro_clusters`` follow the exact boundary closer, at quadratic cost.
     """
-    summary = condense(blocks, _MICRO_CLUSTERS)
+    summary = condense(blocks, micro_clusters)
     centres, shares = summary["centre"].copy(), summary["weight"] / summary["weight"].sum()
     overall_mean = shares @ centres.mean(axis=1)
     squared_offsets = ((centres - overall_mean) ** 2).sum(axis=1)
@@ -72,7 +74,7 @@ def _solve_dual(kernel: np.ndarray, limits: np.ndarray) -> np.ndarray:
     weights = np.zeros(len(limits))
     weights[loneliest] = np.diff(np.minimum(np.cumsum(limits[loneliest]), 1), prepend=0)
     density = kernel @ weights
-    for _ in range(_MAX_STEPS):
+    for _ in limited_steps(_MAX_STEPS, "the one-class boundary"):
         taker = np.where(weights < limits, density, np.inf).argmin()
         excess = np.where(weights > 0, density - density[taker], 0).clip(0)
         if excess.max() < _TOLERANCE:

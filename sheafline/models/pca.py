@@ -7,6 +7,7 @@ from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sheafline.operators.scaling import Scaler
 
@@ -77,6 +78,18 @@ def scaled_covariance(rows: DataFrame, scaler: Scaler) -> tuple[np.ndarray, int]
     return matrix + np.triu(matrix, 1).T, count
 
 
+def map_coordinates(rows: DataFrame, scaler: Scaler) -> list[Column]:
+    """A row's centred ``pc1`` and ``pc2``, and their shares of the variance, null without any."""
+    fitted = PrincipalComponents.of(scaler, *scaled_covariance(rows, scaler))
+    scores = fitted.scores()[:2]
+    centres = rows.agg(*map(F.avg, scores)).first()
+    ratios = fitted.variance_ratios.tolist() if fitted.variances.any() else [None, None]
+    return [
+        *((scores[at] - centres[at]).alias(f"pc{at + 1}") for at in (0, 1)),
+        *(F.lit(ratios[at]).cast("double").alias(f"pc{at + 1}_ratio") for at in (0, 1)),
+    ]
+
+
 def explained_share(covariance: np.ndarray, directions: np.ndarray) -> float | None:
     """The R2 of regressing the last variable on the others' scores along the given directions."""
     if covariance[-1, -1] == 0:

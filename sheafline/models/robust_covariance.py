@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheafline.models.convergence import limited_steps
 from sheafline.operators.matrices import Blocks, apply_to_points, stable_product
 from sheafline.operators.quantiles import exact_quantile
 
@@ -91,7 +92,7 @@ def _concentrate(blocks: Blocks, support_share: float) -> Ellipsoid:
     def band_moments(block: np.ndarray) -> np.ndarray:
         return np.stack([_moments_by_band(block, *candidate) for candidate in zip(fits, edges)])
 
-    for _ in range(_MAX_STEPS):
+    for _ in limited_steps(_MAX_STEPS, "the robust covariance"):
         before = [fit.log_determinant for fit in fits]
         for at, moments in enumerate(blocks.aggregate(band_moments, sum)):
             sizes = moments[:, -1, -1]
@@ -108,7 +109,7 @@ def _concentrate_block(points: np.ndarray, support_share: float) -> np.ndarray:
     """The moments of a block's tightest points, from a spherical and from a classical start."""
     axes, support, outcomes = points.shape[1], _support(len(points), support_share), []
     for fit in (Ellipsoid(np.zeros(axes), np.eye(axes), math.inf), Ellipsoid.of(_moments(points))):
-        for _ in range(_MAX_STEPS):
+        for _ in limited_steps(_MAX_STEPS, "the robust covariance"):
             closest = np.argpartition(fit.squared_distances(points), support - 1)[:support]
             moments = _moments(points.take(closest, axis=0))
             previous, fit = fit, Ellipsoid.of(moments)

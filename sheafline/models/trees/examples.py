@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sheafline.models.trees.forest import depths, tree_numbers
+from sheafline.models.trees.nodes import depths, tree_numbers
 from sheafline.models.trees.splits import LEAF, SplitCandidates
 from sheafline.operators.matrices import positions_by_key
 from sheafline.operators.sampling import SEED
@@ -17,25 +17,25 @@ from sheafline.operators.sampling import SEED
 _AT_MOST = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
 _DRAWS = np.searchsorted(_AT_MOST, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
+# The histograms of this many nodes fit the processor's cache.
+_NODES_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How many trees to grow and when to stop splitting.
 
-    A node stays a leaf if it has under ``min_split_rows`` rows or under ``min_split_share`` of all
-    rows. The share bounds the size of the model, which every scoring task receives, for any amount
-    of data. A lone tree is grown on the rows themselves, several on bootstrap resamples.
+    A node stays a leaf if it has under ``min_split_rows`` rows. A lone tree is grown on the rows
+    themselves, several on bootstrap resamples.
     """
 
     trees: int
     max_depth: int
     min_split_rows: int
-    min_split_share: float
 
-    def may_split(self, nodes: np.ndarray, row_count: int) -> np.ndarray:
+    def may_split(self, nodes: np.ndarray) -> np.ndarray:
         """Which of the nodes are shallow and large enough to be split."""
-        smallest = max(self.min_split_rows, self.min_split_share * row_count)
-        return (depths(nodes["key"]) < self.max_depth) & (nodes["weight"] >= smallest)
+        return (depths(nodes["key"]) < self.max_depth) & (nodes["weight"] >= self.min_split_rows)
 
     def draws(self, seeds: np.ndarray, tree: int) -> np.ndarray:
         """How often each row is in a tree's resample: a hash of both, the same in every pass."""
@@ -66,25 +66,42 @@ class Resample(NamedTuple):
         return sums
 
     def grow(self, candidates: SplitCandidates, settings: TreeSettings) -> Iterator[np.ndarray]:
-        """Split the nodes and all their descendants, a level at a time. Needs all of their rows."""
-        level = self
-        while len(level.keys):
-            parents, children = candidates.best_splits(level.keys, level.histograms(candidates))
-            is_open = settings.may_split(children, candidates.row_count)
-            yield from (parents, children[~is_open])
-            level = level._descend(candidates, parents["slot"], children["key"], is_open)
+        """Split the nodes and all their descendants, a level at a time. Needs all of their rows.
+
+        A node that is split comes first as a leaf, and later again with its split.
+        """
+        waiting = [self]
+        while waiting:
+            level = waiting.pop()
+            if len(level.keys) > _NODES_AT_ONCE:
+                waiting += level._halves()
+            elif len(level.keys):
+                parents, children = candidates.best_splits(level.keys, level.histograms(candidates))
+                is_open = settings.may_split(children)
+                yield from (parents, children)
+                waiting.append(level._descend(candidates, parents["slot"], children["key"], is_open))
+
+    def _halves(self) -> Iterator["Resample"]:
+        half = len(self.keys) // 2
+        for first, keys in ((0, self.keys[:half]), (half, self.keys[half:])):
+            rows = np.flatnonzero((self.nodes >= half) == bool(first))
+            nodes, slots, amounts = (part.take(rows, axis=-1) for part in self[1:])
+            yield Resample(keys, nodes - first, slots, amounts)
 
     def _descend(
         self, candidates: SplitCandidates, splits: np.ndarray, keys: np.ndarray, is_open: np.ndarray
     ) -> "Resample":
         """Move the rows into the children with these keys, and keep those in open ones."""
-        successors = np.full((len(splits), 2), -1)
-        successors[splits != LEAF] = np.where(is_open, np.cumsum(is_open) - 1, -1).reshape(-1, 2)
         count = len(self.nodes)
         column_starts = (candidates.slot_columns[splits] * count).take(self.nodes)
         tested = self.slots.take(column_starts + np.arange(count))
-        sides = candidates.goes_right(tested, splits.take(self.nodes))
-        nodes = successors.take(2 * self.nodes + sides)
+        sides = 2 * self.nodes + candidates.goes_right(tested, splits.take(self.nodes))
+        children = np.flatnonzero(np.repeat(splits != LEAF, 2))
+        # One row cannot be split, however often it was drawn.
+        is_open = is_open & (np.bincount(sides, minlength=2 * len(splits))[children] > 1)
+        successors = np.full(2 * len(splits), -1)
+        successors[children[is_open]] = np.arange(is_open.sum())
+        nodes = successors.take(sides)
         rows = np.flatnonzero(nodes >= 0)
         if len(rows) == count:
             return self._replace(keys=keys[is_open], nodes=nodes)
@@ -120,7 +137,7 @@ class Selector:
         self._sides = np.vstack([sides, right[0] | ~right[0]])
 
     def positions(self, paths: np.ndarray) -> np.ndarray:
-        """The examples at the end of any of the paths, which are rows of ``Forest.paths``."""
+        """The examples at the end of any of the paths, which are rows of ``paths_to``."""
         in_nodes = (np.bitwise_and.reduce(self._sides[path]) for path in paths)
         bits = np.unpackbits(reduce(np.bitwise_or, in_nodes), count=len(self._examples))
         return np.flatnonzero(bits.view(bool))

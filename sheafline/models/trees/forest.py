@@ -1,109 +1,67 @@
 """A fitted ensemble of regression trees; a single tree is a forest of one."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 
-from sheafline.models.trees.splits import LEAF, SplitCandidates
-from sheafline.operators.matrices import apply_to_points, slices
-
-# Tree t has the root key FIRST_ROOT + t, so the keys of all trees and depths stay apart.
-FIRST_ROOT = 1 << 12
+from sheafline.models.trees.nodes import Walker, merged
+from sheafline.models.trees.routing import predict_by_routing
+from sheafline.models.trees.splits import SplitCandidates
+from sheafline.operators import bounded
+from sheafline.operators.matrices import apply_to_points, unpack
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The nodes of all trees, sorted by key, with the preprocessing they were grown on."""
+    """Trees that grow with the data, and so stay in a table.
 
-    candidates: SplitCandidates
-    nodes: np.ndarray
+    ``top`` holds only the nodes that were too large for one task, and their children. Below these
+    hang the ``subtrees``: rows of a ``part`` number and its ``packed`` nodes. ``parts`` gives each
+    node of the top the part in which it goes on, or -1. ``gains`` is the squared error that each
+    tree, as grown, removes by each feature.
+    """
 
-    def with_nodes(self, nodes: np.ndarray) -> "Forest":
-        """Add nodes; of several with one key, the last replaces the others."""
-        newest_first = np.concatenate([self.nodes, nodes])[::-1]
-        _, first = np.unique(newest_first["key"], return_index=True)
-        return replace(self, nodes=newest_first.take(first))
+    candidates: SplitCandidates
+    top: np.ndarray
+    parts: np.ndarray
+    subtrees: DataFrame
+    node_count: int
+    gains: np.ndarray
+    max_depth: int
 
     def pruned(self, max_depth: int) -> "Forest":
-        """The forest cut off at a depth, which is the one that a lower limit would have grown."""
-        nodes = self.nodes[depths(self.nodes["key"]) <= max_depth]
-        deepest = depths(nodes["key"]) == max_depth
-        nodes["slot"][deepest], nodes["gain"][deepest] = LEAF, 0
-        return replace(self, nodes=nodes)
+        """The forest cut off at a depth, which predicts as a lower limit would have."""
+        return replace(self, max_depth=min(max_depth, self.max_depth))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that a tree removes, averaged over trees."""
-        splits, names = self.nodes[self.nodes["slot"] != LEAF], self.candidates.feature_names
-        trees = tree_numbers(splits["key"])
-        shares = splits["gain"] / np.bincount(trees, splits["gain"])[trees]
-        totals = np.bincount(self.candidates.slot_features[splits["slot"]], shares, len(names))
-        return dict(zip(names, (totals / (totals.sum() or 1.0)).tolist()))
+        gains = self.gains[self.gains.any(axis=1)]
+        totals = (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0)
+        return dict(zip(self.candidates.feature_names, (totals / (totals.sum() or 1.0)).tolist()))
 
-    def paths(self, keys: np.ndarray) -> np.ndarray:
-        """For each of the nodes, the turns that lead to it: twice the slot, plus 1 if to the right.
+    def transform(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the mean of the trees' predictions from each row's raw columns.
 
-        Paths are padded with -1 to the same length.
+        A forest within the broadcast bound goes to the rows; else the rows go to the subtrees that
+        they reach. The predictions are the same to the last bit.
         """
-        own_keys, turns = self.nodes["key"].copy(), [np.full(len(keys), -1)]
-        while (has_parent := keys >= 2 * FIRST_ROOT).any():
-            splits = self.nodes["slot"][np.searchsorted(own_keys, keys // 2)]
-            turns.append(np.where(has_parent, 2 * splits + keys % 2, -1))
-            keys = keys // 2
-        return np.column_stack(turns).astype(np.int16)
-
-    def prediction(self) -> Column:
-        """The mean of the trees' predictions, from a row's raw columns."""
-        keys, slots = self.nodes["key"].copy(), self.nodes["slot"].copy()
-        left = np.where(slots == LEAF, np.arange(len(keys)), np.searchsorted(keys, 2 * keys))
-        predictor = _Predictor(
-            self.candidates,
-            slots,
-            left.astype(np.int32),
-            self.nodes["mean"].copy(),
-            trees=int(np.searchsorted(keys, 2 * FIRST_ROOT)),
-            depth=int(depths(keys[-1])),
+        if self.node_count * Walker.NODE_BYTES > bounded.BROADCAST_BYTES:
+            return predict_by_routing(
+                rows, name, self.candidates, self.top, self.parts, self.subtrees, self._walker_of
+            )
+        whole, point = self._broadcast, self.candidates.point()
+        return rows.withColumn(name, apply_to_points(lambda p: whole.value.predict(p), point))
+
+    @property
+    def _walker_of(self) -> partial[Walker]:
+        return partial(
+            Walker, candidates=self.candidates, trees=len(self.gains), max_depth=self.max_depth
         )
-        return apply_to_points(predictor.predict, self.candidates.point())
-
-
-@dataclass(frozen=True)
-class _Predictor:
-    """What scoring tasks need per node: its split, its left child (itself for a leaf) and mean."""
-
-    candidates: SplitCandidates
-    slot: np.ndarray
-    left: np.ndarray
-    mean: np.ndarray
-    trees: int
-    depth: int
-
-    def predict(self, points: np.ndarray) -> np.ndarray:
-        parts = slices(self.candidates.slots(points), 256)
-        reached = np.hstack([self._descend(part) for part in parts])
-        mean = sum(self.mean.take(leaves) for leaves in reached) / self.trees
-        # Rounding alone could carry a mean of means past the extremes.
-        return mean.clip(*self.candidates.target_range)
-
-    def _descend(self, slots: np.ndarray) -> np.ndarray:
-        # Answer every possible split once per row; column 0 serves leaves and never goes right.
-        columns = self.candidates.slot_columns
-        every_split = np.arange(len(columns), dtype=np.int16)
-        answers = np.zeros((len(slots), len(columns) + 1), bool)
-        answers[:, 1:] = self.candidates.goes_right(slots[:, columns], every_split)
-        row_starts = np.arange(len(slots)) * answers.shape[1] - LEAF
-        nodes = np.repeat(np.arange(self.trees)[:, None], len(slots), axis=1)
-        for _ in range(self.depth):
-            sides = answers.take(self.slot.take(nodes) + row_starts)
-            np.add(self.left.take(nodes), sides, out=nodes)
-        return nodes
-
-
-def depths(keys: np.ndarray) -> np.ndarray:
-    """The depth of the nodes with these keys; roots have depth 0."""
-    return np.frexp(keys // FIRST_ROOT)[1] - 1
-
 
-def tree_numbers(keys: np.ndarray) -> np.ndarray:
-    """The trees that the nodes with these keys belong to."""
-    return (keys >> depths(keys)) - FIRST_ROOT
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        nodes = merged(self.top, *unpack([self.subtrees.toArrow()]))
+        return bounded.broadcast(self.subtrees.sparkSession, self._walker_of(nodes))

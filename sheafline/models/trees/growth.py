@@ -1,7 +1,9 @@
 """Growing trees over a DataFrame: large nodes from shuffled histograms, small ones inside tasks."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.models.trees.examples import Selector, TreeSettings, to_examples
-from sheafline.models.trees.forest import FIRST_ROOT, Forest
-from sheafline.models.trees.splits import NODE, SplitCandidates, leaves
+from sheafline.models.trees.forest import Forest
+from sheafline.models.trees.nodes import FIRST_ROOT, merged, paths_to, tree_numbers
+from sheafline.models.trees.splits import LEAF, SplitCandidates, leaves
 from sheafline.operators import bounded
 from sheafline.operators.matrices import (
     PACKED,
@@ -20,59 +23,102 @@ from sheafline.operators.matrices import (
     positions_by_key,
     unpack,
 )
-from sheafline.sources.storage import materialize
+from sheafline.sources.storage import materialize, scratch_table
 
 _HISTOGRAM = "key bigint, sums binary"
 
+# Up to this many histograms are added up where the job runs, which spares a level its shuffle.
+_HISTOGRAMS_IN_ONE_PLACE = 256
+
+# A task finishes a node of fewer rows sooner than Spark makes one more pass.
+_MIN_PASS_ROWS = 20_000
+
 
 def grow_forest(
     rows: DataFrame, key: str, candidates: SplitCandidates, settings: TreeSettings
 ) -> Forest:
     """Grow squared-error trees on the rows that the candidates were fitted on."""
+    with training_blocks(rows, key, candidates) as blocks:
+        return grow_on_blocks(blocks, candidates, settings)
+
+
+def training_blocks(
+    rows: DataFrame, key: str, candidates: SplitCandidates
+) -> AbstractContextManager[Blocks]:
+    """The rows packed once, for any number of forests."""
     point = candidates.point(candidates.target, F.shiftrightunsigned(F.xxhash64(key), 11))
-    count = candidates.row_count
-    with packed_blocks(rows, key, point, count) as blocks:
-        root_keys = FIRST_ROOT + np.arange(settings.trees)
-        roots = leaves(root_keys, count, count * candidates.target_mean)
-        forest, small = _split_large_nodes(blocks, Forest(candidates, roots), settings)
-        if not len(small):
-            return forest
-        return forest.with_nodes(_finish_small_nodes(blocks, forest, small, settings))
+    return packed_blocks(rows, key, point, candidates.row_count)
+
+
+def grow_on_blocks(blocks: Blocks, candidates: SplitCandidates, settings: TreeSettings) -> Forest:
+    """Grow a forest. Tasks write their subtrees straight to a table; only sums of them return."""
+    top, small = _split_large_nodes(blocks, candidates, settings)
+    tasks = _deal(blocks, small, candidates.row_count)
+    _, own_parts = np.unique(tasks * FIRST_ROOT + tree_numbers(small["key"]), return_inverse=True)
+    parts = np.full(len(top), -1)
+    parts[np.searchsorted(top["key"], small["key"])] = own_parts
+    grown = _finish_small_nodes(blocks, candidates, settings, top, small, tasks, own_parts)
+    grown = scratch_table(grown)
+
+    by_feature = grown.select("tree", "size", F.posexplode("gains").alias("feature", "gain"))
+    sums = by_feature.groupBy("tree", "feature").sum("gain", "size").toArrow()
+    trees, features, amounts, sizes = (column.to_numpy() for column in sums.columns)
+    gains = np.zeros((settings.trees, len(candidates.feature_names)))
+    gains[trees, features] = amounts
+    for tree, own in positions_by_key(tree_numbers(top["key"])):
+        gains[tree] += _gains(top[own], candidates)
+    node_count = len(top) - len(small) + int(sizes[features == 0].sum())
+    subtrees = grown.select("part", "packed")
+    return Forest(candidates, top, parts, subtrees, node_count, gains, settings.max_depth)
 
 
 def _split_large_nodes(
-    blocks: Blocks, forest: Forest, settings: TreeSettings
-) -> tuple[Forest, np.ndarray]:
-    """Split, one pass per level, the nodes that exceed a task; return those that still are open.
+    blocks: Blocks, candidates: SplitCandidates, settings: TreeSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Split, one pass per level, the nodes that exceed a task's share of the work.
 
     Of two siblings only the smaller is counted. The other's histogram is their parent's minus that.
+    Returns all nodes so far, and those among them that still are open.
     """
-    level = counted = forest.nodes
-    small, parents = [], None
+    count = candidates.row_count
+    share = bounded.rows_per_task(blocks.frame.sparkSession, count * settings.trees)
+    share = max(share, min(_MIN_PASS_ROWS, bounded.TASK_ROWS))
+    top = leaves(FIRST_ROOT + np.arange(settings.trees), count, count * candidates.target_mean)
+    level, counted, small, parents = top, top, [], None
     while True:
-        splittable = level[settings.may_split(level, forest.candidates.row_count)]
-        is_large = splittable["weight"] > bounded.TASK_ROWS
+        splittable = level[settings.may_split(level)]
+        is_large = splittable["weight"] > share
         small.append(splittable[~is_large])
         if not is_large.any():
-            return forest, np.concatenate(small)
+            return top, np.concatenate(small)
         large = splittable["key"][is_large]
         counted = counted[np.isin(counted["key"] // 2, large // 2)]
-        histograms = _count_nodes(blocks, forest, counted["key"], settings)
+        histograms = _count_nodes(blocks, candidates, settings, top, counted["key"])
         if parents is not None:
             histograms = histograms.union(parents.selectExpr("key", "sums", "key AS family"))
-        by_family = histograms.repartition(min(len(large), blocks.count), "family")
-        parents = materialize(_choose_splits(by_family, forest.candidates, large))
-        nodes = _collect_nodes(parents)
-        forest, level = forest.with_nodes(nodes), nodes[~np.isin(nodes["key"], large)]
+        choose = partial(_choose_splits, candidates=candidates, keys=large)
+        if len(level) * blocks.count <= _HISTOGRAMS_IN_ONE_PLACE:
+            chosen = pa.Table.from_batches(choose([histograms.toArrow()]))
+            parents = histograms.sparkSession.createDataFrame(chosen).coalesce(1)
+        else:
+            by_family = histograms.repartition(min(len(large), blocks.count), "family")
+            parents = materialize(by_family.mapInArrow(choose, f"{_HISTOGRAM}, {PACKED}"))
+            chosen = parents.select("packed").toArrow()
+        nodes = np.concatenate(list(unpack([chosen])))
+        top, level = merged(top, nodes), nodes[~np.isin(nodes["key"], large)]
         siblings = level.reshape(-1, 2)
         counted = siblings[np.arange(len(siblings)), siblings["weight"].argmin(axis=1)]
 
 
 def _count_nodes(
-    blocks: Blocks, forest: Forest, keys: np.ndarray, settings: TreeSettings
+    blocks: Blocks,
+    candidates: SplitCandidates,
+    settings: TreeSettings,
+    top: np.ndarray,
+    keys: np.ndarray,
 ) -> DataFrame:
     """Every block's histogram of each of the nodes, with the node's parent as ``family``."""
-    candidates, paths = forest.candidates, forest.paths(keys)
+    paths = paths_to(top, keys)
 
     def count_block(points: np.ndarray) -> Iterator[pa.RecordBatch]:
         selector = Selector(to_examples(points, candidates), candidates)
@@ -86,32 +132,33 @@ def _count_nodes(
 
 
 def _choose_splits(
-    by_family: DataFrame, candidates: SplitCandidates, keys: np.ndarray
-) -> DataFrame:
+    batches: Iterable[pa.RecordBatch], candidates: SplitCandidates, keys: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Per node in ``keys``: its summed histogram, and the split node packed with its children."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(float)
-        for batch in batches:
-            for key, sums in zip(batch["key"].to_pylist(), batch["sums"].to_pylist()):
-                totals[key] += np.frombuffer(sums).reshape(2, 1, -1)
-        for key in keys.tolist():
-            if key // 2 in totals and key not in totals:
-                totals[key] = totals[key // 2] - totals[key ^ 1]
-            if key in totals:
-                nodes = candidates.best_splits(np.array([key]), totals[key].copy())
-                yield pack(np.concatenate(nodes), key=key, sums=totals[key].tobytes())
-
-    return by_family.mapInArrow(choose, f"{_HISTOGRAM}, {PACKED}")
+    totals = defaultdict(float)
+    for batch in batches:
+        for key, sums in zip(batch["key"].to_pylist(), batch["sums"].to_pylist()):
+            totals[key] += np.frombuffer(sums).reshape(2, 1, -1)
+    for key in keys.tolist():
+        if key // 2 in totals and key not in totals:
+            totals[key] = totals[key // 2] - totals[key ^ 1]
+        if key in totals:
+            nodes = candidates.best_splits(np.array([key]), totals[key].copy())
+            yield pack(np.concatenate(nodes), key=key, sums=totals[key].tobytes())
 
 
 def _finish_small_nodes(
-    blocks: Blocks, forest: Forest, nodes: np.ndarray, settings: TreeSettings
-) -> np.ndarray:
-    """Deal the nodes out to tasks, send each task their rows once, and grow the subtrees there."""
-    candidates, keys = forest.candidates, nodes["key"].copy()
-    paths = forest.paths(keys)
-    shares = [own for _, own in positions_by_key(_deal(blocks, nodes, candidates.row_count))]
+    blocks: Blocks,
+    candidates: SplitCandidates,
+    settings: TreeSettings,
+    top: np.ndarray,
+    nodes: np.ndarray,
+    tasks: np.ndarray,
+    parts: np.ndarray,
+) -> DataFrame:
+    """Send each task the rows of its nodes once, and grow their subtrees there, a part per tree."""
+    keys = nodes["key"].copy()
+    paths, shares = paths_to(top, keys), [own for _, own in positions_by_key(tasks)]
 
     def send_rows(points: np.ndarray) -> Iterator[pa.RecordBatch]:
         examples = to_examples(points, candidates)
@@ -120,16 +167,21 @@ def _finish_small_nodes(
             if len(rows := selector.positions(paths[own])):
                 yield pack(examples.take(rows), task=np.int32(task))
 
-    def grow_subtrees(parts: pa.Table) -> pa.Table:
-        examples, own = np.concatenate(list(unpack([parts]))), shares[parts["task"][0].as_py()]
-        # Sums are taken in a fixed order, so the trees do not depend on how the parts arrived.
+    def grow_subtrees(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived = pa.Table.from_batches(arrivals)
+        examples, share = np.concatenate([*unpack([arrived])]), shares[arrived["task"][0].as_py()]
+        # Sums are taken in a fixed order, so the trees do not depend on how the rows arrived.
         selector = Selector(examples.take(np.argsort(examples["seed"])), candidates)
-        resamples = selector.resamples(keys[own], paths[own], settings)
-        grown = [level for resample in resamples for level in resample.grow(candidates, settings)]
-        return pa.table(pack(np.concatenate([np.empty(0, NODE), *grown])))
+        for part, places in positions_by_key(parts[share]):
+            own = share[places]
+            resamples = selector.resamples(keys[own], paths[own], settings)
+            levels = (level for drawn in resamples for level in drawn.grow(candidates, settings))
+            grown, tree = merged(nodes[own], *levels), tree_numbers(keys[own])[0]
+            yield pack(grown, part=part, tree=tree, size=len(grown), gains=_gains(grown, candidates))
 
     dealt = bounded.grouped_by_task(blocks.map(send_rows, f"task int, {PACKED}"), len(shares))
-    return _collect_nodes(dealt.applyInArrow(grow_subtrees, PACKED))
+    schema = f"part bigint, tree bigint, size bigint, gains array<double>, {PACKED}"
+    return dealt.applyInArrow(grow_subtrees, schema)
 
 
 def _deal(blocks: Blocks, nodes: np.ndarray, row_count: int) -> np.ndarray:
@@ -141,6 +193,8 @@ def _deal(blocks: Blocks, nodes: np.ndarray, row_count: int) -> np.ndarray:
     return (np.cumsum(weights) - weights) // capacity
 
 
-def _collect_nodes(packed: DataFrame) -> np.ndarray:
-    """The settings bound the number of nodes, whatever the number of rows."""
-    return np.concatenate(list(unpack([packed.select("packed").toArrow()])))
+def _gains(nodes: np.ndarray, candidates: SplitCandidates) -> np.ndarray:
+    """The squared error that the nodes remove, by feature."""
+    splits = nodes[nodes["slot"] != LEAF]
+    features = candidates.slot_features[splits["slot"]]
+    return np.bincount(features, splits["gain"], len(candidates.feature_names)).astype(float)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -62,13 +63,13 @@ class SplitCandidates:
             *(f"{c.column}_{level}" for c in self.categories for level in c.levels),
         ]
 
-    @property
+    @cached_property
     def column_starts(self) -> np.ndarray:
         """Each column's first slot, then the slot count. A category begins with 'unknown level'."""
         widths = [_BINS] * len(self.numbers) + [len(c.levels) + 1 for c in self.categories]
         return np.cumsum([0, *widths])
 
-    @property
+    @cached_property
     def slot_columns(self) -> np.ndarray:
         """For each slot, the position of its column in a point."""
         widths = np.diff(self.column_starts)

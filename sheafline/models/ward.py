@@ -17,8 +17,6 @@ from sheafline.operators.scaling import Scaler
 from sheafline.operators.silhouette import silhouettes
 from sheafline.sources.storage import materialize
 
-_LEAVES = 512
-
 
 @dataclass(frozen=True)
 class WardCuts:
@@ -33,12 +31,16 @@ class WardCuts:
 
 
 def cut_ward_hierarchy(
-    rows: DataFrame, key: str, scaler: Scaler, cluster_counts: Sequence[int]
+    rows: DataFrame,
+    key: str,
+    scaler: Scaler,
+    cluster_counts: Sequence[int],
+    micro_clusters: int = 512,
 ) -> WardCuts:
-    """Assign every row to a micro-cluster, and merge those by their exact sizes and means."""
+    """Assign every row to one of the ``micro_clusters``, and merge those by size and mean."""
     row_count = rows.count()
     with packed_blocks(rows, key, scaler.point(), row_count) as blocks:
-        centres = condense(blocks, _LEAVES)["centre"].copy()
+        centres = condense(blocks, micro_clusters)["centre"].copy()
         leaf = CentreModel(scaler, centres).cluster()
         placed = materialize(balanced(rows, key, row_count).withColumn("leaf", leaf))
         leaves, sizes, means = _measure_leaves(placed, key, scaler)

@@ -58,13 +58,14 @@ def balanced(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     return rows.repartition(task_count(spark, row_count), key)
 
 
-def grouped_by_task(rows: DataFrame, tasks: int, *within: str) -> GroupedData:
-    """Group rows by their ``task`` number, and by any further keys ``within`` a task.
+def dealt_by_task(rows: DataFrame, tasks: int) -> DataFrame:
+    """Partition rows by their ``task`` number. Hashing would put several together by chance."""
+    return rows.repartitionById(min(max(1, tasks), _MAX_PARTITIONS), "task")
 
-    Hashing would put several tasks in one partition by chance.
-    """
-    dealt = rows.repartitionById(min(max(1, tasks), _MAX_PARTITIONS), "task")
-    return dealt.groupBy("task", *within)
+
+def grouped_by_task(rows: DataFrame, tasks: int, *within: str) -> GroupedData:
+    """Group rows by their ``task`` number, and by any further keys ``within`` a task."""
+    return dealt_by_task(rows, tasks).groupBy("task", *within)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -53,15 +53,6 @@ def fit_categories(rows: DataFrame, columns: Sequence[str]) -> tuple[Category, .
     )
 
 
-def hot_positions(categories: Sequence[Category]) -> Column:
-    """The ascending numbers, counted from 0 over all categories, of a row's set indicators."""
-    positions, offset = [], 0
-    for category in categories:
-        positions.append(F.nullif(category.code(), F.lit(0)) + (offset - 1))
-        offset += len(category.levels)
-    return F.array_compact(F.array(*positions))
-
-
 @dataclass(frozen=True)
 class FeatureSpace:
     """Scaled numbers followed by indicators, each of which is ``(0 or 1 - centre) / divisor``."""

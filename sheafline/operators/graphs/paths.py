@@ -1,28 +1,35 @@
 """Least-cost paths for many requests at once.
 
 Costs spread backwards from the goals, so all requests for one goal share one search. The edges are
-cut into blocks by node range, and a step relaxes each block until nothing in it improves. The
-number of steps is therefore the number of times a best path changes block, not its length.
+stored once, in blocks by node range. A step reads only the blocks that were sent a better cost,
+relaxes each until nothing in it improves, and passes on what changed. The number of steps is the
+number of times a best path changes block, not its length. Paths are then traced the same way, from
+the requested starts only.
 """
 
-import math
+import itertools
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sheafline.functions.numbers import is_finite
-from sheafline.operators.bounded import grouped_by_task, task_count
-from sheafline.operators.joins import Lookup
-from sheafline.operators.matrices import positions_by_key
+from sheafline.operators.bounded import dealt_by_task, grouped_by_task, task_count
+from sheafline.operators.graphs.blocks import Block, pack_block
 from sheafline.operators.ordering import ordered_list
-from sheafline.sources.storage import materialize
+from sheafline.sources.storage import materialize, measured_table, scratch_table
 
-# A task relaxes one block for about this many goals.
-_GOALS_PER_TASK = 16
-
-_OFFER = "goal bigint, node bigint, cost double, hops bigint, next bigint"
+_RELAXED = "task int, goal bigint, labels binary, offers binary"
+_LEG = (
+    "task int, goal bigint, start bigint, home int, node bigint, leg int, cost double, "
+    "passed array<bigint>"
+)
 
 
 def cheapest_paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -34,109 +41,92 @@ def cheapest_paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     usable = edges.where(is_finite(F.col("weight")) & (F.col("weight") >= 0))
     pairs = materialize(pairs.select("start", "goal").distinct())
     starts, goals = pairs.agg(F.count_distinct("start"), F.count_distinct("goal")).collect()[0]
-    if goals <= starts:
-        return _trace(_label_nodes(usable, pairs.select("goal").distinct(), goals), pairs)
-    backwards = usable.selectExpr("target AS source", "source AS target", "weight")
-    found = cheapest_paths(backwards, pairs.selectExpr("goal AS start", "start AS goal"))
-    return found.selectExpr("goal AS start", "start AS goal", "cost", "reverse(path) AS path")
-
-
-def _label_nodes(edges: DataFrame, goals: DataFrame, goal_count: int) -> DataFrame:
-    """For every goal and node that can reach it: the least cost and the next node on the way."""
-    block_count = task_count(edges.sparkSession, edges.count())
-    cheapest = edges.groupBy("source", "target").agg(F.min("weight").alias("weight"))
-    ranged = cheapest.repartitionByRange(block_count, "source", "target")
-    blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
-    entrances = Lookup.measured(blocks.selectExpr("target AS node", "block").distinct())
-
-    # Goals are dealt into lanes, and a task is one lane of one block.
-    lanes = max(1, math.ceil(goal_count / _GOALS_PER_TASK))
-    first_task = F.col("block") * lanes
-    in_every_lane = blocks.withColumn(
-        "task", F.explode(F.sequence(first_task, first_task + lanes - 1))
-    )
-    edges_by_task = grouped_by_task(in_every_lane, block_count * lanes)
-
-    at_goal = ["goal", "goal AS node", "0D AS cost", "true AS is_new", "0L AS hops", "goal AS next"]
-    labels = materialize(goals.selectExpr(*at_goal))
-    while not (frontier := labels.where("is_new")).isEmpty():
-        arrivals = entrances.join(frontier, ["node"], spread_by="goal")
-        arrivals = arrivals.withColumn("task", first_task + F.pmod(F.hash("goal"), lanes))
-        meetings = grouped_by_task(arrivals, block_count * lanes).cogroup(edges_by_task)
-        labels = materialize(_accept(meetings.applyInArrow(_relax_block, _OFFER), labels))
-    return labels
-
-
-def _accept(offers: DataFrame, labels: DataFrame) -> DataFrame:
-    """On equal cost the known label wins, then the offer of fewer hops, so no cycle can form."""
-    both = labels.withColumn("is_new", F.lit(False)).unionByName(
-        offers.withColumn("is_new", F.lit(True))
-    )
-    best = F.min(F.struct("cost", "is_new", "hops", "next")).alias("best")
-    return both.groupBy("goal", "node").agg(best).select("goal", "node", "best.*")
-
-
-def _relax_block(arrivals: pa.Table, edges: pa.Table) -> pa.Table:
-    """Offer every node of a block its cheapest way to one of the nodes that have a new label."""
-    if not len(arrivals):
-        return pa.table({})
-    block, by_goal = _Block(edges), positions_by_key(arrivals["goal"].to_numpy())
-    return pa.concat_tables(block.offers(goal, arrivals.take(rows)) for goal, rows in by_goal)
-
-
-class _Block:
-    """The edges of one block, listed by their target, with nodes numbered from 0."""
-
-    def __init__(self, edges: pa.Table):
-        edges = edges.sort_by([("target", "ascending"), ("source", "ascending")])
-        ends = [edges["source"].to_numpy(), edges["target"].to_numpy()]
-        self._nodes, (self._source, self._target) = np.unique(ends, return_inverse=True)
-        self._weight = edges["weight"].to_numpy()
-        self._first_edge = np.searchsorted(self._target, np.arange(len(self._nodes) + 1))
-
-    def offers(self, goal: int, seeds: pa.Table) -> pa.Table:
-        nodes = self._nodes
-        cost, hops, following = (np.full(len(nodes), start) for start in (np.inf, 0, -1))
-        changed = np.searchsorted(nodes, seeds["node"].to_numpy())
-        cost[changed], hops[changed] = seeds["cost"].to_numpy(), seeds["hops"].to_numpy()
-        while len(edges := self._best_improvements(cost, changed)):
-            changed, via = self._source[edges], self._target[edges]
-            cost[changed] = cost[via] + self._weight[edges]
-            hops[changed], following[changed] = hops[via] + 1, via
-        at = np.flatnonzero(following >= 0)
-        columns = [np.full(len(at), goal), nodes[at], cost[at], hops[at], nodes[following[at]]]
-        return pa.table(columns, names=["goal", "node", "cost", "hops", "next"])
-
-    def _best_improvements(self, cost: np.ndarray, changed: np.ndarray) -> np.ndarray:
-        """Among the edges into the changed nodes, the one that lowers each source's cost most."""
-        edges = _concatenated_ranges(self._first_edge[changed], self._first_edge[changed + 1])
-        offered = cost[self._target[edges]] + self._weight[edges]
-        improves = offered < cost[self._source[edges]]
-        edges = edges[improves][np.lexsort((edges[improves], offered[improves]))]
-        return edges[np.unique(self._source[edges], return_index=True)[1]]
-
-
-def _concatenated_ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    lengths = stops - starts
-    return np.arange(lengths.sum()) + np.repeat(stops - np.cumsum(lengths), lengths)
-
-
-def _trace(labels: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Follow the pointers from each start, doubling the stride, so n nodes take log n steps."""
-    strides = [
-        Lookup.measured(labels.where("node != goal").selectExpr("goal", "node", "next AS landing"))
-    ]
-    while not strides[-1].table.isEmpty():
-        halfway = strides[-1].table.selectExpr("goal", "node AS origin", "landing AS node")
-        doubled = strides[-1].join(halfway, ["goal", "node"], spread_by="origin")
-        strides.append(Lookup.measured(doubled.selectExpr("goal", "origin AS node", "landing")))
-    starts = pairs.withColumn("node", F.col("start")).join(labels, ["goal", "node"])
-    visited = starts.selectExpr("goal", "start", "cost", "node", "0L AS step")
-    # From the longest stride down, every node that is known adds the one a stride further on.
-    for level, jumps in reversed(list(enumerate(strides[:-1]))):
-        both = f"stack(2, node, step, landing, step + {2**level}) AS (node, step)"
-        visited = jumps.join(visited, ["goal", "node"], "start", "left")
-        visited = visited.selectExpr("goal", "start", "cost", both).where("node IS NOT NULL")
-        if not jumps.is_small:
-            visited = materialize(visited)
-    return visited.groupBy("start", "goal", "cost").agg(ordered_list("node", "step").alias("path"))
+    if goals > starts:
+        backwards = usable.selectExpr("target AS source", "source AS target", "weight")
+        found = cheapest_paths(backwards, pairs.selectExpr("goal AS start", "start AS goal"))
+        return found.selectExpr("goal AS start", "start AS goal", "cost", "reverse(path) AS path")
+    search, journeys = _Search(usable), pairs.where("start != goal")
+    search.spread_costs(journeys.select("goal").distinct())
+    staying = pairs.where("start = goal").selectExpr("*", "0D AS cost", "array(start) AS path")
+    return search.trace(journeys).union(staying)
+
+
+class _Search:
+    """The stored blocks, and for each block the table that holds its latest labels."""
+
+    def __init__(self, edges: DataFrame):
+        self._count = task_count(edges.sparkSession, edges.count())
+        cheapest = edges.groupBy("source", "target").agg(F.min("weight").alias("weight"))
+        ranged = cheapest.repartitionByRange(self._count, "source", "target")
+        edges = scratch_table(ranged.withColumn("task", F.spark_partition_id()))
+        self._homes = edges.select("source", "task").distinct()
+        self._entrances = edges.selectExpr("target AS source", "task AS listener").distinct()
+        listeners = self._homes.join(self._entrances, "source").where("task != listener")
+        by_block = grouped_by_task(edges.unionByName(listeners, True), self._count)
+        self._blocks = scratch_table(
+            by_block.applyInArrow(pack_block, "task int, edges binary, listeners binary")
+        )
+        self._steps: list[DataFrame] = []
+        self._latest_step: dict[int, int] = {}
+
+    def spread_costs(self, goals: DataFrame) -> None:
+        """Label every node that can reach a goal with its best way there."""
+        seeds = goals.join(self._entrances.toDF("goal", "task"), "goal")
+        step, touched = _stored(seeds.withColumn("offers", F.lit(b"")), "offers IS NOT NULL")
+        while touched:
+            mail = step.where("offers IS NOT NULL").select("task", "goal", "offers")
+            relaxed = self._visit(touched, mail, Block.relax, _RELAXED)
+            self._latest_step |= dict.fromkeys(touched, len(self._steps))
+            step, touched = _stored(relaxed, "offers IS NOT NULL")
+            self._steps.append(step.where("labels IS NOT NULL").drop("offers"))
+
+    def trace(self, pairs: DataFrame) -> DataFrame:
+        """Follow the labels. A start whose edges lie in several blocks tries each of them."""
+        walkers = pairs.join(self._homes.toDF("start", "task"), "start")
+        walkers = walkers.selectExpr("*", "task AS home", "start AS node", "0 AS leg")
+        legs = [pairs.sparkSession.createDataFrame([], _LEG).limit(0)]
+        walkers, touched = _stored(walkers, "task >= 0")
+        while touched:
+            onward = walkers.where("task >= 0").drop("cost", "passed")
+            walkers, touched = _stored(self._visit(touched, onward, Block.follow, _LEG), "task >= 0")
+            legs.append(walkers)
+        path = F.array_prepend(F.flatten(ordered_list("passed", "leg")), F.col("start"))
+        by_home = reduce(DataFrame.union, legs).repartition("start", "goal")
+        ways = by_home.groupBy("start", "goal", "home").agg(
+            F.max("cost").alias("cost"), path.alias("path")
+        )
+        best = F.min(F.struct("cost", F.size("path"), "path")).alias("best")
+        return ways.groupBy("start", "goal").agg(best).select("start", "goal", "best.cost", "best.path")
+
+    def _visit(self, touched: list[int], mail: DataFrame, act: Callable, schema: str) -> DataFrame:
+        """Let each touched block act on its labels and mail, one goal at a time."""
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for _, of_block in itertools.groupby(rows, itemgetter("task")):
+                block = Block(next(of_block))
+                for goal, (*of_goal,) in itertools.groupby(of_block, itemgetter("goal")):
+                    labels = next(filter(None, (row.get("labels") for row in of_goal)), None)
+                    letters = [row for row in of_goal if not row.get("labels")]
+                    yield pa.RecordBatch.from_pylist([*act(block, goal, labels, letters)], arrow_schema)
+
+        by_step = defaultdict(list)
+        for number in self._latest_step.keys() & touched:
+            by_step[self._latest_step[number]].append(number)
+        rows = mail.unionByName(_of_blocks(self._blocks, touched), allowMissingColumns=True)
+        for step, numbers in by_step.items():
+            rows = rows.unionByName(_of_blocks(self._steps[step], numbers), allowMissingColumns=True)
+        # A block's own row has no goal, and so comes first.
+        in_order = dealt_by_task(rows, self._count).sortWithinPartitions("task", "goal")
+        return in_order.mapInArrow(visit, schema)
+
+
+def _of_blocks(rows: DataFrame, numbers: Iterable[int]) -> DataFrame:
+    """Each file holds one block's rows, so the scan skips all others."""
+    return rows.where(f"task IN ({', '.join(map(str, numbers))})")
+
+
+def _stored(rows: DataFrame, is_mail: str) -> tuple[DataFrame, list[int]]:
+    """Store a step's rows; also return the blocks that its mail is addressed to."""
+    return measured_table(rows, F.collect_set(F.when(F.expr(is_mail), F.col("task"))))

@@ -1,22 +1,20 @@
 """Joining a large table to a lookup table whose size is not known beforehand."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
-from sheafline.functions.constants import constant_array
 from sheafline.operators import bounded
-from sheafline.sources.storage import scratch_table
+from sheafline.sources.storage import measured_table
 
 SALT = "_salt"
 
-# Any key beyond the most frequent ones holds under a thousandth of the rows. It is still joined
-# in full, only unsalted, and adaptive execution may split it further.
-_MAX_HOT_KEYS = 1_000
+# The hot keys' hashes are broadcast, 16 MB at most. Up to 250 billion rows that is all of them;
+# beyond, a key that is left unsalted holds under a millionth of the rows.
+_MAX_HOT_KEYS = 1_000_000
 
 # Key frequencies are estimated from about this many rows per task-sized share.
 _PROBES_PER_TASK = 250
@@ -33,9 +31,8 @@ class Lookup:
     @classmethod
     def measured(cls, table: DataFrame) -> "Lookup":
         """Compute the table once and weigh it."""
-        table = scratch_table(table)
         row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-        size = table.selectExpr(f"zeroifnull(sum({row_bytes}))").collect()[0][0]
+        table, size = measured_table(table, F.expr(f"coalesce(sum({row_bytes}), 0)"))
         return cls(table, size <= bounded.BROADCAST_BYTES)
 
     def select(self, *expressions: str) -> "Lookup":
@@ -67,25 +64,30 @@ def salt_hot_keys(
     key_hash = F.xxhash64(*keys)
     fraction = min(1.0, _PROBES_PER_TASK / bounded.TASK_ROWS)
     task_size = fraction * bounded.TASK_ROWS
-    frequencies = facts.sample(fraction, seed=0).groupBy(key_hash).count()
-    hot = frequencies.where(F.col("count") > task_size).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    if not hot:
+    frequencies = facts.sample(fraction, seed=0).groupBy(key_hash.alias("_hash")).count()
+    hot = frequencies.where(F.col("count") > task_size).orderBy(F.desc("count"))
+    hot = hot.limit(_MAX_HOT_KEYS).select("_hash", F.ceil(F.col("count") / task_size)).toArrow()
+    if not len(hot):
         return facts.withColumn(SALT, F.lit(0)), lookup.withColumn(SALT, F.lit(0))
-    hashes = constant_array((key for key, _ in hot), "bigint")
-    shares = constant_array((math.ceil(count / task_size) for _, count in hot), "int")
-    salts = F.coalesce(F.map_from_arrays(hashes, shares)[key_hash], F.lit(1))
+    shares = F.broadcast(facts.sparkSession.createDataFrame(hot).toDF("_hash", "_salts"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        known = rows.join(shares, key_hash == F.col("_hash"), "left")
+        return known.select(*rows.columns, salt.alias(SALT))
+
     return (
-        facts.withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts).cast("int")),
-        lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+        salted(facts, F.pmod(F.xxhash64(spread_by), salts)),
+        salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
 def _bytes(value: str, data_type: DataType) -> str:
     """SQL for roughly how much memory a value takes."""
     if isinstance(data_type, StringType):
-        return f"16 + zeroifnull(octet_length({value}))"
+        return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, ArrayType):
         texts = isinstance(data_type.elementType, StringType)
         content = f"octet_length(concat_ws('', {value}))" if texts else "0"
-        return f"16 + 16 * zeroifnull(array_size({value})) + {content}"
+        return f"16 + 16 * coalesce(array_size({value}), 0) + {content}"
     return "16"

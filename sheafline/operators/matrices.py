@@ -17,6 +17,11 @@ from sheafline.sources.storage import cached
 
 # The schema of rows that each hold one whole NumPy array.
 PACKED = "packed binary"
+_NUMBERED = f"block bigint, {PACKED}"
+
+# The rows of a block. Fewer rows are still cut into a few blocks, to keep a small machine busy.
+BLOCK_ROWS = 250_000
+_FEW_BLOCKS = 8
 
 # Functions see this many rows at a time, which keeps their wide temporaries small.
 _SLICE_ROWS = 1_024
@@ -105,7 +110,9 @@ def apply_to_points(
 class Blocks:
     """Points packed into task-sized matrices, one per DataFrame row, for repeated passes.
 
-    Converting rows to Arrow dominates a light pass; packed blocks pay for it only once.
+    Converting rows to Arrow dominates a light pass; packed blocks pay for it only once. Which
+    rows form a block, and in what order blocks are combined, depends on the rows' keys alone, so
+    even approximate summaries are the same on any cluster and for any layout of the files.
     """
 
     frame: DataFrame
@@ -136,20 +143,24 @@ class Blocks:
         """Summarise every block as an array of bounded size, and combine them in a tree."""
         view = self.view
 
-        def merged(summaries: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            return map(pack, [combine(summaries)] if len(summaries) > 1 else summaries)
+        def summarise_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, matrix in zip(batch["block"].to_pylist(), unpack([batch])):
+                    yield pack(summarise(view(matrix)), block=number)
 
-        def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return merged([summarise(view(matrix)) for matrix in unpack(batches)])
+        def combined(summaries: pa.Table) -> np.ndarray:
+            return combine(unpack([summaries.sort_by("block")]))
 
-        def combine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return merged(list(unpack(batches)))
+        def combine_group(group: pa.Table) -> pa.Table:
+            return pa.table(pack(combined(group), block=group["task"][0].as_py()))
 
-        partial, remaining = self.frame.mapInArrow(summarise_partition, PACKED), self.count
+        partial, remaining = self.frame.mapInArrow(summarise_blocks, _NUMBERED), self.count
         while remaining > _FAN_IN:
             remaining = math.ceil(remaining / _FAN_IN)
-            partial = partial.repartition(remaining).mapInArrow(combine_partition, PACKED)
-        return combine(unpack([partial.toArrow()]))
+            groups = partial.withColumn("task", F.expr(f"int(block div {_FAN_IN})"))
+            groups = bounded.grouped_by_task(groups, remaining)
+            partial = groups.applyInArrow(combine_group, _NUMBERED)
+        return combined(partial.toArrow())
 
     def total(self, contribution: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum over all points of a function that sums over the points it is given."""
@@ -164,23 +175,15 @@ class Blocks:
 def packed_blocks(rows: DataFrame, key: str, point: Column, row_count: int) -> Iterator[Blocks]:
     """Pack the points of ``row_count`` rows with a unique key, and cache them while in use."""
     bounded.require_rows(row_count)
-    block_rows = bounded.TASK_ROWS
-
-    def pack_in_key_order(run: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points = to_matrix(pa.Table.from_batches(run).sort_by("key")["point"])
-        return map(pack, np.array_split(points, max(1, len(points) // block_rows)))
-
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = []
-        for batch in batches:
-            run.append(batch)
-            if sum(map(len, run)) >= block_rows:
-                yield from pack_in_key_order(run)
-                run = []
-        if run:
-            yield from pack_in_key_order(run)
-
-    keyed = rows.select(F.col(key).alias("key"), point.alias("point"))
-    packed = bounded.balanced(keyed, "key", row_count).mapInArrow(pack_partition, PACKED)
+    few = min(_FEW_BLOCKS, math.ceil(row_count / bounded.MIN_TASK_ROWS))
+    count = max(few, math.ceil(row_count / BLOCK_ROWS))
+
+    def pack_in_key_order(block: pa.Table) -> pa.Table:
+        points = to_matrix(block.sort_by("key")["point"])
+        return pa.table(pack(points, block=block["task"][0].as_py()))
+
+    task = F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias("task")
+    keyed = rows.select(task, F.col(key).alias("key"), point.alias("point"))
+    packed = bounded.grouped_by_task(keyed, count).applyInArrow(pack_in_key_order, _NUMBERED)
     with cached(packed):
-        yield Blocks(packed, packed.count())
+        yield Blocks(packed, count)

@@ -27,7 +27,7 @@ _TILE_MARGIN = 1e-6
 
 
 def dbscan(points: DataFrame, axes: int, radius: float, min_points: int) -> DataFrame:
-    """Give each point its ``cluster_id`` and ``is_core``.
+    """Give each point its ``cluster_id`` and ``is_core``, in place of its ``point``.
 
     A core point has ``min_points`` points within the radius, itself included. Clusters are numbered
     from 0 by their lowest core id; a border point takes the lowest number it can, and the rest is
@@ -37,7 +37,8 @@ def dbscan(points: DataFrame, axes: int, radius: float, min_points: int) -> Data
     tiles = Lookup.measured(_measure_tiles(tiled, min_points))
     labels = tiles.select("tile", "tile_id", "tile_id AS label", "is_dense")
     tiled = labels.join(tiled, ["tile"], spread_by="id").drop("tile")
-    index = index_first_copies(tiled, Metric(axes), min_points)
+    searchable = tiled.select("id", "point", "tile_id", "label", "is_dense")
+    index = index_first_copies(searchable, Metric(axes), min_points)
 
     searched = index.nearest(min_points, index.points.where("NOT is_dense"), radius)
     searched = materialize(searched.withColumn("is_core", F.size("neighbours") == min_points))
@@ -53,7 +54,7 @@ def dbscan(points: DataFrame, axes: int, radius: float, min_points: int) -> Data
     clusters = _number_clusters(cores)
     placed = clusters.join(tiled, ["tile_id"], spread_by="id", how="left")
     return placed.join(_place_fringe(fringe, near_cores, clusters), "id", "left").selectExpr(
-        "id",
+        *points.drop("point").columns,
         "coalesce(fringe_cluster_id, cluster_id) AS cluster_id",
         "fringe_cluster_id IS NULL AS is_core",
     )

@@ -47,8 +47,12 @@ def kth_distances(points: DataFrame, metric: Metric, rank: int) -> DataFrame:
 
 
 def outlier_factors(points: DataFrame, metric: Metric, count: int) -> DataFrame:
-    """Each point's local ``outlier_factor`` (Breunig et al. 2000) among ``count`` neighbours."""
-    found = materialize(index_first_copies(points, metric, count + 1).nearest(count + 1))
+    """Each point's local ``outlier_factor`` (Breunig et al. 2000) among ``count`` neighbours.
+
+    It takes the place of ``point``; other columns pass through without entering the search.
+    """
+    index = index_first_copies(points.select("id", "point"), metric, count + 1)
+    found = materialize(index.nearest(count + 1))
     links = _without_self(found, count).drop("place")
 
     def mean_over_neighbours(known: Lookup, value: Column, name: str) -> DataFrame:
@@ -81,7 +85,7 @@ def _without_self(found: DataFrame, count: int) -> DataFrame:
 def _for_all(points: DataFrame, searched: DataFrame, column: str, among_copies: float) -> DataFrame:
     """Add the copies that were not searched: all their neighbours are copies too."""
     return (
-        points.select("id")
+        points.drop("point")
         .join(searched.hint("merge"), "id", "left")
         .fillna({column: among_copies})
     )

@@ -48,9 +48,7 @@ class Search:
     def can_start_in(self, cells: CellContents) -> np.ndarray:
         """Which cells can give their own points a radius, so that those need not travel first."""
         if self._is_foreign:
-            return (cells.lowest_label != cells.highest_label) | (
-                cells.lowest_label == self.idle_label
-            )
+            return cells.lowest_label != cells.highest_label
         return cells.size >= min(self.count, cells.size.max())
 
     def first_cell(self, router: CellRouter) -> Column:

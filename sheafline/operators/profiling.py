@@ -59,14 +59,17 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     It is null where either side is constant, which Spark's ``corr`` would turn into an error.
     """
     pairs = list(itertools.combinations_with_replacement(columns, 2))
-    cells = ", ".join(f"{at}, double(`{a}`), double(`{b}`)" for at, (a, b) in enumerate(pairs))
-    values = rows.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)").dropna()
-    pearson = F.expr("try_divide(covar_pop(a, b), sqrt(covar_pop(a, a) * covar_pop(b, b)))")
-    both_vary = F.expr("min(a) < max(a) AND min(b) < max(b)")
-    upper_half = values.groupBy("pair").agg(F.count("*"), F.when(both_vary, pearson)).collect()
-    matrix = dict.fromkeys(itertools.product(columns, repeat=2), (0, None))
-    for at, *cell in upper_half:
-        matrix[pairs[at]] = matrix[pairs[at][::-1]] = cell
+
+    def cell(first: str, second: str) -> str:
+        a = f"if(`{second}` IS NULL, NULL, double(`{first}`))"
+        b = f"if(`{first}` IS NULL, NULL, double(`{second}`))"
+        pearson = f"try_divide(covar_pop({a}, {b}), sqrt(var_pop({a}) * var_pop({b})))"
+        bounded = "1D" if first == second else f"least(1, greatest(-1, {pearson}))"
+        return f"struct(count({a}), if(min({a}) < max({a}) AND min({b}) < max({b}), {bounded}, NULL))"
+
+    matrix = dict.fromkeys(itertools.product(columns, repeat=2))
+    for pair, figures in zip(pairs, rows.selectExpr(*itertools.starmap(cell, pairs)).collect()[0]):
+        matrix[pair] = matrix[pair[::-1]] = figures
     return local_frame(
         rows.sparkSession,
         [(*pair, *cell) for pair, cell in matrix.items()],

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafline.columns import RECORD_ID, VALUES
-from sheafline.functions.agronomy import intensities, root_causes
+from sheafline.columns import CATEGORIES, INTENSITIES, RECORD_ID, VALUES
+from sheafline.functions.agronomy import root_causes
 from sheafline.functions.constants import constant_array
 from sheafline.functions.numbers import percentage
 from sheafline.operators.bounded import as_dicts, local_frame
+from sheafline.operators.cleaning import missing_to_null
 from sheafline.operators.groups import deviation_profile
 from sheafline.plans.anomalies.detectors import Detectors, IsolationScreen, flag_highest
 from sheafline.plans.anomalies.screens import CAUSE_SEPARATOR, PROFILED
-from sheafline.plans.records import raw_records, tidy_records
+from sheafline.plans.records import raw_records
 from sheafline.session import concurrently
 from sheafline.sources.outputs import Outputs
 from sheafline.sources.saved_models import save_model
-from sheafline.sources.storage import materialize
 
 DETECTORS = ("iforest", "lof", "elliptic", "ocsvm")
 CONFIRMING_VOTES = 2
@@ -30,7 +30,7 @@ CATEGORIES_BY_VOTES = {
 }
 UNEXPLAINED = "Multivariate Latent Discrepancy"
 
-_FLAGS = {detector: f"{detector}_flag" for detector in DETECTORS}
+FLAGS = {detector: f"{detector}_flag" for detector in DETECTORS}
 
 
 def anomaly_consensus(
@@ -41,10 +41,10 @@ def anomaly_consensus(
     Publishes the ``confirmed`` returns as CSV, most votes first, saves the ``isolation_screen``,
     and publishes ``summary.json`` with counts, mean profiles and ten confirmed returns.
     """
-    verdicts, screen = _vote(spark, data_dir)
+    verdicts, screen = vote(spark, data_dir)
     outputs = Outputs(spark, output_dir)
     confirmed = verdicts.where("is_confirmed").orderBy(F.desc("votes"), RECORD_ID)
-    confirmed = confirmed.select(
+    confirmed = missing_to_null(confirmed, CATEGORIES).select(
         RECORD_ID, *VALUES, "fertilizer_per_ha", "category", "votes", "root_cause"
     )
     summary, examples, *_ = concurrently(
@@ -56,7 +56,7 @@ def anomaly_consensus(
     )
     outputs.report("summary", {**summary, "examples": examples})
     return verdicts.select(
-        RECORD_ID, *_FLAGS.values(), "votes", "category", "is_confirmed", "root_cause"
+        RECORD_ID, *FLAGS.values(), "votes", "category", "is_confirmed", "root_cause"
     )
 
 
@@ -65,7 +65,7 @@ def anomaly_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Publishes the same figures as the nested document ``summary.json``.
     """
-    summary = _summarise(_vote(spark, data_dir)[0])
+    summary = _summarise(vote(spark, data_dir)[0])
     Outputs(spark, output_dir).report("summary", summary)
     counts = {**summary["flags"], **summary["grades"], "confirmed": summary["confirmed"]["count"]}
     profiles = [[by_feature[name] for name in PROFILED] for by_feature in summary["means"].values()]
@@ -78,9 +78,12 @@ def anomaly_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def _vote(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IsolationScreen]:
-    """Every return with its values, flags and verdict, and the isolation screen that took part."""
-    detectors = Detectors(raw_records(spark, data_dir))
+def vote(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IsolationScreen]:
+    """Every return with its values, flags and verdict, and the isolation screen that took part.
+
+    Names are as they were loaded, and non-finite numbers are null.
+    """
+    detectors = Detectors(raw_records(spark, data_dir), carried=[*VALUES, *INTENSITIES])
     with detectors.blocks() as blocks:
         forest, factors, elliptic, ocsvm = concurrently(
             spark,
@@ -89,22 +92,18 @@ def _vote(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IsolationScree
             lambda: detectors.robust_distance(blocks),
             lambda: detectors.boundary_distance(blocks),
         )
-    scores = detectors.points.select(
-        "id",
-        forest.score("point").alias("iforest"),
-        elliptic.alias("elliptic"),
-        ocsvm.alias("ocsvm"),
-    )
-    flagged, thresholds = flag_highest(
-        scores.join(factors.toDF("id", "lof").hint("merge"), "id"), _FLAGS
+    # The values travel with the points, so only the outlier factor has to be joined.
+    scores = factors.withColumnRenamed("outlier_factor", "lof")
+    scores = scores.withColumn("point", detectors.scaler.point()).withColumns(
+        {"iforest": forest.score("point"), "elliptic": elliptic, "ocsvm": ocsvm}
     )
-    records = tidy_records(spark, data_dir).withColumns(intensities())
-    verdicts = _grade(records.join(flagged.drop(*DETECTORS).hint("merge"), RECORD_ID))
-    return materialize(verdicts), IsolationScreen(detectors.scaler, forest, thresholds["iforest"])
+    flagged, thresholds = flag_highest(scores.drop("point"), FLAGS)
+    screen = IsolationScreen(detectors.scaler, forest, thresholds["iforest"])
+    return _grade(flagged.drop(*DETECTORS)), screen
 
 
 def _grade(flagged: DataFrame) -> DataFrame:
-    votes = sum(F.col(flag).cast("int") for flag in _FLAGS.values())
+    votes = sum(F.col(flag).cast("int") for flag in FLAGS.values())
     grades = constant_array(CATEGORIES_BY_VOTES.values(), "string")
     causes = F.nullif(F.array_join(root_causes(), CAUSE_SEPARATOR), F.lit(""))
     return flagged.withColumns(
@@ -119,7 +118,7 @@ def _grade(flagged: DataFrame) -> DataFrame:
 
 def _summarise(verdicts: DataFrame) -> dict:
     category, is_confirmed = F.col("category"), F.col("is_confirmed")
-    flags = [F.count_if(flag).alias(detector) for detector, flag in _FLAGS.items()]
+    flags = [F.count_if(flag).alias(detector) for detector, flag in FLAGS.items()]
     grades = [F.count_if(category == text).alias(key) for key, text in CATEGORIES_BY_VOTES.items()]
     confirmed, total = F.count_if(is_confirmed), F.count("*")
     share = percentage(confirmed, total).alias("pct")

@@ -1,5 +1,6 @@
 """Four outlier detectors over the same robustly scaled features; each flags its top 2.5%."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from sheafline.operators.quantiles import exact_quantiles
 from sheafline.operators.scaling import Scaler, fit_filled_robust
 from sheafline.plans.records import raw_records
 from sheafline.sources.outputs import open_store
-from sheafline.sources.saved_models import load_or_fit, save_model
+from sheafline.sources.saved_models import load_or_fit, save_for_use
 from sheafline.sources.storage import materialize
 
 DIAGNOSTICS = (*MEASURES, *INTENSITIES)
@@ -52,13 +53,17 @@ class IsolationScreen:
 
 
 class Detectors:
-    """All returns as scaled points, stored once, and the detectors that can be fitted on them."""
+    """All returns as scaled points, stored once, and the detectors that can be fitted on them.
 
-    def __init__(self, returns: DataFrame):
+    The ``carried`` columns of the returns are stored beside the points.
+    """
+
+    def __init__(self, returns: DataFrame, carried: Sequence[str] = ()):
         features = with_diagnostics(returns)
         self.count = returns.count()
         self.scaler = fit_filled_robust(features, DIAGNOSTICS, self.count)
-        points = features.select(F.col(RECORD_ID).alias("id"), self.scaler.point().alias("point"))
+        point = self.scaler.point().alias("point")
+        points = features.select(F.col(RECORD_ID).alias("id"), point, *carried)
         self.points = materialize(balanced(points, "id", self.count))
 
     def blocks(self) -> AbstractContextManager[Blocks]:
@@ -67,10 +72,10 @@ class Detectors:
 
     def isolation_forest(self) -> IsolationForest:
         """Fit the isolation forest."""
-        return fit_isolation_forest(self.points, self.count, ISOLATION_TREES)
+        return fit_isolation_forest(self.points.select("id", "point"), self.count, ISOLATION_TREES)
 
     def outlier_factors(self) -> DataFrame:
-        """Every point's ``id`` and local ``outlier_factor``."""
+        """Every point's ``id``, carried columns and local ``outlier_factor``."""
         return outlier_factors(self.points, Metric(len(DIAGNOSTICS)), DENSITY_NEIGHBOURS)
 
     def robust_distance(self, blocks: Blocks) -> Column:
@@ -94,7 +99,7 @@ def isolation_forest_scores(
 ) -> DataFrame:
     """Score every return by how easily random cuts isolate it, and save the screen in the store."""
     screen, flagged = _fit_screen(raw_records(spark, data_dir))
-    save_model(spark, screen, _screen_path(spark, data_dir, store_dir))
+    save_for_use(spark, screen, _screen_path(spark, data_dir, store_dir))
     return flagged
 
 

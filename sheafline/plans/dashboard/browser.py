@@ -4,6 +4,7 @@ A page is a range of ranks among a search's matches. Its first and last record a
 statistics, so even a page deep inside billions of matches needs no sort.
 """
 
+import itertools
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,11 @@ from sheafline.functions.text import is_valid_pattern, strip
 from sheafline.operators.bounded import collect_bounded, local_frame
 from sheafline.operators.cleaning import missing_count
 from sheafline.operators.groups import MAX_CONDITIONS, tag_matches
+from sheafline.operators.ordering import with_position
 from sheafline.operators.quantiles import OrderStatistics, order_statistics
 from sheafline.plans.records import tidy_records
 from sheafline.sources.outputs import Outputs
-from sheafline.sources.storage import cached, materialize
+from sheafline.sources.storage import cached, materialize, scratch_table
 from sheafline.sources.tables import read_table
 
 DEFAULT_PAGE_SIZE = 20
@@ -38,11 +40,16 @@ class Search(NamedTuple):
             return "page number and page size must be at least 1"
         return None if is_valid_pattern(spark, self.pattern) else "invalid pattern"
 
-    def matches(self) -> Column:
-        """True for the returns that the search finds, given their ``gaps`` and ``names``."""
+    def matches(self, literally: bool = False) -> Column:
+        """True for the returns that the search finds, given their ``gaps`` and ``names``.
+
+        The pattern is a regular expression, unless it is taken ``literally``.
+        """
         is_wanted = {"cleaned": "gaps = 0", "missing": "gaps > 0"}.get(self.row_filter, "true")
         if not self.pattern:
             return F.expr(is_wanted)
+        if literally:
+            return F.expr(is_wanted) & F.col("names").contains(self.pattern)
         return F.expr(is_wanted) & F.col("names").rlike(f"(?U){self.pattern}")
 
     def page_ranks(self, total: int) -> list[int]:
@@ -79,6 +86,22 @@ def browse_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     return listed.agg(F.sort_array(F.collect_list(RECORD_ID)).alias("record_ids"))
 
 
+def literal_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List and number all returns that contain each search's text exactly as it was typed."""
+    conditions = {s.search_id: s.matches(literally=True) for s in _searches(spark, data_dir)}
+    tagged = tag_matches(_searchable(tidy_records(spark, data_dir)), conditions, "search_id")
+    matches = scratch_table(tagged.select("search_id", RECORD_ID))
+    totals = sorted(matches.groupBy("search_id").count().collect())
+    earlier = itertools.accumulate((total for _, total in totals), initial=0)
+    counts = [(*row, before) for row, before in zip(totals, earlier)]
+    counts = local_frame(spark, counts, "search_id bigint, total bigint, earlier bigint")
+    # One numbering of all matches spreads even a search that finds everything over all tasks.
+    numbered = with_position(matches, matches.columns, "position", start=1)
+    return numbered.join(F.broadcast(counts), "search_id").selectExpr(
+        *matches.columns, "position - earlier AS place", "total"
+    )
+
+
 def _searchable(records: DataFrame) -> DataFrame:
     names = (F.coalesce(name, F.lit("")) for name in ("crop", "state", "season"))
     return records.withColumns(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sheafline.columns import CATEGORIES, NUMBERS, NUMERIC_FEATURES, RECORD_ID, TARGET, VALUES
 from sheafline.operators.bounded import balanced, local_frame
 from sheafline.operators.cleaning import missing_count, missing_to_null
-from sheafline.operators.encoding import FeatureSpace, fit_categories, hot_positions
+from sheafline.operators.encoding import FeatureSpace, fit_categories
+from sheafline.operators.level_tables import LevelTable
 from sheafline.operators.quantiles import exact_medians
 from sheafline.operators.sampling import (
     SPLIT,
@@ -55,15 +56,17 @@ def encode_categories(
 ) -> DataFrame:
     """One-hot encode crop, season and state, and publish the ordered ``feature_names``."""
     records = clean_records(spark, data_dir)
-    categories = fit_categories(records, CATEGORIES)
-    names = [f"{c.column.title()}_{level}" for c in categories for level in c.levels]
-    _publish_names(spark, Outputs(spark, output_dir), names)
-    hot_names = F.array(*(F.concat(F.lit(f"{column.title()}_"), column) for column in CATEGORIES))
-    return records.select(
+    encoding = LevelTable.fit(records, CATEGORIES)
+    prefixes = F.lit([f"{column.title()}_" for column in CATEGORIES])
+    feature = F.concat(prefixes[F.col("axis")], "level").alias("feature")
+    names = encoding.levels.table.select("position", feature).orderBy("position")
+    Outputs(spark, output_dir).csv("feature_names", names)
+    hot_names = (F.concat(prefixes[axis], column) for axis, column in enumerate(CATEGORIES))
+    return encoding.encode(records.select(RECORD_ID, *CATEGORIES), RECORD_ID).select(
         RECORD_ID,
-        F.lit(len(names)).alias("width"),
-        hot_positions(categories).alias("hot_positions"),
-        hot_names.alias("hot_names"),
+        F.lit(encoding.width).alias("width"),
+        "hot_positions",
+        F.array(*hot_names).alias("hot_names"),
     )
 
 

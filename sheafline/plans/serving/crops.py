@@ -15,7 +15,7 @@ from sheafline.plans.records import raw_records
 from sheafline.plans.serving.scenarios import REPORT_FLOOR, farm_requests, with_quote
 from sheafline.plans.training.trees import serving_forest
 from sheafline.session import concurrently
-from sheafline.sources.storage import materialize
+from sheafline.sources.storage import materialize, scratch_table
 
 RECOMMENDED_CROPS = 8
 
@@ -105,7 +105,7 @@ def _with_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("in_state").isNotNull(), "state")
         .otherwise("any" if earliest else "default")
     )
-    requests = materialize(farm_requests(spark, data_dir, "recommend").withColumns(keys))
+    requests = scratch_table(farm_requests(spark, data_dir, "recommend").withColumns(keys))
     candidates = (
         requests.select(*keys)
         .distinct()

@@ -32,12 +32,13 @@ def optimize_dosage(
     JSON, each with its baseline yield, recommended doses, a summary sentence and the curve.
     """
     forest = serving_forest(spark, data_dir, store_dir)
-    curves = _trials(farm_requests(spark, data_dir, "optimize", DOSAGE_DEFAULTS)).select(
+    trials = _trials(farm_requests(spark, data_dir, "optimize", DOSAGE_DEFAULTS))
+    curves = forest.transform(trials, "predicted_yield").select(
         "request_id",
         "change_pct",
         F.col("fertilizer").alias("fertilizer_kg"),
         F.col("pesticide").alias("pesticide_kg"),
-        forest.prediction().alias("predicted_yield"),
+        "predicted_yield",
     )
     curves = materialize(_mark_choices(curves))
     Outputs(spark, output_dir).json_lines("recommendations", _recommendations(curves))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.columns import INTENSITIES
-from sheafline.functions.agronomy import ADVISORY_RULE, SCORING_RULE, TIPS, choose_tip
+from sheafline.functions.agronomy import ADVISORY_RULE, SCORING_RULE
+from sheafline.functions.coaching import RULE_SETS
 from sheafline.functions.numbers import per_unit
 from sheafline.models.trees.forest import Forest
 from sheafline.plans.serving.scenarios import (
@@ -82,17 +83,18 @@ def predict_yield_requests(
         farm_requests(spark, data_dir, "predict"), serving_forest(spark, data_dir, store_dir)
     )
     answers = materialize(answers).withColumns(_doses_per_hectare())
-    answers = answers.withColumns({topic: choose_tip(topic) for topic in TIPS})
+    tips = {f"{topic}_tip": rule.tip() for topic, rule in RULE_SETS["scoring"].items()}
+    answers = answers.withColumns(tips)
     figures = ["predicted_yield", "production", "zone_id"]
     documents = answers.select(
         "request_id",
         F.struct(*INPUTS, *INTENSITIES).alias("inputs"),
         *figures,
-        F.array(*TIPS).alias("tips"),
+        F.array(*tips).alias("tips"),
         RESPONSE_CURVES["rain_linear"].trace().alias("rainfall_sensitivity"),
     )
     Outputs(spark, output_dir).json_lines("answers", documents)
-    titled = answers.withColumns({topic: F.col(topic)["title"] for topic in TIPS})
+    titled = answers.withColumns({topic: F.col(topic)["title"] for topic in tips})
     return titled.select(
         "request_id", *_FARM, *figures, "rain_tip", "fertilizer_per_ha", "nutrient_tip", "yield_tip"
     )

@@ -3,14 +3,13 @@
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.columns import NUMERIC_FEATURES, RECORD_ID
-from sheafline.functions.constants import constant_array
 from sheafline.models.hierarchy import LINKAGES, MAX_LEAVES, Dendrogram
 from sheafline.models.ward import cut_ward_hierarchy
-from sheafline.operators.bounded import as_dicts, collect_bounded, local_frame
+from sheafline.operators.bounded import as_dicts, collect_bounded, local_frame, task_count
 from sheafline.operators.groups import cluster_profiles
 from sheafline.operators.neighbours.linking import minimum_spanning_tree
 from sheafline.operators.neighbours.metric import Metric
@@ -19,7 +18,7 @@ from sheafline.operators.scaling import fill_gaps, fit_filled_standard, fit_stan
 from sheafline.plans.records import clean_records, standardised_points, tidy_records
 from sheafline.plans.structure.personas import CLUSTER_COUNTS
 from sheafline.sources.outputs import Outputs
-from sheafline.sources.storage import materialize
+from sheafline.sources.storage import materialize, measured_table
 
 _MERGE = (
     "linkage string, merge_no int, left_id int, right_id int, height double, point_count bigint"
@@ -67,16 +66,15 @@ def single_linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the distance table of the state-season growing profiles, each pair once.
 
-    The table is over the profiles, whose number is checked, and does not grow with the returns.
+    The table is over the profiles, and does not grow with the returns.
     """
-    profiles = _growing_profiles(spark, data_dir)
-    listed = constant_array(
-        (profile.asDict() for profile in profiles),
-        "struct<state: string, season: string, point: array<double>>",
-    )
-    pairs = spark.range(len(profiles)).select(
-        listed[F.col("id")].alias("a"),
-        F.explode(F.slice(listed, F.col("id") + 2, len(profiles))).alias("b"),
+    numbered = with_position(_growing_profiles(spark, data_dir), ["state", "season"], "place")
+    profiles, count = measured_table(numbered, F.count("*"))
+    earlier = profiles.where(F.col("place") < count - 1)
+    earlier = earlier.repartition(task_count(spark, math.comb(count, 2)), "place")
+    later_places = F.explode(F.sequence(F.col("place") + 1, F.lit(count - 1))).alias("place")
+    pairs = earlier.select(F.struct("*").alias("a"), later_places).join(
+        profiles.select(F.struct("*").alias("b"), "place"), "place"
     )
     squares = (
         f"pow(a.point[{axis}] - b.point[{axis}], 2)" for axis in range(len(NUMERIC_FEATURES))
@@ -105,16 +103,16 @@ def cophenetic_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, "linkage string, pair_count bigint, correlation double")
 
 
-def _growing_profiles(spark: SparkSession, data_dir: str) -> list[Row]:
-    """Per state and season, in that order, the ``point``: the mean of its standardised returns."""
+def _growing_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and season, the ``point``: the mean of its standardised returns."""
     records = clean_records(spark, data_dir)
     point = F.array(*map(F.avg, fit_standard(records, NUMERIC_FEATURES).scaled()))
-    profiles = records.groupBy("state", "season").agg(point.alias("point"))
-    return sorted(collect_bounded(profiles, MAX_LEAVES, "state-season profiles"))
+    return records.groupBy("state", "season").agg(point.alias("point"))
 
 
 def _profile_dendrograms(spark: SparkSession, data_dir: str) -> dict[str, Dendrogram]:
-    points = [profile.point for profile in _growing_profiles(spark, data_dir)]
+    profiles = collect_bounded(_growing_profiles(spark, data_dir), MAX_LEAVES, "growing profiles")
+    points = [profile.point for profile in sorted(profiles)]
     return _dendrograms(np.reshape(points, (-1, len(NUMERIC_FEATURES))), np.ones(len(points)))
 
 

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 
 from sheafline.columns import MEASURES, NUMBERS, NUMERIC_FEATURES, RECORD_ID
 from sheafline.functions.agronomy import ADVISORY_RULE, PERSONA_RULE, SCORING_RULE, VIEW_RULE, ZONES
+from sheafline.models.pca import map_coordinates
 from sheafline.operators.bounded import local_frame
 from sheafline.operators.encoding import fit_numeric_space
 from sheafline.operators.groups import cluster_profiles
 from sheafline.operators.matrices import packed_blocks
 from sheafline.operators.neighbours.density import NOISE, dbscan
+from sheafline.operators.scaling import fit_filled_standard
 from sheafline.operators.silhouette import silhouettes
-from sheafline.plans.records import clean_records, standardised_points
+from sheafline.plans.records import clean_records, standardised_points, tidy_records
 from sheafline.sources.outputs import Outputs
 from sheafline.sources.storage import materialize
 
@@ -80,3 +82,13 @@ def density_clusters(
         {"radius": DENSITY_RADIUS, "min_points": DENSITY_MIN_POINTS, **counts.first().asDict()},
     )
     return clusters
+
+
+def density_cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every return, with its DBSCAN cluster, on two principal components of its features."""
+    records = tidy_records(spark, data_dir)
+    scaler = fit_filled_standard(records, NUMERIC_FEATURES)
+    point = F.col(RECORD_ID).alias("id"), scaler.point().alias("point")
+    points = records.select(*point, *map_coordinates(records, scaler))
+    clusters = dbscan(points, len(NUMERIC_FEATURES), DENSITY_RADIUS, DENSITY_MIN_POINTS)
+    return clusters.select(F.col("id").alias(RECORD_ID), "cluster_id", *points.columns[2:])

@@ -1,28 +1,31 @@
 """From raw returns to the serving model, measured against its alternatives."""
 
-from functools import partial
+from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheafline.columns import CATEGORIES, NUMERIC_FEATURES, RECORD_ID, TARGET
-from sheafline.models.linear import LinearModel, fit_linear
+from sheafline.models.linear import LinearModel, linear_problem
 from sheafline.models.trees.forest import Forest
+from sheafline.models.trees.growth import grow_on_blocks, training_blocks
+from sheafline.models.trees.splits import SplitCandidates
 from sheafline.operators.bounded import as_dicts, balanced, local_frame
-from sheafline.operators.encoding import FeatureSpace, fit_one_hot_space
+from sheafline.operators.encoding import FeatureSpace, fit_numeric_space
 from sheafline.operators.metrics import regression_scores
-from sheafline.operators.sampling import SPLIT, held_out_rows, training_rows
-from sheafline.plans.records import split_records
+from sheafline.operators.sampling import SPLIT, held_out_rows, training_rows, with_split
+from sheafline.plans.records import clean_records
 from sheafline.plans.training.linear import RIDGE_PENALTIES
 from sheafline.plans.training.timing import timed
-from sheafline.plans.training.trees import YIELD_FOREST, YIELD_TREE, fit_trees, serving_forest_path
+from sheafline.plans.training.trees import YIELD_FOREST, YIELD_TREE, serving_forest_path
 from sheafline.session import concurrently
 from sheafline.sources.outputs import Outputs
-from sheafline.sources.saved_models import save_model
+from sheafline.sources.saved_models import save_for_use
 
 CHAMPION = "forest"
 
-# Each model by name, with its training seconds.
-Fits = dict[str, tuple[LinearModel | Forest, float]]
+# Each model by name, with the seconds of its own training and of the work it shares.
+Fits = dict[str, tuple[LinearModel | Forest, float, float]]
 
 
 def train_and_compare_regressors(
@@ -32,21 +35,27 @@ def train_and_compare_regressors(
 
     Publishes ``clean_records``, their ``splits``, the ``comparison`` with training seconds, and
     ``summary.json``. The forest is always the champion, and becomes the store's serving model.
+    Work that two models share counts in the seconds of both, and is also given as ``shared_seconds``.
     """
-    records = split_records(spark, data_dir)
     outputs = Outputs(spark, output_dir)
-    space, *_ = concurrently(
+    clean = outputs.table("clean_records", clean_records(spark, data_dir))
+    records = outputs.table("splits", with_split(clean, RECORD_ID), [SPLIT])
+    training = training_rows(records)
+    space, candidates = concurrently(
         spark,
-        lambda: fit_one_hot_space(training_rows(records), NUMERIC_FEATURES, CATEGORIES),
-        lambda: outputs.table("clean_records", records.drop(SPLIT)),
-        lambda: outputs.table("splits", records, [SPLIT]),
+        lambda: fit_numeric_space(training, NUMERIC_FEATURES),
+        lambda: SplitCandidates.fit(training, NUMERIC_FEATURES, CATEGORIES, TARGET),
     )
-    fits = _fit_all(training_rows(records), space)
-    champion, _ = fits[CHAMPION]
+    space = FeatureSpace.of(space.scaler, candidates.categories, space.row_count)
+    linear, trees = concurrently(
+        spark, lambda: _fit_linear(training, space), lambda: _fit_trees(training, candidates)
+    )
+    fits = linear | trees
+    champion, *_ = fits[CHAMPION]
     comparison, _ = concurrently(
         spark,
         lambda: _compare(held_out_rows(records), fits, space.row_count),
-        lambda: save_model(spark, champion, serving_forest_path(spark, data_dir, store_dir)),
+        lambda: save_for_use(spark, champion, serving_forest_path(spark, data_dir, store_dir)),
     )
     models = as_dicts(comparison)
     summary = {
@@ -57,30 +66,44 @@ def train_and_compare_regressors(
     }
     outputs.small_csv("comparison", comparison)
     outputs.report("summary", summary)
-    return comparison.drop("training_seconds")
+    return comparison.drop("training_seconds", "shared_seconds")
 
 
-def _fit_all(training: DataFrame, space: FeatureSpace) -> Fits:
-    """Train the models one after the other, so that their times can be compared."""
-    linear = partial(fit_linear, training, RECORD_ID, space, TARGET)
-    return {
-        "ols": timed(linear, lambda problem: problem.least_squares()),
-        "ridge": timed(linear, lambda problem: problem.tuned_ridge(RIDGE_PENALTIES)[1]),
-        "tree": timed(fit_trees, training, YIELD_TREE),
-        CHAMPION: timed(fit_trees, training, YIELD_FOREST),
-    }
+def _fit_linear(training: DataFrame, space: FeatureSpace) -> Fits:
+    """Both linear models, from one sum of cross products."""
+    started = perf_counter()
+    with linear_problem(training, RECORD_ID, space, TARGET) as problem:
+        shared = perf_counter() - started
+        return {
+            "ols": (*timed(problem.least_squares), shared),
+            "ridge": (*timed(lambda: problem.tuned_ridge(RIDGE_PENALTIES)[1]), shared),
+        }
+
+
+def _fit_trees(training: DataFrame, candidates: SplitCandidates) -> Fits:
+    """The tree and the forest side by side, on the same bins and packed rows."""
+    with training_blocks(training, RECORD_ID, candidates) as blocks:
+        _, shared = timed(blocks.frame.count)
+        tree, forest = concurrently(
+            training.sparkSession,
+            lambda: timed(grow_on_blocks, blocks, candidates, YIELD_TREE),
+            lambda: timed(grow_on_blocks, blocks, candidates, YIELD_FOREST),
+        )
+    return {"tree": (*tree, shared), CHAMPION: (*forest, shared)}
 
 
 def _compare(held_out: DataFrame, fits: Fits, train_rows: int) -> DataFrame:
-    predictions = {name: model.prediction() for name, (model, _) in fits.items()}
-    scores = regression_scores(balanced(held_out, RECORD_ID, train_rows), TARGET, predictions)
+    held_out = balanced(held_out, RECORD_ID, train_rows)
+    for name, (model, *_) in fits.items():
+        held_out = model.transform(held_out, name)
+    scores = regression_scores(held_out, TARGET, {name: F.col(name) for name in fits})
     rows = [
-        (name, train_rows, test.rows, test.r2, test.rmse, test.mae, name == CHAMPION, seconds)
-        for (name, test), (_, seconds) in zip(scores.items(), fits.values())
+        (name, train_rows, s.rows, s.r2, s.rmse, s.mae, name == CHAMPION, own + shared, shared)
+        for (name, s), (_, own, shared) in zip(scores.items(), fits.values())
     ]
     return local_frame(
         held_out.sparkSession,
         rows,
         "model string, train_rows bigint, test_rows bigint, r2 double, rmse double, mae double, "
-        "is_champion boolean, training_seconds double",
+        "is_champion boolean, training_seconds double, shared_seconds double",
     )

@@ -16,11 +16,11 @@ from sheafline.operators.sampling import held_out_rows, training_rows
 from sheafline.plans.records import split_records
 from sheafline.session import concurrently
 from sheafline.sources.outputs import Outputs, open_store
-from sheafline.sources.saved_models import load_or_fit, save_model
+from sheafline.sources.saved_models import load_or_fit, save_for_use, save_model
 from sheafline.sources.storage import materialize
 
-YIELD_FOREST = TreeSettings(trees=100, max_depth=22, min_split_rows=2, min_split_share=1 / 2_048)
-YIELD_TREE = TreeSettings(trees=1, max_depth=15, min_split_rows=10, min_split_share=1 / 16_384)
+YIELD_FOREST = TreeSettings(trees=100, max_depth=22, min_split_rows=2)
+YIELD_TREE = TreeSettings(trees=1, max_depth=15, min_split_rows=10)
 SWEPT_DEPTHS = (5, 10, 15, 20)
 
 
@@ -34,13 +34,12 @@ def train_yield_forest(
     records = split_records(spark, data_dir)
     outputs = Outputs(spark, output_dir)
     forest = fit_trees(training_rows(records), YIELD_FOREST)
-    predictions = balanced(held_out_rows(records), RECORD_ID, forest.candidates.row_count).select(
-        RECORD_ID, TARGET, forest.prediction().alias("predicted_yield")
-    )
+    held_out = balanced(held_out_rows(records), RECORD_ID, forest.candidates.row_count)
+    columns = [RECORD_ID, TARGET, "predicted_yield"]
     predictions, *_ = concurrently(
         spark,
-        lambda: materialize(predictions),
-        lambda: save_model(spark, forest, serving_forest_path(spark, data_dir, store_dir)),
+        lambda: materialize(forest.transform(held_out, "predicted_yield").select(columns)),
+        lambda: save_for_use(spark, forest, serving_forest_path(spark, data_dir, store_dir)),
         lambda: outputs.small_csv("importances", _ranked_importances(spark, forest)),
     )
     scores = regression_scores(predictions, TARGET, {"forest": F.col("predicted_yield")})
@@ -66,8 +65,11 @@ def tree_depth_sweep(
     records = split_records(spark, data_dir)
     outputs = Outputs(spark, output_dir)
     deepest = fit_trees(training_rows(records), replace(YIELD_TREE, max_depth=max(SWEPT_DEPTHS)))
-    predictions = {depth: deepest.pruned(depth).prediction() for depth in SWEPT_DEPTHS}
-    scores = regression_scores(held_out_rows(records), TARGET, predictions)
+    held_out, predictions = held_out_rows(records), {}
+    for depth in SWEPT_DEPTHS:
+        held_out = deepest.pruned(depth).transform(held_out, f"at_depth_{depth}")
+        predictions[depth] = F.col(f"at_depth_{depth}")
+    scores = regression_scores(held_out, TARGET, predictions)
     best = min(SWEPT_DEPTHS, key=lambda depth: scores[depth].mse)
     comparison = local_frame(
         spark,

@@ -13,6 +13,8 @@ from sheafline.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
 
+HOME_SETTING = "spark.sheafline.home"
+
 # Standard CSV: a header, doubled quotes, and text written exactly as it is.
 CSV_OPTIONS = {
     "header": True,
@@ -22,18 +24,23 @@ CSV_OPTIONS = {
 }
 
 
+def home_folder(spark: SparkSession) -> str:
+    """Where outputs and models go by default: ``HOME_SETTING``, or else the shared folder."""
+    return spark.conf.get(HOME_SETTING, None) or f"{shared_folder(spark)}/sheafline"
+
+
 class Outputs:
     """The output folder of one run of a job.
 
     Every output has its own name inside the folder. A rerun replaces the earlier output of the same
-    name, and refuses to replace anything else. Without a folder, the run gets a new shared one.
+    name, and refuses to replace anything else. Without a folder, the run gets a new one at home.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         if folder is None:
-            folder = f"{shared_folder(spark)}/sheafline/runs/{uuid.uuid4().hex}"
+            folder = f"{home_folder(spark)}/runs/{uuid.uuid4().hex}"
             logger.info("outputs go to %s", folder)
-        self._spark = spark
+        self.spark = spark
         self.folder = folder
 
     def path(self, name: str) -> str:
@@ -43,7 +50,7 @@ class Outputs:
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, so that it is not computed again."""
         self._replace(name, rows.write.format("parquet").partitionBy(*partition_by))
-        return self._spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a folder of UTF-8 CSV files with headers."""
@@ -61,20 +68,20 @@ class Outputs:
     def report(self, name: str, content: Mapping) -> None:
         """Write a small nested summary as the single document ``<name>.json``."""
         text = json.dumps(content, indent=2, ensure_ascii=False)
-        write_text(self._spark, claimed(self._spark, self.path(f"{name}.json")), text + "\n")
+        write_text(self.spark, claimed(self.spark, self.path(f"{name}.json")), text + "\n")
 
     def _replace(self, name: str, writer: DataFrameWriter) -> None:
         whole = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        whole.save(claimed(self._spark, self.path(name)))
+        whole.save(claimed(self.spark, self.path(name)))
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> Outputs:
     """The place where jobs hand the clean table and saved models to one another.
 
-    By default every state of the input records has its own store in the shared folder, so a model
+    By default every state of the input records has its own store in the home folder, so a model
     is never served for records other than those it was trained on.
     """
     if store_dir is None:
         state = fingerprint(spark, table_path(data_dir, "crop_records"))
-        store_dir = f"{shared_folder(spark)}/sheafline/stores/{__version__}-{state}"
+        store_dir = f"{home_folder(spark)}/stores/{__version__}-{state}"
     return Outputs(spark, store_dir)

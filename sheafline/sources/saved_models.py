@@ -3,7 +3,8 @@
 A model is a dataclass whose fields are arrays, plain values, other such dataclasses or tuples of
 them. Its table holds one row per array or value, named by its path, such as
 ``space.scaler.centre``. Values are stored as JSON and arrays in the ``.npy`` format. Nothing is
-pickled, so loading a model runs no code.
+pickled, so loading a model runs no code. A field that grows with the data is a DataFrame of numbered
+``part`` and ``packed`` array; its rows go from table to table without leaving the cluster.
 """
 
 import dataclasses
@@ -12,41 +13,64 @@ import json
 import typing
 from collections.abc import Callable, Iterator
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheafline.sources.storage import claimed, is_committed
+from sheafline.sources.storage import claimed, fingerprint, is_committed
 
 Model = TypeVar("Model")
 
-_SCHEMA = "parameter string, value string, npy binary"
+_SCHEMA = "parameter string, value string, npy binary, part bigint"
+
+# Per session and path, the model last saved or loaded there, and the state of its files then.
+_IN_USE: WeakKeyDictionary[SparkSession, dict[str, tuple[str, object]]] = WeakKeyDictionary()
 
 
 def save_model(spark: SparkSession, model: object, path: str) -> None:
     """Write the model to ``path``, replacing the one saved there before."""
     names, values, arrays = zip(*_parameters(model, "model"))
     table = pa.table({"parameter": names, "value": values, "npy": pa.array(arrays, pa.binary())})
-    spark.createDataFrame(table).coalesce(1).write.parquet(claimed(spark, path), mode="overwrite")
+    rows = spark.createDataFrame(table).coalesce(1)
+    for name, parts in vars(model).items():
+        if isinstance(parts, DataFrame):
+            parts = parts.selectExpr(f"'model.{name}' AS parameter", "packed AS npy", "part")
+            rows = rows.unionByName(parts, allowMissingColumns=True)
+    rows.write.parquet(claimed(spark, path), mode="overwrite")
 
 
 def load_model(spark: SparkSession, kind: type[Model], path: str) -> Model:
     """Read a model of the given class back."""
-    rows = spark.read.schema(_SCHEMA).parquet(path).toArrow().to_pylist()
+    stored = spark.read.schema(_SCHEMA).parquet(path)
+    rows = stored.where("part IS NULL").toArrow().to_pylist()
     parameters = {row["parameter"]: _decode(row["value"], row["npy"]) for row in rows}
+    for name in (f"model.{f.name}" for f in dataclasses.fields(kind) if f.type is DataFrame):
+        parameters[name] = stored.where(F.col("parameter") == name).selectExpr("part", "npy packed")
     return _assemble(kind, "model", parameters)
 
 
+def save_for_use(spark: SparkSession, model: object, path: str) -> None:
+    """Save a model, and keep it at hand for this session's ``load_or_fit``."""
+    save_model(spark, model, path)
+    _IN_USE.setdefault(spark, {})[path] = fingerprint(spark, path), model
+
+
 def load_or_fit(
     spark: SparkSession, kind: type[Model], path: str, fit: Callable[[], Model]
 ) -> Model:
-    """Load the saved model; if it is absent or half written, fit and save it first."""
-    if is_committed(spark, path):
-        return load_model(spark, kind, path)
-    model = fit()
-    save_model(spark, model, path)
-    return model
+    """Load the saved model; if it is absent or half written, fit and save it first.
+
+    A session loads a model only once, unless its files change.
+    """
+    in_use = _IN_USE.setdefault(spark, {})
+    if not is_committed(spark, path):
+        save_for_use(spark, fit(), path)
+    elif in_use.get(path, (None,))[0] != (state := fingerprint(spark, path)):
+        in_use[path] = state, load_model(spark, kind, path)
+    return in_use[path][1]
 
 
 def _parameters(value: object, name: str) -> Iterator[tuple[str, str | None, bytes | None]]:
@@ -61,7 +85,7 @@ def _parameters(value: object, name: str) -> Iterator[tuple[str, str | None, byt
         buffer = io.BytesIO()
         np.save(buffer, value, allow_pickle=False)
         yield name, None, buffer.getvalue()
-    else:
+    elif not isinstance(value, DataFrame):
         yield name, json.dumps(value), None
 
 

@@ -1,12 +1,15 @@
 """The folder that all machines share, and intermediate results that survive a lost executor."""
 
 import hashlib
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -55,6 +58,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured_table(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """A ``scratch_table``, and a small aggregate of its rows that is taken while they are written."""
+    observation = Observation()
+    table = scratch_table(rows.observe(observation, F.to_json(F.array(measure)).alias("value")))
+    # If Spark finds out early that there are no rows, it drops the observation with the plan.
+    if not observation._jo.getRow().length():
+        return table, json.loads(table.agg(F.to_json(F.array(measure))).first()[0])[0]
+    return table, json.loads(observation.get["value"])[0]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached for the passes made inside the block, and no longer."""

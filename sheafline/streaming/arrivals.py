@@ -1,22 +1,25 @@
 """Jobs that process returns and requests as their files arrive.
 
 None of them uses a watermark: returns come up to years late and must still count. Give a job the
-same ``output_dir`` again to resume it.
+same ``output_dir`` again to resume it. A job that scores keeps a copy of the model it started with
+beside its checkpoint, so neither new returns nor a retrained store change its answers midway.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.columns import RECORD_ID, TARGET, VALUES
+from sheafline.models.trees.forest import Forest
 from sheafline.operators.cleaning import drop_incomplete, dropped_row_counts
-from sheafline.plans.anomalies.detectors import saved_screen
+from sheafline.operators.retries import without_retries
+from sheafline.plans.anomalies.detectors import IsolationScreen, saved_screen
 from sheafline.plans.serving.scenarios import with_defaults
 from sheafline.plans.serving.what_if import answer
 from sheafline.plans.training.trees import serving_forest
 from sheafline.sources.outputs import Outputs
+from sheafline.sources.saved_models import load_or_fit
 from sheafline.sources.tables import stream_table
-from sheafline.streaming.retries import first_arrivals
-from sheafline.streaming.sinks import append_all, upsert_all
+from sheafline.streaming.sinks import append_all, append_batches, upsert_all
 
 
 def stream_clean_records(
@@ -24,7 +27,7 @@ def stream_clean_records(
 ) -> DataFrame:
     """Clean returns as they arrive and append them to ``clean_records``.
 
-    Publishes the number of rows that this run read and dropped in ``cleaning.json``.
+    Publishes the number of rows that all runs so far read and dropped in ``cleaning.json``.
     """
     arriving, outputs = stream_table(spark, data_dir, "crop_records"), Outputs(spark, output_dir)
     watched = arriving.observe("cleaning", *dropped_row_counts(arriving, VALUES))
@@ -58,11 +61,17 @@ def stream_score_requests(
     state store, as ``build_session`` does, to keep those ids off the heap.
     """
     arriving = stream_table(spark, data_dir, "farm_requests").where(F.col("kind") == "predict")
-    requests = with_defaults(first_arrivals(arriving, "request_id"))
-    answers = answer(requests, serving_forest(spark, data_dir, store_dir)).select(
-        "request_id", "received_at", "crop", "area", "predicted_yield", "production", "zone_id"
-    )
-    return append_all(answers, Outputs(spark, output_dir), "answers")[0]
+    requests = with_defaults(without_retries(arriving, "request_id"))
+    outputs = Outputs(spark, output_dir)
+    pinned = outputs.path("checkpoints/answers_model")
+    forest = load_or_fit(spark, Forest, pinned, lambda: serving_forest(spark, data_dir, store_dir))
+
+    def answered(batch: DataFrame) -> DataFrame:
+        return answer(batch, forest).select(
+            "request_id", "received_at", "crop", "area", "predicted_yield", "production", "zone_id"
+        )
+
+    return append_batches(requests, answered, outputs, "answers")
 
 
 def stream_anomaly_screen(
@@ -71,5 +80,11 @@ def stream_anomaly_screen(
     """Screen arriving returns with the saved isolation forest, and append their ``scores``."""
     arriving = stream_table(spark, data_dir, "crop_records")
     balanced = arriving.repartition(spark.sparkContext.defaultParallelism, RECORD_ID)
-    scores = saved_screen(spark, data_dir, store_dir).screen(balanced)
-    return append_all(scores, Outputs(spark, output_dir), "scores")[0]
+    outputs = Outputs(spark, output_dir)
+    screen = load_or_fit(
+        spark,
+        IsolationScreen,
+        outputs.path("checkpoints/scores_model"),
+        lambda: saved_screen(spark, data_dir, store_dir),
+    )
+    return append_all(screen.screen(balanced), outputs, "scores")[0]

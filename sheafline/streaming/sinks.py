@@ -4,21 +4,22 @@ A run consumes the files that have arrived and then ends. Running again with the
 continues from its checkpoint.
 """
 
+import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sheafline.sources.outputs import Outputs
-from sheafline.sources.storage import cached, claimed, is_committed
+from sheafline.sources.storage import cached, claimed, committed_tables, read_text, write_text
 
 _POLL_SECONDS = 5
 
 
 def append_all(stream: DataFrame, outputs: Outputs, name: str) -> tuple[DataFrame, dict[str, int]]:
-    """Append the stream to a Parquet table; return the table and this run's observed counts.
+    """Append the stream to a Parquet table; return the table and all runs' observed counts.
 
     The table's commit log hides the files of a batch that did not finish.
     """
@@ -28,52 +29,76 @@ def append_all(stream: DataFrame, outputs: Outputs, name: str) -> tuple[DataFram
     return stream.sparkSession.read.schema(stream.schema).parquet(outputs.path(name)), counts
 
 
+def append_batches(
+    stream: DataFrame, step: Callable[[DataFrame], DataFrame], outputs: Outputs, name: str
+) -> DataFrame:
+    """Append what a batch job makes of each part of the stream, and return the table.
+
+    Every batch has its own folder in the table, which a repeat after a stop writes anew.
+    """
+    spark, table = stream.sparkSession, outputs.path(name)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = claimed(spark, f"{table}/batch={batch_id}")
+        step(batch).write.parquet(folder, mode="overwrite")
+
+    _drain(stream.writeStream.foreachBatch(write), outputs, name)
+    if folders := committed_tables(spark, table):
+        return spark.read.parquet(*(f"{table}/{folder}" for folder in folders))
+    return step(spark.createDataFrame([], stream.schema))
+
+
 def upsert_all(totals: DataFrame, keys: Sequence[str], outputs: Outputs, name: str) -> DataFrame:
     """Merge the changed groups of a streaming aggregate into a Parquet table, and return that.
 
     Parquet cannot be updated in place, so there are two copies, and each batch merges into the one
     that the batch before did not write. A batch that is repeated after a stop finds its input
-    intact.
+    intact. The file ``CURRENT`` beside the copies names the one to read.
     """
     spark = totals.sparkSession
     copies = [claimed(spark, outputs.path(f"{name}/copy_{number}")) for number in (0, 1)]
-    schema = totals.withColumn("changed_in_batch", F.lit(0).cast("bigint")).schema
+    schema, pointer = totals.schema, claimed(spark, outputs.path(f"{name}/CURRENT"))
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            merged = changed.withColumn("changed_in_batch", F.lit(batch_id).cast("bigint"))
+        with cached(changed) as merged:
             if batch_id > 0:
                 previous = copies[(batch_id - 1) % 2]
                 stored = changed.sparkSession.read.schema(schema).parquet(previous)
                 merged = merged.unionByName(stored.join(changed, list(keys), "left_anti"))
             merged.write.parquet(copies[batch_id % 2], mode="overwrite")
+        write_text(spark, pointer, f"copy_{batch_id % 2}")
 
     _drain(totals.writeStream.outputMode("update").foreachBatch(merge), outputs, name)
-    tables = [
-        spark.read.schema(schema).parquet(copy) for copy in copies if is_committed(spark, copy)
-    ]
-    if len(tables) > 1:
-        tables.sort(
-            key=lambda table: table.selectExpr("coalesce(max(changed_in_batch), -1)").first()
-        )
-    return (tables[-1] if tables else spark.createDataFrame([], schema)).drop("changed_in_batch")
+    if current := read_text(spark, pointer):
+        return spark.read.schema(schema).parquet(outputs.path(f"{name}/{current}"))
+    return spark.createDataFrame([], schema)
 
 
 def _drain(writer: DataStreamWriter, outputs: Outputs, name: str) -> dict[str, int]:
-    """Process all that has arrived; return the sums of the counts observed along the way."""
-    writer = writer.option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
-    query, observed, is_done = writer.trigger(availableNow=True).start(), {}, False
+    """Process all that has arrived; return the sums of the counts observed in all runs so far.
+
+    Counts are kept by batch beside the checkpoint, so a batch that is repeated counts once.
+    """
+    checkpoint = outputs.path(f"checkpoints/{name}")
+    ledger = f"{checkpoint}/observed.json"
+    observed = json.loads(read_text(outputs.spark, ledger) or "{}")
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         # A query remembers only its latest batches, so their counts are picked up as it runs.
+        is_done = False
         while not is_done:
             is_done = query.awaitTermination(_POLL_SECONDS)
-            for progress in query.recentProgress:
-                observed |= {
-                    (progress.batchId, key): row for key, row in progress.observedMetrics.items()
-                }
+            recent = {
+                f"{progress.batchId} {key}": row.asDict()
+                for progress in query.recentProgress
+                for key, row in progress.observedMetrics.items()
+            }
+            if recent.keys() - observed.keys():
+                observed = recent | observed
+                write_text(outputs.spark, ledger, json.dumps(observed))
     finally:
         query.stop()
     counts = Counter()
-    for row in observed.values():
-        counts.update(row.asDict())
+    for of_batch in observed.values():
+        counts.update(of_batch)
     return dict(counts)

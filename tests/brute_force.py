@@ -153,3 +153,12 @@ def with_indicators(
         for level in sorted(records[column][is_training].dropna().unique())[drop_first:]
     }
     return records[list(NUMERIC_FEATURES)].join(pd.DataFrame(indicators)).astype(float)
+
+
+def map_coordinates(points: np.ndarray) -> np.ndarray:
+    """Each point's scores on the first two principal components, and those components' shares."""
+    centred = points - points.mean(axis=0)
+    _, lengths, axes = np.linalg.svd(centred, full_matrices=False)
+    signed = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:2]]
+    shares = lengths[:2] ** 2 / (lengths**2).sum()
+    return np.hstack([centred @ np.transpose(signed), np.tile(shares, (len(points), 1))])

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from sheafline.operators import bounded
+from sheafline.operators import bounded, matrices
 from sheafline.session import build_session
 
 
@@ -41,6 +41,7 @@ def small_tables() -> str:
 def tiny_tasks(monkeypatch) -> None:
     """Let a task hold so few rows that small inputs are split, salted and merged like huge ones."""
     monkeypatch.setattr(bounded, "TASK_ROWS", 60)
+    monkeypatch.setattr(matrices, "BLOCK_ROWS", 60)
     monkeypatch.setattr(bounded, "BROADCAST_BYTES", 2_000)
 
 

@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sheafline.models.convergence import ConvergenceWarning
 from sheafline.models.kernel_svm import fit_kernel_svm
 from sheafline.models.logistic import fit_logistic
-from sheafline.models.neural_net import fit_neural_net
+from sheafline.models.neural_net import MAX_PASSES, PATIENCE, fit_neural_net
 from sheafline.operators.encoding import fit_standardised_space
 from sheafline.sources.saved_models import load_model, save_model
 from tests.support import collected
@@ -34,3 +35,13 @@ def test_held_out_accuracy_before_and_after_saving(spark, rows, tmp_path, fit, l
     save_model(spark, model, str(tmp_path / "model"))
     reloaded = load_model(spark, type(model), str(tmp_path / "model"))
     assert collected(reloaded.transform(held_out.repartition(7)), "id").equals(found)
+
+
+def test_the_net_stops_on_its_validation_loss_or_says_that_it_did_not(rows, recwarn):
+    space = fit_standardised_space(rows, ["x"], ["kind"])
+    losses = fit_neural_net(rows, "id", space, "crossed").validation_losses
+    gains = -np.diff(np.minimum.accumulate(losses))
+    assert len(losses) < MAX_PASSES and gains[-PATIENCE:].sum() < 1e-3 <= gains[-PATIENCE - 1 : -1].sum()
+    assert ConvergenceWarning not in [warning.category for warning in recwarn]
+    with pytest.warns(ConvergenceWarning, match="after 2 steps"):
+        fit_neural_net(rows, "id", space, "crossed", max_passes=2)

@@ -6,14 +6,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sheafline.models.trees import growth
 from sheafline.models.trees.examples import TreeSettings
-from sheafline.models.trees.forest import depths
+from sheafline.models.trees.forest import Forest
 from sheafline.models.trees.growth import grow_forest
+from sheafline.models.trees.nodes import depths, merged
 from sheafline.models.trees.splits import LEAF, SplitCandidates
 from sheafline.operators import bounded
+from sheafline.operators.matrices import unpack
+from sheafline.plans.training.trees import YIELD_FOREST, YIELD_TREE
+from sheafline.sources.saved_models import load_model, load_or_fit, save_model
 from tests.support import collected
 
-TREE = TreeSettings(trees=1, max_depth=6, min_split_rows=10, min_split_share=0)
+TREE = TreeSettings(trees=1, max_depth=6, min_split_rows=10)
 
 
 def made_up_table() -> pd.DataFrame:
@@ -39,8 +44,7 @@ def candidates(rows):
 
 
 def predictions(rows, forest) -> np.ndarray:
-    guesses = rows.select("id", forest.prediction().alias("guess"))
-    return collected(guesses, "id")["guess"].to_numpy()
+    return collected(forest.transform(rows, "guess"), "id")["guess"].to_numpy()
 
 
 def recursive_fit(members: np.ndarray, splits: list[np.ndarray], depth: int) -> np.ndarray:
@@ -66,13 +70,16 @@ def test_a_tree_makes_the_best_split_at_every_node(rows, candidates, monkeypatch
 
 
 def test_a_forest_is_the_same_from_histograms_as_from_whole_nodes(rows, candidates, monkeypatch):
-    settings = replace(TREE, trees=5, min_split_share=0.1)
+    settings = replace(TREE, trees=5, min_split_rows=40)
     whole = grow_forest(rows, "id", candidates, settings)
     monkeypatch.setattr(bounded, "TASK_ROWS", 90)
+    monkeypatch.setattr(growth, "_HISTOGRAMS_IN_ONE_PLACE", 9)
     divided = grow_forest(rows.repartition(3), "id", candidates, settings)
     np.testing.assert_allclose(predictions(rows, divided), predictions(rows, whole))
-    assert depths(whole.nodes["key"]).max() <= settings.max_depth
-    assert whole.nodes["weight"][whole.nodes["slot"] != LEAF].min() >= 40
+    nodes = merged(whole.top, *unpack([whole.subtrees.toArrow()]))
+    assert len(whole.top) == settings.trees and len(nodes) == whole.node_count
+    assert depths(nodes["key"]).max() <= settings.max_depth
+    assert nodes["weight"][nodes["slot"] != LEAF].min() >= 40
     importances = whole.importances()
     assert max(importances, key=importances.get) == "kind_c" and importances["flat"] == 0
     assert sum(importances.values()) == pytest.approx(1)
@@ -94,3 +101,34 @@ def test_a_forest_on_one_row_predicts_its_target_even_for_unknown_levels(rows):
         only, "id", SplitCandidates.fit(only, ["x"], ["kind"], "y"), replace(TREE, trees=20)
     )
     np.testing.assert_allclose(predictions(rows, forest), TABLE["y"][0])
+
+
+@pytest.mark.parametrize("settings", [YIELD_TREE, YIELD_FOREST])
+def test_a_node_of_ten_rows_splits_however_large_the_table(spark, settings):
+    table = spark.range(170_000).selectExpr(
+        "id", "double(id % 2) AS x", "if(id < 10, 'rare', 'usual') AS kind"
+    )
+    table = table.selectExpr("*", "if(id < 10, 50 + 10 * x, 1) AS y")
+    forest = grow_forest(table, "id", SplitCandidates.fit(table, ["x"], ["kind"], "y"), settings)
+    np.testing.assert_allclose(predictions(table.where("id < 2"), forest), [50, 60], atol=0.5)
+
+
+def test_a_forest_too_large_to_broadcast_predicts_the_same(spark, rows, candidates, monkeypatch, tmp_path):
+    monkeypatch.setattr(bounded, "TASK_ROWS", 150)
+    forest, path = grow_forest(rows, "id", candidates, replace(TREE, trees=4)), str(tmp_path / "forest")
+    crowd = rows.union(spark.range(400, 1_000).selectExpr("id", "1D", "1D", "'a'", "double(NULL)"))
+    expected = [predictions(crowd, forest.pruned(depth)) for depth in (1, 6)]
+    save_model(spark, forest, path)
+    monkeypatch.setattr(bounded, "BROADCAST_BYTES", 0)
+    monkeypatch.delattr(bounded, "broadcast")
+    stored = load_model(spark, Forest, path)
+    np.testing.assert_array_equal([predictions(crowd, stored.pruned(d)) for d in (1, 6)], expected)
+    assert stored.transform(crowd.limit(0), "guess").isEmpty()
+
+
+def test_a_session_loads_a_model_again_only_when_it_has_changed(spark, rows, candidates, tmp_path):
+    tree, path = grow_forest(rows, "id", candidates, TREE), str(tmp_path / "tree")
+    save_model(spark, tree, path)
+    assert load_or_fit(spark, Forest, path, None) is load_or_fit(spark, Forest, path, None)
+    save_model(spark, tree.pruned(2), path)
+    assert load_or_fit(spark, Forest, path, None).max_depth == 2

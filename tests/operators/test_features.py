@@ -10,7 +10,8 @@ from sheafline.functions.text import parse_decimal
 from sheafline.operators import encoding
 from sheafline.operators.bounded import local_frame
 from sheafline.operators.cleaning import drop_incomplete, missing_count, missing_to_null
-from sheafline.operators.encoding import fit_categories, fit_standardised_space, hot_positions
+from sheafline.operators.encoding import fit_categories, fit_standardised_space
+from sheafline.operators.level_tables import LevelTable
 from sheafline.operators.scaling import (
     Scaler,
     column_moments,
@@ -73,11 +74,10 @@ def test_unknown_and_missing_levels_set_no_indicator(spark):
     categories = fit_categories(known, known.columns)
     assert [category.levels for category in categories] == [("Z", "b", "é"), ("x", "y")]
     other = local_frame(spark, [("b", "y"), ("B", "x"), ("é", None)], "first string, second string")
-    assert [row[0] for row in other.select(hot_positions(categories)).collect()] == [
-        [1, 4],
-        [3],
-        [2],
-    ]
+    encoded = LevelTable.fit(known, known.columns).encode(other, "first")
+    assert [row.hot_positions for row in encoded.collect()] == [[1, 4], [3], [2]]
+    codes = other.select(*(category.code() for category in categories))
+    assert codes.collect() == [(2, 2), (0, 1), (3, 0)]
 
 
 def test_all_forms_of_a_feature_space_describe_the_same_features(spark):

@@ -6,7 +6,9 @@ import math
 import numpy as np
 import pytest
 
+from sheafline.operators import bounded
 from sheafline.operators.bounded import local_frame
+from sheafline.operators.graphs import paths
 from sheafline.operators.graphs.components import connected_components
 from sheafline.operators.graphs.paths import cheapest_paths
 from tests import brute_force
@@ -58,3 +60,20 @@ def test_a_path_of_hundreds_of_edges_beats_a_dear_shortcut(spark):
 
 def test_without_edges_only_staying_put_is_possible(spark):
     assert_cheapest(spark, [], [(1, 1), (1, 2)])
+
+
+def test_a_thousand_starts_and_goals_with_scrambled_ids(spark):
+    random = np.random.default_rng(5)
+    ids = (random.permutation(1_000) * 7_919 - 10**6).tolist()
+    districts = [ids[first : first + 5] for first in range(0, 1_000, 5)]
+    roads = [road for places in districts for road in itertools.permutations(places, 2)]
+    edges = [(*road, random.integers(9) / 4) for road in roads]
+    assert_cheapest(spark, edges, list(zip(ids, np.roll(ids, 1).tolist())))
+
+
+def test_blocks_that_the_search_never_reaches_are_never_read(spark, monkeypatch):
+    read, of_blocks = set(), paths._of_blocks
+    monkeypatch.setattr(bounded, "TASK_ROWS", 100)
+    monkeypatch.setattr(paths, "_of_blocks", lambda rows, own: read.update(own) or of_blocks(rows, own))
+    assert_cheapest(spark, [(node, node + 1, 1.0) for node in range(1_000)], [(0, 150)])
+    assert read == {0, 1}

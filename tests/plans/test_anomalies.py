@@ -4,11 +4,11 @@ import math
 
 import numpy as np
 
-from sheafline.plans.anomalies import consensus, detectors, screens
+from sheafline.plans.anomalies import audit, consensus, detectors, screens
 from sheafline.plans.records import raw_records
 from sheafline.sources.saved_models import load_model
 from tests import brute_force
-from tests.support import collected, read_csv, read_report, view
+from tests.support import collected, read_csv, read_report, view, write_table
 
 
 def scaled_points(data_dir: str) -> np.ndarray:
@@ -161,3 +161,31 @@ def test_the_vote_combines_the_four_detectors(spark, tiny_tables, tmp_path):
         list(read_report(tmp_path / "summary.json")["means"]["deviation_pct"].values())
         == summary.deviation_pct
     )
+
+
+def test_the_audit_views_describe_the_vote(spark, tiny_tables, tmp_path):
+    vote = collected(consensus.anomaly_consensus(spark, tiny_tables), "record_id")
+    listed = collected(audit.flagged_records(spark, tiny_tables, str(tmp_path)), "place")
+    confirmed = vote[vote["is_confirmed"]].sort_values("votes", ascending=False, kind="stable")
+    confirmed = confirmed.merge(collected(raw_records(spark, tiny_tables), "record_id"))
+    same = ["record_id", "votes", "category", "root_cause", "crop", "season", "state"]
+    assert listed[same].equals(confirmed[same]) and set(listed["total_flagged"]) == {len(listed)}
+    assert read_csv(tmp_path / "flagged")["place"].tolist() == list(range(1, len(listed) + 1))
+    assert dict(zip(vote["votes"].clip(0, 3), vote["category"])) == {
+        0: "Normal Farm Record",
+        1: "Low-Confidence Outlier",
+        2: "Moderate Anomaly",
+        3: "High-Confidence Anomaly",
+    }
+
+    flags = vote[[*consensus.FLAGS.values(), "is_confirmed"]].to_numpy(int)
+    rates = audit.detector_rates(spark, tiny_tables).toPandas()
+    assert rates["detector"].tolist() == ["iforest", "lof", "elliptic", "ocsvm", "consensus"]
+    np.testing.assert_allclose(rates["flagged_pct"], 100 * flags.mean(axis=0))
+    np.testing.assert_array_equal(np.stack(rates["shared_counts"]), flags.T @ flags[:, :4])
+    assert audit.detector_rates(spark, write_table(tmp_path, "crop_records", [])).isEmpty()
+
+    mapped = collected(audit.anomaly_map(spark, tiny_tables), "record_id")
+    assert mapped["category"].equals(vote["category"])
+    expected = brute_force.map_coordinates(scaled_points(tiny_tables))
+    np.testing.assert_allclose(mapped[["pc1", "pc2", "pc1_ratio", "pc2_ratio"]], expected, atol=1e-8)

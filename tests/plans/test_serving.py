@@ -12,7 +12,15 @@ import pandas as pd
 import pytest
 
 from sheafline.columns import NUMERIC_FEATURES
-from sheafline.plans.serving import crops, dosage, holdings, routes, scenarios, what_if
+from sheafline.plans.serving import (
+    crops,
+    dosage,
+    explanations,
+    holdings,
+    routes,
+    scenarios,
+    what_if,
+)
 from sheafline.streaming import arrivals
 from tests import brute_force
 from tests.support import NOON, collected, harvest, read_csv, read_json_lines, run_sql, write_table
@@ -216,6 +224,8 @@ BODIES = {
         14,
     ),
     '{"records": [{"Area": 0e0, "Pesticide": -0, "Crop_Year": " 2e3 "}]}': ("ok", 1, 7),
+    '{"note": 1, "note": 2, "records": [{"area": "unreadable", "area": 1}]}': ("ok", 1, 7),
+    '{"records": [{"crop_year": 3e10}]}': ("invalid", None, None),
 }
 
 
@@ -299,6 +309,49 @@ def test_batches_resolve_aliases_and_are_totalled(spark, given, store, tmp_path)
     assert len(read_csv(tmp_path / "plots")) == 2
 
 
+def test_batch_totals(spark, given, store, tmp_path):
+    bodies = [
+        '{"records": [{"crop": "Cane", "area": 9, "area": 1.26}, {"crop": "Oats", "area": 2}]}',
+        '{"records": [{"crop": "Cane", "area": 0.5}]}',
+        '{"records": [{"crop": "Cane", "area": 1}, {"crop": "Oats", "area": -1}]}',
+        '{"records": [{"crop_year": 3e10}]}',
+    ]
+    folder = given("batch_requests", batches(bodies))
+    found = sorted(holdings.batch_totals(spark, folder, folder, store).collect())
+    np.testing.assert_allclose(found, [(0, 2, 3.26, 67, 20.55), (1, 1, 0.5, 25, 25), (2, 2, 0, 48, 0)])
+    assert {total["total_area"] for total in read_json_lines(tmp_path / "totals")} == {3.3, 0.5, 0}
+    assert dict(read_csv(tmp_path / "rejected_batches").to_numpy()) == {3: "invalid"}
+    scored = holdings.score_batch_requests(spark, folder, None, store).collect()
+    assert sorted(plot.area for plot in scored) == [-1, 0.5, 1, 1.26, 2]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_each_rule_set_grades_by_its_own_limits_and_quotes_the_figures(spark, given, store):
+    requests = [
+        request(1, "predict", crop="Cane", annual_rainfall=2_500.0, fertilizer=30_000.0),
+        request(2, "predict", crop="Oats", annual_rainfall=699.94, fertilizer=251.0, area=0.0),
+    ]
+    found = sorted(explanations.coaching_tips(spark, given("farm_requests", requests), store).collect())
+    assert [row[1:-1] for row in found] == [
+        ("persona", 2_500, "normal", 30, "low", 50, "normal"),
+        ("scoring", 2_500, "high", 30, "low", 50, "high"),
+        ("view", 2_500, "high", 30, "normal", 50, None),
+        ("persona", 699.94, "low", None, None, 2, "normal"),
+        ("scoring", 699.94, "low", 251, "high", 2, "normal"),
+        ("view", 699.94, "low", 251, "high", 2, None),
+    ]
+    assert [len(row.tips) for row in found] == [3, 3, 2, 2, 3, 2]
+    assert all(map(str.__contains__, found[1].tips, ["2500.0 mm", "30.0 kg/ha", "50.00 t/ha"]))
+
+
+def test_a_resumed_stream_answers_with_the_forest_it_started_with(spark, given):
+    for number in (1, 2):
+        folder = given("farm_requests", [request(number, "predict", crop="Cane")])
+        answers = arrivals.stream_score_requests(spark, folder, folder).collect()
+        given("crop_records", [harvest(1_000 * number + n, crop="Cane") for n in range(99)])
+    assert [row.predicted_yield for row in answers] == [50, 50]
+
+
 def test_portfolio_totals_round_each_plot_and_have_no_floor(spark, given, store, tmp_path):
     plots = [(1, "Oats", 0.33), (1, "Oats ", 0.33), (2, "Cane", None), (2, "Millet", math.inf)]
     rows = [

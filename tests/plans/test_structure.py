@@ -195,3 +195,12 @@ def test_nearest_records_in_the_encoded_space(spark, tiny_tables):
     )
     found = collected(similarity.approx_nearest_records(spark, tiny_tables), "record_id", "place")
     np.testing.assert_allclose(found["distance"], brute_force.nearest_others(points, 5)[1].ravel())
+
+
+def test_the_density_map_places_each_return_with_its_cluster(spark, tiny_tables):
+    mapped = collected(segments.density_cluster_map(spark, tiny_tables), "record_id")
+    clusters = collected(segments.density_clusters(spark, tiny_tables), "record_id")
+    assert mapped["cluster_id"].equals(clusters["cluster_id"])
+    points = brute_force.standardised(view(tiny_tables, "tidy")[list(NUMERIC_FEATURES)])
+    expected = brute_force.map_coordinates(np.asarray(points))
+    np.testing.assert_allclose(mapped[["pc1", "pc2", "pc1_ratio", "pc2_ratio"]], expected, atol=1e-9)

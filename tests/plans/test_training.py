@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sheafline.columns import FARM_INPUTS, MEASURES, NUMERIC_FEATURES
 from sheafline.models.linear import LinearModel
@@ -51,11 +50,9 @@ def ridge_guesses(x: np.ndarray, y: np.ndarray, alpha: float, unseen: np.ndarray
 
 
 def reloaded_mae(spark, data_dir, kind, path, train) -> float:
-    error = load_model(spark, kind, str(path)).prediction() - F.col("crop_yield")
-    errors = collected(
-        clean_records(spark, data_dir).select("record_id", error.alias("error")), "record_id"
-    )
-    return errors["error"][~train].abs().mean()
+    guessed = load_model(spark, kind, str(path)).transform(clean_records(spark, data_dir), "guess")
+    found = collected(guessed, "record_id")
+    return (found["guess"] - found["crop_yield"])[~train].abs().mean()
 
 
 def test_multilinear_fit(spark, small_tables):

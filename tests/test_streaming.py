@@ -61,15 +61,33 @@ def test_a_file_that_arrives_with_an_old_date_is_not_skipped(spark, tmp_path):
     assert arrivals.stream_clean_records(spark, folder, folder).count() == 2
 
 
-def test_each_run_reports_the_rows_it_dropped(spark, tmp_path):
-    for delivery in DELIVERIES:
+def test_dropped_rows_add_up_over_runs_and_repeated_batches_count_once(spark, tmp_path):
+    for runs, delivery in enumerate(DELIVERIES, start=1):
         arrivals.stream_clean_records(
             spark, write_table(tmp_path, "crop_records", delivery), str(tmp_path)
         )
         assert read_report(tmp_path / "cleaning.json") == {
-            "rows_read": len(delivery),
-            "rows_dropped": 1,
+            "rows_read": sum(map(len, DELIVERIES[:runs])),
+            "rows_dropped": runs,
         }
+        forget_last_commit(tmp_path)
+
+
+def test_a_file_names_the_current_totals(spark, tmp_path):
+    for count in (1, 2):
+        folder = write_table(tmp_path, "crop_records", [harvest(count)])
+        arrivals.stream_yield_totals(spark, folder, folder)
+        current = tmp_path / "totals" / (tmp_path / "totals/CURRENT").read_text()
+        assert spark.read.parquet(str(current)).first().record_count == count
+
+
+def test_a_resumed_screen_keeps_its_model_without_a_named_store(spark, tmp_path):
+    known = [harvest(n, area=100.0 + n, crop_yield=2 + math.sin(n)) for n in range(50)]
+    later = [known[0] | {"record_id": 50}, *(harvest(n, area=9e3 * n) for n in range(51, 99))]
+    for delivery in (known, later):
+        folder = write_table(tmp_path, "crop_records", delivery)
+        scores = collected(arrivals.stream_anomaly_screen(spark, folder, folder), "record_id")
+    assert len(scores) == 99 and scores["score"][0] == scores["score"][50]
 
 
 def test_the_screen_scores_new_returns_without_being_refitted(spark, tmp_path):
