@@ -53,17 +53,17 @@ class Lookup:
 
 
 def salt_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, share: int = 0
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a ``SALT`` column to both sides, so that no key and salt has more facts than fit a task.
+    """Add a ``SALT`` column to both sides, so that no key and salt has much over ``share`` facts.
 
     The facts of a hot key are dealt over several salts by a hash of ``spread_by``, and its lookup
     rows are repeated once per salt. All other rows get salt 0 and are not repeated. ``facts`` is
-    read an extra time to find the hot keys.
+    read an extra time to find the hot keys. The share defaults to what fits a task.
     """
-    key_hash = F.xxhash64(*keys)
-    fraction = min(1.0, _PROBES_PER_TASK / bounded.TASK_ROWS)
-    task_size = fraction * bounded.TASK_ROWS
+    key_hash, share = F.xxhash64(*keys), share or bounded.TASK_ROWS
+    fraction = min(1.0, _PROBES_PER_TASK / share)
+    task_size = fraction * share
     frequencies = facts.sample(fraction, seed=0).groupBy(key_hash.alias("_hash")).count()
     hot = frequencies.where(F.col("count") > task_size).orderBy(F.desc("count"))
     hot = hot.limit(_MAX_HOT_KEYS).select("_hash", F.ceil(F.col("count") / task_size)).toArrow()
