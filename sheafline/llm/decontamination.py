@@ -88,7 +88,7 @@ class PieceIndex:
         return found
 
     def _hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All exact hits, a bounded number at a time: the pieces, and where in the text they end."""
+        """All exact hits, a bounded number at a time: the pieces, and where they end."""
         if not self._texts:
             return
         hits = np.fromiter(self._automaton.iter(text), [("last", np.int64), ("word", np.int64)])

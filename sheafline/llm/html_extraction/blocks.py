@@ -29,7 +29,8 @@ _CLOSES = {
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-      | (script|style|title|textarea|noscript|iframe)(?=[\s/>]) [^>]*+ (?:(?<=/)>|.*?(?:</\1\s*+>|\Z))
+      | (script|style|title|textarea|noscript|iframe)(?=[\s/>]) [^>]*+
+        (?:(?<=/)>|.*?(?:</\1\s*+>|\Z))
       | (/?) ([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) (?:>|\Z)
       | [!?/][^>]*+ (?:>|\Z) )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,

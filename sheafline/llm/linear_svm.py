@@ -1,4 +1,4 @@
-"""A linear support vector machine on sparse rows, by dual coordinate descent (Hsieh et al. 2008)."""
+"""A sparse linear support vector machine, by dual coordinate descent (Hsieh et al. 2008)."""
 
 from itertools import pairwise
 

@@ -55,7 +55,8 @@ def _classified(docs: DataFrame, options: Options) -> DataFrame:
     vectors = settled(weighted_texts(named, total_bytes, documents, options))
     classes = _smallest_ids(vectors, linked_components(vectors, options))
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
-    return salted_join(members, classes, "digest", "doc_id", "left").withColumn("class_id", class_id)
+    joined = salted_join(members, classes, "digest", "doc_id", "left")
+    return joined.withColumn("class_id", class_id)
 
 
 def _smallest_ids(vectors: DataFrame, components: Lookup) -> DataFrame:

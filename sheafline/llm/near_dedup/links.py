@@ -23,7 +23,7 @@ _TEXT_OVERHEAD = 500
 
 def linked_components(vectors: DataFrame, options: Options) -> Lookup:
     """The ``component`` of every ``node``, a ``doc_id`` of ``weighted_texts``, that has a link."""
-    vectors = vectors.where("size > 0")
+    vectors = vectors.where("size > 0").drop("digest")
     texts = vectors.select("doc_id", "total", "shared", "size", "bands")
     texts = texts.withColumn("component", F.col("doc_id"))
     links = _verified(_around_pivots(texts, options), vectors, options)
@@ -62,7 +62,12 @@ def _around_strays(texts: DataFrame) -> DataFrame:
     largest = F.max(F.struct("count", "component"))["component"].alias("circle")
     divided = parts.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1")
     return salted_join(members, divided, "bucket", "doc_id").selectExpr(
-        "circle", "doc_id", "component", "size", "component != circle AS is_probe", "true AS is_target"
+        "circle",
+        "doc_id",
+        "component",
+        "size",
+        "component != circle AS is_probe",
+        "true AS is_target",
     )
 
 
@@ -80,7 +85,7 @@ def _verified(circles: DataFrame, vectors: DataFrame, options: Options) -> DataF
             x -> struct(true AS probes, pmod(xxhash64(doc_id), height) AS y, x AS x)),
         transform(if(is_target, sequence(0, height - 1), array()),
             y -> struct(false AS probes, y AS y, pmod(xxhash64(doc_id), width) AS x))))"""
-    tiled = vectors.drop("digest").join(members.hint("shuffle_hash"), "doc_id").selectExpr("*", tiles)
+    tiled = vectors.join(members.hint("shuffle_hash"), "doc_id").selectExpr("*", tiles)
     grouped = tiled.groupBy("circle", "y", "x")
     return settled(grouped.applyInArrow(lambda tile: _link(tile, options), "a bigint, b bigint"))
 

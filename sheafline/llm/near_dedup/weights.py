@@ -38,7 +38,9 @@ _SENT_BYTES = 6
 _MIN_BLOCK_BYTES = 1 << 18
 
 
-def weighted_texts(texts: DataFrame, total_bytes: int, documents: int, options: Options) -> DataFrame:
+def weighted_texts(
+    texts: DataFrame, total_bytes: int, documents: int, options: Options
+) -> DataFrame:
     """Weigh the rows ``(digest, doc_id, text)``, and keep the distinct texts that can have a twin.
 
     A shingle that occurs ``tf`` times in a text and in ``df`` of ``N`` documents weighs

@@ -48,14 +48,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                         rows.append((doc_id, piece, piece * capacity, len(own) // ID_BYTES, own))
                 yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("text"))
+    text = or_empty("text").cast("binary").alias("text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text)
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def packed_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     """Pack ``token_pieces`` and put the sequences together.
 
-    Returns ``sequence_id``, ``ids``, and ``members``: the ``(offset, length, doc_id, piece)`` of its
+    Returns ``sequence_id``, ``ids``, and ``members``: ``(offset, length, doc_id, piece)`` of its
     pieces in order, from which attention masks are made. The ids stay out of the packing steps.
     """
     pieces = settled(pieces.withColumn("content", digest("ids")))

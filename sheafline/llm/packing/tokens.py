@@ -1,6 +1,7 @@
 """Token ids of whole texts, as little-endian unsigned 32-bit numbers."""
 
 import json
+import re
 import string
 import struct
 import unicodedata
@@ -115,6 +116,6 @@ def _goes_word_by_word(definition: dict) -> bool:
     added = [token["content"] for token in definition["added_tokens"]]
     return (
         all(definition[step] == settings for step, settings in _WORD_BY_WORD.items())
-        and all(token[:2] == "<|" and token[2:-2].isalpha() and token[-2:] == "|>" for token in added)
+        and all(re.fullmatch(r"<\|\w+\|>", token) for token in added)
         and not definition["model"].get("dropout")
     )

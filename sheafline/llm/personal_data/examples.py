@@ -90,7 +90,8 @@ class _Writer(random.Random):
     def _look_alikes(self, vocabulary: list[str]) -> list[Phrase]:
         place = " ".join(self._word().title() for _ in range(self.randint(1, 4)))
         cue = self.choice(CUES[self.choice(["phone", "card", "national_id"])])
-        listed = self.choice(" -.").join("0" * self.randint(1, 5) for _ in range(self.randint(2, 6)))
+        groups = ["0" * self.randint(1, 5) for _ in range(self.randint(2, 6))]
+        listed = self.choice(" -.").join(groups)
         parts = [place] * self.randint(1, 2) + self.choices(_HARMLESS_NUMBERS, k=3)
         parts.append(self.choice([listed, f"{cue} {self.choice(_SMALL_NUMBERS)}"]))
         if self.random() < 0.3:

@@ -52,7 +52,7 @@ class Tagger:
 def fit_tagger(
     examples: Iterable[tuple[str, Sequence[Span]]] | None = None, max_texts: int = TRAINING_TEXTS
 ) -> Tagger:
-    """Learn from texts and their spans, whose kinds are ``LABELS``; by default from invented ones."""
+    """Learn from texts and their spans of the kinds in ``LABELS``; by default invented ones."""
     text_graphs, labels = [], []
     for text, spans in islice(examples or invented_examples(max_texts), max_texts):
         text_graphs.append(_read(text)[1])

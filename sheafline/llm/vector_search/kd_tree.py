@@ -7,7 +7,7 @@ import numpy as np
 
 LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
-# Doubles hold whole numbers exactly up to twice this, which leaves room for the test's own rounding.
+# Doubles hold whole numbers exactly up to twice this, which leaves room for rounding the bound.
 _EXACT = 2.0**52
 
 

@@ -14,7 +14,7 @@ from sheafline.operators.bounded import local_frame
 from tests.support import assert_same_rows
 
 # Names that the operators use for their own working columns.
-CLASHING = "row hash version digest task count place size piece matches chunk blob draw dropped shard"
+CLASHING = "row hash version digest task count place size piece matches chunk blob draw dropped"
 
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:

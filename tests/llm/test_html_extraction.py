@@ -24,8 +24,9 @@ TOLD = ["Title", ONE, "Short.", TWO]
 PAGES = {
     "semantic": (
         f"<header><h1>Site</h1>{MENU}</header><div class=cookie-notice><p>{OTHER}</div><main>"
-        f"<article>{STORY}</article><section id=comments><article><p>{OTHER * 9}</article></section>"
-        f"</main><aside><p>{OTHER}</aside><form><p>Sign up<input></form><footer>{OTHER}</footer>",
+        f"<article>{STORY}</article><section id=comments><article><p>{OTHER * 9}</article>"
+        f"</section></main><aside><p>{OTHER}</aside><form><p>Sign up<input></form>"
+        f"<footer>{OTHER}</footer>",
         TOLD,
     ),
     "furniture inside the article": (
@@ -35,11 +36,13 @@ PAGES = {
     ),
     "nameless divisions": (
         f"<div class=x1>{MENU}</div><div class=x2>We use cookies.</div><div class=x3><div>{STORY}"
-        f"</div><div><h3>2 replies</h3><div><b>Ann</b><p>{OTHER}</div></div></div><div>© Site</div>",
+        f"</div><div><h3>2 replies</h3><div><b>Ann</b><p>{OTHER}</div></div></div>"
+        "<div>© Site</div>",
         TOLD,
     ),
     "long nameless comments": (
-        f"<div>{MENU}</div><div>{STORY}</div><div>{f'<div><span>Ann</span><p>{OTHER}</div>' * 30}</div>",
+        f"<div>{MENU}</div><div>{STORY}</div>"
+        f"<div>{f'<div><span>Ann</span><p>{OTHER}</div>' * 30}</div>",
         TOLD,
     ),
     "table layout": (
@@ -87,7 +90,8 @@ def test_the_cut_is_the_cheapest_labelling(terminals, edges):
         parted = sum(capacity for a, b, capacity in edges if labels[a] != labels[b])
         return parted - sum(itertools.compress(terminals, labels)), sum(labels)
 
-    assert cost(source_side(terminals, edges)) == min(map(cost, itertools.product((0, 1), repeat=7)))
+    every_labelling = itertools.product((0, 1), repeat=7)
+    assert cost(source_side(terminals, edges)) == min(map(cost, every_labelling))
 
 
 def test_the_job_returns_each_sample_article(spark, small_tables):

@@ -14,7 +14,11 @@ from sheafline.operators.bounded import local_frame
 from tests.llm.support import documents, sample_rows
 
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        2,
+        12,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -35,7 +39,8 @@ def test_the_job_agrees_with_plain_matching(spark, small_tables):
     for doc in sample_rows(small_tables, "documents"):
         spans, row = plain_spans(doc["text"]), found[doc["doc_id"]]
         written = ",".join(":".join(map(str, span)) for span in spans)
-        assert (row.spans, row.base_sha256) == (written, hashlib.sha256(written.encode()).hexdigest())
+        assert row.spans == written
+        assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == list(map(written.count, PLAIN_RULES))
 
 

@@ -44,7 +44,8 @@ def test_ties_copies_and_odd_vectors(spark, shard_values):
 def test_few_or_no_candidates(spark):
     two, none = vectors(spark, [(1, [1]), (2, [-2])]), vectors(spark, [])
     assert sorted(top_inner_products(two, two, 10).collect()) == [(1, 1, 2, -2), (2, 1, 1, -2)]
-    assert top_inner_products(two, none, 10).isEmpty() and top_inner_products(none, two, 10).isEmpty()
+    assert top_inner_products(two, none, 10).isEmpty()
+    assert top_inner_products(none, two, 10).isEmpty()
 
 
 def test_quantizing(spark):
