@@ -31,7 +31,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that a document of smaller id holds, and update ``n_chars``.
 
-    Every row stays, even if it loses all its lines. Null texts and rows without an id are unchanged.
+    Every row stays, even without lines. Null texts and rows without an id are unchanged.
     """
     shortened = F.col("row").withField("text", F.col("kept_text"))
     shortened = shortened.withField("n_chars", F.length("kept_text").cast("bigint"))
