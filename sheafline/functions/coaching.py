@@ -13,7 +13,7 @@ _TIPS = {
         "normal": ("Precipitation Balance", "%.1f mm of rain needs no special measures."),
     },
     "fertilizer_per_ha": {
-        "low": ("Nutrient Deficiency", "%.1f kg/ha of fertilizer is little; consider feeding more."),
+        "low": ("Nutrient Deficiency", "%.1f kg/ha of fertilizer is little; consider more."),
         "high": ("Nutrient Optimization", "%.1f kg/ha of fertilizer is much; give it in parts."),
         "normal": ("Nutrient Efficiency", "%.1f kg/ha of fertilizer is in the usual range."),
     },
@@ -75,7 +75,7 @@ RULE_SETS = {
     },
     "persona": {
         "rain": TipRule("annual_rainfall", 700, 2500),
-        "nutrient": TipRule("fertilizer_per_ha", 40, 300, "if(area > 0, try_divide(fertilizer, area), NULL)"),
+        "nutrient": TipRule("fertilizer_per_ha", 40, 300, "fertilizer / if(area > 0, area, NULL)"),
         "yield": TipRule("predicted_yield", None, 50),
     },
 }

@@ -22,7 +22,7 @@ class NearestVote:
     voters: int
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Each row's key and label, its ``high_votes`` for 1, and ``predicted``: 1 if they prevail."""
+        """Each row's key and label, its ``high_votes`` for 1, and the ``predicted`` majority."""
         point, _ = self.space.distances()
         queries = rows.select(self.key, point, self.label).toDF("id", "point", "label")
         high_votes = F.array_size(F.array_remove("neighbours.label", 0))

@@ -37,7 +37,7 @@ _LEARNING_RATE = 0.005
 class NeuralNet:
     """One hidden layer of rectified units, whose weighted sum is the log odds of label 1.
 
-    ``validation_losses`` are those before the first pass and after each; these are the best weights.
+    ``validation_losses`` has one loss per pass; ``weights`` are those of the lowest.
     """
 
     space: FeatureSpace

@@ -79,7 +79,8 @@ class Resample(NamedTuple):
                 parents, children = candidates.best_splits(level.keys, level.histograms(candidates))
                 is_open = settings.may_split(children)
                 yield from (parents, children)
-                waiting.append(level._descend(candidates, parents["slot"], children["key"], is_open))
+                below = level._descend(candidates, parents["slot"], children["key"], is_open)
+                waiting.append(below)
 
     def _halves(self) -> Iterator["Resample"]:
         half = len(self.keys) // 2

@@ -177,7 +177,8 @@ def _finish_small_nodes(
             resamples = selector.resamples(keys[own], paths[own], settings)
             levels = (level for drawn in resamples for level in drawn.grow(candidates, settings))
             grown, tree = merged(nodes[own], *levels), tree_numbers(keys[own])[0]
-            yield pack(grown, part=part, tree=tree, size=len(grown), gains=_gains(grown, candidates))
+            gains = _gains(grown, candidates)
+            yield pack(grown, part=part, tree=tree, size=len(grown), gains=gains)
 
     dealt = bounded.grouped_by_task(blocks.map(send_rows, f"task int, {PACKED}"), len(shares))
     schema = f"part bigint, tree bigint, size bigint, gains array<double>, {PACKED}"

@@ -69,7 +69,8 @@ def _stored_batches(rows: DataFrame, candidates: SplitCandidates) -> DataFrame:
                 stream.write(own)
             yield pack(candidates.slots(to_matrix(some[_POINT])), rows=sink.getvalue().to_pybytes())
 
-    bundles = rows.withColumn(_POINT, candidates.point()).mapInArrow(bundle, f"rows binary, {PACKED}")
+    with_points = rows.withColumn(_POINT, candidates.point())
+    bundles = with_points.mapInArrow(bundle, f"rows binary, {PACKED}")
     return scratch_table(bundles.withColumn("batch", F.monotonically_increasing_id()))
 
 
@@ -111,4 +112,6 @@ def _answered(
     copies = subtrees.where(start < stop).withColumn("task", F.explode(F.sequence(start, stop - 1)))
     dealt = visits.withColumn("task", start + F.pmod(F.hash("batch"), stop - start))
     meetings = bounded.dealt_by_task(dealt.unionByName(copies, True), int(shares.sum()))
-    return meetings.sortWithinPartitions("task", "batch").mapInArrow(answer, f"batch bigint, {PACKED}")
+    # A part has no batch number, and so comes before its visitors.
+    in_order = meetings.sortWithinPartitions("task", "batch")
+    return in_order.mapInArrow(answer, f"batch bigint, {PACKED}")

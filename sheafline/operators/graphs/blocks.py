@@ -39,7 +39,8 @@ class Block:
     """
 
     def __init__(self, row: dict):
-        edges, listeners = np.frombuffer(row["edges"], _EDGE), np.frombuffer(row["listeners"], _LISTENER)
+        edges = np.frombuffer(row["edges"], _EDGE)
+        listeners = np.frombuffer(row["listeners"], _LISTENER)
         ends = [edges["source"], edges["target"]]
         self._nodes, (self._source, self._target) = np.unique(ends, return_inverse=True)
         self._number, self._weight = row["task"], edges["weight"].copy()
@@ -56,7 +57,8 @@ class Block:
         at_goal = np.array([(goal, 0, 0, -1)], _OFFER).tobytes()
         offers = np.frombuffer(b"".join(sorted(row["offers"] or at_goal for row in mail)), _OFFER)
         nodes = np.searchsorted(self._nodes, offers["node"])
-        changed = _improve(labels, nodes, offers["cost"], offers["hops"], "sender", offers["sender"])
+        costs, hops = offers["cost"], offers["hops"]
+        changed = _improve(labels, nodes, costs, hops, "sender", offers["sender"])
         is_new = np.zeros(len(labels), bool)
         while len(edges := _ranges(self._first_edge[changed], self._first_edge[changed + 1])):
             via = self._target[edges]
@@ -68,7 +70,7 @@ class Block:
         for listener, own in positions_by_key(self._listeners[news]):
             at = self._watched[news[own]]
             sent = np.full(len(at), self._number, _OFFER)
-            sent["node"], sent["cost"], sent["hops"] = self._nodes[at], labels["cost"][at], labels["hops"][at]
+            sent["node"], sent[["cost", "hops"]] = self._nodes[at], labels[["cost", "hops"]][at]
             yield {"task": int(listener), "goal": goal, "offers": sent.tobytes()}
 
     def follow(self, goal: int, stored: bytes | None, walkers: list[dict]) -> Iterator[dict]:

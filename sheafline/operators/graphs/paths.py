@@ -88,7 +88,8 @@ class _Search:
         walkers, touched = _stored(walkers, "task >= 0")
         while touched:
             onward = walkers.where("task >= 0").drop("cost", "passed")
-            walkers, touched = _stored(self._visit(touched, onward, Block.follow, _LEG), "task >= 0")
+            moved = self._visit(touched, onward, Block.follow, _LEG)
+            walkers, touched = _stored(moved, "task >= 0")
             legs.append(walkers)
         path = F.array_prepend(F.flatten(ordered_list("passed", "leg")), F.col("start"))
         by_home = reduce(DataFrame.union, legs).repartition("start", "goal")
@@ -96,7 +97,8 @@ class _Search:
             F.max("cost").alias("cost"), path.alias("path")
         )
         best = F.min(F.struct("cost", F.size("path"), "path")).alias("best")
-        return ways.groupBy("start", "goal").agg(best).select("start", "goal", "best.cost", "best.path")
+        cheapest = ways.groupBy("start", "goal").agg(best)
+        return cheapest.select("start", "goal", "best.cost", "best.path")
 
     def _visit(self, touched: list[int], mail: DataFrame, act: Callable, schema: str) -> DataFrame:
         """Let each touched block act on its labels and mail, one goal at a time."""
@@ -109,14 +111,16 @@ class _Search:
                 for goal, (*of_goal,) in itertools.groupby(of_block, itemgetter("goal")):
                     labels = next(filter(None, (row.get("labels") for row in of_goal)), None)
                     letters = [row for row in of_goal if not row.get("labels")]
-                    yield pa.RecordBatch.from_pylist([*act(block, goal, labels, letters)], arrow_schema)
+                    outcome = list(act(block, goal, labels, letters))
+                    yield pa.RecordBatch.from_pylist(outcome, arrow_schema)
 
         by_step = defaultdict(list)
         for number in self._latest_step.keys() & touched:
             by_step[self._latest_step[number]].append(number)
         rows = mail.unionByName(_of_blocks(self._blocks, touched), allowMissingColumns=True)
         for step, numbers in by_step.items():
-            rows = rows.unionByName(_of_blocks(self._steps[step], numbers), allowMissingColumns=True)
+            known = _of_blocks(self._steps[step], numbers)
+            rows = rows.unionByName(known, allowMissingColumns=True)
         # A block's own row has no goal, and so comes first.
         in_order = dealt_by_task(rows, self._count).sortWithinPartitions("task", "goal")
         return in_order.mapInArrow(visit, schema)

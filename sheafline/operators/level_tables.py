@@ -31,6 +31,7 @@ class LevelTable:
         encoded = rows
         for axis, (column, name) in enumerate(zip(self.columns, found)):
             own = self.levels.table.where(F.col("axis") == axis)
-            own = own.select(F.col("level").alias(column), F.col("position").cast("int").alias(name))
+            own = own.selectExpr("level", "int(position)").toDF(column, name)
             encoded = Lookup(own, self.levels.is_small).join(encoded, [column], key, "left")
-        return encoded.select(*rows.columns, F.array_compact(F.array(*found)).alias("hot_positions"))
+        hot_positions = F.array_compact(F.array(*found))
+        return encoded.select(*rows.columns, hot_positions.alias("hot_positions"))

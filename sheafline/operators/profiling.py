@@ -65,7 +65,8 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         b = f"if(`{first}` IS NULL, NULL, double(`{second}`))"
         pearson = f"try_divide(covar_pop({a}, {b}), sqrt(var_pop({a}) * var_pop({b})))"
         bounded = "1D" if first == second else f"least(1, greatest(-1, {pearson}))"
-        return f"struct(count({a}), if(min({a}) < max({a}) AND min({b}) < max({b}), {bounded}, NULL))"
+        both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
+        return f"struct(count({a}), if({both_vary}, {bounded}, NULL))"
 
     matrix = dict.fromkeys(itertools.product(columns, repeat=2))
     for pair, figures in zip(pairs, rows.selectExpr(*itertools.starmap(cell, pairs)).collect()[0]):

@@ -31,7 +31,7 @@ def flagged_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     confirmed = confirmed.select(*values, "category", "votes", "root_cause")
     total = confirmed.count()
     listed = with_position(confirmed, [F.desc("votes"), RECORD_ID], "place", start=1).select(
-        RECORD_ID, "place", *confirmed.columns[1:], F.lit(total).cast("bigint").alias("total_flagged")
+        RECORD_ID, "place", *confirmed.columns[1:], F.expr(f"{total}L AS total_flagged")
     )
     listed, outputs = materialize(listed.orderBy("place")), Outputs(spark, output_dir)
     first = as_dicts(listed.orderBy("place").limit(LISTED_RECORDS))

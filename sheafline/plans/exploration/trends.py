@@ -9,7 +9,7 @@ from sheafline.plans.records import raw_records
 
 
 def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace area, production, yield, rain and fertilizer by year: overall, per state and per crop."""
+    """Trace area, production, yield, rain and fertilizer by year: overall, by state and crop."""
     summed = ("area", LEAKING, TARGET, "annual_rainfall", "fertilizer")
     records = drop_incomplete(raw_records(spark, data_dir), VALUES)
     # Only the sums per crop, state and year are repeated for the three series, not the returns.
@@ -28,4 +28,5 @@ def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.sum("fertilizer"), F.sum("area")).alias("fertilizer_per_ha"),
     )
     by_year = Window.partitionBy("dimension", "label").orderBy(F.col("crop_year").cast("bigint"))
-    return trends.withColumn("previous_yield", F.max("mean_yield").over(by_year.rangeBetween(-1, -1)))
+    year_before = by_year.rangeBetween(-1, -1)
+    return trends.withColumn("previous_yield", F.max("mean_yield").over(year_before))

@@ -35,7 +35,7 @@ def train_and_compare_regressors(
 
     Publishes ``clean_records``, their ``splits``, the ``comparison`` with training seconds, and
     ``summary.json``. The forest is always the champion, and becomes the store's serving model.
-    Work that two models share counts in the seconds of both, and is also given as ``shared_seconds``.
+    Work that two models share counts for both, and is also given as ``shared_seconds``.
     """
     outputs = Outputs(spark, output_dir)
     clean = outputs.table("clean_records", clean_records(spark, data_dir))

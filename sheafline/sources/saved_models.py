@@ -3,7 +3,7 @@
 A model is a dataclass whose fields are arrays, plain values, other such dataclasses or tuples of
 them. Its table holds one row per array or value, named by its path, such as
 ``space.scaler.centre``. Values are stored as JSON and arrays in the ``.npy`` format. Nothing is
-pickled, so loading a model runs no code. A field that grows with the data is a DataFrame of numbered
+pickled, so loading a model runs no code. A field that grows with the data is a DataFrame of
 ``part`` and ``packed`` array; its rows go from table to table without leaving the cluster.
 """
 

@@ -59,7 +59,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 
 def measured_table(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """A ``scratch_table``, and a small aggregate of its rows that is taken while they are written."""
+    """A ``scratch_table``, and a small aggregate of its rows, taken while they are written."""
     observation = Observation()
     table = scratch_table(rows.observe(observation, F.to_json(F.array(measure)).alias("value")))
     # If Spark finds out early that there are no rows, it drops the observation with the plan.

@@ -41,7 +41,8 @@ def test_the_net_stops_on_its_validation_loss_or_says_that_it_did_not(rows, recw
     space = fit_standardised_space(rows, ["x"], ["kind"])
     losses = fit_neural_net(rows, "id", space, "crossed").validation_losses
     gains = -np.diff(np.minimum.accumulate(losses))
-    assert len(losses) < MAX_PASSES and gains[-PATIENCE:].sum() < 1e-3 <= gains[-PATIENCE - 1 : -1].sum()
+    assert len(losses) < MAX_PASSES
+    assert gains[-PATIENCE:].sum() < 1e-3 <= gains[-PATIENCE - 1 : -1].sum()
     assert ConvergenceWarning not in [warning.category for warning in recwarn]
     with pytest.warns(ConvergenceWarning, match="after 2 steps"):
         fit_neural_net(rows, "id", space, "crossed", max_passes=2)

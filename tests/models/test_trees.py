@@ -113,9 +113,12 @@ def test_a_node_of_ten_rows_splits_however_large_the_table(spark, settings):
     np.testing.assert_allclose(predictions(table.where("id < 2"), forest), [50, 60], atol=0.5)
 
 
-def test_a_forest_too_large_to_broadcast_predicts_the_same(spark, rows, candidates, monkeypatch, tmp_path):
+def test_a_forest_too_large_to_broadcast_predicts_the_same(
+    spark, rows, candidates, monkeypatch, tmp_path
+):
     monkeypatch.setattr(bounded, "TASK_ROWS", 150)
-    forest, path = grow_forest(rows, "id", candidates, replace(TREE, trees=4)), str(tmp_path / "forest")
+    forest = grow_forest(rows, "id", candidates, replace(TREE, trees=4))
+    path = str(tmp_path / "forest")
     crowd = rows.union(spark.range(400, 1_000).selectExpr("id", "1D", "1D", "'a'", "double(NULL)"))
     expected = [predictions(crowd, forest.pruned(depth)) for depth in (1, 6)]
     save_model(spark, forest, path)

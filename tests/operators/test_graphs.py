@@ -74,6 +74,6 @@ def test_a_thousand_starts_and_goals_with_scrambled_ids(spark):
 def test_blocks_that_the_search_never_reaches_are_never_read(spark, monkeypatch):
     read, of_blocks = set(), paths._of_blocks
     monkeypatch.setattr(bounded, "TASK_ROWS", 100)
-    monkeypatch.setattr(paths, "_of_blocks", lambda rows, own: read.update(own) or of_blocks(rows, own))
+    monkeypatch.setattr(paths, "_of_blocks", lambda *of: read.update(of[1]) or of_blocks(*of))
     assert_cheapest(spark, [(node, node + 1, 1.0) for node in range(1_000)], [(0, 150)])
     assert read == {0, 1}

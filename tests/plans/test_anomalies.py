@@ -188,4 +188,4 @@ def test_the_audit_views_describe_the_vote(spark, tiny_tables, tmp_path):
     mapped = collected(audit.anomaly_map(spark, tiny_tables), "record_id")
     assert mapped["category"].equals(vote["category"])
     expected = brute_force.map_coordinates(scaled_points(tiny_tables))
-    np.testing.assert_allclose(mapped[["pc1", "pc2", "pc1_ratio", "pc2_ratio"]], expected, atol=1e-8)
+    np.testing.assert_allclose(mapped.filter(like="pc"), expected, atol=1e-8)

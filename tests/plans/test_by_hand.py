@@ -105,10 +105,15 @@ def test_filtered_views(run):
     assert run("filtered_season_shares", "filter_id season record_pct area_pct") == about(
         (0, "Dry", 50, 1_100 / 18), (0, "Wet", 50, 700 / 18), (1, "Wet", 100, 100)
     )
-    top = run("filtered_top_groups", "dimension place label mean_yield record_count", "filter_id = 1")
-    assert top == [("crop", 1, "Rye", 9, 1), ("crop", 2, "Oats", 5 / 3, 3), ("state", 1, "North", 3.5, 4)]
+    figures = "dimension place label mean_yield record_count"
+    assert run("filtered_top_groups", figures, "filter_id = 1") == [
+        ("crop", 1, "Rye", 9, 1),
+        ("crop", 2, "Oats", 5 / 3, 3),
+        ("state", 1, "North", 3.5, 4),
+    ]
     in_use = "filter_id = 0 AND record_count > 0"
-    assert run("filtered_yield_histograms", "bin_no record_count", in_use) == [(0, 2), (13, 1), (39, 1)]
+    bins = run("filtered_yield_histograms", "bin_no record_count", in_use)
+    assert bins == [(0, 2), (13, 1), (39, 1)]
     drawn = run("filtered_scatter_samples", "place record_id", "filter_id = 0")
     assert drawn == list(enumerate(IDS[2:6], 1))
 
@@ -149,7 +154,8 @@ def test_zones_at_their_thresholds(run):
 
 def test_diagnostics_and_outliers(run):
     # With two gaps filled by the median of 55, the areas' quartiles are 37.5 and 72.5.
-    scaled = run("diagnostic_features", "area_scaled fertilizer_per_ha", f"record_id IN {*IDS[::10],}")
+    first_and_gap = f"record_id IN ({IDS[0]}, {IDS[10]})"
+    scaled = run("diagnostic_features", "area_scaled fertilizer_per_ha", first_and_gap)
     assert scaled == about((-45 / 35, 3_000), (0, None))
     # Only the area of 550 lies beyond its fence.
     figures = "flagged_count normal_mean flagged_mean deviation_pct"
@@ -163,7 +169,8 @@ def test_trends_look_back_exactly_one_year(run):
         (2021, 2, 90, 400, 2.5, 2_000 / 3, 1.5),
         (2023, 1, 60, 200, 5, 500, None),
     )
-    assert run("yearly_trends", "dimension label record_count mean_rainfall", "crop_year = 2020") == about(
+    figures = "dimension label record_count mean_rainfall"
+    assert run("yearly_trends", figures, "crop_year = 2020") == about(
         ("all", "", 3, 1_850 / 3),
         ("crop", "Oats", 2, 625),
         ("crop", "Rye", 1, 600),
@@ -173,12 +180,14 @@ def test_trends_look_back_exactly_one_year(run):
 
 def test_distances_between_profiles(spark, tmp_path):
     # Both areas and both rainfalls standardise to -1 and 1.
-    corners = [("b", "Wet", 1.0, 5.0), ("B", "Wet", 3.0, 5.0), ("b", "Dry", 1.0, 7.0), ("b", "Dry", 3.0, 7.0)]
+    corners = [("b", "Wet", 1, 5), ("B", "Wet", 3, 5), ("b", "Dry", 1, 7), ("b", "Dry", 3, 7)]
     names = ("state", "season", "area", "annual_rainfall")
     records = [harvest(n, **dict(zip(names, corner))) for n, corner in enumerate(corners)]
     found = JOBS["profile_distances"](spark, write_table(tmp_path, "crop_records", records))
     assert sorted(map(tuple, found.collect())) == about(
-        ("B", "Wet", "b", "Dry", 5**0.5), ("B", "Wet", "b", "Wet", 2), ("b", "Dry", "b", "Wet", 5**0.5)
+        ("B", "Wet", "b", "Dry", 5**0.5),
+        ("B", "Wet", "b", "Wet", 2),
+        ("b", "Dry", "b", "Wet", 5**0.5),
     )
 
 
@@ -186,12 +195,13 @@ def test_what_to_keep_of_two_independent_patterns(spark, tmp_path):
     # Area, rainfall and pesticide move as one, and fertilizer mostly against them.
     signs = [(a, b) for a in (-1.0, 1.0) for b in (-1.0, 1.0)]
     records = [
-        harvest(n, area=a, annual_rainfall=a, pesticide=a, fertilizer=0.28 * b - 0.96 * a, crop_yield=b)
+        harvest(n, area=a, annual_rainfall=a, pesticide=a, fertilizer=7 * b - 24 * a, crop_yield=b)
         for n, (a, b) in enumerate(signs)
     ]
     found = JOBS["principal_components"](spark, write_table(tmp_path, "crop_records", records))
     first, second, *rest = found.orderBy("component").collect()
-    assert (first.counterweight, second.driver, second.counterweight) == ("fertilizer", "crop_yield", None)
+    assert (first.counterweight, second.counterweight) == ("fertilizer", None)
+    assert second.driver == "crop_yield"
     assert [row.kaiser_keep for row in (first, second, *rest)] == [True, True, False, False, False]
     assert 0.75 < first.cumulative_ratio < 0.8 and (first.needed_80, first.needed_95) == (2, 2)
 
@@ -207,14 +217,16 @@ def test_personas_are_named_by_their_rank_in_yield(spark, tmp_path):
 
 
 def test_a_literal_search_has_no_special_characters(spark, tmp_path):
-    records = [harvest(9, crop="Flax(fibre) "), harvest(2, crop="FLAX(Fibre)", area=None), harvest(5)]
+    records = [harvest(9, crop="Flax(fibre) "), harvest(2, crop="FLAX(Fibre)", area=None)]
+    records += [harvest(5)]
     searches = [
         {"search_text": " flax(fibre) north", "page_size": 0},
         {"search_text": "(", "row_filter": "cleaned"},
         {"search_text": "o.ts"},
         {"row_filter": "missing"},
     ]
-    write_table(tmp_path, "record_searches", [{"search_id": n, **s} for n, s in enumerate(searches)])
+    searches = [{"search_id": n, **search} for n, search in enumerate(searches)]
+    write_table(tmp_path, "record_searches", searches)
     found = JOBS["literal_search"](spark, write_table(tmp_path, "crop_records", records))
     assert sorted(found.collect()) == [(0, 2, 1, 2), (0, 9, 2, 2), (1, 9, 1, 1), (3, 2, 1, 1)]
 

@@ -318,7 +318,8 @@ def test_batch_totals(spark, given, store, tmp_path):
     ]
     folder = given("batch_requests", batches(bodies))
     found = sorted(holdings.batch_totals(spark, folder, folder, store).collect())
-    np.testing.assert_allclose(found, [(0, 2, 3.26, 67, 20.55), (1, 1, 0.5, 25, 25), (2, 2, 0, 48, 0)])
+    expected = [(0, 2, 3.26, 67, 20.55), (1, 1, 0.5, 25, 25), (2, 2, 0, 48, 0)]
+    np.testing.assert_allclose(found, expected)
     assert {total["total_area"] for total in read_json_lines(tmp_path / "totals")} == {3.3, 0.5, 0}
     assert dict(read_csv(tmp_path / "rejected_batches").to_numpy()) == {3: "invalid"}
     scored = holdings.score_batch_requests(spark, folder, None, store).collect()
@@ -331,7 +332,8 @@ def test_each_rule_set_grades_by_its_own_limits_and_quotes_the_figures(spark, gi
         request(1, "predict", crop="Cane", annual_rainfall=2_500.0, fertilizer=30_000.0),
         request(2, "predict", crop="Oats", annual_rainfall=699.94, fertilizer=251.0, area=0.0),
     ]
-    found = sorted(explanations.coaching_tips(spark, given("farm_requests", requests), store).collect())
+    folder = given("farm_requests", requests)
+    found = sorted(explanations.coaching_tips(spark, folder, store).collect())
     assert [row[1:-1] for row in found] == [
         ("persona", 2_500, "normal", 30, "low", 50, "normal"),
         ("scoring", 2_500, "high", 30, "low", 50, "high"),

@@ -203,4 +203,4 @@ def test_the_density_map_places_each_return_with_its_cluster(spark, tiny_tables)
     assert mapped["cluster_id"].equals(clusters["cluster_id"])
     points = brute_force.standardised(view(tiny_tables, "tidy")[list(NUMERIC_FEATURES)])
     expected = brute_force.map_coordinates(np.asarray(points))
-    np.testing.assert_allclose(mapped[["pc1", "pc2", "pc1_ratio", "pc2_ratio"]], expected, atol=1e-9)
+    np.testing.assert_allclose(mapped.filter(like="pc"), expected, atol=1e-9)
