@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.llm import secret_scan
+from sheafline.llm.chat_formatting import format_turns
 from sheafline.llm.decontamination import find_benchmark_items
 from sheafline.llm.html_extraction.extraction import extract_main_text
 from sheafline.llm.language_id import fit_language_model
@@ -83,6 +84,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
+def formatted_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per turn of a conversation, its text segments with loss flags, and any fault in its order."""
+    return format_turns(read_table(spark, data_dir, "conversations"))
+
+
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where it holds personal data, with counts and a digest of the pattern kinds."""
     found = find_personal_data(_texts(spark, data_dir))

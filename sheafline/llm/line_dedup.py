@@ -192,8 +192,8 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 def _without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     dropped = repeats.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("dropped"))
     rows = boxed(docs, doc_id=F.col("doc_id").cast("bigint"), version=F.xxhash64("text"))
-    # Hashing the short lists of line numbers spares sorting the texts.
-    rows = rows.join(dropped.hint("shuffle_hash"), ["doc_id", "version"], "left").select(
+    # Hashing the short lists spares sorting the texts; storing them lets Spark split a hot key.
+    rows = rows.join(settled(dropped).hint("shuffle_hash"), ["doc_id", "version"], "left").select(
         "row",
         F.split(or_empty("row.text"), "\n").alias("lines"),
         F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"),

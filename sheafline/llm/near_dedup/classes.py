@@ -35,7 +35,7 @@ def drop_near_duplicates(docs: DataFrame, options: Options = Options()) -> DataF
     Among several rows with that id, a hash of the content decides.
     """
     leaders = _classified(docs, options).where("doc_id = class_id").groupBy("doc_id").count()
-    rows = boxed(docs, doc_id=_id()).join(leaders.hint("shuffle_hash"), "doc_id")
+    rows = boxed(docs, doc_id=_id()).join(settled(leaders).hint("shuffle_hash"), "doc_id")
     # Only the rare ids that several rows share need the sort that picks one of them.
     chosen = top_per_group(rows.where("count > 1"), ["doc_id"], [F.xxhash64(F.to_json("row"))], 1)
     kept = rows.where("count = 1").select("row").union(chosen.select("row"))
