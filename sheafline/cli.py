@@ -3,26 +3,26 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from sheafline.catalog import JOBS
 from sheafline.session import build_session
 from sheafline.sources.outputs import HOME_SETTING, Outputs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the named job, store its result as the table ``result`` and show its first rows."""
-    parser = _parser()
+    parser = _parser(list(jobs))
     options = parser.parse_args(arguments)
     if options.job == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
     if options.data_dir is None:
         parser.error("a job needs the folder of the input tables")
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    job, spark = JOBS[options.job], build_session()
+    job, spark = jobs[options.job], build_session()
     if spark.conf.get(HOME_SETTING, None) is None:
         # Unlike the shared folder of a local session, the warehouse outlives this process.
         spark.conf.set(HOME_SETTING, f"{spark.conf.get('spark.sql.warehouse.dir')}/sheafline")
@@ -39,10 +39,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     outputs.table("result", result).show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sheafline", description=__doc__)
     parser.add_argument(
-        "job", choices=["list", *JOBS], metavar="job", help="a job's name, or 'list'"
+        "job", choices=["list", *names], metavar="job", help="a job's name, or 'list'"
     )
     parser.add_argument("data_dir", nargs="?", help="the folder of the input tables")
     parser.add_argument("--output-dir", help="where to publish; default: a new folder")
