@@ -38,6 +38,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAMING = frozenset(["class", "id", "role", "itemprop"])
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+
+# Names such as ``has-sidebar`` or ``tag-social`` say nothing of what the element itself is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Python refuses to read a number of thousands of digits; eight are already no character.
@@ -46,7 +49,10 @@ _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A node of the page. ``names`` are the words of its class, id, role and item property."""
+    """A node of the page. ``names`` are the words of its class, id, role and item property.
+
+    ``box`` is the block-level element around an inline one.
+    """
 
     tag: str
     parent: "Element | None"
@@ -54,14 +60,19 @@ class Element:
     names: frozenset[str] = frozenset()
     hidden: bool = False
     in_link: bool = False
+    box: "Element | None" = None
 
 
 @dataclass(slots=True)
 class Block:
-    """Text between two block-level tags. ``distance`` counts tree edges from the block before."""
+    """Text between two block-level tags. ``distance`` counts tree edges from the block before.
+
+    ``holder`` is its block-level ``element``, or an inline one that holds the text.
+    """
 
     text: str
     element: Element
+    holder: Element
     link_share: float
     distance: int
 
@@ -104,12 +115,13 @@ class _Reader:
         if attributes.endswith(("\"/", "'/", " /")) or attributes == "/":
             return
         parent = self._top
-        element = Element(tag, parent, parent.depth + 1)
+        box = None if tag in _BLOCK else parent.box or parent
+        element = Element(tag, parent, parent.depth + 1, box=box)
         element.hidden, element.in_link = parent.hidden or tag in _UNREAD, parent.in_link
         for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
             name = name.lower()
             if name in _NAMING:
-                element.names |= {word.lower() for word in _NAME_WORD.findall(value)}
+                element.names |= set(map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", value))))
             elif name == "href":
                 element.in_link = True
             elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
@@ -131,7 +143,7 @@ class _Reader:
             return
         if "&" in text:
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
-        # A block belongs to the outermost element that holds some of its text directly.
+        # The holder is the outermost element that has some of the text directly inside it.
         if not self._texts or (self._top.depth < self._holder.depth and not text.isspace()):
             self._holder = self._top
         self._texts.append(text)
@@ -142,9 +154,10 @@ class _Reader:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            depth = self._holder.depth
+            element = self._holder.box or self._holder
+            depth = element.depth
             distance = self._last_depth + depth - 2 * min(self._shallowest, depth)
             link_share = min(1.0, self._link_chars / len(text))
-            self.blocks.append(Block(text, self._holder, link_share, distance))
+            self.blocks.append(Block(text, element, self._holder, link_share, distance))
             self._last_depth = self._shallowest = depth
         self._texts, self._link_chars = [], 0

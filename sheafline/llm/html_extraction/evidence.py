@@ -36,7 +36,7 @@ _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 def markup_odds(elements: list[Element], blocks: list[Block]) -> list[float]:
     """Per block: is it furniture, the headline, or within the element that holds the article?"""
     furniture = _furniture(elements, blocks)
-    readable = [block for block in blocks if block.element not in furniture]
+    readable = [block for block in blocks if block.holder not in furniture]
     if not readable:
         return [FURNITURE] * len(blocks)
     headline = next((block for block in readable if block.element.tag == "h1"), None)
@@ -46,7 +46,7 @@ def markup_odds(elements: list[Element], blocks: list[Block]) -> list[float]:
         near = _with_descendants(elements, {e for e in _lineage(container) if e.tag == "main"})
 
     def odds(block: Block) -> float:
-        if block.element in furniture:
+        if block.holder in furniture:
             return FURNITURE
         if block is headline:
             return _HEADLINE
@@ -63,13 +63,13 @@ def markup_odds(elements: list[Element], blocks: list[Block]) -> list[float]:
 def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """The elements inside menus, adverts, comments and the like.
 
-    An article's own header is none, and nor is a wrapper of the whole page, such as one with the
-    class ``has-sidebar``.
+    An article's own header is none, and nor is a wrapper of the whole page, such as the form
+    that some frameworks put around it.
     """
     wrappers = _wrappers(elements, blocks)
     furniture, in_article = set(), set()
     for element in elements:
-        if element.tag == "article" or element.parent in in_article:
+        if element.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)
         if element.parent in furniture:
             furniture.add(element)

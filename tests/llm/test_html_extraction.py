@@ -53,6 +53,11 @@ PAGES = {
         f"<body class=menu-open><form><div class=has-sidebar>{STORY}</div><nav>Back</nav></form>",
         TOLD,
     ),
+    "inline wrappers and qualifying names": (
+        f"<main><header><h1><a href=/>Title</a></h1></header><article class='post tag-social'>"
+        f"<p><span>{ONE}</span><p><span class=ad>{OTHER}</span><p><span>{TWO}</span></article>",
+        ["Title", ONE, TWO],
+    ),
     "lists, tables and quotes": (
         f"<article><p>{ONE}<h2>Part</h2><ul><li>a<li>b</ul><table><tr><td>1<td>2</table>"
         f"<blockquote>Said</blockquote><p>See <a href=/>this</a> for <i>m</i>ore.</article>",
