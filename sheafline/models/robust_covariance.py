@@ -1,10 +1,9 @@
 """A centre and spread that outliers cannot drag: the minimum covariance determinant.
 
 It is found by the concentration steps of Rousseeuw and Van Driessen (1999): refit to the points
-that are closest under the present fit, until the determinant stops falling. Every block first takes
-such steps on its own points, which leaves few to take on all of them. Each of those is a single
-pass that sums the points' moments per band of distance; the closest bands then add up to the new
-fit.
+that are closest under the present fit, until the determinant stops falling. Two starts come from such
+steps within the blocks, and one is the plain covariance. A step on all points is a single pass that
+sums their moments per band of distance; the closest bands then add up to the new fit.
 """
 
 import math
@@ -36,7 +35,8 @@ _CHI_SQUARED = {
 # the band in which the new cut-off falls shrinks to single points.
 _BAND_EDGES = np.exp(1e-6 * np.sinh(np.linspace(-18, 18, 1_023)))
 
-_TOLERANCE = 1e-4
+# The determinant can cross a plateau on its way down, so only a very small fall ends the steps.
+_TOLERANCE = 1e-5
 _MAX_STEPS = 100
 
 
@@ -84,31 +84,34 @@ def fit_robust_ellipsoid(points: DataFrame, blocks: Blocks, support_share: float
 
 
 def _concentrate(blocks: Blocks, support_share: float) -> Ellipsoid:
-    """Follow two starts, which can end in different local optima, and keep the tighter."""
+    """Follow three starts, which can end in different local optima, and keep the tightest."""
     starts = blocks.aggregate(lambda block: _concentrate_block(block, support_share), sum)
     fits = [Ellipsoid.of(moments) for moments in starts]
     edges = [len(fit.centre) * _BAND_EDGES for fit in fits]
+    falling = list(range(len(fits)))
 
     def band_moments(block: np.ndarray) -> np.ndarray:
-        return np.stack([_moments_by_band(block, *candidate) for candidate in zip(fits, edges)])
+        return np.stack([_moments_by_band(block, fits[at], edges[at]) for at in falling])
 
     for _ in limited_steps(_MAX_STEPS, "the robust covariance"):
         before = [fit.log_determinant for fit in fits]
-        for at, moments in enumerate(blocks.aggregate(band_moments, sum)):
+        for at, moments in zip(falling, blocks.aggregate(band_moments, sum)):
             sizes = moments[:, -1, -1]
             room = _support(sizes.sum(), support_share) - (np.cumsum(sizes) - sizes)
             taken = np.clip(room / np.maximum(sizes, 1), 0, 1)
             fits[at] = Ellipsoid.of(np.tensordot(taken, moments, axes=1))
             edges[at] = edges[at].take(np.flatnonzero(taken)[-1], mode="clip") * _BAND_EDGES
-        if all(old - fit.log_determinant < _TOLERANCE for old, fit in zip(before, fits)):
+        falling = [at for at in falling if before[at] - fits[at].log_determinant >= _TOLERANCE]
+        if not falling:
             break
     return min(fits, key=lambda fit: fit.log_determinant)
 
 
 def _concentrate_block(points: np.ndarray, support_share: float) -> np.ndarray:
-    """The moments of a block's tightest points, from a spherical and from a classical start."""
-    axes, support, outcomes = points.shape[1], _support(len(points), support_share), []
-    for fit in (Ellipsoid(np.zeros(axes), np.eye(axes), math.inf), Ellipsoid.of(_moments(points))):
+    """A block's moments, and those of its tightest points from a round and a classical start."""
+    axes, support = points.shape[1], _support(len(points), support_share)
+    outcomes = [_moments(points)]
+    for fit in (Ellipsoid(np.zeros(axes), np.eye(axes), math.inf), Ellipsoid.of(outcomes[0])):
         for _ in limited_steps(_MAX_STEPS, "the robust covariance"):
             closest = np.argpartition(fit.squared_distances(points), support - 1)[:support]
             moments = _moments(points.take(closest, axis=0))

@@ -70,7 +70,9 @@ def _merge_into(clusters: np.ndarray, size: int) -> np.ndarray:
         shift = offsets @ weight / weight.sum()
         offsets -= shift[:, None]
         by_axis = offsets**2 @ weight
-        scatter, is_low = by_axis.sum(), offsets[by_axis.argmax()] <= 0
+        scatter = by_axis.sum()
+        # Rounding must not decide the side of points that lie right on the mean, as years often do.
+        is_low = offsets[by_axis.argmax()] <= 1e-9 * np.sqrt(scatter / weight.sum())
         # A small or tight group deserves resolution too, so groups compete by relative scatter.
         urgency = urgency or np.sqrt(weight.sum()) / (scatter or 1.0)
         priority = -urgency * scatter if 0 < is_low.sum() < len(members) else 0.0

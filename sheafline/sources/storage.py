@@ -60,12 +60,13 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 def measured_table(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """A ``scratch_table``, and a small aggregate of its rows, taken while they are written."""
-    observation = Observation()
-    table = scratch_table(rows.observe(observation, F.to_json(F.array(measure)).alias("value")))
-    # If Spark finds out early that there are no rows, it drops the observation with the plan.
-    if not observation._jo.getRow().length():
-        return table, json.loads(table.agg(F.to_json(F.array(measure))).first()[0])[0]
-    return table, json.loads(observation.get["value"])[0]
+    observation, as_json = Observation(), F.to_json(F.array(measure)).alias("value")
+    table = scratch_table(rows.observe(observation, as_json))
+    # The observation may come late or never, and is dropped if Spark sees early that no row comes.
+    observed = observation._jo.getRowOrEmpty()
+    is_known = observed.isDefined() and observed.get().length() > 0
+    value = observed.get().get(0) if is_known else table.agg(as_json).first()[0]
+    return table, json.loads(value)[0]
 
 
 @contextmanager
