@@ -3,13 +3,17 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafline.operators.joins import Lookup
+from sheafline.operators import bounded
+from sheafline.operators.joins import SALT, salt_hot_keys
 from sheafline.session import setting
 from sheafline.sources.storage import scratch_table
 
+# A group of fewer rows than this is not worth splitting.
+_MIN_SHARE = 100
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty, and bytes that are not UTF-8 as replacement characters."""
@@ -39,8 +43,16 @@ def settled(rows: DataFrame) -> DataFrame:
         return scratch_table(rows)
 
 
+def even_share(spark: SparkSession, row_count: int) -> int:
+    """The rows that each shuffle partition would get, within the bound of a task."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(bounded.TASK_ROWS, max(_MIN_SHARE, int(row_count) // partitions))
+
+
 def salted_join(
     facts: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join to a table that grows with the corpus, spreading hot keys over several tasks."""
-    return Lookup(table, is_small=False).join(facts, [key], spread_by, how)
+    """Join stored facts to a table that grows with the corpus, salting keys above an even share."""
+    share = even_share(facts.sparkSession, facts.count())
+    facts, table = salt_hot_keys(facts, table, [key], spread_by, share)
+    return facts.join(table.hint("merge"), [key, SALT], how).drop(SALT)
