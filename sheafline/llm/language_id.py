@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafline.llm.frames import settled
+from sheafline.llm.frames import or_empty, settled
 from sheafline.llm.linear_svm import fit_linear_svm
 from sheafline.llm.texts import CaseFolder, Folded, offsets_of, packed, per_text, slices, unpacked
 from sheafline.operators.bounded import broadcast, collect_bounded, grouped_by_task, local_frame
-from sheafline.operators.ordering import top_per_group
+from sheafline.operators.sampling import exact_group_samples
 
 UNDETERMINED = "und"
 
@@ -145,13 +145,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) ->
 
 def _sample(labelled: DataFrame, count: int) -> DataFrame:
     """Each language's texts of lowest hash, numbered by ``place``. Only those are shuffled."""
-    usable = labelled.select("lang", "text").where("lang IS NOT NULL")
+    usable = labelled.select("lang", or_empty("text").alias("text")).where("lang IS NOT NULL")
     usable = usable.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
-    drawn = top_per_group(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], count)
-    last = collect_bounded(drawn.groupBy("lang").max("draw"), MAX_LANGUAGES, "languages")
-    last = local_frame(labelled.sparkSession, last, "lang string, last_draw bigint")
-    chosen = usable.join(F.broadcast(last), "lang").where("draw <= last_draw").distinct()
-    return top_per_group(chosen, ["lang"], ["draw"], count).select("lang", "place", "text")
+    draws = settled(usable.select("lang", "draw").distinct())
+    collect_bounded(draws.select("lang").distinct(), MAX_LANGUAGES, "languages")
+    drawn = F.broadcast(exact_group_samples(draws, "lang", "draw", count))
+    return usable.join(drawn, ["lang", "draw"]).select("lang", "place", "text").distinct()
 
 
 def _features(texts: Folded) -> np.ndarray:
