@@ -8,20 +8,20 @@ served by rank. The gaps then shrink, and the rest of the pieces wait for the ne
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheafline.llm.frames import settled, union_all
-from sheafline.operators.ordering import with_running_total
+from sheafline.functions.constants import constant_array
+from sheafline.llm.frames import even_share, settled, union_all
+from sheafline.llm.texts import offsets_of
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every row a ``sequence_id`` and a gapless ``offset`` there, by its ``length``.
 
     Lengths must lie between 1 and ``capacity``. All columns go through every step, so keep them
-    narrow; they also break ties, which makes the result independent of the partitioning. Columns
-    with the names of the two new ones are replaced. Repeated rows are each placed, and no rows give
-    no rows. Only a histogram of the sizes leaves the cluster.
+    narrow; they also break ties. Columns with the names of the two new ones are replaced. Repeated
+    rows are each placed, and no rows give no rows. Only counts by size leave the cluster.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
@@ -42,7 +42,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             "id AS sequence_id", f"bigint({capacity}) AS size"
         )
         gaps = union_all([gaps.where(F.col("size") >= smallest), fresh])
-        state = settled(_updated(_matched(waiting, _slots(gaps, largest))))
+        gap_counts[capacity] += needed
+        ranges = _ranges(spark, piece_counts, _slot_counts(gap_counts, largest))
+        state = settled(_updated(_matched(waiting, _slots(gaps, largest), ranges)))
         states.append(state)
         opened += needed
     placed = union_all(states).dropna(subset=["piece", "sequence_id"])
@@ -88,24 +90,49 @@ def _slots(gaps: DataFrame, largest: int) -> DataFrame:
     return gaps.select("sequence_id", F.explode(sizes).alias("size"))
 
 
-def _matched(waiting: DataFrame, slots: DataFrame) -> DataFrame:
+def _slot_counts(gaps: np.ndarray, largest: int) -> np.ndarray:
+    """The histogram of what ``_slots`` makes of these gaps."""
+    sizes = np.arange(len(gaps))
+    whole = np.maximum(0, sizes // largest - 1)
+    slots = np.bincount(sizes - whole * largest, gaps, len(gaps))
+    slots[largest] += whole @ gaps
+    return slots
+
+
+def _ranges(spark: SparkSession, pieces: np.ndarray, slots: np.ndarray) -> Column:
+    """Number ranges along the order of the sweep: by falling size, slots before pieces.
+
+    The histograms give the borders, so nothing is sampled. A common size gets several ranges.
+    """
+    counts = np.column_stack([slots, pieces])[::-1].ravel()
+    share = even_share(spark, counts.sum())
+    firsts = constant_array(offsets_of(np.ceil(counts / share).astype(int)).tolist(), "int")
+    place = (2 * (len(pieces) - 1 - F.col("size")) + _by_kind(gap=0, piece=1)).cast("int")
+    width = firsts[place + 1] - firsts[place]
+    return firsts[place] + F.pmod(F.hash("sequence_id", "copy"), width)
+
+
+def _matched(waiting: DataFrame, slots: DataFrame, ranges: Column) -> DataFrame:
     """The slots and the pieces again, each piece with the sequence of its slot if it found one."""
-    brackets = union_all([waiting, slots]).withColumn("step", _by_kind(gap=1, piece=-1))
-    # The last key spreads repeated rows over ranges. Which copy goes first makes no difference.
-    order = [F.desc("size"), F.desc("step"), "sequence_id", "piece", "copy"]
-    brackets = with_running_total(brackets, order, "step", "before")
+    step = _by_kind(gap=1, piece=-1)
+    brackets = union_all([waiting, slots]).withColumns({"step": step, "range": ranges})
+    totals = dict(brackets.groupBy("range").sum("step").collect())
+    before = offsets_of([totals.get(number, 0) for number in range(max(totals))])
+    rank = F.row_number().over(Window.partitionBy("range").orderBy("sequence_id", "piece"))
+    depth = constant_array(before.tolist(), "bigint")[F.col("range")] + rank * step
+    brackets = brackets.withColumn("depth", depth + _by_kind(gap=0, piece=1))
     # Each size passes a depth once up and once down at most, so these groups are small.
-    depth = F.col("before") + _by_kind(gap=1, piece=0)
-    successor = F.lag("sequence_id").over(Window.partitionBy(depth).orderBy(*order[:2]))
+    successor = F.lag("sequence_id").over(Window.partitionBy("depth").orderBy("range"))
     return brackets.withColumn("sequence_id", F.coalesce("sequence_id", successor))
 
 
 def _updated(matched: DataFrame) -> DataFrame:
     """The next state: all pieces, and per sequence the room that is left."""
-    room = F.sum(F.col("size") * F.col("step")).alias("size")
-    gaps = matched.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(room)
-    pieces = matched.where("piece IS NOT NULL").drop("step", "before")
-    return union_all([pieces, gaps.where("size > 0")])
+    # A row counts once as itself, if it is a piece, and once towards its sequence's room.
+    both = "stack(2, piece, copy, if(step < 0, size, 0), NULL, NULL, size * step)"
+    counted = matched.selectExpr("sequence_id", f"{both} AS (piece, copy, size)")
+    summed = counted.groupBy("piece", "copy", "sequence_id").agg(F.sum("size").alias("size"))
+    return summed.where("size > 0")
 
 
 def _by_kind(gap: int, piece: int) -> Column:
