@@ -1,9 +1,9 @@
 """A centre and spread that outliers cannot drag: the minimum covariance determinant.
 
 It is found by the concentration steps of Rousseeuw and Van Driessen (1999): refit to the points
-that are closest under the present fit, until the determinant stops falling. Two starts come from such
-steps within the blocks, and one is the plain covariance. A step on all points is a single pass that
-sums their moments per band of distance; the closest bands then add up to the new fit.
+that are closest under the present fit, until the determinant stops falling. Two starts come from
+such steps within the blocks, and one is the plain covariance. A step on all points is a single pass
+that sums their moments per band of distance; the closest bands then add up to the new fit.
 """
 
 import math
