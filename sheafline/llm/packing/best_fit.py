@@ -7,13 +7,15 @@ bracket its depth, and neighbours at one depth are a match, so pieces that want
 served by rank. The gaps then shrink, and the rest of the pieces wait for the next step.
 """
 
+import itertools
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheafline.functions.constants import constant_array
 from sheafline.llm.frames import even_share, settled, union_all
-from sheafline.llm.texts import offsets_of
+from sheafline.operators.bounded import local_frame
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -105,22 +107,24 @@ def _ranges(spark: SparkSession, pieces: np.ndarray, slots: np.ndarray) -> Colum
     The histograms give the borders, so nothing is sampled. A common size gets several ranges.
     """
     counts = np.column_stack([slots, pieces])[::-1].ravel()
-    share = even_share(spark, counts.sum())
-    firsts = constant_array(offsets_of(np.ceil(counts / share).astype(int)).tolist(), "int")
-    place = (2 * (len(pieces) - 1 - F.col("size")) + _by_kind(gap=0, piece=1)).cast("int")
-    width = firsts[place + 1] - firsts[place]
-    return firsts[place] + F.pmod(F.hash("sequence_id", "copy"), width)
+    widths = np.ceil(counts / even_share(spark, counts.sum())).astype(int)
+    common = np.flatnonzero(widths > 1)
+    by_place = (constant_array(column.tolist(), "bigint") for column in (common, widths[common]))
+    place = 2 * (len(pieces) - 1 - F.col("size")) + _by_kind(gap=0, piece=1)
+    width = F.coalesce(F.map_from_arrays(*by_place)[place], F.lit(1))
+    return place * int(widths.max()) + F.pmod(F.hash("sequence_id", "copy"), width)
 
 
 def _matched(waiting: DataFrame, slots: DataFrame, ranges: Column) -> DataFrame:
     """The slots and the pieces again, each piece with the sequence of its slot if it found one."""
     step = _by_kind(gap=1, piece=-1)
     brackets = union_all([waiting, slots]).withColumns({"step": step, "range": ranges})
-    totals = dict(brackets.groupBy("range").sum("step").collect())
-    before = offsets_of([totals.get(number, 0) for number in range(max(totals))])
+    numbers, totals = zip(*sorted(brackets.groupBy("range").sum("step").collect()))
+    starts = zip(numbers, itertools.accumulate(totals, initial=0))
+    starts = local_frame(waiting.sparkSession, starts, "range bigint, before bigint")
     rank = F.row_number().over(Window.partitionBy("range").orderBy("sequence_id", "piece"))
-    depth = constant_array(before.tolist(), "bigint")[F.col("range")] + rank * step
-    brackets = brackets.withColumn("depth", depth + _by_kind(gap=0, piece=1))
+    depth = F.col("before") + rank * step + _by_kind(gap=0, piece=1)
+    brackets = brackets.join(F.broadcast(starts), "range").withColumn("depth", depth)
     # Each size passes a depth once up and once down at most, so these groups are small.
     successor = F.lag("sequence_id").over(Window.partitionBy("depth").orderBy("range"))
     return brackets.withColumn("sequence_id", F.coalesce("sequence_id", successor))
