@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sheafline.llm.chat_formatting import CHAT_MARKUP, Template, parse_turns, unescaped
+from sheafline.llm.chat_formatting import CHAT_MARKUP, Formatted, Template, parse_turns, unescaped
+from sheafline.llm.frames import union_all
 
 _AUDIT = pa.schema(
     {
@@ -26,8 +27,8 @@ _AUDIT = pa.schema(
 _ROWS_AT_ONCE = 1_000
 
 
-def audit_conversations(formatted: DataFrame, template: Template = CHAT_MARKUP) -> DataFrame:
-    """Parse the output of ``format_turns`` and digest it, a row per conversation.
+def audit_conversations(formatted: Formatted, template: Template = CHAT_MARKUP) -> DataFrame:
+    """Parse the output of ``format_conversations`` and digest it, a row per conversation.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_sha256``
     and ``loss_chars`` cover the unescaped segments under the loss. A digest cannot be split over
@@ -42,8 +43,9 @@ def audit_conversations(formatted: DataFrame, template: Template = CHAT_MARKUP)
         for some in itertools.batched(rows, _ROWS_AT_ONCE):
             yield pa.record_batch(list(zip(*some)), schema=_AUDIT)
 
-    turns = formatted.select(F.col("conv_id").cast("bigint"), "position", "segments", "fault")
-    in_order = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    faults = formatted.faults.groupBy("conv_id").agg(F.count("*").alias("faults"))
+    turns = union_all([formatted.turns, faults]).repartition("conv_id")
+    in_order = turns.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "segments")
     return in_order.mapInArrow(audit, from_arrow_schema(_AUDIT))
 
 
@@ -63,10 +65,12 @@ class _Audit:
 
     def _texts(self, turns: Iterable[dict]) -> Iterator[str]:
         for turn in turns:
+            if turn["faults"]:
+                self._faults = turn["faults"]
+                continue
             trained = "".join(unescaped(part["text"]) for part in turn["segments"] if part["loss"])
             rendered = "".join(part["text"] for part in turn["segments"])
             self._loss.update(trained.encode())
             self._loss_chars += len(trained)
             self._chars += len(rendered)
-            self._faults += turn["fault"] is not None
             yield rendered

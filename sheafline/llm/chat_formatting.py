@@ -1,13 +1,15 @@
 """Rendering conversations for fine-tuning, as text segments with loss flags.
 
-A template declares a finite-state machine over roles and the markers around a turn. Rendering is
-all column expressions, and a conversation of any length is spread over tasks in chunks of turns.
+A template declares a finite-state machine over roles and the markers around a turn. What the
+machine emits depends only on the state it enters, so texts are rendered where they lie. Only the
+roles are shuffled to check the transitions, in chunks, however long a conversation is.
 """
 
 import itertools
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,23 +75,38 @@ CHAT_MARKUP = Template(
 )
 
 
-def format_turns(
+class Formatted(NamedTuple):
+    """``turns`` has ``(conv_id, turn, segments)``, and ``faults`` ``(conv_id, turn, fault)``."""
+
+    turns: DataFrame
+    faults: DataFrame
+
+    def valid_turns(self) -> DataFrame:
+        """The turns of the conversations that the machine accepts."""
+        faulty = self.faults.select(F.col("conv_id").alias("faulty")).distinct()
+        return self.turns.join(faulty, F.expr("conv_id <=> faulty"), "left_anti")
+
+
+def format_conversations(
     turns: DataFrame, template: Template = CHAT_MARKUP, chunk_turns: int = CHUNK_TURNS
-) -> DataFrame:
-    """Validate and render the rows ``(conv_id, turn, role, text)``.
+) -> Formatted:
+    """Run the template's machine over the rows ``(conv_id, turn, role, text)``.
 
-    Returns per turn ``conv_id``, ``position`` from 0, ``segments`` as an array of ``(text, loss)``,
-    and ``fault``: null, ``unknown_role``, ``out_of_order``, or ``unfinished`` for a last turn that
-    does not leave the machine in a final state. A faulty turn is still rendered, and the machine
-    goes on from its role, so one slip is reported once; after an unknown role, any may follow.
+    Every turn is rendered as ``segments``, an array of ``(text, loss)``. A ``fault`` is
+    ``unknown_role``, ``out_of_order``, or ``unfinished`` for a last turn that does not leave the
+    machine in a final state. The machine goes on from a faulty turn's role, so one slip is reported
+    once; after an unknown role, any may follow.
 
     A null text or role is empty, and unknown roles are never trained on. Null turn numbers come
-    last, and equal ones are ordered by role and text. Repeated rows are all kept, rows without a
-    ``conv_id`` are one conversation, other columns are ignored, and no rows give no rows.
+    last, and equal ones are ordered by role and then text. Repeated rows are all kept, rows without
+    a ``conv_id`` are one conversation, other columns are ignored, and no rows give no rows.
     """
-    turns = _with_states(turns, chunk_turns)
-    segments, fault = _segments(template).alias("segments"), _fault(template).alias("fault")
-    return turns.select("chunk.conv_id", "position", segments, fault)
+    turns = turns.select("conv_id", "turn", *(or_empty(c).alias(c) for c in ("role", "text")))
+    checked = _with_states(turns.drop("text"), chunk_turns).withColumn("fault", _fault(template))
+    return Formatted(
+        turns.select("conv_id", "turn", _segments(template).alias("segments")),
+        checked.select("conv_id", "turn", "fault").where("fault IS NOT NULL"),
+    )
 
 
 def parse_turns(rendered: Iterable[str], template: Template) -> Iterator[tuple[str, str]]:
@@ -117,35 +134,24 @@ def unescaped(text: str) -> str:
 
 
 def _with_states(turns: DataFrame, chunk_turns: int) -> DataFrame:
-    """Add each turn's ``position``, whether it ``is_last``, and the role before it as ``state``.
+    """Add the role before each turn as ``state``, and whether the turn ``is_last``.
 
-    A window per conversation sees only one small row per chunk, from which each chunk learns how it
-    is entered. The texts are shuffled once, by chunk.
+    A window per conversation sees only one row per chunk, and tells each chunk how it is entered.
     """
     number = F.coalesce(F.expr(f"turn div {chunk_turns}"), F.lit(2**63 - 1)).alias("number")
-    turns = turns.select(
-        F.struct("conv_id", number).alias("chunk"),
-        "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-    last_role = F.max(F.struct("turn", "role"))["role"].alias("last_role")
-    chunks = turns.groupBy("chunk").agg(F.count("*").alias("size"), last_role)
+    turns = turns.withColumn("chunk", F.struct("conv_id", number))
+    chunks = turns.groupBy("chunk").agg(F.max(F.struct("turn", "role"))["role"].alias("last_role"))
     across = Window.partitionBy("chunk.conv_id").orderBy("chunk.number")
     entries = chunks.select(
         "chunk",
-        "size",
-        (F.sum("size").over(across) - F.col("size")).alias("before"),
         F.lag("last_role").over(across).alias("entry"),
-        F.lead("size").over(across).isNull().alias("ends"),
+        F.lead("last_role").over(across).isNull().alias("ends"),
     )
-    within = Window.partitionBy("chunk").orderBy("turn", "role", "text")
-    place = F.row_number().over(within)
-    return turns.join(entries.hint("shuffle_hash"), "chunk").withColumns(
+    within = Window.partitionBy("chunk").orderBy("turn", "role")
+    return turns.join(entries, "chunk").withColumns(
         {
-            "position": F.col("before") + place - 1,
             "state": F.coalesce(F.lag("role").over(within), "entry"),
-            "is_last": F.col("ends") & (place == F.col("size")),
+            "is_last": F.col("ends") & F.lead("role").over(within).isNull(),
         }
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafline.llm import secret_scan
-from sheafline.llm.chat_formatting import format_turns
+from sheafline.llm.chat_formatting import format_conversations
 from sheafline.llm.decontamination import find_benchmark_items
 from sheafline.llm.html_extraction.extraction import extract_main_text
 from sheafline.llm.language_id import fit_language_model
@@ -85,8 +85,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per turn of a conversation, its text segments with loss flags, and any fault in its order."""
-    return format_turns(read_table(spark, data_dir, "conversations"))
+    """Per turn of every well-ordered conversation, its text segments with their loss flags."""
+    return format_conversations(read_table(spark, data_dir, "conversations")).valid_turns()
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:

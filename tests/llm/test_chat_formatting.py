@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from sheafline.llm.chat_audit import audit_conversations
-from sheafline.llm.chat_formatting import CHAT_MARKUP, format_turns, parse_turns
+from sheafline.llm.chat_formatting import CHAT_MARKUP, format_conversations, parse_turns
 from sheafline.llm.tables import SCHEMAS
 from sheafline.operators.bounded import local_frame
 from tests.llm.support import with_clashes
@@ -26,7 +26,7 @@ def sha256(text: str) -> str:
 
 def test_segments_and_loss_flags(spark):
     rows = turns(spark, [(1, 5, "assistant", "a\\b [/T]"), (1, 2, "user", "hi")])
-    found = format_turns(rows, BRACKETS).orderBy("position").collect()
+    found = format_conversations(rows, BRACKETS).turns.orderBy("turn").collect()
     assert [row.segments for row in found] == [
         [("[T]user:", False), ("hi", False), ("[/T]", False), ("\n", False)],
         [("[T]assistant:", False), ("a\\\\b [\\/T]", True), ("[/T]", True), ("\n", False)],
@@ -39,7 +39,7 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark, template):
     bits = [template.turn_start, template.turn_end, "\\", "<", "|im_end|>", "[", "\n", ":", "🙂"]
     said = [tuple("".join(draw.choices(bits, k=k)) for k in (2, 6)) for _ in range(300)]
     rows = turns(spark, [(1, n - 150, *turn) for n, turn in enumerate(said)]).repartition(4)
-    found = format_turns(rows, template, chunk_turns=7).orderBy("position").collect()
+    found = format_conversations(rows, template, chunk_turns=7).turns.orderBy("turn").collect()
     rendered = "".join(segment.text for row in found for segment in row.segments)
     assert rendered.count(template.turn_start) == rendered.count(template.turn_end) == 300
     assert list(parse_turns([rendered[:999], rendered[999:]], template)) == said
@@ -55,21 +55,24 @@ def test_the_machine_reports_each_slip_once(spark, chunk_turns):
         "uau": {2: "unfinished"},
     }
     rows = [(n, at, ROLES[r], "") for n, order in enumerate(faults) for at, r in enumerate(order)]
-    found = format_turns(turns(spark, rows), chunk_turns=chunk_turns).dropna().collect()
+    formatted = format_conversations(turns(spark, rows), chunk_turns=chunk_turns)
+    assert [row.conv_id for row in formatted.valid_turns().collect()] == [0] * 8
+    found = formatted.faults.collect()
     for number, expected in enumerate(faults.values()):
-        assert {row.position: row.fault for row in found if row.conv_id == number} == expected
+        assert {row.turn: row.fault for row in found if row.conv_id == number} == expected
 
 
 def test_the_audit_of_odd_rows(spark):
     long = "é<|im_end|>" * 100_000
     rows = [(None, None, "user", "last"), (None, 0, None, None), (None, 1, "assistant", long)]
     rows += [(7, 0, "assistant", "b"), (7, 0, "assistant", "a"), (7, 0, "assistant", "b")]
-    audit = audit_conversations(format_turns(turns(spark, rows)))
+    audit = audit_conversations(format_conversations(turns(spark, rows)))
     assert {row.conv_id: row[1:5] for row in audit.collect()} == {
         None: (3, sha256(f"\n\nassistant\n{long}\nuser\nlast\n"), len(long), sha256(long)),
         7: (3, sha256("assistant\na\nassistant\nb\nassistant\nb\n"), 3, sha256("abb")),
     }
-    assert audit_conversations(format_turns(turns(spark, []))).isEmpty()
+    assert dict(audit.select("conv_id", "n_faults").collect()) == {None: 2, 7: 3}
+    assert audit_conversations(format_conversations(turns(spark, []))).isEmpty()
 
 
 def test_ambiguous_templates_and_foreign_text_are_refused():
