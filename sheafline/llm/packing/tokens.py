@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 
 # How many words a Python worker remembers the ids of, at about 150 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 # The preparation of a tokenizer that folds case, drops white space and never joins a run of letters
 # to anything else. Its ids of a text are the ids of the words, one after the other.
