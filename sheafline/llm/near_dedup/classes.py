@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheafline.llm.frames import boxed, digest, or_empty, salted_join, settled
+from sheafline.llm.frames import boxed, digest, or_empty, salted_join, settled, union_all
 from sheafline.llm.near_dedup.links import linked_components
 from sheafline.llm.near_dedup.options import Options
 from sheafline.llm.near_dedup.weights import weighted_texts
@@ -42,17 +42,37 @@ def drop_near_duplicates(docs: DataFrame, options: Options = Options()) -> DataF
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
+def counted_copies(texts: DataFrame, members: DataFrame, max_bytes: int) -> DataFrame:
+    """The rows ``(digest, doc_id, text)`` that have an id, with the ``copies`` each stands for.
+
+    ``members`` has the same rows with their ``bytes`` in place of the text. Where the copies of a
+    text take more than ``max_bytes``, only that of smallest id is kept, and one row without a text
+    counts them all. So no group of copies can swamp the task that it is sent to.
+    """
+    groups = members.where("doc_id IS NOT NULL").groupBy("digest")
+    groups = groups.agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.sum("bytes").alias("bytes")
+    )
+    heavy = Lookup.measured(groups.where(f"copies > 1 AND bytes > {max_bytes}").drop("bytes"))
+    named = texts.where("doc_id IS NOT NULL")
+    marked = heavy.select("digest", "doc_id AS first_id").join(named, ["digest"], "doc_id", "left")
+    kept = marked.where("first_id IS NULL OR doc_id = first_id").selectExpr(
+        "digest", "doc_id", "if(first_id IS NULL, 1L, 0L) AS copies", "text"
+    )
+    return union_all([kept, heavy.table])
+
+
 def _id() -> Column:
     return F.col("doc_id").cast("bigint")
 
 
 def _classified(docs: DataFrame, options: Options) -> DataFrame:
     texts = docs.select(_id(), or_empty("text").alias("text")).withColumn("digest", digest("text"))
-    members = settled(texts.select("doc_id", "digest", F.octet_length("text").alias("bytes")))
-    size = F.sum(F.col("bytes") + _ROW_BYTES)
-    total_bytes, documents = members.agg(F.zeroifnull(size), F.count("doc_id")).first()
-    named = texts.where("doc_id IS NOT NULL")
-    vectors = settled(weighted_texts(named, total_bytes, documents, options))
+    size = (F.octet_length("text").cast("bigint") + _ROW_BYTES).alias("bytes")
+    members = settled(texts.select("doc_id", "digest", size))
+    total_bytes, documents = members.agg(F.zeroifnull(F.sum("bytes")), F.count("doc_id")).first()
+    counted = counted_copies(texts, members, options.block_bytes)
+    vectors = settled(weighted_texts(counted, total_bytes, documents, options))
     classes = _smallest_ids(vectors, linked_components(vectors, options))
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
     joined = salted_join(members, classes, "digest", "doc_id", "left")

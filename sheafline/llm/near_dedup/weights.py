@@ -41,7 +41,7 @@ _MIN_BLOCK_BYTES = 1 << 18
 def weighted_texts(
     texts: DataFrame, total_bytes: int, documents: int, options: Options
 ) -> DataFrame:
-    """Weigh the rows ``(digest, doc_id, text)``, and keep the distinct texts that can have a twin.
+    """Weigh the rows of ``counted_copies``, and keep the distinct texts that can have a twin.
 
     A shingle that occurs ``tf`` times in a text and in ``df`` of ``N`` documents weighs
     ``tf * (1 + ln(N / df) / ln N)``. Keeping the IDF between 1 and 2 stops a text that was copied a
@@ -57,9 +57,8 @@ def weighted_texts(
     tasks = max(1, busy, math.ceil(total_bytes / options.block_bytes))
     weigher = broadcast(spark, _Weigher(options, documents, shards=tasks))
 
-    counted = texts.select("digest", "doc_id", F.lit(1).cast("bigint").alias("copies"), "text")
-    # Merging copies before the shuffle keeps a text with millions of them from swamping its block.
-    merged = counted.mapInArrow(_merge_batches, counted.schema)
+    # Merging before the shuffle also absorbs a row that is repeated under one id.
+    merged = texts.mapInArrow(_merge_batches, texts.schema)
     block = F.pmod(F.xxhash64("digest"), F.lit(tasks)).cast("int")
     blocks = grouped_by_task(merged.withColumn("task", block), tasks)
     asked = blocks.applyInArrow(
@@ -163,7 +162,8 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _merge_copies(texts: pa.Table) -> pa.Table:
-    numbered = texts.drop_columns("text").append_column("row", pa.array(np.arange(len(texts))))
+    rows_with_text = pa.array(np.arange(len(texts)), mask=texts["text"].is_null().to_numpy())
+    numbered = texts.drop_columns("text").append_column("row", rows_with_text)
     merged = numbered.group_by("digest", use_threads=False).aggregate(
         [("doc_id", "min"), ("copies", "sum"), ("row", "min")]
     )

@@ -10,7 +10,11 @@ import numpy as np
 import pytest
 
 from sheafline.llm import jobs
-from sheafline.llm.near_dedup.classes import drop_near_duplicates, near_duplicate_classes
+from sheafline.llm.near_dedup.classes import (
+    counted_copies,
+    drop_near_duplicates,
+    near_duplicate_classes,
+)
 from sheafline.llm.near_dedup.options import Options
 from sheafline.llm.near_dedup.sampling import WeightedSampler
 from tests import brute_force
@@ -68,6 +72,16 @@ def test_groups_chains_and_borderline_copies(spark, options):
     assert dict(found.collect()) == expected
 
 
+def test_a_much_copied_text_travels_once_and_keeps_its_count(spark):
+    text = "if(id % 3 = 1, 'copied text', string(id div 6)) AS text"
+    texts = spark.range(0, 900, 1, 8).selectExpr("nullif(id, 1) AS doc_id", text)
+    texts = texts.selectExpr("*", "unhex(md5(text)) AS digest", "length(text) AS bytes")
+    rows = counted_copies(texts.drop("bytes"), texts.drop("text"), max_bytes=100).collect()
+    assert [row.doc_id for row in rows if row.text == "copied text"] == [4]
+    assert [(row.doc_id, row.copies) for row in rows if row.text is None] == [(4, 299)]
+    assert sum(row.copies for row in rows) == 899
+
+
 def test_the_job_agrees_with_all_pairs(spark, tiny_tables):
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_rows(tiny_tables, "documents")]
     assert dict(jobs.near_duplicates(spark, tiny_tables).collect()) == classes_by_all_pairs(rows)
