@@ -2,7 +2,7 @@
 
 An item that may differ by ``k`` edits is cut into ``k + 1`` pieces, so every occurrence holds one
 piece unchanged. One automaton finds all such pieces, and Myers' bit-parallel algorithm measures the
-edit distance around them. Documents are only scanned, never shuffled.
+edit distance around them. Documents are searched where they lie, and only findings are stored.
 """
 
 import math
@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.llm import edit_distance
-from sheafline.llm.frames import boxed, settled
+from sheafline.llm.frames import boxed, digest, or_empty, settled, union_all
 from sheafline.llm.texts import CaseFolder, Folded, as_text, cuts, offsets_of, per_text, ranges
 from sheafline.operators.bounded import broadcast
+from sheafline.operators.joins import Lookup
 from sheafline.operators.ordering import with_running_total
 
 ERROR_RATE = 0.1
@@ -129,18 +130,20 @@ def find_benchmark_items(
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and under 0.5")
-    folder = CaseFolder()
-    rows, index = boxed(docs, matches=F.array().cast(_MATCHES)), None
+    folder, name = CaseFolder(), digest(or_empty("text"))
+    passes, index = [], None
     for items in _item_blocks(benchmark, block_chars):
         if index is not None:
             # End the pass, so that executors hold one index at a time.
-            rows = settled(rows)
+            match = F.explode(_matches("text", index)).alias("match")
+            passes.append(settled(docs.select(name.alias("digest"), match).distinct()))
             index.destroy()
         folded = folder.fold(items["text"])
         ids = items["item_id"].to_pylist()
         index = broadcast(docs.sparkSession, PieceIndex(ids, folded, error_rate, min_chars))
-        rows = rows.withColumn("matches", F.array_union("matches", _matches("row.text", index)))
-    return rows.withColumn("matches", F.sort_array("matches"))
+    rows = _with_earlier_matches(boxed(docs, digest=name), passes)
+    matches = F.array_union("earlier", _matches("row.text", index))
+    return rows.select("row", F.sort_array(matches).alias("matches"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -162,6 +165,17 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
         yield items.where(F.col("before").between(start, start + block_chars - 1)).toArrow()
 
 
+def _with_earlier_matches(rows: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
+    """Add as ``earlier`` what the finished passes found in the text of each row's ``digest``."""
+    none = F.array().cast(_MATCHES)
+    if not passes:
+        return rows.withColumn("earlier", none)
+    found = union_all(passes).groupBy("digest").agg(F.collect_set("match").alias("earlier"))
+    rows = rows.withColumn("copy", F.xxhash64(F.to_json("row")))
+    rows = Lookup.measured(found).join(rows, ["digest"], "copy", "left")
+    return rows.withColumn("earlier", F.coalesce("earlier", none))
+
+
 def _matches(text: str, index: Broadcast) -> Column:
     def prepare():
         folder = CaseFolder()

@@ -75,6 +75,16 @@ def test_odd_rows(spark, block_chars):
     assert matches == {0: [], 1: [], 2: [], 3: [(1, 0)], None: [(None, 0), (1, 2)]}
 
 
+def test_passes_over_a_large_benchmark_store_findings_but_no_texts(spark):
+    items = [prose(seed, 30) for seed in range(3)]
+    docs = documents(spark, [*enumerate(items), (3, " ".join(items)), (4, prose(9, 30))])
+    found = find_benchmark_items(docs, items_frame(spark, enumerate(items)), block_chars=100)
+    matched = {row.row.doc_id: [item for item, _ in row.matches] for row in found.collect()}
+    assert matched == {0: [0], 1: [1], 2: [2], 3: [0, 1, 2], 4: []}
+    stored = spark.read.parquet(*found.inputFiles())
+    assert (stored.columns, stored.count()) == (["digest", "earlier"], 4)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, prose(1, 9))])
     assert drop_contaminated(docs, items_frame(spark, [])).collect() == docs.collect()
