@@ -2,12 +2,14 @@
 
 import itertools
 from collections.abc import Sequence
+from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from sheafline.operators.bounded import local_frame
+from sheafline.operators.bounded import as_dicts, local_frame
 from sheafline.operators.quantiles import exact_quantiles
 from sheafline.operators.scaling import column_moments
 from sheafline.session import concurrently
@@ -15,6 +17,9 @@ from sheafline.session import concurrently
 # Distinct counts use 2 ** 15 registers, for a standard error of 0.6%.
 _SKETCH_BITS = 15
 
+# Every way in which values of sixteen columns can be missing.
+_MAX_PATTERNS = 1 << 16
+
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Present and missing counts per column and, for numbers, moments and exact quartiles."""
@@ -56,28 +61,56 @@ def duplicate_counts(rows: DataFrame) -> DataFrame:
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every ordered pair of columns, over the rows that have both.
 
-    It is null where either side is constant, which Spark's ``corr`` would turn into an error.
+    It is null where either side is constant, which Spark's ``corr`` would turn into an error. One
+    pass takes the moments of the rows that have the same columns present, so that pairs share their
+    columns' moments. The at most ``2 ** len(columns)`` groups are then pooled for each pair.
     """
-    pairs = list(itertools.combinations_with_replacement(columns, 2))
-
-    def cell(first: str, second: str) -> str:
-        a = f"if(`{second}` IS NULL, NULL, double(`{first}`))"
-        b = f"if(`{first}` IS NULL, NULL, double(`{second}`))"
-        pearson = f"try_divide(covar_pop({a}, {b}), sqrt(var_pop({a}) * var_pop({b})))"
-        bounded = "1D" if first == second else f"least(1, greatest(-1, {pearson}))"
-        both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
-        return f"struct(count({a}), if({both_vary}, {bounded}, NULL))"
-
-    matrix = dict.fromkeys(itertools.product(columns, repeat=2))
-    for pair, figures in zip(pairs, rows.selectExpr(*itertools.starmap(cell, pairs)).collect()[0]):
-        matrix[pair] = matrix[pair[::-1]] = figures
+    values = [f"double(`{name}`)" for name in columns]
+    pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
+    figures = {"n": "count(*)"}
+    for a, b in pairs:
+        figures[f"cov_{a}_{b}"] = f"covar_pop({values[a]}, {values[b]})"
+    for a, value in enumerate(values):
+        figures |= {f"{figure}_{a}": f"{figure}({value})" for figure in ("sum", "min", "max")}
+        figures[f"cov_{a}_{a}"] = f"var_pop({value})"
+    present = F.concat(*(F.expr(f"if({value} IS NULL, '0', '1')") for value in values))
+    moments = rows.groupBy(present.alias("present")).agg(
+        *(F.expr(f"{figure} AS {name}") for name, figure in figures.items())
+    )
+    groups = sorted(as_dicts(moments, _MAX_PATTERNS), key=itemgetter("present"))
+
+    matrix = {}
+    for a, b in pairs:
+        both = [group for group in groups if group["present"][a] == group["present"][b] == "1"]
+        matrix[a, b] = matrix[b, a] = sum(group["n"] for group in both), _pooled_pearson(both, a, b)
     return local_frame(
         rows.sparkSession,
-        [(*pair, *cell) for pair, cell in matrix.items()],
+        [(columns[a], columns[b], *matrix[a, b]) for a, b in sorted(matrix)],
         "feature_a string, feature_b string, pair_count bigint, correlation double",
     )
 
 
+def _pooled_pearson(groups: Sequence[dict], a: int, b: int) -> float | None:
+    """The correlation of two columns over all groups, from the moments within each."""
+
+    def figure(name: str) -> np.ndarray:
+        return np.array([group[name] for group in groups])
+
+    def offsets(column: int) -> np.ndarray:
+        sums = figure(f"sum_{column}")
+        return sums / figure("n") - sums.sum() / figure("n").sum()
+
+    def comoment(first: int, second: int) -> float:
+        return figure("n") @ (figure(f"cov_{first}_{second}") + offsets(first) * offsets(second))
+
+    if not groups or any(figure(f"min_{c}").min() == figure(f"max_{c}").max() for c in (a, b)):
+        return None
+    if a == b:
+        return 1.0
+    spread = np.sqrt(comoment(a, a)) * np.sqrt(comoment(b, b))
+    return float(np.clip(comoment(a, b) / spread, -1, 1)) if spread else None
+
+
 def estimated_quantiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float
 ) -> DataFrame:

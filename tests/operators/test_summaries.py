@@ -55,6 +55,18 @@ def test_correlations_cover_every_pair_even_where_undefined(spark):
     assert found["x", "flat"] == (9, None) and found["none", "x"] == (0, None)
 
 
+def test_each_correlation_uses_all_rows_that_have_both_values(spark):
+    draw = np.random.default_rng(0)
+    values = 1e6 + draw.normal(size=(300, 4)) @ draw.normal(size=(4, 4))
+    present = draw.random(values.shape) < 0.7
+    schema = "a double, b double, c double, d double"
+    rows = local_frame(spark, np.where(present, values, None).tolist(), schema)
+    for *names, count, correlation in correlations(rows, rows.columns).collect():
+        pair = list(map(rows.columns.index, names))
+        both = values[present[:, pair].all(axis=1)][:, pair]
+        assert (count, correlation) == (len(both), pytest.approx(np.corrcoef(both.T)[0, 1]))
+
+
 def test_distinct_estimates_ignore_order_repeats_and_partitioning(spark):
     rows = spark.range(0, 90_000, 1, 1).selectExpr("id", "id % 2000 AS few", "id % 5000 AS more")
     again = rows.union(rows).repartition(7)
