@@ -106,20 +106,25 @@ class BlobLedger:
             blobs = contents.join(pending.hint("shuffle_hash"), ["blob", "carrier"])
             entries = pending.drop("carrier").join(_findings(blobs, rules), "blob", "left")
             entries.write.parquet(f"{self._folder}/scan_{uuid.uuid4().hex}")
-        found = salted_join(addresses, self._spans(rules), "blob", "carrier", "left")
+        found = salted_join(addresses, self._spans(addresses, rules), "blob", "carrier", "left")
         return found.select("version", "blob", F.coalesce("spans", F.array()).alias("spans"))
 
+    def entries_of(self, blobs: DataFrame) -> DataFrame:
+        """The ledger's rows for each ``blob`` given. A few are picked out without a shuffle."""
+        return self.entries().join(blobs.select("blob").distinct(), "blob", "left_semi")
+
     def _pending(self, addresses: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Per blob, the rule versions that it has not been scanned with, if there are any."""
         blobs = addresses.groupBy("blob").agg(F.min("carrier").alias("carrier"))
-        done = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("done"))
+        known = self.entries_of(addresses)
+        done = known.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("done"))
         missing = F.array_except(_versions(rules), F.coalesce("done", F.array()))
         pending = blobs.join(done, "blob", "left").select("blob", "carrier", missing.alias("rules"))
         return pending.where(F.size("rules") > 0)
 
-    def _spans(self, rules: Sequence[Rule]) -> DataFrame:
+    def _spans(self, addresses: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Per blob, what the present versions of the rules have found in it, if anything."""
-        found = self.entries().select("blob", F.inline("findings"))
+        found = self.entries_of(addresses).select("blob", F.inline("findings"))
         place = F.array_position(_versions(rules), F.col("rule")).cast("int")
         current = found.withColumn("place", place).where("place > 0")
         kinds = F.lit([rule.kind for rule in rules])

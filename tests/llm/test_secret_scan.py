@@ -87,3 +87,7 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     found, pairs = scan(history, stricter)
     assert (sum(found.values()), pairs) == (4, 12)
     assert scan(history, stricter) == (found, 12)
+
+    asked = local_frame(spark, [(hashlib.sha256(b"new text").digest(),)] * 2, "blob binary")
+    entries = BlobLedger(spark, str(tmp_path)).entries_of(asked).collect()
+    assert sorted(len(entry.rules) for entry in entries) == [1, 3]
