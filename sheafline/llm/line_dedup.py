@@ -5,6 +5,7 @@ sorted alike. A batch shuffles only its own distinct hashes, merges them against
 and stores the survivors as a new run. Levelled compaction keeps the number of runs logarithmic.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,9 @@ from sheafline.sources.storage import committed_tables, scratch_folder
 
 MIN_KEY_CHARS = 10
 
+# A bucket is sorted and merged by one task. This many lines make about 200 MB of it.
+BUCKET_LINES = 8_000_000
+
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -45,7 +49,8 @@ class LineIndex:
     Level 0 holds a run per recent batch, ``fanout`` at most. Each deeper level holds one run of up
     to ``fanout`` times more batches than the level above. The state is the set of fully written
     runs, so a job that is stopped midway leaves the index as it was. One writer at a time.
-    ``buckets`` is fixed by the first batch and defaults to the number of shuffle partitions.
+    ``buckets`` is fixed by the first batch and defaults to the number of shuffle partitions;
+    ``bucket_count`` gives a number that suits the size the index is to reach.
     """
 
     def __init__(
@@ -155,12 +160,19 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
     """
     spark = docs.sparkSession
     lines = settled(_hashed_lines(docs))
-    index = LineIndex(spark, scratch_folder(spark))
+    index = LineIndex(spark, scratch_folder(spark), buckets=bucket_count(spark, lines.count()))
     ranges = _id_ranges(lines, batches)
     repeats = [index.repeats(lines.where(ids), batch) for batch, ids in enumerate(ranges)]
     return _without_lines(docs, union_all(repeats))
 
 
+def bucket_count(spark: SparkSession, lines: int) -> int:
+    """Enough buckets to fill the cluster and to hold that many lines, as far as Spark allows."""
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(most, max(least, math.ceil(lines / BUCKET_LINES)))
+
+
 def _id_ranges(lines: DataFrame, count: int) -> list[Column]:
     """Conditions that cut the lines into rising ranges of ids, of about equal size."""
     shares = [step / count for step in range(1, count)]

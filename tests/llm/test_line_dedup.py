@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from sheafline.llm import jobs
-from sheafline.llm.line_dedup import LineIndex, drop_repeated_lines
+from sheafline.llm.line_dedup import BUCKET_LINES, LineIndex, bucket_count, drop_repeated_lines
 from tests.llm.support import assert_agrees_with_statement, documents
 
 
@@ -45,6 +45,10 @@ def test_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
 
 
+def test_the_buckets_grow_with_the_corpus(spark):
+    assert [bucket_count(spark, n * BUCKET_LINES) for n in (0, 500, 10**9)] == [8, 500, 100_000]
+
+
 def test_an_index_compacts_by_levels_and_can_be_reopened_and_replayed(spark, tmp_path, capsys):
     def add(batch: int) -> Counter:
         text = "\n".join(f"line of batch {number}" for number in range(batch + 1))
