@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from sheafline.llm import jobs
+from sheafline.llm.frames import settled
 from sheafline.llm.near_dedup.classes import (
     counted_copies,
     drop_near_duplicates,
@@ -17,6 +18,7 @@ from sheafline.llm.near_dedup.classes import (
 )
 from sheafline.llm.near_dedup.options import Options
 from sheafline.llm.near_dedup.sampling import WeightedSampler
+from sheafline.llm.near_dedup.weights import weighted_texts
 from tests import brute_force
 from tests.llm.support import documents, prose, sample_rows
 
@@ -72,11 +74,24 @@ def test_groups_chains_and_borderline_copies(spark, options):
     assert dict(found.collect()) == expected
 
 
-def test_a_much_copied_text_travels_once_and_keeps_its_count(spark):
+def a_third_copied(spark, max_bytes: int):
     text = "if(id % 3 = 1, 'copied text', string(id div 6)) AS text"
-    texts = spark.range(0, 900, 1, 8).selectExpr("nullif(id, 1) AS doc_id", text)
+    texts = settled(spark.range(0, 900, 1, 3).selectExpr("nullif(id, 1) AS doc_id", text))
     texts = texts.selectExpr("*", "unhex(md5(text)) AS digest", "length(text) AS bytes")
-    rows = counted_copies(texts.drop("bytes"), texts.drop("text"), max_bytes=100).collect()
+    return counted_copies(texts.drop("bytes"), texts.drop("text"), max_bytes)
+
+
+@pytest.mark.parametrize("max_bytes", [100, 1_000_000])
+def test_both_passes_over_the_texts_share_one_shuffle(spark, max_bytes, capsys):
+    vectors = weighted_texts(a_third_copied(spark, max_bytes), 600_000, 899, Options())
+    assert len(vectors.collect()) == 151
+    vectors.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert final_plan.count("_merge_batches") == 1
+
+
+def test_a_much_copied_text_travels_once_and_keeps_its_count(spark):
+    rows = a_third_copied(spark, max_bytes=100).collect()
     assert [row.doc_id for row in rows if row.text == "copied text"] == [4]
     assert [(row.doc_id, row.copies) for row in rows if row.text is None] == [(4, 299)]
     assert sum(row.copies for row in rows) == 899
