@@ -48,8 +48,11 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds an item of the folder's benchmark. Null texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop every row whose text holds an item of the folder's benchmark. Null texts stay.
+
+    Line dedup may have cut lines out of a quoted item, so the lines that are left count too.
+    """
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), by_line=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sheafline.llm import edit_distance
 from sheafline.llm.frames import boxed, digest, or_empty, settled, union_all
+from sheafline.llm.phrases import PhraseIndex, word_count
 from sheafline.llm.texts import CaseFolder, Folded, as_text, cuts, offsets_of, per_text, ranges
 from sheafline.operators.bounded import broadcast
 from sheafline.operators.joins import Lookup
@@ -29,6 +30,9 @@ ERROR_RATE = 0.1
 # A shorter item, such as a one-word answer, turns up in clean text by chance.
 MIN_ITEM_CHARS = 20
 
+# Fewer words of an item, such as "None of the above", do not show that a text quotes it.
+MIN_PART_WORDS = 8
+
 # The most benchmark text that is indexed and broadcast at once.
 BLOCK_CHARS = 1_000_000
 
@@ -110,12 +114,76 @@ class PieceIndex:
         return np.unique(hits[distances <= pieces["edits"]], axis=0).tolist()
 
 
+class ShortLines:
+    """Lines that tell nothing alone, and the search for enough of one item's lines in a row.
+
+    They must be unchanged and in the item's order, but any lines between them may be missing.
+    """
+
+    def __init__(self, items: Sequence[tuple[int | None, Sequence[str]]], min_chars: int):
+        self._ids, self._min_chars = [item_id for item_id, _ in items], min_chars
+        self._places = defaultdict(list)
+        for item, (_, lines) in enumerate(items):
+            for number, line in enumerate(lines):
+                self._places[line].append((item, number))
+        self._words = {line: word_count(line) for line in self._places}
+        self._lines = PhraseIndex(self._places)
+
+    def search(self, text: str) -> set[int | None]:
+        """The ids of the items of which a folded text holds such a row."""
+        hits = self._lines.hits(text)
+        found, rows = set(), defaultdict(list)
+        if self._most_words(hits) < MIN_PART_WORDS:
+            return found
+        for start, end, line in hits:
+            for item, number in self._places[line]:
+                before = (size for last, size in rows.get((item, start), ()) if last < number)
+                words, chars = max(before, default=(0, -1))
+                size = words + self._words[line], chars + 1 + len(line)
+                rows[item, end].append((number, size))
+                if _tells(*size, self._min_chars):
+                    found.add(self._ids[item])
+        return found
+
+    def _most_words(self, hits: Sequence[tuple[int, int, str]]) -> int:
+        """The words in the longest row of lines of any items: a cheap upper bound."""
+        words = {}
+        for start, end, line in hits:
+            words[end] = max(words.get(end, 0), words.get(start, 0) + self._words[line])
+        return max(words.values(), default=0)
+
+
+class BenchmarkIndex:
+    """All that is looked for on behalf of a block of items."""
+
+    def __init__(
+        self, items: pa.Table, folder: CaseFolder, error_rate: float, min_chars: int, by_line: bool
+    ):
+        ids, texts, short_lines = [], [], []
+        for item_id, text in zip(items["item_id"].to_pylist(), items["text"].to_pylist()):
+            lines = _lines(text, folder) if by_line else []
+            long = {line for line in lines if _tells(word_count(line), len(line), min_chars)}
+            ids += [item_id] * (1 + len(long))
+            texts += [text, *sorted(long)]
+            short_lines.append((item_id, [line for line in lines if line not in long]))
+        self._pieces = PieceIndex(ids, folder.fold(pa.array(texts)), error_rate, min_chars)
+        self._short_lines = ShortLines(short_lines, min_chars)
+
+    def search(self, docs: Folded) -> list[list[tuple[int | None, int]]]:
+        """Per document, the item's id and the edit distance of everything found."""
+        found = self._pieces.search(docs)
+        for matches, text in zip(found, docs.texts()):
+            matches += [(item_id, 0) for item_id in self._short_lines.search(text)]
+        return found
+
+
 def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
     min_chars: int = MIN_ITEM_CHARS,
     block_chars: int = BLOCK_CHARS,
+    by_line: bool = False,
 ) -> DataFrame:
     """Find in each ``text`` all benchmark items ``(item_id, text)`` that occur nearly unchanged.
 
@@ -123,6 +191,10 @@ def find_benchmark_items(
     characters matches if at most ``floor(error_rate * n)`` insertions, deletions and substitutions
     turn it into a part of the document. Each ``block_chars`` of benchmark text take a corpus pass.
 
+    ``by_line`` is for documents that may have lost lines. Each line of ``MIN_PART_WORDS`` words and
+    ``min_chars`` characters then matches like an item, under the item's id and with its own
+    distance. Shorter lines match where enough of them to reach that size stand unchanged in a row.
+
     Returns per input row the struct ``row`` with all its columns, whatever their names, and
     ``matches``: the distinct ``(item_id, distance)`` in that order. Null and empty documents match
     nothing; items that are null or under ``min_chars`` are not looked for; a null item id is
@@ -138,9 +210,8 @@ def find_benchmark_items(
             match = F.explode(_matches("text", index)).alias("match")
             passes.append(settled(docs.select(name.alias("digest"), match).distinct()))
             index.destroy()
-        folded = folder.fold(items["text"])
-        ids = items["item_id"].to_pylist()
-        index = broadcast(docs.sparkSession, PieceIndex(ids, folded, error_rate, min_chars))
+        block = BenchmarkIndex(items, folder, error_rate, min_chars, by_line)
+        index = broadcast(docs.sparkSession, block)
     rows = _with_earlier_matches(boxed(docs, digest=name), passes)
     matches = F.array_union("earlier", _matches("row.text", index))
     return rows.select("row", F.sort_array(matches).alias("matches"))
@@ -184,6 +255,17 @@ def _matches(text: str, index: Broadcast) -> Column:
     return per_text(F.col(text), _MATCHES, prepare)
 
 
+def _lines(text: str, folder: CaseFolder) -> list[str]:
+    """The folded lines of an item that has words in more than one."""
+    lines = [line for line in folder.fold(pa.array(text.split("\n"))).texts() if line]
+    return lines if len(lines) > 1 else []
+
+
+def _tells(words: int, chars: int, min_chars: int) -> bool:
+    """Tell whether a part of an item is too long to turn up by chance."""
+    return words >= MIN_PART_WORDS and chars >= min_chars
+
+
 def _stretches(length: int, pieces: int) -> list[list[int]]:
     """The borders of an item's pieces, stretch by stretch."""
     borders = [length * piece // pieces for piece in range(pieces + 1)]

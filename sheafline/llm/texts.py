@@ -1,6 +1,7 @@
 """Texts as NumPy arrays, for the work that tasks do on whole Arrow batches."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,11 @@ class Folded(NamedTuple):
     codes: np.ndarray
     bounds: np.ndarray
 
+    def texts(self) -> list[str]:
+        """Each text without the added 0 at its ends."""
+        text = as_text(self.codes)
+        return [text[start + 1 : end - 1] for start, end in pairwise(self.bounds)]
+
 
 class CaseFolder:
     """Reduces texts to their words: runs of Unicode letters, marks and digits."""

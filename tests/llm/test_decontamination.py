@@ -85,6 +85,29 @@ def test_passes_over_a_large_benchmark_store_findings_but_no_texts(spark):
     assert (stored.columns, stored.count()) == (["digest", "earlier"], 4)
 
 
+@pytest.mark.parametrize("block_chars", [100, 1_000_000])
+def test_lines_of_an_item_count_on_request(spark, block_chars):
+    long, short = prose(1, 12), [prose(seed, 3) for seed in range(2, 7)]
+    # A made-up exercise in a script without spaces.
+    unspaced = "一列火车每小时行驶六十公里从甲地到乙地需要三小时"
+    items = [(1, "\n".join([*short, long])), (2, f"{unspaced}\n{prose(7, 20)}\n{prose(8, 3)}")]
+    texts = [
+        f"{prose(9, 5)} {long[:20]}{long[22:]}",
+        "\n".join(short[::2]),
+        f"例如{unspaced}",
+        "\n".join(short[:2]),
+        "\n".join(short[::-1]),
+        "\n".join([short[0]] * 4),
+        "\n".join([*short[:2], prose(8, 3)]),
+        " and ".join(short),
+    ]
+    docs, items = documents(spark, enumerate(texts)), items_frame(spark, items)
+    found = find_benchmark_items(docs, items, block_chars=block_chars, by_line=True).collect()
+    matches = {row.row.doc_id: row.matches for row in found if row.matches}
+    assert matches == {0: [(1, 2)], 1: [(1, 0)], 2: [(2, 0)]}
+    assert drop_contaminated(docs, items).count() == len(texts)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, prose(1, 9))])
     assert drop_contaminated(docs, items_frame(spark, [])).collect() == docs.collect()

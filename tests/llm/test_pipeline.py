@@ -41,6 +41,17 @@ def test_each_stage_on_odd_rows(spark, tmp_path):
     assert ids["decontamination"] == list(dict.fromkeys(ids["packing"])) == [None, 3, 4, 7, 8]
 
 
+def test_a_quotation_goes_even_if_line_dedup_has_cut_it(spark, tmp_path):
+    long = "\n".join(prose(seed, 12) for seed in (101, 102, 103))
+    short = "\n".join(prose(seed, 5) for seed in (104, 105, 106))
+    quoted = [long, long, short, short, prose(104, 5)]
+    texts = [f"{prose(n, 80)} {quote} {prose(10 + n, 80)}" for n, quote in enumerate(quoted)]
+    store(spark, tmp_path, "benchmark", [(1, long), (2, short)])
+    rows = [(doc_id, text, "en", None, None) for doc_id, text in enumerate(texts)]
+    packed = corpus_pipeline.run(spark, store(spark, tmp_path, "documents", rows))
+    assert {row.doc_id for row in packed.collect()} == {4}
+
+
 def test_later_stages_take_null_and_empty_texts(spark, tmp_path):
     rows = [(1, None, None, None, None), (2, "", None, None, 0)]
     docs = local_frame(spark, rows, SCHEMAS["documents"])
