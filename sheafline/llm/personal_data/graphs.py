@@ -1,9 +1,9 @@
 """The skip-chain graph of a text (Sutton and McCallum 2004).
 
-Its nodes are the tokens that can be personal data: groups of digits, and capitalized words if the
-text gives any hint of a name. All others are fixed as harmless and act only as context. Chain edges
-join neighbouring tokens. Skip edges join a token that has evidence of its own to its repeats and
-look-alikes anywhere in the text.
+Its nodes are the tokens that can be personal data: groups of digits and capitalized words. All
+others are fixed as harmless and act only as context. Chain edges join neighbouring tokens. Skip
+edges join a token that has evidence of its own to its repeats and look-alikes anywhere in the text,
+and the repeats of a word without any evidence to each other.
 """
 
 import re
@@ -16,7 +16,7 @@ from itertools import pairwise
 from sheafline.llm.personal_data.patterns import Span, is_card_number
 
 SPACED, JOINED, AFTER_OPENER = CHAIN_EDGES = range(3)
-SAME_WORD, SAME_DIGITS, SIMILAR_WORD, SIMILAR_DIGITS = SKIP_EDGES = range(3, 7)
+SAME_WORD, SAME_DIGITS, SIMILAR_WORD, SIMILAR_DIGITS, BARE_REPEAT = SKIP_EDGES = range(3, 8)
 
 # Words that announce personal data, in English, German, French and Spanish.
 CUES = {
@@ -32,6 +32,7 @@ _NUMBER_CUES = {cue: kind for kind in ("phone", "card", "national_id") for cue i
 _NUMBER_CUE = re.compile(rf"\b({'|'.join(_NUMBER_CUES)})\b[^0-9\n]{{0,12}}\Z")
 _CUE_REACH = 40
 _WORD = re.compile(r"[^\W\d_]+")
+_MAYBE_CAPITALIZED = re.compile(r"[^a-z _\W\d](?<![^\W\d_].)[^\W\d_]*")
 _DIGITS = re.compile("[0-9]+")
 _AS_SHAPE = str.maketrans("123456789", "0" * 9)
 _LONGEST_SHAPE = 24
@@ -102,12 +103,10 @@ def _names(text: str, spans: list[Span]) -> list[Token]:
     }
     mailboxes = (text[start:end].partition("@")[0] for kind, start, end in spans if kind == "email")
     spelled = {pair for mailbox in mailboxes for pair in pairwise(_WORD.findall(mailbox.lower()))}
-    if not cues and not spelled:
-        return []
-    words = list(_WORD.finditer(text))
-    ordinary = {word[0] for word in words}.difference(*spelled)
+    ordinary = set(_WORD.findall(" ".join(set(text.split())))).difference(*spelled)
     tokens: list[Token] = []
-    for word in (word for word in words if word[0][0].isupper()):
+    seen = set()
+    for word in (word for word in _MAYBE_CAPITALIZED.finditer(text) if word[0][0].isupper()):
         start, folded = word.start(), word[0].lower()
         token = Token(*word.span(), folded, folded.rstrip("s"), ["word"])
         before = tokens[-1] if tokens and text[tokens[-1].end : start] in (" ", "-") else None
@@ -124,6 +123,9 @@ def _names(text: str, spans: list[Span]) -> list[Token]:
             token.features.append(_OPENS)
         if folded in ordinary:
             token.features.append("also in lower case")
+        if before and token.key in seen:
+            before.features.append("before a repeat")
+        seen.add(token.key)
         tokens.append(token)
     return tokens
 
@@ -148,7 +150,10 @@ def _chain_edges(text: str, tokens: list[Token]) -> Iterator[tuple[int, int, int
 
 
 def _skip_edges(tokens: list[Token]) -> Iterator[tuple[int, int, int, float]]:
-    """Tie each token to the latest like one with evidence, or else the first: one edge a token."""
+    """Tie each token to the latest like one with evidence, or else the first: one edge a token.
+
+    A word that has evidence nowhere is tied to its previous mention.
+    """
     alike = defaultdict(list)
     for number, token in enumerate(tokens):
         if token.key:
@@ -156,6 +161,8 @@ def _skip_edges(tokens: list[Token]) -> Iterator[tuple[int, int, int, float]]:
     for numbers in alike.values():
         source = next((number for number in numbers if tokens[number].has_evidence), None)
         if source is None:
+            if not tokens[numbers[0]].text.isdigit():
+                yield from ((tail, head, BARE_REPEAT, 1.0) for tail, head in pairwise(numbers))
             continue
         pairs = []
         for number in numbers:

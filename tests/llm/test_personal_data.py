@@ -17,7 +17,7 @@ from sheafline.llm import jobs
 from sheafline.llm.personal_data import crf, graphs, patterns
 from sheafline.llm.personal_data.examples import invented_examples
 from sheafline.llm.personal_data.tagging import find_personal_data, fit_tagger
-from tests.llm.support import documents, sample_rows
+from tests.llm.support import documents, prose, sample_rows
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -89,6 +89,18 @@ def test_distant_repeats_are_found_through_skip_edges_alone(tagger):
     assert ("name", "Varrick") not in tagged(without_skips, text)
 
 
+def test_annotated_texts_teach_names_that_no_cue_introduces():
+    def annotated(seed: int) -> tuple[str, list[patterns.Span]]:
+        first, last, opener, place = prose(seed, 4).title().split()
+        text = f"{first} {last} moved away. {opener} {last}. See {place}."
+        names = re.finditer(rf"({first} )?\b{last}\b", text)
+        return text, [patterns.Span("name", *name.span()) for name in names]
+
+    taught = fit_tagger([annotated(seed) for seed in range(30)])
+    found = tagged(taught, "Alice Meyer lives here. Visit Lisbon. Ask Meyer.")
+    assert found == [("name", "Alice Meyer"), ("name", "Meyer")]
+
+
 def test_held_out_accuracy(tagger):
     texts, truths = zip(*invented_examples(200, seed=1))
     wanted = {(n, *span[1:]) for n, spans in enumerate(truths) for span in spans}
