@@ -6,6 +6,7 @@ edit distance around them. Documents are searched where they lie, and only findi
 """
 
 import math
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -27,7 +28,7 @@ from sheafline.operators.ordering import with_running_total
 
 ERROR_RATE = 0.1
 
-# A shorter item, such as a one-word answer, turns up in clean text by chance.
+# Clean text comes close to a shorter item by chance, so that is only looked for unchanged.
 MIN_ITEM_CHARS = 20
 
 # Fewer words of an item, such as "None of the above", do not show that a text quotes it.
@@ -36,8 +37,11 @@ MIN_PART_WORDS = 8
 # The most benchmark text that is indexed and broadcast at once.
 BLOCK_CHARS = 1_000_000
 
-_MATCHES = "array<struct<item_id: bigint, distance: int>>"
-_MATCH_LISTS = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
+# ``short_words`` is the number of words of a short item, and 0 for all other matches.
+_MATCHES = "array<struct<item_id: bigint, distance: int, short_words: int>>"
+_MATCH_LISTS = pa.list_(
+    pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "short_words": pa.int32()})
+)
 _HITS_AT_ONCE = 1 << 14
 
 # A piece: where it ends in its item, and the number, place and edit budget of its stretch.
@@ -166,14 +170,25 @@ class BenchmarkIndex:
             ids += [item_id] * (1 + len(long))
             texts += [text, *sorted(long)]
             short_lines.append((item_id, [line for line in lines if line not in long]))
-        self._pieces = PieceIndex(ids, folder.fold(pa.array(texts)), error_rate, min_chars)
+        folded = folder.fold(pa.array(texts))
+        self._pieces = PieceIndex(ids, folded, error_rate, min_chars)
         self._short_lines = ShortLines(short_lines, min_chars)
+        self._short_matches = defaultdict(list)
+        for item_id, text in zip(ids, folded.texts()):
+            if 0 < len(text) < min_chars:
+                self._short_matches[text].append((item_id, 0, word_count(text)))
+        self._short_items = PhraseIndex(self._short_matches)
+        self.inconclusive = sum(
+            len(text) < max(1, min_chars) and word_count(text) <= 1 for text in folded.texts()
+        )
 
-    def search(self, docs: Folded) -> list[list[tuple[int | None, int]]]:
-        """Per document, the item's id and the edit distance of everything found."""
-        found = self._pieces.search(docs)
+    def search(self, docs: Folded) -> list[list[tuple[int | None, int, int]]]:
+        """Per document, the ``(item_id, distance, short_words)`` of everything found."""
+        found = [[(*match, 0) for match in matches] for matches in self._pieces.search(docs)]
         for matches, text in zip(found, docs.texts()):
-            matches += [(item_id, 0) for item_id in self._short_lines.search(text)]
+            matches += [(item_id, 0, 0) for item_id in self._short_lines.search(text)]
+            for item in {item for *_, item in self._short_items.hits(text)}:
+                matches += self._short_matches[item]
         return found
 
 
@@ -196,9 +211,10 @@ def find_benchmark_items(
     distance. Shorter lines match where enough of them to reach that size stand unchanged in a row.
 
     Returns per input row the struct ``row`` with all its columns, whatever their names, and
-    ``matches``: the distinct ``(item_id, distance)`` in that order. Null and empty documents match
-    nothing; items that are null or under ``min_chars`` are not looked for; a null item id is
-    reported as null. Repeated rows get equal results, and no rows give no rows.
+    ``matches``: the distinct ``(item_id, distance)`` in that order. Items under ``min_chars`` must
+    occur unchanged and as whole words, and are listed apart in ``short_matches`` as
+    ``(item_id, words)``. Documents and items that are null or have no words match nothing; a null
+    item id is reported as null. Repeated rows get equal results, and no rows give no rows.
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and under 0.5")
@@ -211,16 +227,34 @@ def find_benchmark_items(
             passes.append(settled(docs.select(name.alias("digest"), match).distinct()))
             index.destroy()
         block = BenchmarkIndex(items, folder, error_rate, min_chars, by_line)
+        if block.inconclusive:
+            warnings.warn(
+                f"{block.inconclusive} benchmark items are one short word at most, "
+                "and make no document count as contaminated",
+                stacklevel=2,
+            )
         index = broadcast(docs.sparkSession, block)
     rows = _with_earlier_matches(boxed(docs, digest=name), passes)
-    matches = F.array_union("earlier", _matches("row.text", index))
-    return rows.select("row", F.sort_array(matches).alias("matches"))
+    found = F.sort_array(F.array_union("earlier", _matches("row.text", index)))
+    long = F.filter("found", lambda match: match["short_words"] == 0)
+    short = F.filter("found", lambda match: match["short_words"] > 0)
+    short = F.transform(short, lambda match: match.dropFields("distance"))
+    return rows.select("row", found.alias("found")).select(
+        "row",
+        F.transform(long, lambda match: match.dropFields("short_words")).alias("matches"),
+        short.cast("array<struct<item_id: bigint, words: int>>").alias("short_matches"),
+    )
+
+
+def is_contaminated() -> Column:
+    """Whether ``find_benchmark_items`` found more in a row than a short word such as "yes"."""
+    return (F.size("matches") > 0) | F.exists("short_matches", lambda match: match["words"] > 1)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows in which ``find_benchmark_items`` finds nothing, unchanged."""
+    """The rows for which ``is_contaminated`` does not hold, unchanged."""
     found = find_benchmark_items(docs, benchmark, **options)
-    return found.where(F.size("matches") == 0).select("row.*")
+    return found.where(~is_contaminated()).select("row.*")
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:

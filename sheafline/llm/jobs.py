@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sheafline.llm import secret_scan
 from sheafline.llm.chat_formatting import format_conversations
-from sheafline.llm.decontamination import find_benchmark_items
+from sheafline.llm.decontamination import find_benchmark_items, is_contaminated
 from sheafline.llm.html_extraction.extraction import extract_main_text
 from sheafline.llm.language_id import fit_language_model
 from sheafline.llm.line_dedup import drop_repeated_lines
@@ -37,14 +37,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, whether it holds benchmark items, which ones, and the fewest edits to one."""
+    """Per document, whether it holds benchmark items, which ones, and the fewest edits to one.
+
+    Short items are listed apart, and enter neither ``n_matches`` nor ``min_distance``.
+    """
     found = find_benchmark_items(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "row.doc_id",
-        (F.size("matches") > 0).alias("contaminated"),
+        is_contaminated().alias("contaminated"),
         F.size("matches").alias("n_matches"),
         F.array_min("matches.distance").alias("min_distance"),
         "matches",
+        "short_matches",
     )
 
 

@@ -108,6 +108,21 @@ def test_lines_of_an_item_count_on_request(spark, block_chars):
     assert drop_contaminated(docs, items).count() == len(texts)
 
 
+@pytest.mark.parametrize("block_chars", [20, 1_000_000])
+def test_short_items_are_found_exactly_and_listed_apart(spark, block_chars):
+    # The questions and texts are made up for the test.
+    items = items_frame(spark, enumerate(["Who wrote Emma?", "DNA是什么？", "yes", "?!"]))
+    texts = ["So WHO wrote\nEmma", "请问DNA是什么呢", "Yes, yes.", "eyes who wrote Emmanuel", None]
+    docs = documents(spark, enumerate(texts))
+    with pytest.warns(UserWarning, match="one short word at most"):
+        found = find_benchmark_items(docs, items, block_chars=block_chars).collect()
+        kept = drop_contaminated(docs, items, by_line=True).collect()
+    short = {row.row.doc_id: row.short_matches for row in found}
+    assert short == {0: [(0, 3)], 1: [(1, 3)], 2: [(2, 1)], 3: [], 4: []}
+    assert not any(row.matches for row in found)
+    assert sorted(row.doc_id for row in kept) == [2, 3, 4]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, prose(1, 9))])
     assert drop_contaminated(docs, items_frame(spark, [])).collect() == docs.collect()
