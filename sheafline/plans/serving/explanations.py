@@ -49,7 +49,8 @@ def explain_yield_predictions(
         lambda: serving_forest(spark, data_dir, store_dir),
         lambda: _typical_farm(training_rows(split_records(spark, data_dir))),
     )
-    is_typical = F.array(*(F.col(name) == typical[name] for name in FEATURES)).alias("typical")
+    matches = ((F.col(name) == typical[name]).cast("int") for name in FEATURES)
+    is_typical = sum(match * 2**bit for bit, match in enumerate(matches)).alias("typical")
     every_blend = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(FEATURES) - 1))).alias("blend")
     requests = farm_requests(spark, data_dir, "advisory")
     blends = requests.select("request_id", *FEATURES, is_typical, every_blend).withColumns(
@@ -58,11 +59,13 @@ def explain_yield_predictions(
             for bit, name in enumerate(FEATURES)
         }
     )
-    worths = forest.transform(blends, "worth").groupBy("request_id", "typical")
+    worths = forest.transform(blends, "worth", drop=FEATURES)
+    # A request's blends may lie in many tasks, so lists begun before the shuffle save nothing.
+    worths = worths.repartition("request_id").groupBy("request_id", "typical")
     shares = (
         F.struct(
             F.lit(name).alias("feature"),
-            F.col("typical")[bit].alias("is_typical"),
+            (F.getbit("typical", F.lit(bit)) == 1).alias("is_typical"),
             _shapley_value(F.col("worths"), bit).alias("contribution"),
         )
         for bit, name in enumerate(FEATURES)

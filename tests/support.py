@@ -2,9 +2,12 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+import tracemalloc
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sheafline.operators import bounded
 from sheafline.operators.bounded import local_frame
 from sheafline.plans.statements import with_record_views
 from sheafline.sources.tables import SCHEMAS
@@ -116,3 +120,27 @@ def _is_close(first: object, second: object) -> bool:
     if isinstance(first, float) and isinstance(second, float):
         return math.isclose(first, second, rel_tol=1e-9, abs_tol=1e-9)
     return first == second
+
+
+@contextmanager
+def shuffled_bytes() -> Iterator[list[int]]:
+    """Collect the size of the packed arrays in every shuffle by task that the block sets up."""
+    sizes, deal = [], bounded.dealt_by_task
+
+    def weigh_and_deal(rows: DataFrame, tasks: int) -> DataFrame:
+        if "packed" in rows.columns:
+            sizes.append(rows.selectExpr("coalesce(sum(length(packed)), 0)").first()[0])
+        return deal(rows, tasks)
+
+    with mock.patch.object(bounded, "dealt_by_task", weigh_and_deal):
+        yield sizes
+
+
+def peak_bytes(step: Callable[[], object]) -> int:
+    """The most memory that the step holds at any time."""
+    tracemalloc.start()
+    try:
+        step()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
