@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sheafline.models.trees import forest
 from sheafline.operators import bounded
 from sheafline.operators.bounded import local_frame
 from sheafline.plans.statements import with_record_views
@@ -144,3 +145,20 @@ def peak_bytes(step: Callable[[], object]) -> int:
         return tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
+
+
+@contextmanager
+def routed_columns() -> Iterator[list[set[str]]]:
+    """Treat every forest as too large to broadcast, and collect the columns that travel to it."""
+    carried, route = [], forest.predict_by_routing
+
+    def route_and_note(*arguments: object) -> DataFrame:
+        scored = route(*arguments)
+        carried.append(set(scored.columns))
+        return scored
+
+    with (
+        mock.patch.object(bounded, "BROADCAST_BYTES", 0),
+        mock.patch.object(forest, "predict_by_routing", route_and_note),
+    ):
+        yield carried
