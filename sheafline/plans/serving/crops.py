@@ -12,7 +12,7 @@ from sheafline.operators.cleaning import drop_incomplete
 from sheafline.operators.joins import Lookup
 from sheafline.operators.ordering import ordered_list, top_per_group
 from sheafline.plans.records import raw_records
-from sheafline.plans.serving.scenarios import REPORT_FLOOR, farm_requests, with_quote
+from sheafline.plans.serving.scenarios import INPUTS, REPORT_FLOOR, farm_requests, with_quote
 from sheafline.plans.training.trees import serving_forest
 from sheafline.session import concurrently
 from sheafline.sources.storage import materialize, scratch_table
@@ -59,6 +59,7 @@ def recommend_crops(spark: SparkSession, data_dir: str, store_dir: str | None =
         .withColumn("candidates", F.size("crops"))
         .drop("crop")
         .selectExpr("*", "posexplode(crops) AS (position, crop)")
+        .select("request_id", "candidates", "position", *INPUTS)
     )
     quoted = with_quote(trials, forest, REPORT_FLOOR)
     order = [F.desc("predicted_yield"), "position"]
