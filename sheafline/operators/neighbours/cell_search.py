@@ -67,6 +67,10 @@ class CellSearch:
         ]
         self._router = CellRouter(tree, CellContents(*map(np.array, zip(*contents))), metric)
 
+    def by_patch(self) -> np.ndarray:
+        """The points' positions in an order that keeps close points together."""
+        return np.concatenate(self._patches)
+
     def nearest(self, queries: Queries, count: int) -> Matches:
         """Each query's ``count`` nearest points within its radius, by query and then by distance.
 

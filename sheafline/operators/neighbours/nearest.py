@@ -5,18 +5,16 @@ neighbour, because ties go to the lower id. Only those are searched; the answer
 follows from theirs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafline.operators.joins import Lookup
 from sheafline.operators.neighbours.index import NeighbourIndex
 from sheafline.operators.neighbours.metric import Metric
+from sheafline.operators.neighbours.outliers import indexed_outlier_factors
 from sheafline.operators.ordering import top_per_group
 from sheafline.sources.storage import materialize
 
-# Keeps the density of a group of identical points finite.
-_REACH_FLOOR = 1e-10
-
 
 def index_first_copies(points: DataFrame, metric: Metric, copies: int) -> NeighbourIndex:
     """Index the ``copies`` lowest ids of every distinct point, numbered in ``copy_no``."""
@@ -52,23 +50,7 @@ def outlier_factors(points: DataFrame, metric: Metric, count: int) -> DataFrame:
     It takes the place of ``point``; other columns pass through without entering the search.
     """
     index = index_first_copies(points.select("id", "point"), metric, count + 1)
-    found = materialize(index.nearest(count + 1))
-    links = _without_self(found, count).drop("place")
-
-    def mean_over_neighbours(known: Lookup, value: Column, name: str) -> DataFrame:
-        joined = known.join(links, ["neighbour_id"], spread_by="id")
-        return joined.groupBy("id").agg(F.avg(value).alias(name))
-
-    radii = found.selectExpr("id AS neighbour_id", "element_at(neighbours, -1).distance AS radius")
-    reach = F.greatest("distance", "radius")
-    densities = mean_over_neighbours(Lookup.measured(radii), reach, "reach").selectExpr(
-        "id AS neighbour_id", f"1 / (reach + {_REACH_FLOOR}) AS density"
-    )
-    densities = Lookup.measured(densities)
-    around = mean_over_neighbours(densities, F.col("density"), "around")
-    both = densities.select("neighbour_id AS id", "density").join(around, ["id"], spread_by="id")
-    factors = both.selectExpr("id", "around / density AS outlier_factor")
-    return _for_all(points, factors, "outlier_factor", 1.0)
+    return _for_all(points, indexed_outlier_factors(index, count), "outlier_factor", 1.0)
 
 
 def _without_self(found: DataFrame, count: int) -> DataFrame:
