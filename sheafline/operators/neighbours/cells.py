@@ -6,8 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+from sheafline.operators.matrices import slices
 from sheafline.operators.neighbours.metric import Metric
 
+# A query may reach any number of boxes, so only this many pairs of them are measured at a time.
+_PAIRS_AT_ONCE = 8_192
+
 
 class Queries(NamedTuple):
     """Points in search of neighbours, each within its squared radius.
@@ -126,23 +130,26 @@ class CellRouter:
     def first_cells(self, queries: Queries, count: int) -> np.ndarray:
         """For each query, a nearby cell that can supply ``count`` neighbours, if any cell can."""
         enough = min(count, self._fullest_cell[0])
-        nodes, moving = np.zeros(len(queries.points), np.intp), np.arange(len(queries.points))
-        while len(moving := moving[self._left[nodes[moving]] > 0]):
-            left = self._left[nodes[moving]]
-            left_gap, right_gap = (
-                np.where(
-                    self._fullest_cell[side] >= enough, self._gaps(queries, moving, side), np.inf
+        nodes, can_supply = np.zeros(len(queries.points), np.intp), self._fullest_cell >= enough
+        for moving in slices(np.arange(len(nodes)), _PAIRS_AT_ONCE):
+            while len(moving := moving[self._left[nodes[moving]] > 0]):
+                left = self._left[nodes[moving]]
+                left_gap, right_gap = (
+                    np.where(can_supply[side], self._gaps(queries, moving, side), np.inf)
+                    for side in (left, left + 1)
                 )
-                for side in (left, left + 1)
-            )
-            nodes[moving] = left + (right_gap < left_gap)
+                nodes[moving] = left + (right_gap < left_gap)
         return np.searchsorted(self._leaves, nodes)
 
     def reached_cells(self, queries: Queries) -> tuple[np.ndarray, np.ndarray]:
         """Every (query position, cell) where the cell may hold a neighbour within the radius."""
         rows = np.arange(len(queries.points))
-        nodes, found_rows, found_nodes = np.zeros_like(rows), [], []
-        while len(rows):
+        waiting, found_rows, found_nodes = [(rows, np.zeros_like(rows))], [], []
+        while waiting:
+            rows, nodes = waiting.pop()
+            if len(rows) > _PAIRS_AT_ONCE:
+                waiting += zip(np.array_split(rows, 2), np.array_split(nodes, 2))
+                continue
             gaps = self._gaps(queries, rows, nodes)
             reached = np.flatnonzero((gaps <= queries.squared_radii[rows]) & (gaps < np.inf))
             rows, nodes = rows[reached], nodes[reached]
@@ -150,7 +157,8 @@ class CellRouter:
             found_rows.append(rows[left == 0])
             found_nodes.append(nodes[left == 0])
             rows, left = rows[left > 0], left[left > 0]
-            rows, nodes = np.concatenate([rows, rows]), np.concatenate([left, left + 1])
+            if len(rows):
+                waiting.append((np.concatenate([rows, rows]), np.concatenate([left, left + 1])))
         return np.concatenate(found_rows), np.searchsorted(
             self._leaves, np.concatenate(found_nodes)
         )
