@@ -11,6 +11,7 @@ from sheafline.operators.neighbours.metric import Metric
 # A cell is subdivided into patches, small enough to compare with a query by brute force.
 _PATCH_POINTS = 400
 _QUERIES_AT_ONCE = 8_192
+_QUERIES_PER_PRODUCT = 512
 _MAX_PENDING_MATCHES = 2_000_000
 
 
@@ -87,18 +88,17 @@ class CellSearch:
         by_patch = np.argsort(first_patches, kind="stable")
         parts = [self._search(queries, rows, count) for rows in slices(by_patch, _QUERIES_AT_ONCE)]
         _share_radii(queries)
-        found = Matches.concatenate(parts)
-        found = found.take(found.squared_distance <= queries.squared_radii[found.query])
-        return found.take(np.argsort(found.query, kind="stable"))
+        return _by_query(parts, queries)
 
     def _search(self, queries: Queries, rows: np.ndarray, count: int) -> Matches:
         visitors, patches = self._router.reached_cells(queries.take(rows))
         pending, pending_size = [], 0
         for patch, visits in positions_by_key(patches):
-            pending.append(self._within_radius(queries, rows[visitors[visits]], patch))
-            pending_size += len(pending[-1].query)
-            if pending_size > _MAX_PENDING_MATCHES:
-                pending, pending_size = [_keep_nearest(queries, pending, count)], 0
+            for some in slices(rows[visitors[visits]], _QUERIES_PER_PRODUCT):
+                pending.append(self._within_radius(queries, some, patch))
+                pending_size += len(pending[-1].query)
+                if pending_size > _MAX_PENDING_MATCHES:
+                    pending, pending_size = [_keep_nearest(queries, pending, count)], 0
         return _keep_nearest(queries, pending, count)
 
     def _within_radius(self, queries: Queries, rows: np.ndarray, patch: int) -> Matches:
@@ -117,6 +117,21 @@ class CellSearch:
         return squared, error
 
 
+def _by_query(parts: list[Matches], queries: Queries) -> Matches:
+    """The matches within the radii. Consumes the parts, which are sorted and share no query."""
+    sizes = np.zeros(len(queries.points), np.intp)
+    for at, part in enumerate(parts):
+        parts[at] = part.take(part.squared_distance <= queries.squared_radii[part.query])
+        np.add.at(sizes, parts[at].query, 1)
+    starts = np.cumsum(sizes) - sizes
+    points, squared = np.empty(sizes.sum(), np.intp), np.empty(sizes.sum())
+    while parts:
+        query, *found = parts.pop()
+        places = starts[query] + np.arange(len(query)) - np.searchsorted(query, query)
+        points[places], squared[places] = found
+    return Matches(np.repeat(np.arange(len(sizes)), sizes), points, squared)
+
+
 def _keep_nearest(queries: Queries, parts: list[Matches], count: int) -> Matches:
     matches = Matches.concatenate(parts)
     order = matches.ranking()
