@@ -93,6 +93,8 @@ class _Writer(random.Random):
         groups = ["0" * self.randint(1, 5) for _ in range(self.randint(2, 6))]
         listed = self.choice(" -.").join(groups)
         parts = [place] * self.randint(1, 2) + self.choices(_HARMLESS_NUMBERS, k=3)
+        # A phone number's short form is harmless where nothing ties it to a phone number.
+        parts.append(self.choice(["000-0000", "000 0000"]))
         parts.append(self.choice([listed, f"{cue} {self.choice(_SMALL_NUMBERS)}"]))
         if self.random() < 0.3:
             word = self.choice(vocabulary)
