@@ -38,15 +38,22 @@ def relabel(rows: DataFrame, column: str, components: Lookup, spread_by: str) ->
     return joined.withColumn(column, F.coalesce("_component", column)).select(rows.columns)
 
 
-def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook every root to its lowest neighbouring root until no edge joins two."""
-    if not (pairs := [[column.to_numpy() for column in batch.columns] for batch in batches]):
-        return
-    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-    root = np.arange(len(nodes))
+def lowest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For each node, the lowest one that it is connected to; ``ends`` has a column per edge.
+
+    Every root hooks to its lowest neighbouring root until no edge joins two.
+    """
+    root = np.arange(node_count)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return root
+
+
+def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (pairs := [[column.to_numpy() for column in batch.columns] for batch in batches]):
+        return
+    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
+    yield pa.record_batch({"node": nodes, "component": nodes[lowest_connected(ends, len(nodes))]})

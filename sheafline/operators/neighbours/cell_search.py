@@ -1,5 +1,6 @@
 """The search that a task runs among the points of one cell."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,8 @@ _PATCH_POINTS = 400
 _QUERIES_AT_ONCE = 8_192
 _QUERIES_PER_PRODUCT = 512
 _MAX_PENDING_MATCHES = 2_000_000
+_LABEL_SETS = 64
+_SCOUT_STEP = 8
 
 
 class Matches(NamedTuple):
@@ -48,14 +51,26 @@ class Matches(NamedTuple):
 
 
 class CellSearch:
-    """Exact search among points that are given in id order, so that ties go to the lower id."""
-
-    def __init__(self, points: np.ndarray, labels: np.ndarray, metric: Metric, query_count: int):
+    """Exact search among points that are given in id order, so that ties go to the lower id.
+
+    With ``by_label``, common labels get patches of their own, which their queries can pass over.
+    """
+
+    def __init__(
+        self,
+        points: np.ndarray,
+        labels: np.ndarray,
+        metric: Metric,
+        query_count: int,
+        by_label: bool = False,
+    ):
         self._points, self._labels, self._metric = points, labels, metric
         # Fine patches do not repay their cost if there are only a few queries.
         coarseness = max(1.0, len(points) / query_count) ** 0.5
-        tree = CellTree.grow(points, metric, _PATCH_POINTS * coarseness)
-        self._patches = [members for _, members in positions_by_key(tree.locate(points))]
+        sets = label_sets(labels, _LABEL_SETS) if by_label else np.zeros(len(points), np.intp)
+        tree = _patch_tree(points, sets, metric, _PATCH_POINTS * coarseness)
+        patches = tree.locate(np.column_stack([points, sets]))
+        self._patches = [members for _, members in positions_by_key(patches)]
         contents = [
             (
                 len(at),
@@ -79,9 +94,10 @@ class CellSearch:
         with labels share the smallest radius of their label, as only its closest pair is wanted.
         """
         first_patches = self._router.first_cells(queries, count)
-        for patch, rows in positions_by_key(first_patches):
+        scouts = _scouts(queries)
+        for patch, rows in positions_by_key(first_patches[scouts]):
             if len(self._patches[patch]) >= count:
-                for part in slices(rows):
+                for part in slices(scouts[rows], _QUERIES_PER_PRODUCT):
                     squared, error = self._estimate(queries, part, patch)
                     _narrow(queries, part, np.partition(squared, count - 1)[:, count - 1] + error)
         _share_radii(queries)
@@ -113,10 +129,36 @@ class CellSearch:
         members = self._patches[patch]
         squared, error = self._metric.estimate(queries.points[rows], self._points[members])
         if queries.labels is not None:
-            np.putmask(squared, queries.labels[rows, None] == self._labels[members], np.inf)
+            if np.ptp(labels := self._labels[members]):
+                np.putmask(squared, queries.labels[rows, None] == labels, np.inf)
+            else:
+                squared[queries.labels[rows] == labels[0]] = np.inf
         return squared, error
 
 
+def label_sets(labels: np.ndarray, limit: int) -> np.ndarray:
+    """Number at most ``limit`` sets: one for each common label, and one for all the others."""
+    _, positions, counts = np.unique(labels, return_inverse=True, return_counts=True)
+    is_common = counts * limit > len(labels)
+    return np.where(is_common, np.cumsum(is_common) - 1, is_common.sum())[positions]
+
+
+def _patch_tree(points: np.ndarray, sets: np.ndarray, metric: Metric, size: float) -> CellTree:
+    """A tree that first parts the sets, whose numbers it expects as one more axis."""
+    numbers = np.arange(sets.max() + 1.0)[:, None]
+    top = CellTree.grow(numbers, Metric(1), 1)
+    subtrees = (CellTree.grow(points[own], metric, size) for _, own in positions_by_key(sets))
+    return replace(top, axis=top.axis + metric.axes).graft(zip(top.locate(numbers), subtrees))
+
+
+def _scouts(queries: Queries) -> np.ndarray:
+    """The queries that look for a first radius. Of those that share one, a few are enough."""
+    rows = np.arange(len(queries.points))
+    if queries.labels is None:
+        return rows
+    return np.union1d(rows[::_SCOUT_STEP], np.unique(queries.labels, return_index=True)[1])
+
+
 def _by_query(parts: list[Matches], queries: Queries) -> Matches:
     """The matches within the radii. Consumes the parts, which are sorted and share no query."""
     sizes = np.zeros(len(queries.points), np.intp)

@@ -115,6 +115,13 @@ class CellContents(NamedTuple):
         low, label = np.full((cells, axes), np.inf), np.full(cells, np.iinfo(np.int64).max)
         return cls(np.zeros(cells, np.int64), low, -low, label, -label)
 
+    def merged(self, numbers: np.ndarray) -> "CellContents":
+        """The contents of the larger cells that result if each of these goes into a given one."""
+        larger = CellContents.empty(numbers.max() + 1, self.low.shape[1])
+        for totals, values, combine in zip(larger, self, [np.add, *[np.minimum, np.maximum] * 2]):
+            combine.at(totals, numbers, values)
+        return larger
+
 
 class CellRouter:
     """Tells which cells a query must be searched in, from the boxes around their contents."""
@@ -163,6 +170,16 @@ class CellRouter:
             self._leaves, np.concatenate(found_nodes)
         )
 
+    def clearances(self, points: np.ndarray, cell: int) -> np.ndarray:
+        """For points of one cell, lower bounds of the squared distance to any other cell's."""
+        node, squared = self._leaves[cell], np.full(len(points), np.inf)
+        while node:
+            sibling = node + 1 if node % 2 else node - 1
+            box = (np.broadcast_to(side[sibling], points.shape) for side in (self._low, self._high))
+            squared = np.minimum(squared, self._metric.to_boxes(points, *box))
+            node = (self._left == min(node, sibling)).argmax()
+        return squared
+
     def _gaps(self, queries: Queries, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Squared distances to the nodes' boxes; infinite where nothing inside is acceptable."""
         low, high = self._low.take(nodes, axis=0), self._high.take(nodes, axis=0)

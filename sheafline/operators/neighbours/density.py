@@ -49,7 +49,7 @@ def dbscan(points: DataFrame, axes: int, radius: float, min_points: int) -> Data
     by_search = near_cores.where("is_core").select("label", "tile_id")
     groups = connected_components(materialize(by_boxes.union(by_search).toDF("a", "b")))
     cores = relabel(index.points.join(fringe, "id", "left_anti"), "label", groups, spread_by="id")
-    cores, _ = merge_closest(index.relabelled(cores), radius)
+    cores = merge_closest(index.relabelled(cores), radius)
 
     clusters = _number_clusters(cores)
     placed = clusters.join(tiled, ["tile_id"], spread_by="id", how="left")

@@ -5,41 +5,33 @@ merge with the closest other group (Boruvka's method). A step yields one pair pe
 typically leaves a quarter of the groups.
 """
 
-import math
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheafline.operators.bounded import local_frame
 from sheafline.operators.graphs.components import connected_components, relabel
 from sheafline.operators.joins import Lookup
 from sheafline.operators.neighbours.index import NeighbourIndex
 from sheafline.operators.neighbours.metric import Metric
+from sheafline.operators.neighbours.spanning import spanning_links
 from sheafline.sources.storage import materialize, scratch_table
 
-_LINK = "left_id bigint, right_id bigint, distance double"
-
 
 def minimum_spanning_tree(points: DataFrame, metric: Metric) -> DataFrame:
     """The n - 1 links ``left_id < right_id`` of least total ``distance`` that join all points."""
     distinct = points.groupBy("point").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = materialize(distinct)
-    index = NeighbourIndex.build(distinct.selectExpr("id", "point", "id AS label"), metric)
-    _, links = merge_closest(index, math.inf)
+    links = spanning_links(NeighbourIndex.build(distinct.select("id", "point"), metric))
     repeated = Lookup.measured(distinct.where("copies > 1").selectExpr("point", "id AS first_id"))
     copies = repeated.join(points, ["point"], spread_by="id").where("id != first_id")
     return links.union(copies.selectExpr("first_id", "id", "0D"))
 
 
-def merge_closest(index: NeighbourIndex, radius: float) -> tuple[DataFrame, DataFrame]:
-    """Merge labels until no two are within the radius; return the points and the links used."""
-    used = [local_frame(index.points.sparkSession, [], _LINK)]
+def merge_closest(index: NeighbourIndex, radius: float) -> DataFrame:
+    """Merge labels until no two are within the radius, and return the points."""
     while index.has_several_labels:
         links = scratch_table(index.closest_foreign(radius))
-        if radius < math.inf and links.isEmpty():
+        if links.isEmpty():
             break
-        used.append(links.select("left_id", "right_id", "distance"))
         merged = connected_components(links.selectExpr("label AS a", "other_label AS b"))
         index = index.relabelled(relabel(index.points, "label", merged, spread_by="id"))
-    return index.points, reduce(DataFrame.union, used).distinct()
+    return index.points

@@ -1,42 +1,46 @@
 """Local outlier factors (Breunig et al. 2000), worked out cell by cell.
 
 Most of a point's neighbours lie in its own cell. Those links stay packed with the cell, and only
-links across a border travel: as a question to the neighbour's cell, and back as an answer. A point
-is known by its *address*, which is its cell's number followed by its rank in the cell.
+links across a border travel: as a question to the neighbour's cell, and back as an answer.
 """
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sheafline.operators import bounded
-from sheafline.operators.matrices import (
-    PACKED,
-    pack_tightly,
-    positions_by_key,
-    slices,
-    to_matrix,
-    unpack,
-)
+from sheafline.operators.matrices import slices, to_matrix
 from sheafline.operators.neighbours.cell_search import CellSearch, Matches
 from sheafline.operators.neighbours.cells import CellRouter, Queries
 from sheafline.operators.neighbours.index import NeighbourIndex
 from sheafline.operators.neighbours.metric import Metric
+from sheafline.operators.neighbours.pieces import (
+    ANSWERS,
+    CELL_POINTS,
+    IDS,
+    LINKS,
+    PIECES,
+    POINTS,
+    QUESTIONS,
+    RUN_POINTS,
+    VALUES,
+    Arrivals,
+    Batches,
+    Own,
+    address,
+    for_each_cell,
+    only,
+    piece,
+    pooled,
+    sent,
+)
 from sheafline.sources.storage import LARGE_ROWS, scratch_table
 
-# A piece is an array meant for the cell ``task``, about the ``run``-th run of that cell's points.
-_PIECES = f"task int, kind bigint, run bigint, {PACKED}"
 _FACTORS = "id bigint, outlier_factor double"
-_RUN_POINTS = 1 << 14
-_CELL_POINTS = 1 << 32
-
-# A cell's own arrays, which have a line per point, come before what other cells send it.
-_IDS, _POINTS, _LINKS, _VALUES, _QUESTIONS, _ANSWERS = range(6)
 
 # In a point's links, this stands for a neighbour in another cell.
 _ABROAD = -1
@@ -44,33 +48,29 @@ _ABROAD = -1
 # Keeps the density of a group of identical points finite.
 _REACH_FLOOR = 1e-10
 
-Batches = Iterator[pa.RecordBatch]
-Own = dict[int, np.ndarray]
-Arrivals = Iterator[tuple[int, np.ndarray]]
-
 
 def indexed_outlier_factors(index: NeighbourIndex, count: int) -> DataFrame:
     """The ``outlier_factor`` of each indexed ``id`` that has any neighbour."""
     metric, cells, count = index.metric, len(index.contents.size), min(count, index.size - 1)
     if count < 1:
         return bounded.local_frame(index.points.sparkSession, [], _FACTORS)
-    router, by_cell = CellRouter(index.tree, index.contents, metric), partial(_by_cell, cells)
+    router, by_cell = CellRouter(index.tree, index.contents, metric), partial(for_each_cell, cells)
 
     def search_at_home(members: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search_at_home(members.sort_by("id"), router, metric, count))
 
     members = bounded.grouped_by_task(index.points.selectExpr("cell AS task", "id", "point"), cells)
-    home = scratch_table(members.applyInArrow(search_at_home, _PIECES), **LARGE_ROWS)
-    offers = by_cell(partial(_offer, metric, count), _only(home, _IDS, _POINTS, _QUESTIONS))
-    candidates = _only(home, _IDS, _POINTS, _LINKS).union(offers)
+    home = scratch_table(members.applyInArrow(search_at_home, PIECES), **LARGE_ROWS)
+    offers = by_cell(partial(_offer, metric, count), only(home, IDS, POINTS, QUESTIONS))
+    candidates = only(home, IDS, POINTS, LINKS).union(offers)
     graph = scratch_table(by_cell(partial(_choose, metric), candidates), **LARGE_ROWS)
 
-    reaches = by_cell(partial(_answer, True), _only(graph, _VALUES, _QUESTIONS))
-    reaches = reaches.union(_only(home, _POINTS)).union(_only(graph, _LINKS, _VALUES))
+    reaches = by_cell(partial(_answer, True), only(graph, VALUES, QUESTIONS))
+    reaches = reaches.union(only(home, POINTS)).union(only(graph, LINKS, VALUES))
     densities = scratch_table(by_cell(partial(_densities, metric), reaches), **LARGE_ROWS)
 
-    around = by_cell(partial(_answer, False), densities.union(_only(graph, _QUESTIONS)))
-    around = around.union(_only(home, _IDS)).union(_only(graph, _LINKS)).union(densities)
+    around = by_cell(partial(_answer, False), densities.union(only(graph, QUESTIONS)))
+    around = around.union(only(home, IDS)).union(only(graph, LINKS)).union(densities)
     return by_cell(_factors, around, _FACTORS)
 
 
@@ -80,22 +80,22 @@ def _search_at_home(members: pa.Table, router: CellRouter, metric: Metric, count
     search = CellSearch(points, np.zeros(len(points), int), metric, len(points))
     order = search.by_patch()
     ranks = np.argsort(order)
-    for run, rows in enumerate(slices(order, _RUN_POINTS)):
+    for run, rows in enumerate(slices(order, RUN_POINTS)):
         queries = Queries(points[rows], np.full(len(rows), np.inf))
         found = search.nearest(queries, count + 1).point.reshape(len(rows), -1)
         others = np.where(found == rows[:, None], _ABROAD, ranks[found])
         others[(others != _ABROAD).all(axis=1), -1] = _ABROAD
         links = np.full((len(rows), count), _ABROAD)
         links[:, : found.shape[1] - 1] = np.sort(others)[:, 1:]
-        yield _piece(cell, _IDS, run, members["id"].take(rows).to_numpy())
-        yield _piece(cell, _POINTS, run, queries.points)
-        yield _piece(cell, _LINKS, run, _as_steps(links))
+        yield piece(cell, IDS, run, members["id"].take(rows).to_numpy())
+        yield piece(cell, POINTS, run, queries.points)
+        yield piece(cell, LINKS, run, _as_steps(links))
         asking, cells = router.reached_cells(queries)
         asking, cells = asking[cells != cell], cells[cells != cell]
-        yield from _sent(
-            _QUESTIONS,
-            to=cells * _CELL_POINTS,
-            sender=_address(cell, run, asking),
+        yield from sent(
+            QUESTIONS,
+            to=cells * CELL_POINTS,
+            sender=address(cell, run, asking),
             point=queries.points[asking],
             squared=queries.squared_radii[asking],
         )
@@ -103,15 +103,15 @@ def _search_at_home(members: pa.Table, router: CellRouter, metric: Metric, count
 
 def _offer(metric: Metric, count: int, cell: int, own: Own, arrivals: Arrivals) -> Batches:
     """Offer the points of other cells their nearest neighbours here."""
-    by_id = np.argsort(own[_IDS])
-    search = CellSearch(own[_POINTS][by_id], np.zeros_like(by_id), metric, len(by_id))
-    for asked in _pooled(arrivals):
+    by_id = np.argsort(own[IDS])
+    search = CellSearch(own[POINTS][by_id], np.zeros_like(by_id), metric, len(by_id))
+    for asked in pooled(arrivals):
         found = search.nearest(Queries(asked["point"].copy(), asked["squared"].copy()), count)
-        yield from _sent(
-            _ANSWERS,
+        yield from sent(
+            ANSWERS,
             to=asked["sender"][found.query],
-            sender=_address(cell, 0, by_id[found.point]),
-            id=own[_IDS][by_id[found.point]],
+            sender=address(cell, 0, by_id[found.point]),
+            id=own[IDS][by_id[found.point]],
             squared=found.squared_distance,
         )
 
@@ -119,13 +119,13 @@ def _offer(metric: Metric, count: int, cell: int, own: Own, arrivals: Arrivals)
 def _choose(metric: Metric, cell: int, own: Own, arrivals: Arrivals) -> Batches:
     """Keep the nearest of each point's links and offers; its value is then its radius."""
     for run, rows, links, offers in _runs(own, arrivals):
-        squared = _squared_lengths(metric, own[_POINTS], rows, links)
+        squared = _squared_lengths(metric, own[POINTS], rows, links)
         if offers is not None:
-            contested, takers = np.unique(offers["to"] % _RUN_POINTS, return_inverse=True)
+            contested, takers = np.unique(offers["to"] % RUN_POINTS, return_inverse=True)
             held, count = links[contested].ravel(), links.shape[1]
             rivals = Matches(
                 np.append(np.repeat(np.arange(len(contested)), count), takers),
-                np.append(own[_IDS][held], offers["id"]),
+                np.append(own[IDS][held], offers["id"]),
                 np.append(squared[contested], offers["squared"]),
             )
             sizes = np.bincount(rivals.query)
@@ -133,35 +133,35 @@ def _choose(metric: Metric, cell: int, own: Own, arrivals: Arrivals) -> Batches:
             squared[contested] = rivals.squared_distance[best]
             links[contested] = np.append(held, np.full(len(offers), _ABROAD))[best]
             taken = offers[best[best >= len(held)] - len(held)]
-            yield from _sent(
-                _QUESTIONS, to=taken["sender"], sender=taken["to"], squared=taken["squared"]
+            yield from sent(
+                QUESTIONS, to=taken["sender"], sender=taken["to"], squared=taken["squared"]
             )
-        yield _piece(cell, _LINKS, run, _as_steps(links))
-        yield _piece(cell, _VALUES, run, np.sqrt(squared.max(axis=1)))
+        yield piece(cell, LINKS, run, _as_steps(links))
+        yield piece(cell, VALUES, run, np.sqrt(squared.max(axis=1)))
 
 
 def _answer(as_reach: bool, _: int, own: Own, arrivals: Arrivals) -> Batches:
     """Tell the points of other cells their neighbours' values; a reach is at least the distance."""
-    for asked in _pooled(arrivals):
-        values = own[_VALUES][asked["to"] % _CELL_POINTS]
+    for asked in pooled(arrivals):
+        values = own[VALUES][asked["to"] % CELL_POINTS]
         if as_reach:
             values = np.maximum(values, np.sqrt(asked["squared"]))
-        yield from _sent(_ANSWERS, to=asked["sender"], value=values)
+        yield from sent(ANSWERS, to=asked["sender"], value=values)
 
 
 def _densities(metric: Metric, cell: int, own: Own, arrivals: Arrivals) -> Batches:
     """From radii as values to densities as values."""
     for run, rows, links, answers in _runs(own, arrivals):
-        distances = np.sqrt(_squared_lengths(metric, own[_POINTS], rows, links))
-        reach = _means(np.maximum(distances, own[_VALUES][links]), links, answers)
-        yield _piece(cell, _VALUES, run, 1 / (reach + _REACH_FLOOR))
+        distances = np.sqrt(_squared_lengths(metric, own[POINTS], rows, links))
+        reach = _means(np.maximum(distances, own[VALUES][links]), links, answers)
+        yield piece(cell, VALUES, run, 1 / (reach + _REACH_FLOOR))
 
 
 def _factors(_: int, own: Own, arrivals: Arrivals) -> Batches:
     """From densities as values to the result."""
     for _, rows, links, answers in _runs(own, arrivals):
-        factors = _means(own[_VALUES][links], links, answers) / own[_VALUES][rows]
-        yield pa.record_batch({"id": own[_IDS][rows], "outlier_factor": factors})
+        factors = _means(own[VALUES][links], links, answers) / own[VALUES][rows]
+        yield pa.record_batch({"id": own[IDS][rows], "outlier_factor": factors})
 
 
 def _means(values: np.ndarray, links: np.ndarray, answers: np.ndarray | None) -> np.ndarray:
@@ -190,72 +190,9 @@ def _runs(
     """Per run of the cell's points: its number, ranks and links, and what has arrived for it."""
     by_run = itertools.groupby(arrivals, lambda arrival: arrival[0])
     waiting, pieces = next(by_run, (None, ()))
-    for run, steps in enumerate(slices(own[_LINKS], _RUN_POINTS)):
-        arrived, rows = None, slice(run * _RUN_POINTS, (run + 1) * _RUN_POINTS)
+    for run, steps in enumerate(slices(own[LINKS], RUN_POINTS)):
+        arrived, rows = None, slice(run * RUN_POINTS, (run + 1) * RUN_POINTS)
         if run == waiting:
-            arrived = np.concatenate([piece for _, piece in pieces])
+            arrived = np.concatenate([array for _, array in pieces])
             waiting, pieces = next(by_run, (None, ()))
         yield run, rows, np.cumsum(steps, axis=1) + _ABROAD, arrived
-
-
-def _pooled(arrivals: Arrivals) -> Iterator[np.ndarray]:
-    """What has arrived, in arrays of a few runs' length."""
-    held, size = [], 0
-    for _, piece in arrivals:
-        held.append(piece)
-        if (size := size + len(piece)) >= 2 * _RUN_POINTS:
-            yield np.concatenate(held)
-            held, size = [], 0
-    if held:
-        yield np.concatenate(held)
-
-
-def _address(cell: int, run: int, positions: np.ndarray) -> np.ndarray:
-    return cell * _CELL_POINTS + run * _RUN_POINTS + positions
-
-
-def _piece(cell: int, kind: int, run: int, array: np.ndarray) -> pa.RecordBatch:
-    return pack_tightly(array, task=np.int32(cell), kind=kind, run=run)
-
-
-def _sent(kind: int, **fields: np.ndarray) -> Batches:
-    """Records of the fields, in a piece for each run that the addresses in ``to`` name."""
-    layout = [(name, values.dtype, values.shape[1:]) for name, values in fields.items()]
-    records = np.empty(len(fields["to"]), layout)
-    for name, values in fields.items():
-        records[name] = values
-    for number, some in positions_by_key(fields["to"] // _RUN_POINTS):
-        cell, run = divmod(number, _CELL_POINTS // _RUN_POINTS)
-        yield _piece(cell, kind, run, records.take(some))
-
-
-def _only(pieces: DataFrame, *kinds: int) -> DataFrame:
-    return pieces.where(F.col("kind").isin(*kinds))
-
-
-def _by_cell(
-    cells: int,
-    step: Callable[[int, Own, Arrivals], Batches],
-    pieces: DataFrame,
-    schema: str = _PIECES,
-) -> DataFrame:
-    """Run a step for each cell. It holds the cell's own arrays; what others sent streams by."""
-
-    def run_steps(batches: Batches) -> Batches:
-        lines = (
-            line
-            for batch in batches
-            for line in zip(*(column.to_pylist() for column in batch.columns[:3]), unpack([batch]))
-        )
-        for cell, of_cell in itertools.groupby(lines, lambda line: line[0]):
-            own, arrivals = {}, iter(())
-            for _, kind, run, array in of_cell:
-                if kind >= _QUESTIONS:
-                    arrivals = itertools.chain([(run, array)], (line[2:] for line in of_cell))
-                    break
-                own.setdefault(kind, []).append(array)
-            own = {kind: np.concatenate(runs) for kind, runs in own.items()}
-            yield from step(cell, own, arrivals)
-
-    in_order = bounded.dealt_by_task(pieces, cells).sortWithinPartitions("task", "kind", "run")
-    return in_order.mapInArrow(run_steps, schema)

@@ -104,7 +104,8 @@ class Search:
             visitors["squared_radius"].fill_null(self.radius**2).to_numpy().copy(),
             visitors["label"].to_numpy() if self._is_foreign else None,
         )
-        cell = CellSearch(to_matrix(residents["point"]), labels, self.metric, len(visitors))
+        points = to_matrix(residents["point"])
+        cell = CellSearch(points, labels, self.metric, len(visitors), by_label=self._is_foreign)
         found = cell.nearest(queries, self.count)
         entries = pa.StructArray.from_arrays(
             [np.sqrt(found.squared_distance), ids[found.point], labels[found.point]],
