@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +39,42 @@ class IsolationForest:
         )
 
     def _scores(self, points: np.ndarray) -> np.ndarray:
-        tree_starts = np.arange(len(self.cuts)) * self.cuts.shape[1]
-        point_starts = np.arange(len(points))[:, None] * points.shape[1]
-        nodes = np.tile(tree_starts + 1, (len(points), 1))
-        for _ in range(_DEPTH):
-            goes_right = points.take(self.axes.take(nodes) + point_starts) > self.cuts.take(nodes)
-            nodes += nodes - tree_starts + goes_right
+        lengths, by_axis = self._leaves
+        allowed = (
+            leaves.take(np.searchsorted(cuts, values), axis=0)
+            for (cuts, leaves), values in zip(by_axis, np.fmax(points.T, -np.inf))
+        )
+        words = reduce(np.bitwise_and, allowed)
+        filled = np.flatnonzero(words != 0).reshape(len(points), -1)
+        bits = np.bitwise_count(words.take(filled) - 1)
+        reached = (filled - np.arange(len(points))[:, None] * words.shape[1]) * 32 + bits
         usual_length = _expected_depth(self.points_per_tree) or 1.0
-        return 2 ** (-self.cuts.take(nodes).mean(axis=1) / usual_length)
+        return 2 ** (-lengths.take(reached).mean(axis=1) / usual_length)
+
+    @cached_property
+    def _leaves(self) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """The path lengths of all leaves; per axis, its cuts and the leaves between any two.
+
+        A leaf is a box, so intersecting one bit set per axis finds a point's leaf in every tree.
+        """
+        shape = (*self.cuts.shape, self.axes.max() + 1)
+        low, high = np.full(shape, -np.inf), np.full(shape, np.inf)
+        for node in range(1, 1 << _DEPTH):
+            is_cut, cut = self.axes[:, [node]] == np.arange(shape[2]), self.cuts[:, [node]]
+            low[:, 2 * node], high[:, 2 * node + 1] = low[:, node], high[:, node]
+            high[:, 2 * node] = np.minimum(high[:, node], np.where(is_cut, cut, np.inf))
+            low[:, 2 * node + 1] = np.maximum(low[:, node], np.where(is_cut, cut, -np.inf))
+        is_leaf = (low < high).all(axis=2) & (np.arange(shape[1]) >= 1 << _DEPTH)
+        # Other nodes pad each tree to whole words, so a point has at most one bit in a word.
+        padding = -is_leaf.sum(axis=1, keepdims=True) % 32
+        has_bit, by_axis = is_leaf | (np.cumsum(~is_leaf, axis=1) <= padding), []
+        low[~is_leaf] = np.inf
+        for bottoms, tops in zip(low[has_bit].T.copy(), high[has_bit].T.copy()):
+            cuts = np.unique(tops)
+            inside = ((bottoms < cut) & (cut <= tops) for cut in cuts)
+            leaves = np.array([np.packbits(bits, bitorder="little") for bits in inside])
+            by_axis.append((cuts, leaves.view("<u4")))
+        return self.cuts[has_bit], by_axis
 
 
 def fit_isolation_forest(points: DataFrame, point_count: int, trees: int) -> IsolationForest:
