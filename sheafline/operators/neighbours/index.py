@@ -37,17 +37,17 @@ class NeighbourIndex:
     contents: CellContents
 
     @classmethod
-    def build(cls, points: DataFrame, metric: Metric) -> "NeighbourIndex":
+    def build(cls, points: DataFrame, metric: Metric, stored: bool = True) -> "NeighbourIndex":
         """Partition materialized points, keeping any other columns.
 
-        Identical points cannot be parted, so large groups of them must be thinned out first.
+        Identical points cannot be parted, so large groups of them must be thinned out before they
+        are searched. Unless the index is ``stored``, each use of its points locates them anew.
         """
         tree = _cut_into_cells(points.select("point"), metric)
         label = F.col("label") if "label" in points.columns else F.lit(0)
         cell = apply_to_points(tree.locate, "point", "bigint")
-        points = materialize(
-            points.withColumns({"cell": cell.cast("int"), "label": label.cast("bigint")})
-        )
+        points = points.withColumns({"cell": cell.cast("int"), "label": label.cast("bigint")})
+        points = materialize(points) if stored else points
         return cls(points, metric, tree, _measure_cells(points, tree, metric))
 
     @property

@@ -49,8 +49,9 @@ def outlier_factors(points: DataFrame, metric: Metric, count: int) -> DataFrame:
 
     It takes the place of ``point``; other columns pass through without entering the search.
     """
-    index = index_first_copies(points.select("id", "point"), metric, count + 1)
-    return _for_all(points, indexed_outlier_factors(index, count), "outlier_factor", 1.0)
+    index = NeighbourIndex.build(points.select("id", "point"), metric, stored=False)
+    factors, others = indexed_outlier_factors(index, count), points.drop("point")
+    return factors if others.columns == ["id"] else others.join(factors.hint("merge"), "id")
 
 
 def _without_self(found: DataFrame, count: int) -> DataFrame:

@@ -12,10 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sheafline.operators import bounded
-from sheafline.operators.matrices import slices, to_matrix
+from sheafline.operators.matrices import gathered, positions_by_key, slices, to_matrix, unpack
 from sheafline.operators.neighbours.cell_search import CellSearch, Matches
-from sheafline.operators.neighbours.cells import CellRouter, Queries
+from sheafline.operators.neighbours.cells import CellRouter, CellTree, Queries
 from sheafline.operators.neighbours.index import NeighbourIndex
 from sheafline.operators.neighbours.metric import Metric
 from sheafline.operators.neighbours.pieces import (
@@ -32,6 +31,7 @@ from sheafline.operators.neighbours.pieces import (
     Batches,
     Own,
     address,
+    as_records,
     for_each_cell,
     only,
     piece,
@@ -42,6 +42,9 @@ from sheafline.sources.storage import LARGE_ROWS, scratch_table
 
 _FACTORS = "id bigint, outlier_factor double"
 
+# Ties go to the lower id, so only a point's first copies are ever a neighbour. The rest are spare.
+_SPARE = ANSWERS + 1
+
 # In a point's links, this stands for a neighbour in another cell.
 _ABROAD = -1
 
@@ -50,17 +53,15 @@ _REACH_FLOOR = 1e-10
 
 
 def indexed_outlier_factors(index: NeighbourIndex, count: int) -> DataFrame:
-    """The ``outlier_factor`` of each indexed ``id`` that has any neighbour."""
+    """The ``outlier_factor`` of each indexed ``id``. The points need not be thinned out."""
     metric, cells, count = index.metric, len(index.contents.size), min(count, index.size - 1)
     if count < 1:
-        return bounded.local_frame(index.points.sparkSession, [], _FACTORS)
+        return index.points.selectExpr("id", "1D AS outlier_factor")
     router, by_cell = CellRouter(index.tree, index.contents, metric), partial(for_each_cell, cells)
 
-    def search_at_home(members: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_at_home(members.sort_by("id"), router, metric, count))
-
-    members = bounded.grouped_by_task(index.points.selectExpr("cell AS task", "id", "point"), cells)
-    home = scratch_table(members.applyInArrow(search_at_home, PIECES), **LARGE_ROWS)
+    dealt = index.points.select("id", "point").mapInArrow(partial(_deal, index.tree, count), PIECES)
+    home = by_cell(partial(_search_at_home, router, metric, count), dealt)
+    home = scratch_table(home, **LARGE_ROWS)
     offers = by_cell(partial(_offer, metric, count), only(home, IDS, POINTS, QUESTIONS))
     candidates = only(home, IDS, POINTS, LINKS).union(offers)
     graph = scratch_table(by_cell(partial(_choose, metric), candidates), **LARGE_ROWS)
@@ -71,12 +72,50 @@ def indexed_outlier_factors(index: NeighbourIndex, count: int) -> DataFrame:
 
     around = by_cell(partial(_answer, False), densities.union(only(graph, QUESTIONS)))
     around = around.union(only(home, IDS)).union(only(graph, LINKS)).union(densities)
-    return by_cell(_factors, around, _FACTORS)
-
-
-def _search_at_home(members: pa.Table, router: CellRouter, metric: Metric, count: int) -> Batches:
+    spare = only(home, _SPARE).mapInArrow(_among_copies, _FACTORS)
+    return by_cell(_factors, around, _FACTORS).union(spare)
+
+
+def _deal(tree: CellTree, count: int, batches: Batches) -> Batches:
+    """Send the points to their cells. Of spare copies only the ids travel, and to any cell."""
+    for some in gathered(batches):
+        members = as_records(id=some["id"].to_numpy(), point=to_matrix(some["point"]))
+        members, spare = _thinned(members, count)
+        for cell, own in positions_by_key(tree.locate(members["point"])):
+            yield piece(cell, POINTS, 0, members[own])
+        if len(spare):
+            yield piece(spare[0] % len(tree.leaves), _SPARE, 0, spare)
+
+
+def _thinned(members: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """In id order, the members that can be a neighbour, and the ids of the other, spare copies."""
+    members = members[np.argsort(members["id"])]
+    digests = (members["point"] + 0.0).view(np.uint64).sum(axis=1)
+    _, digest_of, sizes = np.unique(digests, return_inverse=True, return_counts=True)
+    rows = np.flatnonzero(sizes[digest_of] > count + 1)
+    rows = rows[np.lexsort(members["point"][rows].T)]
+    later, earlier = rows[count + 1 :], rows[: -count - 1]
+    spare = later[(members["point"][later] == members["point"][earlier]).all(axis=1)]
+    return np.delete(members, spare), members["id"][spare]
+
+
+def _among_copies(pieces: Batches) -> Batches:
+    """All neighbours of a spare copy are copies too, and as dense as it is."""
+    for ids in unpack(pieces):
+        yield pa.record_batch({"id": ids, "outlier_factor": np.ones(len(ids))})
+
+
+def _search_at_home(
+    router: CellRouter, metric: Metric, count: int, cell: int, own: Own, arrivals: Arrivals
+) -> Batches:
     """Link each point within its cell, and ask the other cells that its radius then reaches."""
-    cell, points = members["task"][0].as_py(), to_matrix(members["point"])
+    for spare in pooled(arrivals):
+        yield piece(cell, _SPARE, 0, spare)
+    if POINTS not in own:
+        return
+    members, spare = _thinned(own.pop(POINTS), count)
+    yield piece(cell, _SPARE, 0, spare)
+    points = members["point"].copy()
     search = CellSearch(points, np.zeros(len(points), int), metric, len(points))
     order = search.by_patch()
     ranks = np.argsort(order)
@@ -87,7 +126,7 @@ def _search_at_home(members: pa.Table, router: CellRouter, metric: Metric, count
         others[(others != _ABROAD).all(axis=1), -1] = _ABROAD
         links = np.full((len(rows), count), _ABROAD)
         links[:, : found.shape[1] - 1] = np.sort(others)[:, 1:]
-        yield piece(cell, IDS, run, members["id"].take(rows).to_numpy())
+        yield piece(cell, IDS, run, members["id"][rows])
         yield piece(cell, POINTS, run, queries.points)
         yield piece(cell, LINKS, run, _as_steps(links))
         asking, cells = router.reached_cells(queries)

@@ -40,3 +40,12 @@ def test_cells_of_several_runs(spark, monkeypatch):
 @pytest.mark.parametrize("count", [1, 3])
 def test_equally_distant_points_are_equally_ordinary(spark, count):
     np.testing.assert_allclose(factors(spark, np.eye(3)[:count], 25), np.ones(count))
+
+
+def test_copies_are_thinned_without_storing_the_points(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", None)
+    monkeypatch.setattr(bounded, "TASK_ROWS", 150)
+    random = np.random.default_rng(10)
+    distinct = random.normal(size=(60, 2))
+    points = random.permutation(np.repeat(distinct, [120, 9, 5, 4, 3, *[1] * 55], axis=0))
+    np.testing.assert_allclose(factors(spark, points, 3), brute_force.outlier_factors(points, 3))
