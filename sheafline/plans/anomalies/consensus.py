@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafline.columns import CATEGORIES, INTENSITIES, RECORD_ID, VALUES
+from sheafline.columns import CATEGORIES, RECORD_ID, VALUES
 from sheafline.functions.agronomy import root_causes
 from sheafline.functions.constants import constant_array
 from sheafline.functions.numbers import percentage
-from sheafline.operators.bounded import as_dicts, local_frame
+from sheafline.operators.bounded import as_dicts, balanced, local_frame
 from sheafline.operators.cleaning import missing_to_null
 from sheafline.operators.groups import deviation_profile
-from sheafline.plans.anomalies.detectors import Detectors, IsolationScreen, flag_highest
+from sheafline.operators.joins import Lookup
+from sheafline.plans.anomalies.detectors import (
+    Detectors,
+    IsolationScreen,
+    flag_highest,
+    with_diagnostics,
+)
 from sheafline.plans.anomalies.screens import CAUSE_SEPARATOR, PROFILED
 from sheafline.plans.records import raw_records
 from sheafline.session import concurrently
@@ -83,25 +89,34 @@ def vote(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IsolationScreen
 
     Names are as they were loaded, and non-finite numbers are null.
     """
-    detectors = Detectors(raw_records(spark, data_dir), carried=[*VALUES, *INTENSITIES])
+    returns = raw_records(spark, data_dir)
+    detectors = Detectors(returns)
     with detectors.blocks() as blocks:
-        forest, factors, elliptic, ocsvm = concurrently(
+        forest, sparse, elliptic, ocsvm = concurrently(
             spark,
             detectors.isolation_forest,
-            detectors.outlier_factors,
+            lambda: _local_outliers(detectors),
             lambda: detectors.robust_distance(blocks),
             lambda: detectors.boundary_distance(blocks),
         )
-    # The values travel with the points, so only the outlier factor has to be joined.
-    scores = factors.withColumnRenamed("outlier_factor", "lof")
-    scores = scores.withColumn("point", detectors.scaler.point()).withColumns(
-        {"iforest": forest.score("point"), "elliptic": elliptic, "ocsvm": ocsvm}
-    )
-    flagged, thresholds = flag_highest(scores.drop("point"), FLAGS)
+    # Three detectors score a return where it lies, and of the fourth only the flags are joined.
+    values = balanced(returns.select(RECORD_ID, *VALUES), RECORD_ID, detectors.count)
+    values = sparse.join(with_diagnostics(values), [RECORD_ID], RECORD_ID, "left")
+    values = values.fillna({FLAGS["lof"]: False}).withColumn("point", detectors.scaler.point())
+    scores = {"iforest": forest.score("point"), "elliptic": elliptic, "ocsvm": ocsvm}
+    scored = values.withColumns(scores).drop("point")
+    flagged, thresholds = flag_highest(scored, {name: FLAGS[name] for name in scores})
     screen = IsolationScreen(detectors.scaler, forest, thresholds["iforest"])
     return _grade(flagged.drop(*DETECTORS)), screen
 
 
+def _local_outliers(detectors: Detectors) -> Lookup:
+    """The few returns that their local outlier factor flags."""
+    factors, _ = flag_highest(detectors.outlier_factors(), {"outlier_factor": FLAGS["lof"]})
+    ids = Lookup.measured(factors.where(FLAGS["lof"]).select(RECORD_ID))
+    return ids.select(RECORD_ID, f"true AS {FLAGS['lof']}")
+
+
 def _grade(flagged: DataFrame) -> DataFrame:
     votes = sum(F.col(flag).cast("int") for flag in FLAGS.values())
     grades = constant_array(CATEGORIES_BY_VOTES.values(), "string")

@@ -1,6 +1,5 @@
 """Four outlier detectors over the same robustly scaled features; each flags its top 2.5%."""
 
-from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -53,17 +52,14 @@ class IsolationScreen:
 
 
 class Detectors:
-    """All returns as scaled points, stored once, and the detectors that can be fitted on them.
+    """All returns as scaled points, stored once, and the detectors that can be fitted on them."""
 
-    The ``carried`` columns of the returns are stored beside the points.
-    """
-
-    def __init__(self, returns: DataFrame, carried: Sequence[str] = ()):
+    def __init__(self, returns: DataFrame):
         features = with_diagnostics(returns)
         self.count = returns.count()
         self.scaler = fit_filled_robust(features, DIAGNOSTICS, self.count)
         point = self.scaler.point().alias("point")
-        points = features.select(F.col(RECORD_ID).alias("id"), point, *carried)
+        points = features.select(F.col(RECORD_ID).alias("id"), point)
         self.points = materialize(balanced(points, "id", self.count))
 
     def blocks(self) -> AbstractContextManager[Blocks]:
@@ -75,7 +71,7 @@ class Detectors:
         return fit_isolation_forest(self.points.select("id", "point"), self.count, ISOLATION_TREES)
 
     def outlier_factors(self) -> DataFrame:
-        """Every point's ``id``, carried columns and local ``outlier_factor``."""
+        """Every point's ``id`` and local ``outlier_factor``."""
         return outlier_factors(self.points, Metric(len(DIAGNOSTICS)), DENSITY_NEIGHBOURS)
 
     def robust_distance(self, blocks: Blocks) -> Column:
