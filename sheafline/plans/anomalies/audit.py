@@ -9,6 +9,7 @@ from sheafline.models.pca import map_coordinates
 from sheafline.operators.bounded import as_dicts, local_frame
 from sheafline.operators.ordering import with_position
 from sheafline.plans.anomalies.consensus import FLAGS, vote
+from sheafline.plans.anomalies.detectors import DIAGNOSTICS
 from sheafline.plans.records import raw_records
 from sheafline.sources.outputs import Outputs
 from sheafline.sources.storage import materialize
@@ -54,11 +55,12 @@ def detector_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         ).cast(f"struct<{_RATES}>")
         for detector, flag in (FLAGS | {"consensus": "is_confirmed"}).items()
     )
-    return vote(spark, data_dir)[0].agg(F.array(*rates).alias("rates")).select(F.inline("rates"))
+    verdicts, _ = vote(spark, data_dir, kept=())
+    return verdicts.agg(F.array(*rates).alias("rates")).select(F.inline("rates"))
 
 
 def anomaly_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every return, with its verdict, on two principal components of the seven features."""
-    verdicts, screen = vote(spark, data_dir)
+    verdicts, screen = vote(spark, data_dir, [RECORD_ID, *DIAGNOSTICS])
     coordinates = map_coordinates(verdicts, screen.scaler)
     return verdicts.select(RECORD_ID, *coordinates, "category", "is_confirmed")

@@ -1,9 +1,11 @@
 """The vote of the four detectors: no single one confirms an anomaly."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafline.columns import CATEGORIES, RECORD_ID, VALUES
+from sheafline.columns import CATEGORIES, INTENSITIES, RECORD_ID, VALUES
 from sheafline.functions.agronomy import root_causes
 from sheafline.functions.constants import constant_array
 from sheafline.functions.numbers import percentage
@@ -12,6 +14,7 @@ from sheafline.operators.cleaning import missing_to_null
 from sheafline.operators.groups import deviation_profile
 from sheafline.operators.joins import Lookup
 from sheafline.plans.anomalies.detectors import (
+    DIAGNOSTICS,
     Detectors,
     IsolationScreen,
     flag_highest,
@@ -71,7 +74,7 @@ def anomaly_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Publishes the same figures as the nested document ``summary.json``.
     """
-    summary = _summarise(vote(spark, data_dir)[0])
+    summary = _summarise(vote(spark, data_dir, PROFILED)[0])
     Outputs(spark, output_dir).report("summary", summary)
     counts = {**summary["flags"], **summary["grades"], "confirmed": summary["confirmed"]["count"]}
     profiles = [[by_feature[name] for name in PROFILED] for by_feature in summary["means"].values()]
@@ -84,10 +87,13 @@ def anomaly_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def vote(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IsolationScreen]:
-    """Every return with its values, flags and verdict, and the isolation screen that took part.
+def vote(
+    spark: SparkSession, data_dir: str, kept: Sequence[str] = (RECORD_ID, *VALUES, *INTENSITIES)
+) -> tuple[DataFrame, IsolationScreen]:
+    """Every return's ``kept`` values, flags and verdict, and the isolation screen that took part.
 
-    Names are as they were loaded, and non-finite numbers are null.
+    Names are as they were loaded, and non-finite numbers are null. The verdict has a ``root_cause``
+    if all diagnostic features are kept.
     """
     returns = raw_records(spark, data_dir)
     detectors = Detectors(returns)
@@ -104,7 +110,7 @@ def vote(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IsolationScreen
     values = sparse.join(with_diagnostics(values), [RECORD_ID], RECORD_ID, "left")
     values = values.fillna({FLAGS["lof"]: False}).withColumn("point", detectors.scaler.point())
     scores = {"iforest": forest.score("point"), "elliptic": elliptic, "ocsvm": ocsvm}
-    scored = values.withColumns(scores).drop("point")
+    scored = values.withColumns(scores).select(*kept, FLAGS["lof"], *scores)
     flagged, thresholds = flag_highest(scored, {name: FLAGS[name] for name in scores})
     screen = IsolationScreen(detectors.scaler, forest, thresholds["iforest"])
     return _grade(flagged.drop(*DETECTORS)), screen
@@ -121,14 +127,15 @@ def _grade(flagged: DataFrame) -> DataFrame:
     votes = sum(F.col(flag).cast("int") for flag in FLAGS.values())
     grades = constant_array(CATEGORIES_BY_VOTES.values(), "string")
     causes = F.nullif(F.array_join(root_causes(), CAUSE_SEPARATOR), F.lit(""))
-    return flagged.withColumns(
-        {
-            "votes": votes,
-            "category": grades[F.least(votes, F.lit(len(CATEGORIES_BY_VOTES) - 1))],
-            "is_confirmed": votes >= CONFIRMING_VOTES,
-            "root_cause": F.when(votes >= CONFIRMING_VOTES, F.coalesce(causes, F.lit(UNEXPLAINED))),
-        }
-    )
+    verdict = {
+        "votes": votes,
+        "category": grades[F.least(votes, F.lit(len(CATEGORIES_BY_VOTES) - 1))],
+        "is_confirmed": votes >= CONFIRMING_VOTES,
+    }
+    if set(DIAGNOSTICS) <= set(flagged.columns):
+        cause = F.coalesce(causes, F.lit(UNEXPLAINED))
+        verdict["root_cause"] = F.when(votes >= CONFIRMING_VOTES, cause)
+    return flagged.withColumns(verdict)
 
 
 def _summarise(verdicts: DataFrame) -> dict:
