@@ -62,7 +62,8 @@ def indexed_outlier_factors(index: NeighbourIndex, count: int) -> DataFrame:
     dealt = index.points.select("id", "point").mapInArrow(partial(_deal, index.tree, count), PIECES)
     home = by_cell(partial(_search_at_home, router, metric, count), dealt)
     home = scratch_table(home, **LARGE_ROWS)
-    offers = by_cell(partial(_offer, metric, count), only(home, IDS, POINTS, QUESTIONS))
+    questions = only(home, QUESTIONS).mapInArrow(partial(_ask, router), PIECES)
+    offers = by_cell(partial(_offer, metric, count), only(home, IDS, POINTS).union(questions))
     candidates = only(home, IDS, POINTS, LINKS).union(offers)
     graph = scratch_table(by_cell(partial(_choose, metric), candidates), **LARGE_ROWS)
 
@@ -108,7 +109,7 @@ def _among_copies(pieces: Batches) -> Batches:
 def _search_at_home(
     router: CellRouter, metric: Metric, count: int, cell: int, own: Own, arrivals: Arrivals
 ) -> Batches:
-    """Link each point within its cell, and ask the other cells that its radius then reaches."""
+    """Link each point within its cell, with a question if its radius then reaches other cells."""
     for spare in pooled(arrivals):
         yield piece(cell, _SPARE, 0, spare)
     if POINTS not in own:
@@ -130,14 +131,19 @@ def _search_at_home(
         yield piece(cell, POINTS, run, queries.points)
         yield piece(cell, LINKS, run, _as_steps(links))
         asking, cells = router.reached_cells(queries)
-        asking, cells = asking[cells != cell], cells[cells != cell]
-        yield from sent(
-            QUESTIONS,
-            to=cells * CELL_POINTS,
-            sender=address(cell, run, asking),
-            point=queries.points[asking],
-            squared=queries.squared_radii[asking],
-        )
+        asking = np.unique(asking[cells != cell])
+        point, squared, _ = queries.take(asking)
+        questions = as_records(sender=address(cell, run, asking), point=point, squared=squared)
+        yield piece(cell, QUESTIONS, run, questions)
+
+
+def _ask(router: CellRouter, pieces: Batches) -> Batches:
+    """Copy each question, which is stored once, for every other cell that its radius reaches."""
+    for asked in unpack(pieces):
+        rows, cells = router.reached_cells(Queries(asked["point"].copy(), asked["squared"]))
+        is_abroad = cells != asked["sender"][rows] // CELL_POINTS
+        fields = {name: asked[name][rows[is_abroad]] for name in asked.dtype.names}
+        yield from sent(QUESTIONS, to=cells[is_abroad] * CELL_POINTS, **fields)
 
 
 def _offer(metric: Metric, count: int, cell: int, own: Own, arrivals: Arrivals) -> Batches:

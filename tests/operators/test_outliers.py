@@ -5,6 +5,8 @@ import pytest
 
 from sheafline.operators import bounded
 from sheafline.operators.joins import Lookup
+from sheafline.operators.matrices import unpack
+from sheafline.operators.neighbours import outliers, pieces
 from sheafline.operators.neighbours.metric import Metric
 from sheafline.operators.neighbours.nearest import nearest_others, outlier_factors
 from tests import brute_force
@@ -49,3 +51,18 @@ def test_copies_are_thinned_without_storing_the_points(spark, monkeypatch):
     distinct = random.normal(size=(60, 2))
     points = random.permutation(np.repeat(distinct, [120, 9, 5, 4, 3, *[1] * 55], axis=0))
     np.testing.assert_allclose(factors(spark, points, 3), brute_force.outlier_factors(points, 3))
+
+
+def test_a_question_to_many_cells_is_stored_once(spark, monkeypatch):
+    tables, store = [], outliers.scratch_table
+
+    def store_and_note(rows, **options):
+        tables.append(store(rows, **options))
+        return tables[-1]
+
+    monkeypatch.setattr(outliers, "scratch_table", store_and_note)
+    monkeypatch.setattr(bounded, "TASK_ROWS", 30)
+    points = np.random.default_rng(11).normal(size=(120, 7))
+    np.testing.assert_allclose(factors(spark, points, 9), brute_force.outlier_factors(points, 9))
+    questions = unpack([pieces.only(tables[0], pieces.QUESTIONS).toArrow()])
+    assert 0 < sum(map(len, questions)) <= len(points)
