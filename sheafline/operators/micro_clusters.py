@@ -11,7 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sheafline.operators.matrices import Blocks, positions_by_key
+from sheafline.operators.matrices import Blocks, positions_by_key, slices
+
+# The axes of a large part are measured a few at a time, which keeps its temporaries small.
+_AXES_AT_ONCE = 8
+_NUMBERS_AT_ONCE = 1 << 18
 
 # Maps a block to its points and their whole-number labels, one column per labelling.
 Labeller = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -28,23 +32,23 @@ def condense(blocks: Blocks, size: int, labeller: Labeller = unlabelled) -> np.n
     Scatter is the sum of squared distances to the centre. Points whose labels differ are never
     put together.
     """
+    view = blocks.view
 
     def condense_block(block: np.ndarray) -> np.ndarray:
-        points, labels = labeller(block)
-        layout = [
-            ("labels", "i8", labels.shape[1:]),
-            ("weight", "f8"),
-            ("centre", "f8", points.shape[1:]),
-            ("scatter", "f8"),
-        ]
-        singles = np.zeros(len(points), layout)
-        singles["labels"], singles["weight"], singles["centre"] = labels, 1, points
-        return _merge_into(singles, size)
+        # A view may be far wider than its block, so it is built in slices and held only once.
+        points, labels = labeller(view(block[:1]))
+        axes = np.empty((points.shape[1], len(block)))
+        labels = np.empty((len(block), labels.shape[1]), np.int64)
+        for part, own_points, own_labels in zip(*map(slices, (block, axes.T, labels))):
+            own_points[:], own_labels[:] = labeller(view(part))
+        return _merge_into(labels, np.ones(len(block)), axes, np.zeros(len(block)), size)
 
     def condense_parts(parts: Iterable[np.ndarray]) -> np.ndarray:
-        return _merge_into(np.concatenate(list(parts)), size)
+        clusters = np.concatenate(list(parts))
+        weights, axes = clusters["weight"].copy(), clusters["centre"].T.copy()
+        return _merge_into(clusters["labels"], weights, axes, clusters["scatter"], size)
 
-    return blocks.aggregate(condense_block, condense_parts)
+    return blocks.viewed_through(np.asarray).aggregate(condense_block, condense_parts)
 
 
 class _Part(NamedTuple):
@@ -59,20 +63,34 @@ class _Part(NamedTuple):
     scatter: float
 
 
-def _merge_into(clusters: np.ndarray, size: int) -> np.ndarray:
-    """Start from one part per group of labels, and keep halving the most spread out part."""
-    labels, inner_scatter = clusters["labels"], clusters["scatter"]
-    weights, axes = clusters["weight"].copy(), clusters["centre"].T.copy()
+def _merge_into(
+    labels: np.ndarray, weights: np.ndarray, axes: np.ndarray, inner_scatter: np.ndarray, size: int
+) -> np.ndarray:
+    """Start from one part per group of labels, and keep halving the most spread out part.
+
+    ``axes`` holds the centre of each cluster as a column.
+    """
+    layout = [
+        ("labels", "i8", labels.shape[1:]),
+        ("weight", "f8"),
+        ("centre", "f8", axes.shape[:1]),
+        ("scatter", "f8"),
+    ]
 
     def measure(members: np.ndarray, urgency: float | None = None) -> _Part:
         weight, origin = weights[members], axes[:, members[0]]
-        offsets = axes.take(members, axis=1) - origin[:, None]
-        shift = offsets @ weight / weight.sum()
-        offsets -= shift[:, None]
-        by_axis = offsets**2 @ weight
-        scatter = by_axis.sum()
+        shift, by_axis = np.empty((2, len(axes)))
+        step = _AXES_AT_ONCE * max(1, _NUMBERS_AT_ONCE // (_AXES_AT_ONCE * len(members)))
+        for some in (slice(first, first + step) for first in range(0, len(axes), step)):
+            offsets = axes[some].take(members, axis=1)
+            offsets -= origin[some, None]
+            shift[some] = offsets @ weight / weight.sum()
+            offsets -= shift[some, None]
+            by_axis[some] = np.square(offsets, out=offsets) @ weight
+        scatter, widest = by_axis.sum(), by_axis.argmax()
+        offsets = axes[widest].take(members) - origin[widest] - shift[widest]
         # Rounding must not decide the side of points that lie right on the mean, as years often do.
-        is_low = offsets[by_axis.argmax()] <= 1e-9 * np.sqrt(scatter / weight.sum())
+        is_low = offsets <= 1e-9 * np.sqrt(scatter / weight.sum())
         # A small or tight group deserves resolution too, so groups compete by relative scatter.
         urgency = urgency or np.sqrt(weight.sum()) / (scatter or 1.0)
         priority = -urgency * scatter if 0 < is_low.sum() < len(members) else 0.0
@@ -88,4 +106,4 @@ def _merge_into(clusters: np.ndarray, size: int) -> np.ndarray:
         part = heapq.heappop(queue)
         for side in (part.is_low, ~part.is_low):
             heapq.heappush(queue, measure(part.members[side], part.urgency))
-    return np.array([merge(part) for part in queue], clusters.dtype)
+    return np.array([merge(part) for part in queue], layout)
