@@ -24,3 +24,16 @@ def test_a_row_is_shuffled_once_for_all_trees(spark, monkeypatch):
     narrow = collected(forest.transform(rows, "guess", drop=["x", "kind"]), "id")
     assert list(narrow) == ["id", "guess"]
     np.testing.assert_array_equal(narrow["guess"], expected["guess"])
+
+
+def test_subtrees_travel_with_only_what_a_walk_needs(spark, monkeypatch):
+    known = spark.range(3_000).selectExpr("id", "rand(1) AS x", "rand(99) AS z", "'a' AS kind")
+    known = known.selectExpr("*", "x + z AS y")
+    candidates = SplitCandidates.fit(known, ["x", "z"], ["kind"], "y")
+    forest, rows = grow_forest(known, "id", candidates, TreeSettings(4, 22, 2)), known.limit(500)
+    expected = collected(forest.transform(rows, "guess"), "id")
+    monkeypatch.setattr(bounded, "BROADCAST_BYTES", 0)
+    with shuffled_bytes() as sizes:
+        scored = forest.transform(rows, "guess")
+    assert collected(scored, "id").equals(expected)
+    assert sum(sizes) < 0.8 * forest.subtrees.selectExpr("sum(length(packed))").first()[0]
