@@ -104,8 +104,11 @@ def sensitivity_curves(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Draw rainfall and fertilizer response curves around the yield of every 'predict' request."""
-    answers = answer(
-        farm_requests(spark, data_dir, "predict"), serving_forest(spark, data_dir, store_dir)
+    answers = with_quote(
+        farm_requests(spark, data_dir, "predict"),
+        serving_forest(spark, data_dir, store_dir),
+        ANSWER_FLOOR,
+        kept=["request_id", "annual_rainfall", "fertilizer"],
     )
     traces = [
         F.struct(F.lit(name).alias("curve"), c.trace().alias("points"))
