@@ -1,5 +1,6 @@
 """Predictions, response curves and advisory reports for the requests of single farms."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -158,9 +159,13 @@ def advisory_reports(
     return reports.select(*heading, *_FARM, *INTENSITIES, *figures, "soil_zone")
 
 
-def answer(requests: DataFrame, forest: Forest) -> DataFrame:
-    """Add yield, harvest and ``zone_id`` to completed requests, in a batch or a stream."""
-    return with_quote(requests, forest, ANSWER_FLOOR).withColumn(
+def answer(requests: DataFrame, forest: Forest, kept: Sequence[str] | None = None) -> DataFrame:
+    """Add yield, harvest and ``zone_id`` to completed requests, in a batch or a stream.
+
+    If ``kept`` is given, the other columns go, except those that harvest and zone depend on.
+    """
+    kept = None if kept is None else [*kept, "annual_rainfall", "fertilizer"]
+    return with_quote(requests, forest, ANSWER_FLOOR, kept).withColumn(
         "zone_id", SCORING_RULE.zone(ZONE_IDS)
     )
 

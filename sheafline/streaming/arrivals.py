@@ -67,9 +67,8 @@ def stream_score_requests(
     forest = load_or_fit(spark, Forest, pinned, lambda: serving_forest(spark, data_dir, store_dir))
 
     def answered(batch: DataFrame) -> DataFrame:
-        return answer(batch, forest).select(
-            "request_id", "received_at", "crop", "area", "predicted_yield", "production", "zone_id"
-        )
+        kept = ["request_id", "received_at", "crop", "area"]
+        return answer(batch, forest, kept).select(*kept, "predicted_yield", "production", "zone_id")
 
     return append_batches(requests, answered, outputs, "answers")
 
