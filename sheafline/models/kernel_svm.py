@@ -21,6 +21,9 @@ from sheafline.operators.sampling import SEED
 
 _RANK_TOLERANCE = 1e-8
 
+# The kernels of this many rows stay in the processor's cache while they are worked out.
+_CACHED_ROWS = 64
+
 # The hinge's corner is rounded over this width, which keeps the weights finite.
 _SMOOTHING = 0.05
 
@@ -110,9 +113,10 @@ def _hinge_bound(
     """The summed hinge loss, its gradient, and the curvature of a parabola that lies above it."""
 
     def contribution(block: np.ndarray) -> np.ndarray:
-        squared, _ = metric.estimate(block[:, :-1], landmarks)
-        features, signs = np.ones((len(block), len(weights))), block[:, -1]
-        np.exp(-gamma * squared, out=features[:, :-1])
+        features, signs = np.empty((len(block), len(weights))), block[:, -1]
+        for rows, squared in metric.estimates(block[:, :-1], landmarks, _CACHED_ROWS):
+            np.exp(np.multiply(squared, -gamma, out=squared), out=features[rows, :-1])
+        features[:, -1] = 1
         shortfall = 1 - signs * (features @ weights)
         magnitude = np.hypot(shortfall, _SMOOTHING)
         slope = (-signs * (1 + shortfall / magnitude) / 2) @ features

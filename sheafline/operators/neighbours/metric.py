@@ -1,10 +1,15 @@
 """Squared Euclidean distances between compact points."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from sheafline.operators.matrices import quick_squared_distances, squared_distances
+from sheafline.operators.matrices import (
+    distance_factors,
+    quick_squared_distances,
+    squared_distances,
+)
 
 # Distances are compared without their last 16 bits (11 significant digits remain), so that those
 # which are equal on paper tie, rather than being ordered by rounding noise.
@@ -57,6 +62,22 @@ class Metric:
             size += cost[points[:, axis].astype(np.intp)] + cost[int(others[:, axis].max())]
         return squared, _ESTIMATE_TOLERANCE * size
 
+    def estimates(
+        self, points: np.ndarray, others: np.ndarray, size: int
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """The distances of ``estimate``, for ``size`` rows at a time."""
+        numeric, costs = slice(self.numeric_axes), [*self._costs_by_code(points, others)]
+        left, right = distance_factors(
+            points[:, numeric] - others[0, numeric], others[:, numeric] - others[0, numeric]
+        )
+        right = right.T.copy()
+        for rows in (slice(first, first + size) for first in range(0, len(points), size)):
+            squared = left[rows] @ right
+            np.abs(squared, out=squared)
+            for by_code, places in costs:
+                squared += by_code.take(places[rows], axis=0)
+            yield rows, squared
+
     def variances(self, points: np.ndarray) -> np.ndarray:
         """How much each axis adds to the points' mean squared distance from their centre."""
         numbers = np.ascontiguousarray((points - points[0])[:, : self.numeric_axes].T)
@@ -69,12 +90,19 @@ class Metric:
     def _add_level_costs(
         self, squared: np.ndarray, points: np.ndarray, others: np.ndarray
     ) -> np.ndarray:
+        for by_code, rows in self._costs_by_code(points, others):
+            squared += by_code[rows]
+        return squared
+
+    def _costs_by_code(
+        self, points: np.ndarray, others: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per category, the costs from each code in use to the others, and each point's row."""
         for axis, cost in enumerate(self.level_costs, start=self.numeric_axes):
             codes, rows = np.unique(points[:, axis].astype(np.intp), return_inverse=True)
             other_codes = others[:, axis].astype(np.intp)
             by_code = (cost[codes, None] + cost[other_codes]) * (codes[:, None] != other_codes)
-            squared += by_code[rows]
-        return squared
+            yield by_code, rows
 
     def _squared(self, gaps: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         squared = _squared_norms(gaps[:, : self.numeric_axes])
