@@ -94,8 +94,12 @@ def _fit_trees(training: DataFrame, candidates: SplitCandidates) -> Fits:
 
 def _compare(held_out: DataFrame, fits: Fits, train_rows: int) -> DataFrame:
     held_out = balanced(held_out, RECORD_ID, train_rows)
+    inputs = held_out.drop(TARGET).columns
     for name, (model, *_) in fits.items():
-        held_out = model.transform(held_out, name)
+        if name != CHAMPION:
+            held_out = model.transform(held_out, name)
+    # Rows may have to travel to the champion, so it comes last, when the inputs can stay behind.
+    held_out = fits[CHAMPION][0].transform(held_out, CHAMPION, drop=inputs)
     scores = regression_scores(held_out, TARGET, {name: F.col(name) for name in fits})
     rows = [
         (name, train_rows, s.rows, s.r2, s.rmse, s.mae, name == CHAMPION, own + shared, shared)
