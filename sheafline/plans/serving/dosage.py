@@ -33,7 +33,8 @@ def optimize_dosage(
     """
     forest = serving_forest(spark, data_dir, store_dir)
     trials = _trials(farm_requests(spark, data_dir, "optimize", DOSAGE_DEFAULTS))
-    curves = forest.transform(trials, "predicted_yield").select(
+    unused = trials.drop("request_id", "change_pct", "fertilizer", "pesticide").columns
+    curves = forest.transform(trials, "predicted_yield", drop=unused).select(
         "request_id",
         "change_pct",
         F.col("fertilizer").alias("fertilizer_kg"),
